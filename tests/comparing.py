@@ -31,9 +31,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         if pa.types.is_floating(left.type):
-            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
-            if name in ("time", "raw_time"):
-                same &= ~(np.abs(left.to_numpy() - right.to_numpy()) > 0)
+            noise = 0 if name in ("time", "raw_time") else 1e-9
+            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=noise, atol=noise, equal_nan=True)
         else:
             same = pc.fill_null(pc.equal(left, right), True).to_numpy()
         wrong = np.flatnonzero(~same | (left.is_null().to_numpy() != right.is_null().to_numpy()))

@@ -18,8 +18,8 @@ def trim_name(name: ColumnLike) -> Column:
     """The name without outer white space of any kind. Spark's `trim` only removes spaces."""
     name = as_column(name).cast("string")
     # Trimming by a set of characters is slow, and needless if both ends are visible ASCII.
-    first, last = (F.substring(name.cast("binary"), at, 1).between(b"!", b"~") for at in (1, -1))
-    return F.when(first & last, name).otherwise(F.btrim(name, F.lit(WHITESPACE)))
+    is_tidy = name.between("!", "~") & F.substring(name.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_tidy, name).otherwise(F.btrim(name, F.lit(WHITESPACE)))
 
 
 def parse_number(text: ColumnLike) -> Column:

@@ -83,3 +83,13 @@ def repair_motion(target: Target) -> DataFrame:
     repaired = run.upsert(SILVER, stale_motion(run.read(SILVER)), FIX_KEY)
     run.commit()
     return repaired
+
+
+def compact(target: Target, feed: Feed) -> None:
+    """Rewrite the published table, which many small runs leave in many small files, by day.
+
+    Later runs can then skip all row groups outside their own days. Readers see the same rows.
+    """
+    run = target.begin()
+    run.replace(SILVER, run.read(SILVER).orderBy(F.to_date(feed.stored_time.name), *feed.stored_key))
+    run.commit()

@@ -13,7 +13,8 @@ from wakeline.load import stages
 from wakeline.load.feed import LOOKBACK, REJECTS, SILVER, Feed
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import require_new_unique_keys
-from wakeline.sources.scratch import cached, materialize
+from wakeline.session import concurrently
+from wakeline.sources.scratch import cached
 from wakeline.sources.target import Run, Target
 
 logger = logging.getLogger(__name__)
@@ -78,8 +79,12 @@ def run_load(
             run.discard(table)
 
     reports = stages.identified(reports.select(*feed.columns), feed)
-    tracks = stages.tracks_of(reports, feed)
-    taken_keys, lookback = _published_context(run, reports, feed)
+    tracks, taken_keys, lookback = concurrently(
+        reports.sparkSession,
+        lambda: stages.tracks_of(reports, feed),
+        lambda: _taken_keys(run, reports, feed),
+        lambda: _lookback(run, feed),
+    )
     delta = stages.unpublished(tracks.sliced(reports), taken_keys, feed, not remember_rejects)
     delta = stages.best_copies(delta, feed, tracks)
     if remember_rejects:
@@ -128,17 +133,19 @@ def publish(run: Run, rows: DataFrame, feed: Feed, taken_keys: DataFrame) -> Dat
     return written
 
 
-def _published_context(run: Run, reports: DataFrame, feed: Feed) -> tuple[DataFrame, Lookup | None]:
-    """The published keys that the reports repeat, and each entity's last published row.
+def _taken_keys(run: Run, reports: DataFrame, feed: Feed) -> DataFrame:
+    """The published keys that the reports repeat, found once for all the checks of a run."""
+    if run.is_unwritten(SILVER):
+        return run.read(SILVER)
+    return Lookup(stages.overlapping_keys(reports, run.read(SILVER), feed), feed.stored_key).hinted
+
 
-    The latter is kept as a table of its own, so that a run need not scan all of history.
-    """
-    silver = run.read(SILVER)
+def _lookback(run: Run, feed: Feed) -> Lookup | None:
+    """Each entity's last published row. It is kept as a table, so no run scans all of history."""
     if run.is_unwritten(SILVER):
-        return silver, None
+        return None
     latest = run.refresh_digest(LOOKBACK, SILVER, lambda rows: stages.latest_published(rows, feed))
-    taken_keys = materialize(stages.overlapping_keys(reports, silver, feed))
-    return taken_keys, stages.lookback_of(latest, feed)
+    return stages.lookback_of(latest, feed)
 
 
 def _count(checked: DataFrame, feed: Feed, lookback: Lookup | None) -> dict[str, int]:

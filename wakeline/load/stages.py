@@ -48,9 +48,9 @@ def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed) -> DataF
     time = feed.stored_time.name
     offered = reports.withColumn(time, feed.stored_time.from_reported(feed.time))
     stored = silver.where(Days.of(offered, time).may_hold(time)).select(*feed.stored_key)
-    spellings = F.explode(F.array_distinct(F.array(feed.entity, RAW_ENTITY))).alias(feed.entity)
-    offered = offered.where(Days.of(stored, time).hold(time)).select(spellings, time)
-    return stored.join(offered.distinct(), feed.stored_key, "left_semi")
+    offered = offered.where(Days.of(stored, time).hold(time)).select(RAW_ENTITY, time).distinct()
+    spellings = F.explode(F.array(RAW_ENTITY, feed.clean_entity(RAW_ENTITY))).alias(feed.entity)
+    return stored.join(offered.select(spellings, time), feed.stored_key, "left_semi")
 
 
 def unpublished(

@@ -19,7 +19,7 @@ from wakeline.analytics.passages import SHORTEST_VOYAGE_MILES, between_rests, is
 from wakeline.functions.geo import angle_change, grid_index, initial_bearing
 from wakeline.functions.times import HOUR, epoch_micros, from_epoch_micros, timestamp_literal
 from wakeline.functions.values import holds
-from wakeline.models.fitting import fit, fixed_rule, median, report_quality
+from wakeline.models.fitting import fit, formula_model, median, report_quality
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import top_per_key
 from wakeline.sources.scratch import checkpoint_measured, materialize
@@ -62,7 +62,7 @@ class ArrivalModel:
             )
             ranking = fit(logistic, examples, FEATURES)
         else:
-            ranking = fixed_rule("exp(-off_course)", "chance")
+            ranking = formula_model(chance="exp(-off_course)")
         ranking.save(f"{folder}/model")
         return cls(places, ranking)
 

@@ -4,12 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import is_resting
-from wakeline.models.fitting import fit, fixed_rule
+from wakeline.models.fitting import fit, formula_model
 from wakeline.sources.scratch import checkpoint, checkpoint_measured
 
 MOTION_FEATURES = ("sog", "rot", "acceleration")
@@ -55,8 +54,7 @@ def fit_groups(rows: DataFrame, features: Mapping[str, str], k: int, output: str
         *[f"(avg({sql}), stddev_pop({sql})) AS {name}" for name, sql in features.items()]
     ).first()
     scores = {f"{name}_score": _standard_score(sql, *moments[name]) for name, sql in features.items()}
-    selected = ", ".join(f"{sql} AS {name}" for name, sql in scores.items())
-    standardise = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
+    standardise = formula_model(**scores)
 
     grid = [F.floor(F.col(name) * CELLS_PER_DEVIATION) for name in scores]
     centres = [F.avg(name).alias(name) for name in scores]
@@ -64,10 +62,11 @@ def fit_groups(rows: DataFrame, features: Mapping[str, str], k: int, output: str
         standardise.transform(rows).groupBy(*grid).agg(F.count("*").alias("weight"), *centres),
         n_cells=F.count("*"),
     )
-    if measured["n_cells"] < 2:
-        return fixed_rule("0", output)
-    k_means = KMeans(k=k, predictionCol=output, weightCol="weight", maxIter=100, tol=0.01, seed=0)
-    return PipelineModel([standardise, *fit(k_means, cells, list(scores)).stages])
+    k = min(k, measured["n_cells"])
+    if k < 2:
+        return formula_model(**{output: "0"})
+    k_means = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01, seed=0, weightCol="weight", predictionCol=output)
+    return PipelineModel([*standardise.stages, *fit(k_means, cells, list(scores)).stages])
 
 
 def _standard_score(sql: str, mean: float | None, deviation: float | None) -> str:

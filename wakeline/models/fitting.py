@@ -4,9 +4,9 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,6 @@ from wakeline.sources import files
 
 logger = logging.getLogger(__name__)
 
-RIDGE = 1e-6
-
 
 def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit an estimator on named numeric columns. The model adds only the estimator's outputs."""
@@ -24,23 +22,24 @@ def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> P
     return Pipeline(stages=[assembler, estimator.setFeaturesCol(vector)]).fit(examples)
 
 
-def fixed_rule(expression: str, output: str) -> PipelineModel:
-    """A model that learned nothing, for when there is nothing to learn from."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {expression} AS {output} FROM __THIS__")])
+def formula_model(**outputs: str) -> PipelineModel:
+    """A model that adds a column per keyword, each computed by a SQL expression."""
+    selected = ", ".join(f"{sql} AS {name}" for name, sql in outputs.items())
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")])
 
 
-def fit_correction(
-    examples: DataFrame, features: Sequence[str], error: Column, output: str
-) -> PipelineModel:
-    """A linear model of the `error` of some first guess; zero if the errors do not vary.
+def fit_least_squares(examples: DataFrame, features: Sequence[str], **labels: str) -> PipelineModel:
+    """A linear model with one output per keyword, which names the column that it learns.
 
-    It is solved from the normal equations, which takes one pass however many examples there are.
+    One aggregation yields the normal equations of all outputs, and the model is plain SQL, so
+    neither fitting nor applying it leaves generated code. Without examples it predicts zero.
     """
-    labelled = examples.select(*features, error.alias("label"))
-    if not labelled.agg(F.min("label") < F.max("label")).first()[0]:
-        return fixed_rule("0D", output)
-    regression = LinearRegression(predictionCol=output, solver="normal", regParam=RIDGE)
-    return fit(regression, labelled, features)
+    terms = ["1D", *features]
+    sums = [f"array({', '.join(f'sum({a} * {b})' for b in [*terms, *labels.values()])})" for a in terms]
+    moments = np.nan_to_num(np.array(examples.selectExpr(*sums).first(), dtype=float))
+    weights = np.linalg.lstsq(moments[:, : len(terms)], moments[:, len(terms) :], rcond=1e-10)[0]
+    formulas = [" + ".join(map("{!r}D * {}".format, column, terms)) for column in weights.T.tolist()]
+    return formula_model(**dict(zip(labels, formulas, strict=True)))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

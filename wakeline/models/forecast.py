@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import FASTEST_KNOTS, LEG, LONGEST_PAUSE, POINT, Move, is_under_way, ship_tracks
 from wakeline.functions.geo import destination, great_circle_miles, initial_bearing
-from wakeline.functions.times import MINUTE, epoch_micros, from_epoch_micros, timestamp_literal
-from wakeline.models.fitting import clamp, fit_correction, median, report_quality
+from wakeline.functions.times import MINUTE, SECOND, epoch_micros, from_epoch_micros, timestamp_literal
+from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality
 from wakeline.operators.joins import as_of_join
 from wakeline.operators.sequences import Previous
 from wakeline.sources.scratch import materialize
@@ -22,6 +22,10 @@ from wakeline.sources.scratch import materialize
 NEAREST_TARGET = 10 * MINUTE
 FURTHEST_TARGET = 30 * MINUTE
 AHEAD = Move(end="target")
+FEATURES = ["sog", "earlier_along", "earlier_across", "made_good_along", "made_good_across"]
+
+# Over a shorter leg than this, the noise in the positions drowns the velocity.
+SHORTEST_LEG = 20 * SECOND
 
 # A velocity further than this from the reported one is a fault or a manoeuvre, not noise.
 OUTLIER_KNOTS = 3.0
@@ -58,10 +62,11 @@ def forecast_cases(fixes: DataFrame) -> DataFrame:
     """Fixes under way, with features from their past and the fix to forecast as `target`."""
     timed, tracks = ship_tracks(fixes)
     is_recent = LEG.micros <= LONGEST_PAUSE
-    made_good = F.when(is_recent & LEG.knots.between(1e-9, FASTEST_KNOTS), LEG.knots)
+    is_measured = is_recent & (LEG.micros >= SHORTEST_LEG) & F.col("leg_knots").between(1e-9, FASTEST_KNOTS)
+    made_good = F.when(is_measured, F.col("leg_knots"))
     differences = {
         **_velocity_difference("earlier", F.when(is_recent, F.col("previous.sog")), F.col("previous.cog")),
-        **_velocity_difference("made_good", made_good, initial_bearing(*LEG.ends)),
+        **_velocity_difference("made_good", made_good, F.col("leg_course")),
     }
     features = [
         clamp(F.zeroifnull(value), -OUTLIER_KNOTS, OUTLIER_KNOTS).alias(name)
@@ -70,6 +75,7 @@ def forecast_cases(fixes: DataFrame) -> DataFrame:
     probes = (
         tracks.scan(timed, previous=Previous(*POINT, "sog", "cog"))
         .where(is_under_way() & F.isnotnull("cog"))
+        .withColumns({"leg_knots": LEG.knots, "leg_course": initial_bearing(*LEG.ends)})
         .select("ship_name", *POINT, "sog", "cog", *features)
         .withColumn("micros", F.col("micros") + NEAREST_TARGET)
     )
@@ -85,11 +91,7 @@ def fit_forecast_model(cases: DataFrame) -> PipelineModel:
     """Learn the corrections `along` and `across` the reported course, in knots."""
     errors = _velocity_difference("true", AHEAD.knots, initial_bearing(*AHEAD.ends))
     ordinary = cases.withColumns(errors).where(F.hypot(*errors) <= OUTLIER_KNOTS)
-    along, across = (
-        fit_correction(ordinary, ["sog", f"earlier_{way}", f"made_good_{way}"], F.col(f"true_{way}"), way)
-        for way in ("along", "across")
-    )
-    return PipelineModel(along.stages + across.stages)
+    return fit_least_squares(ordinary, FEATURES, along="true_along", across="true_across")
 
 
 def apply_forecast_model(model: PipelineModel, cases: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Estimating speed from positions alone, to stand in for a failed speed sensor.
 
-The first guess is the median of the speeds implied by the moves around a fix, which shrugs off a
-jump or a frozen position. A linear model then learns how much each single move should pull that
-guess, and how much apparent speed position noise lends a ship that lies still.
+Over a few seconds, position noise drowns all movement, so the fixes of each short period share one
+estimate. Its first guess is the median of the speeds implied by the moves between the periods
+around it, which shrugs off a jump or a frozen position. A linear model then learns how much each
+move should pull that guess, and how much apparent speed noise lends a ship that lies still.
 """
 
 from datetime import datetime
@@ -11,18 +12,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics.legs import (
-    FASTEST_KNOTS,
-    LONGEST_PAUSE,
-    Move,
-    is_under_way,
-    ship_tracks,
-    with_two_neighbours,
-)
-from wakeline.functions.times import timestamp_literal
-from wakeline.models.fitting import clamp, fit_correction, median, report_quality
+from wakeline.analytics.legs import FASTEST_KNOTS, LONGEST_PAUSE, POINT, Move, is_under_way, with_two_neighbours
+from wakeline.functions.times import SECOND, epoch_micros, floor_to, timestamp_literal
+from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality
+from wakeline.operators.sequences import derived_sequences
 from wakeline.sources.scratch import materialize
 
+PERIOD = 20 * SECOND
 MOVES = {
     "before": Move("earlier", "previous"),
     "arriving": Move(start="previous"),
@@ -42,13 +38,13 @@ def estimate_speeds(fixes: DataFrame, train_before: datetime, model_folder: str)
     Saves the model in `model_folder`, with its error on the later speeds under way next to that
     of always guessing the usual speed.
     """
-    described = materialize(speed_features(fixes))
     is_past = F.col("time_ts") < timestamp_literal(train_before)
-    model = fit_speed_model(described.where(is_past))
+    periods = materialize(described_periods(fixes.withColumn("sog", F.when(is_past, F.col("sog")))))
+    model = fit_speed_model(periods)
     model.save(f"{model_folder}/model")
-    estimates = apply_speed_model(model, described.where(~is_past | F.isnull("sog")))
+    estimates = materialize(apply_speed_model(model, periods, fixes.where(~is_past | F.isnull("sog"))))
 
-    usual_speed = described.where(is_past & is_under_way()).agg(median("sog")).scalar()
+    usual_speed = fixes.where(is_past & is_under_way()).agg(median("sog")).scalar()
     figures = {
         "n_fixes": F.count("*"),
         "model_error_knots": median(F.expr("abs(estimated_sog - sog)")),
@@ -59,36 +55,43 @@ def estimate_speeds(fixes: DataFrame, train_before: datetime, model_folder: str)
     return estimates
 
 
-def speed_features(fixes: DataFrame) -> DataFrame:
-    """Each fix's key, its stored `sog` and the `FEATURES`, which use times and positions only."""
-
-    def believable_knots(move: Move) -> Column:
-        return F.when(move.micros <= LONGEST_PAUSE, move.knots)
-
-    measured = with_two_neighbours(*ship_tracks(fixes)).select(
-        "ship_name", "time_ts", "sog", *[believable_knots(m).alias(n) for n, m in MOVES.items()]
+def described_periods(fixes: DataFrame) -> DataFrame:
+    """Per ship and period: the `FEATURES`, from times and positions only, and the mean `sog`."""
+    periods = (
+        fixes.withColumn("micros", epoch_micros("time_ts"))
+        .groupBy(floor_to("micros", PERIOD).alias("period"), "ship_name")
+        .agg(*[F.min_by(name, "micros").alias(name) for name in POINT], F.avg("sog").alias("sog"))
     )
+    speeds = {name: F.when(move.micros <= LONGEST_PAUSE, move.knots) for name, move in MOVES.items()}
     # Real positions jitter, so a move of exactly nothing is a frozen receiver.
-    plausible = measured.withColumns(
-        {n: F.when((F.col(n) > 0) & (F.col(n) <= FASTEST_KNOTS), F.col(n)) for n in MOVES}
+    believed = {name: F.expr(f"if({name} > 0 AND {name} <= {FASTEST_KNOTS}, {name}, NULL)") for name in MOVES}
+    pulls = {name: clamp(F.expr(f"nvl({name} - guess, 0)"), -OUTLIER_KNOTS, OUTLIER_KNOTS) for name in MOVES}
+    return (
+        with_two_neighbours(*derived_sequences(periods, ["ship_name"], "micros"))
+        .withColumns(speeds)
+        .withColumns(believed)
+        .withColumn("guess", F.zeroifnull(_lower_median(list(MOVES))))
+        .withColumns({**pulls, "slow_guess": F.when(is_under_way("guess"), 0.0).otherwise(F.col("guess"))})
+        .select("ship_name", "period", "sog", *FEATURES)
     )
-    known = sum(F.isnotnull(name).cast("int") for name in MOVES)
-    middle = F.get(F.sort_array(F.array(*MOVES), asc=False), F.floor(known / 2).cast("int"))
-    pulls = {
-        name: clamp(F.zeroifnull(F.col(name) - F.col("guess")), -OUTLIER_KNOTS, OUTLIER_KNOTS)
-        for name in MOVES
-    }
-    slow_guess = F.when(is_under_way("guess"), 0.0).otherwise(F.col("guess"))
-    return plausible.withColumn("guess", F.zeroifnull(middle)).withColumns({**pulls, "slow_guess": slow_guess})
 
 
-def fit_speed_model(described: DataFrame) -> PipelineModel:
-    """Learn the correction to the first guess from rows of `speed_features`."""
-    error = F.expr("sog - guess")
-    return fit_correction(described.where(F.abs(error) <= OUTLIER_KNOTS), FEATURES, error, "correction")
+def fit_speed_model(periods: DataFrame) -> PipelineModel:
+    """Learn the `correction` to the first guess from `described_periods`."""
+    examples = periods.withColumn("error", F.expr("sog - guess")).where(F.abs("error") <= OUTLIER_KNOTS)
+    return fit_least_squares(examples, FEATURES, correction="error")
 
 
-def apply_speed_model(model: PipelineModel, described: DataFrame) -> DataFrame:
-    """Each row of `speed_features` with its `estimated_sog`, which is never null."""
+def apply_speed_model(model: PipelineModel, periods: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Fixes that lie in `periods`, each with its `estimated_sog`, which is never null."""
     estimate = clamp(F.expr("guess + correction"), 0.0, FASTEST_KNOTS).alias("estimated_sog")
-    return model.transform(described).select("ship_name", "time_ts", "sog", estimate)
+    return (
+        fixes.withColumn("period", floor_to(epoch_micros("time_ts"), PERIOD))
+        .join(model.transform(periods).select("period", "ship_name", estimate), ["period", "ship_name"])
+        .select("ship_name", "time_ts", "sog", "estimated_sog")
+    )
+
+
+def _lower_median(columns: list[str]) -> Column:
+    n_known = sum(F.isnotnull(name).cast("int") for name in columns)
+    return F.get(F.sort_array(F.array(*columns), asc=False), F.shiftright(n_known, 1))

@@ -29,6 +29,11 @@ class Lookup:
         self.n_rows = measured["n_rows"]
         self.is_small = (measured["n_bytes"] or 0) <= broadcast_bytes(table.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a join of the caller's own, marked for broadcast if it is small enough."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join onto `rows`; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         table = self.table.withColumnsRenamed({key: f"_lookup_{key}" for key in self.keys})

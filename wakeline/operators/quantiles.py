@@ -33,16 +33,22 @@ def exact_quantiles(
     interpolated linearly. `rows` is read more than once, so materialize it if it is costly.
     """
     rows = rows.select(*keys, *features)
-    sizes = rows.groupBy(*keys).count()
-    long_groups = Lookup(sizes.where(F.col("count") > task_rows(rows.sparkSession)), keys)
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows.sparkSession))
+    long_groups = Lookup(sizes.withColumn("_long_no", F.monotonically_increasing_id()), keys)
     if not long_groups.n_rows:
         return _by_sorting(rows, keys, features, points)
-    values = long_groups.join(rows, "left_semi").unpivot(keys, features, "feature", "_value")
+    short_groups = _by_sorting(long_groups.join(rows, "left_anti"), keys, features, points)
+
+    # Numbers stand in for the keys and the feature's name, which every single value carries.
+    series = ["_long_no", "_feature_no"]
+    values = long_groups.join(rows).select("_long_no", F.posexplode(F.array(*features)))
+    values = values.toDF(*series, "_value").where("_value IS NOT NULL")
     n_values = long_groups.table.agg(F.sum("count")).first()[0] * len(features)
-    groups = Sequences(values, [*keys, "feature"], ["_value"], n_values, SLICES_PER_TASK)
-    return _by_sorting(long_groups.join(rows, "left_anti"), keys, features, points).unionByName(
-        _by_selection(groups, values.where("_value IS NOT NULL"), points)
+    selected = _by_selection(Sequences(values, series, ["_value"], n_values, SLICES_PER_TASK), values, points)
+    named = selected.join(long_groups.hinted, "_long_no").withColumn(
+        "feature", F.lit(list(features))[F.col("_feature_no")]
     )
+    return short_groups.union(named.select(*short_groups.columns))
 
 
 def fences(

@@ -36,6 +36,10 @@ class Ordering:
         self._order = order
         self.forward = self._window.orderBy(*map(F.asc_nulls_last, order))
 
+    def adjacent(self, value: ColumnLike, backward: bool = False) -> Column:
+        """A value of the row met just before the current one."""
+        return (F.lead(value) if backward else F.lag(value)).over(self.forward)
+
     def so_far(self, backward: bool = False, include_current: bool = True) -> WindowSpec:
         """The frame of all rows met up to the current one."""
         window = self.forward
@@ -125,23 +129,27 @@ class NextKnown(LastKnown):
 
 
 class Previous(LastKnown):
-    """Columns of the row just before, as a struct that is null on a group's first row."""
+    """Columns of the row just before, as a struct whose fields are null on a group's first row."""
 
-    def __init__(self, *columns: ColumnLike):
-        super().__init__(F.struct(*columns))
+    def __init__(self, *columns: str, backward: bool = False):
+        super().__init__(F.struct(*columns), backward)
+        self._columns = columns
 
     def within_slice(self, value, rows):
-        return F.lag(value).over(rows.forward)
+        # Column by column, nothing has to be shuffled or sorted twice.
+        return F.struct(*[rows.adjacent(name, self.backward).alias(name) for name in self._columns])
 
+    def combine(self, local, carried):
+        inside = "_has_next" if self.backward else "_has_previous"
+        fields = (f"if({inside}, {local}.`{n}`, {carried}.`{n}`) AS `{n}`" for n in self._columns)
+        return F.expr(f"struct({', '.join(fields)})")
 
-class Next(NextKnown):
-    """Columns of the row just after, as a struct that is null on a group's last row."""
 
-    def __init__(self, *columns: ColumnLike):
-        super().__init__(F.struct(*columns))
+class Next(Previous):
+    """Columns of the row just after, as a struct whose fields are null on a group's last row."""
 
-    def within_slice(self, value, rows):
-        return F.lead(value).over(rows.forward)
+    def __init__(self, *columns: str):
+        super().__init__(*columns, backward=True)
 
 
 class Sequences:
@@ -234,9 +242,14 @@ class Sequences:
         rows = rows.withColumns({f"_in_{name}": scan.value for name, scan in scans.items()})
         ordering = Ordering(self.partition, [*self.order, *ties])
         local = [scan.within_slice(f"_in_{n}", ordering).alias(n) for n, scan in scans.items()]
-        scanned = rows.select(*kept, *local)
         if not self.is_sliced:
-            return scanned
+            return rows.select(*kept, *local)
+        scanned = rows.select(
+            *kept,
+            *local,
+            ordering.adjacent(F.lit(True)).alias("_has_previous"),
+            ordering.adjacent(F.lit(True), backward=True).alias("_has_next"),
+        )
         carried = F.broadcast(self._carried(rows, ties, scans))
         return scanned.join(carried, self.slice_column, "left").select(
             *kept, *[scan.combine(n, f"_carried_{n}").alias(n) for n, scan in scans.items()]
@@ -301,9 +314,11 @@ class Sequences:
             )
         )
         self._cuts, measured = checkpoint_measured(
-            cuts, most=F.max(F.size("_cuts")), tied=F.bool_or(F.size("_cuts") < F.col("_wanted"))
+            cuts, placed=F.max(F.size("_cuts")), lost=F.max(F.col("_wanted") - F.size("_cuts"))
         )
-        self._most_cuts, self._has_long_tie = measured["most"] or 0, bool(measured["tied"])
+        self._most_cuts = measured["placed"] or 0
+        # Cuts that fall on the same value are lost. One can be chance; more mean a long tie.
+        self._has_long_tie = (measured["lost"] or 0) > 1
 
 
 def derived_sequences(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, Sequences]:

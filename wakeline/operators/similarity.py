@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import blocked_join
+from wakeline.session import shuffle_partitions
 from wakeline.sources.scratch import checkpoint
 
 HASHES_PER_BAND = 3
@@ -21,7 +22,9 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002)
     Equal sets are searched as one, so copies cost nothing until they are listed in the result.
     """
     sets = checkpoint(sets.withColumn("set_id", F.sha2(F.to_json("items"), 256)))
-    distinct = sets.select("set_id", "items").distinct()
+    # Hashing is heavy for the few bytes involved, so the partitions must not be coalesced by size.
+    spread = sets.select("set_id", "items").distinct().repartition(shuffle_partitions(sets.sparkSession), "set_id")
+    distinct = checkpoint(spread)
     n_bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**HASHES_PER_BAND))
     banded = checkpoint(
         distinct.select("set_id", F.size("items"), F.explode(_band_keys("items", n_bands)))

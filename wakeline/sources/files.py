@@ -13,7 +13,7 @@ def _resolve(spark: SparkSession, location: str):
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute URI, so that two spellings of it compare equal."""
     fs, path = _resolve(spark, location)
-    return fs.makeQualified(path).toString()
+    return fs.makeQualified(path).toString().removesuffix("/")
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -40,7 +40,7 @@ def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
     fs, path = _resolve(spark, location)
     if not fs.exists(path):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"The file {location} does not exist")
     stream = fs.open(path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -65,7 +65,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     fs, new = _resolve(spark, destination)
     fs.mkdirs(new.getParent())
     if fs.exists(new) or not fs.rename(_resolve(spark, source)[1], new):
-        raise FileExistsError(destination)
+        raise FileExistsError(f"{destination} is already taken")
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
