@@ -83,6 +83,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     updates = [_awkward_report(rng, times) for _ in range(300)] + rng.sample(feed, 40)
     reasons = ["lat_missing", "lat_missing;sog_missing", ";time_missing;;time_missing", " x", ""]
     rejects = [(*_awkward_report(rng, times), rng.choice(reasons), rng.choice(stamps)) for _ in range(150)]
+    logged = [stamps[0], stamps[0], stamps[1], START]
     return write_tables(
         folder,
         position_feed=feed,
@@ -90,7 +91,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         position_text=[(row[0], *(_awkward_text(rng, value) for value in row[1:])) for row in feed[:400]],
         silver_positions=fixes,
         silver_rejects=rejects + rejects[:20],
-        load_runs=[(n, stamp, "in", "out", 9, 8, 1, 8) for n, stamp in enumerate([*stamps[:2], stamps[0], START])],
+        load_runs=[(n, stamp, "in", "out", 9, 8, 1, 8) for n, stamp in enumerate(logged)],
         quality_limits=[
             ("merchant", -75.0, NAN, None, None, None, 35.0, 12.0, None, 359.95),
             ("upside_down", 5.0, -5.0, None, INF, -INF, None, 0.0, None, None),
@@ -111,7 +112,9 @@ def _awkward_track(rng: random.Random, ship: str, stamps: list[datetime]) -> lis
             place, pace = rng.choices(places, [4, 4, 4, 2, 2, 1])[0], rng.choice([0.0, 0.25, 0.5, 2.0, 14.5])
         sog = rng.choice([pace, pace, pace, pace, None, _narrowed(rng.uniform(0, 20)), 100.0])
         cog = rng.choice([None, 0.0, 360.0, 180.0, _narrowed(rng.uniform(0, 360))])
-        motion = [rng.choice([None, 0.0, 0.0, rng.uniform(low, 9), rng.uniform(low, 9)]) for low in (-9, -9, 0)]
+        motion = [
+            rng.choice([None, 0.0, 0.0, rng.uniform(low, 9), rng.uniform(low, 9)]) for low in (-9, -9, 0)
+        ]
         rows.append(fix(seconds, ship, *place, sog, cog, motion, rng.choice(stamps)))
     return rows
 
@@ -120,7 +123,7 @@ def _awkward_report(rng: random.Random, times: list[float]) -> tuple:
     def mostly(usual: list, faulty: list):
         return rng.choice(usual if rng.random() < 0.85 else faulty)
 
-    names = [None, "", " \t", " Alba", "Alba　", "\x1fAlba\xa0", "ALBA@@", "Ärø", "νησος", "a  b", "A b"]
+    names = [None, "", " \t", " Alba", "Alba\u3000", "\x1fAlba\xa0", "ALBA@@", "Ärø", "νησος", "a  b", "A b"]
     time = rng.choice(times)
     return report(
         mostly([time, time, math.nextafter(time, INF)], [None, NAN, INF, -INF, 0, -5, 1e18, 253402300800, 1]),

@@ -40,7 +40,7 @@ def test_the_example_settings_hold_the_standard_limits(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["[1]", "{", '{"sauce": "x"}', '{"target": 3}', '{"limits": {"sog": 1}}', '{"limits": {"sog_max": "fast"}}'],
+    ["[1]", "{", '{"sauce": "x"}', '{"target": 3}', '{"limits": {"sog": 1}}', '{"limits": {"sog_max": "9"}}'],
 )
 def test_malformed_settings_are_refused(spark, tmp_path, text):
     with pytest.raises(SettingsError):
@@ -82,7 +82,7 @@ def test_run_writes_a_ready_made_jobs_result(spark, small_dir, tmp_path, capsys)
     ("source_format", "text"),
     [
         ("csv", 'ship_name,time,lat,lon,sog,cog\n"Alba, ""II""",1,10,+20.,fast,90\n'),
-        ("json", '{"ship_name": "Alba, \\"II\\"", "time": 1, "lat": 10, "lon": "20", "sog": "fast", "cog": 9e1}'),
+        ("json", '{"ship_name": "Alba, \\"II\\"", "time": 1, "lat": 10, "lon": "20", "sog": "?", "cog": 90}'),
     ],
 )
 def test_text_formats_lose_only_the_unreadable_value(spark, tmp_path, source_format, text):

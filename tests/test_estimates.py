@@ -11,7 +11,8 @@ from tests.building import fix, fixes_frame
 from tests.comparing import rows_of
 from wakeline.analytics.traffic import distinct_ship_estimates
 from wakeline.plans import exploration
-from wakeline.plans.inputs import fixes, reports
+from wakeline.plans.inputs import FEED, PUBLISHED, QUARANTINE, UPDATES, fixes, reports
+from wakeline.sources.tables import read_table
 
 
 def assert_rank_close(values: np.ndarray, estimate: float, share: float, error: float) -> None:
@@ -22,7 +23,8 @@ def assert_rank_close(values: np.ndarray, estimate: float, share: float, error:
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_approximate_percentiles(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    raw, found = reports(spark, data_dir).toPandas(), exploration.approx_column_quantiles(spark, data_dir).collect()
+    raw = reports(spark, data_dir).toPandas()
+    found = exploration.approx_column_quantiles(spark, data_dir).collect()
     assert len(found) == 35
     for row in found:
         values = raw[row.column_name][np.isfinite(raw[row.column_name])]
@@ -59,8 +61,8 @@ def test_distinct_ships_per_day_and_trailing_week(spark, small_dir):
 
 def test_samples_come_from_their_tables_without_replacement(spark, small_dir):
     whole, sample = exploration.sample_rows(spark, small_dir), exploration.sample_rows(spark, small_dir, 500)
-    sizes = {name: spark.read.parquet(f"{small_dir}/{name}.parquet").count() for (name,) in rows_of(whole.select("table_name").distinct())}
-    assert len(sizes) == 4
-    assert dict(whole.groupBy("table_name").count().collect()) == sizes
-    assert dict(sample.groupBy("table_name").count().collect()) == {name: min(n, 500) for name, n in sizes.items()}
+    tables = [FEED, UPDATES, PUBLISHED, QUARANTINE]
+    sizes = sorted((name, read_table(spark, small_dir, name).count()) for name in tables)
+    assert rows_of(whole.groupBy("table_name").count()) == sizes
+    assert rows_of(sample.groupBy("table_name").count()) == [(name, min(n, 500)) for name, n in sizes]
     assert sample.exceptAll(whole).count() == 0

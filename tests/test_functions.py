@@ -55,7 +55,8 @@ def test_an_unknown_condition_does_not_hold(evaluate):
 
 def test_seconds_go_to_the_nearest_microsecond(evaluate):
     seconds = [1.0000019, 1.0000001, -0.5, 253402300800.0, 1e18, NAN, INF, -INF, None]
-    assert evaluate(times.nearest_micros("x"), "x DOUBLE", seconds) == [1000002, 1000000, -500000, *[None] * 6]
+    micros = evaluate(times.nearest_micros("x"), "x DOUBLE", seconds)
+    assert micros == [1000002, 1000000, -500000, *[None] * 6]
 
 
 def test_timestamps_ignore_the_session_zone(evaluate):
@@ -82,7 +83,7 @@ def test_turns_take_the_short_way_and_a_half_turn_is_negative(evaluate):
 
 
 def test_distances_across_the_date_line_the_pole_and_between_antipodes(evaluate):
-    legs = [(0.0, 0.0, 0.0, 1.0), (5.0, 179.9, 5.0, -179.9), (89.9, 0.0, 89.9, 180.0), (8.0, 0.0, -8.0, 180.0)]
+    legs = [(0, 0, 0, 1), (5, 179.9, 5, -179.9), (89.9, 0, 89.9, 180), (8, 0, -8, 180)]
     ddl = "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE"
     found = evaluate(geo.great_circle_miles(*"abcd"), ddl, [*legs, (None, 0.0, 0.0, 0.0)])
     assert found == pytest.approx([*(miles(*leg) for leg in legs), None])

@@ -34,13 +34,18 @@ def target(spark, tmp_path, feed):
 @pytest.fixture
 def load(spark, target, feed):
     """Loads rows and returns the counts: delta, clean, rejected, published and appended."""
-    return lambda *rows, **options: astuple(run_load(reports_frame(spark, *rows), target, feed, **options))[1:]
+
+    def counts(*rows: tuple, **options) -> tuple:
+        return astuple(run_load(reports_frame(spark, *rows), target, feed, **options))[1:]
+
+    return counts
 
 
 def test_a_run_stamps_both_outputs_alike_and_logs_its_stages(load, target, caplog):
     with caplog.at_level(logging.INFO, "wakeline"):
         assert load(report(1), report(1), report(2), report(3, lat=None)) == (3, 2, 1, 2, 2)
-    stamps = rows_of(target.read(SILVER), "elt_published_at") + rows_of(target.read(REJECTS), "elt_rejected_at")
+    stamps = rows_of(target.read(SILVER), "elt_published_at")
+    stamps += rows_of(target.read(REJECTS), "elt_rejected_at")
     assert {stamp.isoformat() for (stamp,) in stamps} == {target.latest().stamp}
     counted = ["extracted: 3", "clean: 2", "quarantined: 1", "enriched: 2", "appended: 2"]
     assert caplog.messages == [f"{stage} rows" for stage in counted]
@@ -90,6 +95,13 @@ def test_publishing_refuses_a_repeated_key(spark, target, feed):
     assert target.read(SILVER).count() == 0
 
 
+def test_an_offered_batch_is_taken_whole_or_not_at_all(spark, target, feed):
+    assert maintenance.offer_batch(fixes_frame(spark, fix(1), fix(2)), target, feed).count() == 0
+    refused = maintenance.offer_batch(fixes_frame(spark, fix(2), fix(3)), target, feed)
+    assert rows_of(refused) == [("Alba", at(2), "already_published", 1)]
+    assert rows_of(target.read(SILVER), "time_ts") == [(at(1),), (at(2),)]
+
+
 def test_a_full_refresh_forgets_keys_rejects_and_lookback(load, target):
     load(report(1, sog=1), report(9, lat=None))
     load(report(4, sog=2))
@@ -114,7 +126,9 @@ def test_retrying_equals_repeating_the_whole_load(spark, awkward_dir):
     reruns = range(2, max(retried["run_no"].to_pylist()) + 2)
     steps = [load_steps("run1", "position_feed")]
     steps += [load_steps(f"run{n}", "position_feed", f"run{n - 1}_silver") for n in reruns]
-    added = [f"SELECT ship_name, time_ts, {n} AS run_no, lat, lon, sog, cog FROM run{n}_appended" for n in reruns]
+    added = [
+        f"SELECT ship_name, time_ts, {n} AS run_no, lat, lon, sog, cog FROM run{n}_appended" for n in reruns
+    ]
     assert len(reruns) > 2
     assert_same_table(retried, run_sql(f"WITH {', '.join(steps)} {' UNION ALL '.join(added)}", awkward_dir))
 

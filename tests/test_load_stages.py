@@ -121,9 +121,10 @@ def test_null_times_are_one_key_and_padded_names_are_another(spark):
 
 def test_only_reports_with_unpublished_keys_are_extracted(spark):
     feed, silver = vessel_feed(), fixes_frame(spark, fix(1))
-    rows = [report(T0 + 1), report(math.nextafter(T0 + 1, INF)), report(T0 + 1, " Alba"), report(None), report(1e18)]
-    identified = stages.identified(reports_frame(spark, *rows), feed)
-    assert rows_of(stages.unpublished(identified, silver, feed).select(*stages.as_received(feed))) == rows[2:]
+    known = [report(T0 + 1), report(math.nextafter(T0 + 1, INF))]
+    new = [report(T0 + 1, " Alba"), report(None), report(1e18)]
+    identified = stages.identified(reports_frame(spark, *known, *new), feed)
+    assert rows_of(stages.unpublished(identified, silver, feed).select(*stages.as_received(feed))) == new
     assert stages.unpublished(identified, silver, feed, as_reported=False).count() == 2
 
 

@@ -105,7 +105,8 @@ def test_forecasts_land_near_their_targets(spark, medium_dir, tmp_path):
     assert [row[:3] for row in forecasts] == [case[:3] for case in cases]
     error = statistics.median(miles(*row[3:], *case[5:]) for row, case in zip(forecasts, cases, strict=True))
     assert error < statistics.median(miles(*case[3:]) for case in cases) / 10
-    assert json.loads((tmp_path / "quality.json").read_text())["model_error_miles"] == pytest.approx(error, rel=0.05)
+    quality = json.loads((tmp_path / "quality.json").read_text())
+    assert quality["model_error_miles"] == pytest.approx(error, rel=0.05)
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
 
@@ -166,16 +167,15 @@ def test_lanes_join_both_directions_part_by_shape_and_expose_a_stray(spark, eith
         ends = (west, east) if n % 2 else (east, west)
         rows += voyage(f"Direct {n}", 0, *ends, bulge_miles=n / 10)
         rows += voyage(f"Northern {n}", 0, *ends, bulge_miles=12 + n / 10) if n < 4 else []
-    rows += voyage("Stray 0", 0, west, east, bulge_miles=-9) + voyage("Elsewhere 0", 0, (5.0, 5.0), (5.0, 6.0))
+    rows += voyage("Stray 0", 0, west, east, bulge_miles=-9)
+    rows += voyage("Elsewhere 0", 0, (5.0, 5.0), (5.0, 6.0))
     frame = fixes_frame(spark, *rows).withColumn("lon", F.expr("(lon + 180) % 360 - 180"))
     found = lanes.voyage_lanes(frame).withColumn("kind", F.split("ship_name", " ")[0])
 
-    assert rows_of(found.groupBy("lane", "lane_voyages").agg(F.sort_array(F.collect_set("kind"))).drop("lane")) == [
-        (1, ["Elsewhere"]),
-        (4, ["Northern"]),
-        (6, ["Direct", "Stray"]),
-    ]
-    assert rows_of(found.where("off_lane"), "kind", "off_lane_miles") == [("Stray", pytest.approx(9, abs=0.2))]
+    members = found.groupBy("lane", "lane_voyages").agg(F.sort_array(F.collect_set("kind")))
+    assert rows_of(members.drop("lane")) == [(1, ["Elsewhere"]), (4, ["Northern"]), (6, ["Direct", "Stray"])]
+    strays = rows_of(found.where("off_lane"), "kind", "off_lane_miles")
+    assert strays == [("Stray", pytest.approx(9, abs=0.2))]
 
 
 def test_every_published_voyage_gets_one_lane(spark, medium_dir):

@@ -63,7 +63,8 @@ def test_fastest_connections(spark, medium_dir, links):
     hours = {cell: 0 if cell in hubs else inf for link in links for cell in link[:2]}
     for _, (origin, goal, _, length) in product(hours, links):
         hours[origin] = min(hours[origin], hours[goal] + length)
-    expected = [(*cell, cell in hubs, None if h == inf else pytest.approx(h)) for cell, h in sorted(hours.items())]
+    reached = {cell: pytest.approx(time) for cell, time in hours.items() if time < inf}
+    expected = [(*cell, cell in hubs, reached.get(cell)) for cell in sorted(hours)]
     assert rows_of(fleet.fastest_connections(spark, medium_dir)) == expected
 
 
@@ -114,7 +115,8 @@ def test_close_pairs_in_a_crowd_at_the_pole_and_on_the_date_line(spark):
 
 
 def assert_nearly_all_similar_pairs(found: list[tuple], sets: dict[str, set]) -> None:
-    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    pairs = combinations(sorted(sets), 2)
+    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
     expected = {(a, b, shared, shared / either) for a, b, shared, either in overlaps if 2 * shared >= either}
     assert len(set(found)) == len(found)
     assert set(found) <= expected
@@ -123,8 +125,8 @@ def assert_nearly_all_similar_pairs(found: list[tuple], sets: dict[str, set]) ->
 
 def test_similar_sets_with_many_copies_and_pairs_on_the_threshold(spark):
     sets = {f"copy {n}": {1, 2, 3} for n in range(300)} | {"half": {1, 2, 4}}
-    for n in range(1, 200):
-        sets |= {f"left {n}": {10 * n, 10 * n + 1, 10 * n + 2}, f"right {n}": {10 * n, 10 * n + 1, 10 * n + 3}}
+    for n in range(10, 2000, 10):
+        sets |= {f"left {n}": {n, n + 1, n + 2}, f"right {n}": {n, n + 1, n + 3}}
     rows = [(name, sorted(items)) for name, items in sets.items()]
     found = similar_sets(small_frame(spark, rows, "name STRING, items ARRAY<BIGINT>"), 0.5)
     assert_nearly_all_similar_pairs(rows_of(found), sets)

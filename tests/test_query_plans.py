@@ -67,11 +67,15 @@ def test_a_flood_of_copies_that_must_all_stay_is_spread(spark, awkward_dir, as_i
 
 
 def test_a_load_reads_only_the_keys_and_days_of_history_that_it_needs(spark, small_dir, plan_of):
+    def overlap_plan(table: str) -> str:
+        batch = stages.identified(reports(spark, small_dir, table), feed)
+        return plan_of(stages.overlapping_keys(batch, fixes(spark, small_dir), feed), "formatted")
+
     feed = vessel_feed()
-    batch = stages.identified(reports(spark, small_dir, UPDATES), feed)
-    plan = plan_of(stages.overlapping_keys(batch, fixes(spark, small_dir), feed), "formatted")
-    assert "ReadSchema: struct<ship_name:string,time_ts:timestamp_ntz>" in plan
-    assert "GreaterThanOrEqual(time_ts," in plan
+    with_late_reports, all_on_new_days = overlap_plan(FEED), overlap_plan(UPDATES)
+    assert "ReadSchema: struct<ship_name:string,time_ts:timestamp_ntz>" in with_late_reports
+    assert "GreaterThanOrEqual(time_ts," in with_late_reports
+    assert "Exchange" not in all_on_new_days
 
 
 def test_the_lookback_is_aggregated_without_a_sort(spark, small_dir, plan_of):

@@ -78,8 +78,11 @@ def test_scans_over_hot_keys_ties_and_missing_times(spark, either_size, order, t
     assert by_scan(small_frame(spark, rows, DDL), order, ties) == by_loop(rows)
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.none() | st.floats(), st.none() | st.integers(-9, 9)), min_size=30))
+ANY_ROW = st.tuples(st.sampled_from("ab"), st.none() | st.floats(), st.none() | st.integers(-9, 9))
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(ANY_ROW, min_size=30))
 def test_scans_over_arbitrary_rows(spark, as_if_large, drawn):
     rows = [(key, time, row_id, value) for row_id, (key, time, value) in enumerate(drawn)]
     assert by_scan(small_frame(spark, rows, DDL), ["time"], ["id"]) == by_loop(rows)

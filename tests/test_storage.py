@@ -50,7 +50,8 @@ def test_readers_see_all_of_a_run_or_nothing(target, frame):
     run.commit({"note": 1}, marks={"seen": 5})
     assert (target.read("one").count(), target.read("two").count()) == (1, 1)
     target.begin().commit()
-    assert [(run.summary, run.marks) for run in target.history()] == [({"note": 1}, {"seen": 5}), ({}, {"seen": 5})]
+    assert [run.summary for run in target.history()] == [{"note": 1}, {}]
+    assert [run.marks for run in target.history()] == [{"seen": 5}] * 2
 
 
 def test_the_second_of_two_writers_is_refused(target, frame):
@@ -118,7 +119,8 @@ def test_scratch_space_is_inside_the_checkpoint_folder(spark, frame):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
 

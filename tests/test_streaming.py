@@ -39,7 +39,9 @@ def crashing_after(step):
     return crash
 
 
-@pytest.mark.parametrize(("kind", "table", "sql"), LIVE_TABLES, ids=[case[0].__name__ for case in LIVE_TABLES])
+@pytest.mark.parametrize(
+    ("kind", "table", "sql"), LIVE_TABLES, ids=[kind.__name__ for kind, _, _ in LIVE_TABLES]
+)
 def test_shuffled_arrivals_with_stops_and_crashes(spark, awkward_dir, tmp_path, kind, table, sql):
     def restarted():
         extras = {"history": fixes(spark, awkward_dir)} if kind is SpeedAlerts else {}
@@ -66,7 +68,8 @@ def test_shuffled_arrivals_with_stops_and_crashes(spark, awkward_dir, tmp_path,
 def test_a_late_fix_corrects_the_first_leg_of_a_later_day(spark, tmp_path):
     inbox, day = tmp_path / "inbox", 86400
     inbox.mkdir()
-    live, stream = DailyDistances(spark, str(tmp_path / "live")), stream_files(spark, str(inbox), schemas.FIXES)
+    live = DailyDistances(spark, str(tmp_path / "live"))
+    stream = stream_files(spark, str(inbox), schemas.FIXES)
     totals = []
     for name, rows in {"a": [fix(0, lat=0.0), fix(3 * day, lat=1.0)], "b": [fix(day, lat=3.0)]}.items():
         pq.write_table(arrow_table(rows, schemas.FIXES), inbox / f"{name}.parquet")

@@ -96,7 +96,8 @@ def sailed() -> tuple[list[tuple], list[tuple]]:
         sog = None if n % 40 == 7 else 12 + rng.gauss(0, 0.2)
         rows.append(fix(10 * n, "Alba", *seen, sog, course + rng.gauss(0, 1)))
         heading, step = math.radians(course + 1 / 8), 12 * 10 / 3600 / 60.04
-        lat, lon = lat + step * math.cos(heading), lon + step * math.sin(heading) / math.cos(math.radians(lat))
+        lon += step * math.sin(heading) / math.cos(math.radians(lat))
+        lat += step * math.cos(heading)
     return truth, rows
 
 

@@ -3,8 +3,8 @@
 Whether a reading is accepted depends on all readings before it, yet a long track still splits
 exactly. Divide speeds into bands as wide as the allowed jump. The last accepted reading is always
 the latest reading of its band, because a later one in that band would have been accepted. So a
-slice of a track can start in only one state per band. Every slice is tried from each of them, the
-outcomes are chained along the track, and each slice then runs from its true state.
+slice of a track has only one possible entry per band. Every slice is tried from each of them, the
+outcomes are chained along the track, and each slice then runs from its true entry.
 """
 
 from dataclasses import dataclass
@@ -19,33 +19,26 @@ from wakeline.analytics.legs import LONGEST_PAUSE
 from wakeline.functions.times import from_epoch_micros
 from wakeline.load.vessels import placed_reports
 from wakeline.operators.kernels import map_groups
-from wakeline.operators.sequences import Ordering, Sequences
+from wakeline.operators.sequences import LastKnown, Sequences
 from wakeline.settings import STANDARD_LIMITS, Limits
 from wakeline.sources.scratch import checkpoint, materialize
 
-READING = "STRUCT<micros: BIGINT, sog: DOUBLE>"
 SPIKES = "ship_name STRING, micros BIGINT, sog DOUBLE, accepted_micros BIGINT, accepted_sog DOUBLE"
+TRIALS = "ship_name STRING, slice BIGINT, micros BIGINT, sog DOUBLE, is_entry BOOLEAN, exit_micros BIGINT"
 
 
-def speed_spikes(
-    raw: DataFrame, limits: Limits = STANDARD_LIMITS, memory: int = LONGEST_PAUSE
-) -> DataFrame:
+def speed_spikes(raw: DataFrame, limits: Limits = STANDARD_LIMITS, memory: int = LONGEST_PAUSE) -> DataFrame:
     """The readings that jump from the last accepted one within `memory`, each with that one.
 
     Unlike the load's own rule, this keeps the good reading after a spike.
     """
     valid = placed_reports(raw).where(F.col("sog").between(limits.sog_min, limits.sog_max))
     readings = valid.groupBy("micros", "ship_name").agg(F.min("sog").alias("sog"))
-    tracks = Sequences(valid, ["ship_name"], ["micros"])
-    rule = SpikeRule(limits.max_sog_diff, memory, limits.sog_min)
+    tracks = Sequences(valid, ["ship_name"], ["micros"], n_rows=raw.count())
+    rule, piece = SpikeRule(limits.max_sog_diff, memory), ["ship_name"]
     if tracks.is_sliced:
-        readings = tracks.sliced(materialize(readings))
-        entries = _entry_states(readings, tracks, rule, rule.band(limits.sog_max) + 1)
-        pieces = readings.join(F.broadcast(entries), tracks.slice_column, "left")
-        keys = ["ship_name", tracks.slice_column]
-    else:
-        pieces, keys = readings.withColumn("entry", F.lit(None).cast(READING)), ["ship_name"]
-    return map_groups(pieces, keys, ["micros"], rule.list_spikes, SPIKES).select(
+        readings, piece = _with_entries(materialize(readings), tracks, rule, limits), ["ship_name", "slice"]
+    return map_groups(readings, piece, ["micros"], rule.list_spikes, SPIKES).select(
         "ship_name",
         from_epoch_micros("micros").alias("time_ts"),
         "sog",
@@ -56,78 +49,85 @@ def speed_spikes(
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """The acceptance rule, and the kernels that apply it to slices of tracks."""
+    """The acceptance rule, and the kernels that apply it to pieces of tracks."""
 
     max_jump: float
     memory: int
-    slowest: float
-
-    def band(self, sog: float) -> int:
-        """The number, from 0, of the band that holds a speed."""
-        return int((sog - self.slowest) / self.max_jump)
-
-    def walk(self, readings: pa.Table, entry: dict | None) -> tuple[list[tuple], float]:
-        """The row, accepted time and accepted speed of each spike, and the last accepted speed."""
-        times, speeds = (readings[name].to_numpy().tolist() for name in ("micros", "sog"))
-        since, accepted = (entry["micros"], entry["sog"]) if entry else (times[0], speeds[0])
-        spikes = []
-        for row, (time, speed) in enumerate(zip(times, speeds, strict=True)):
-            if abs(speed - accepted) > self.max_jump and time - since <= self.memory:
-                spikes.append((row, since, accepted))
-            else:
-                since, accepted = time, speed
-        return spikes, accepted
 
-    def try_entries(self, slices: pa.Table, bounds: np.ndarray) -> pa.Table:
-        """For each slice and each of its `entries`, the band in which the slice then ends."""
-        heads, exits = slices.take(bounds[:-1]), []
-        for (start, end), entries in zip(pairwise(bounds), heads["entries"].to_pylist(), strict=True):
-            exits.append([self.band(self.walk(slices[start:end], entry)[1]) for entry in entries])
-        return heads.select(["track", "slice", "entries"]).append_column("exits", pa.array(exits))
-
-    def list_spikes(self, slices: pa.Table, bounds: np.ndarray) -> pa.Table:
-        """The spikes in slices whose true `entry` is known."""
-        found = [
-            (start + row, since, accepted)
+    def spikes(self, times: np.ndarray, speeds: np.ndarray) -> dict[int, int]:
+        """The index of each spike and of the accepted reading before it. The first is accepted."""
+        found, row = {}, 0
+        # Spikes can only begin where two neighbours differ by too much.
+        for accepted in np.flatnonzero(np.abs(np.diff(speeds)) > self.max_jump):
+            if accepted < row:
+                continue
+            for row in range(accepted + 1, len(times)):
+                is_recent = times[row] - times[accepted] <= self.memory
+                if not is_recent or abs(speeds[row] - speeds[accepted]) <= self.max_jump:
+                    break
+                found[row] = accepted
+        return found
+
+    def list_spikes(self, pieces: pa.Table, bounds: np.ndarray) -> pa.Table:
+        """The spikes in pieces that each begin with an accepted reading."""
+        times, speeds = pieces["micros"].to_numpy(), pieces["sog"].to_numpy()
+        pairs = [
+            (start + row, start + accepted)
             for start, end in pairwise(bounds)
-            for row, since, accepted in self.walk(slices[start:end], slices["entry"][start].as_py())[0]
+            for row, accepted in self.spikes(times[start:end], speeds[start:end]).items()
         ]
-        spikes = np.array(found, dtype=[("row", "i8"), ("micros", "i8"), ("sog", "f8")])
+        rows, accepted = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
         return (
-            slices.select(["ship_name", "micros", "sog"])
-            .take(spikes["row"].copy())
-            .append_column("accepted_micros", pa.array(spikes["micros"]))
-            .append_column("accepted_sog", pa.array(spikes["sog"]))
+            pieces.select(["ship_name", "micros", "sog"])
+            .take(rows)
+            .append_column("accepted_micros", pa.array(times[accepted]))
+            .append_column("accepted_sog", pa.array(speeds[accepted]))
         )
 
-
-def _entry_states(readings: DataFrame, tracks: Sequences, rule: SpikeRule, n_bands: int) -> DataFrame:
-    """The last accepted reading before each slice of a cut track, as `entry`."""
-    band = F.floor((F.col("sog") - rule.slowest) / rule.max_jump)
-    latest = [
-        F.max_by(F.struct("micros", "sog"), F.when(band == number, F.col("micros"))).alias(f"in_{number}")
-        for number in range(n_bands)
-    ]
-    before = Ordering([tracks.group_column], [tracks.slice_column]).so_far(include_current=False)
-    entries = F.array(*[F.last(f"in_{n}", ignorenulls=True).over(before) for n in range(n_bands)])
-    possible = tracks.summarize_slices(readings, *latest).select(tracks.slice_column, entries.alias("entries"))
-
-    trials = readings.join(F.broadcast(possible), tracks.slice_column).withColumnsRenamed(
-        {tracks.group_column: "track", tracks.slice_column: "slice"}
+    def try_entries(self, slices: pa.Table, bounds: np.ndarray) -> pa.Table:
+        """Each possible entry of a slice, with the time of the last reading accepted after it.
+
+        A track's first slice has none, and starts from its own first reading.
+        """
+        times, speeds, is_entry = (slices[name].to_numpy() for name in ("micros", "sog", "is_entry"))
+        exits = {}
+        for start, end in pairwise(bounds):
+            rest = start + max(is_entry[start:end].sum(), 1)
+            for entry in range(start, rest):
+                rows = np.append(entry, np.arange(rest, end))
+                last = len(rows) - 1
+                exits[entry] = times[rows[self.spikes(times[rows], speeds[rows]).get(last, last)]]
+        return slices.take(list(exits)).append_column("exit_micros", pa.array(exits.values()))
+
+
+def _with_entries(readings: DataFrame, tracks: Sequences, rule: SpikeRule, limits: Limits) -> DataFrame:
+    """The readings by `slice`, each slice led by the last reading accepted before it."""
+    band = F.floor((F.col("sog") - limits.sog_min) / rule.max_jump)
+    latest_in_band = {
+        f"band_{number}": LastKnown(F.when(band == number, F.struct("micros", "sog")))
+        for number in range(int((limits.sog_max - limits.sog_min) / rule.max_jump) + 1)
+    }
+    located = ["ship_name", F.col(tracks.slice_column).alias("slice")]
+    possible = (
+        tracks.carried_in(readings, **latest_in_band)
+        .join(F.broadcast(tracks.cut_groups()), tracks.group_column)
+        .select(*located, F.inline(F.array_compact(F.array(*latest_in_band))), F.lit(True))
     )
-    schema = f"track BIGINT, slice BIGINT, entries ARRAY<{READING}>, exits ARRAY<BIGINT>"
-    outcomes = map_groups(trials.drop("ship_name"), ["slice"], ["micros"], rule.try_entries, schema)
-    chained = map_groups(outcomes, ["track"], ["slice"], _chain, f"slice BIGINT, entry {READING}")
-    return checkpoint(chained.withColumnRenamed("slice", tracks.slice_column))
-
-
-def _chain(outcomes: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Follow each track through its slices: the band in which one ends picks the next one's entry."""
-    entries, exits, chosen = outcomes["entries"].to_pylist(), outcomes["exits"].to_pylist(), []
+    own = tracks.sliced(readings).withColumn("is_entry", F.lit(False))
+    columns = [*located, "micros", "sog", "is_entry"]
+    cut = own.where(F.isnotnull(tracks.group_column)).select(*columns)
+    trials = map_groups(cut.union(possible), ["slice"], ["micros"], rule.try_entries, TRIALS)
+    entries = checkpoint(map_groups(trials, ["ship_name"], ["slice"], _true_entries, TRIALS))
+    return own.select(*columns).union(entries.drop("exit_micros"))
+
+
+def _true_entries(trials: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Follow each track through its slices: the exit of one slice is the entry of the next."""
+    slices, entries, exits = (trials[name].to_numpy() for name in ("slice", "micros", "exit_micros"))
+    is_true = np.zeros(len(trials), dtype=bool)
     for start, end in pairwise(bounds):
-        band = 0
-        for row in range(start, end):
-            chosen.append(entries[row][band])
-            band = exits[row][band]
-    entry = pa.array(chosen, outcomes["entries"].type.value_type)
-    return outcomes.select(["slice"]).append_column("entry", entry)
+        taken = start
+        for row in range(start + 1, end):
+            if slices[row] != slices[taken] and entries[row] == exits[taken]:
+                is_true[row], taken = True, row
+    return trials.filter(is_true)

@@ -26,7 +26,7 @@ SHORTEST_BEARING_MILES = 0.05
 
 def is_impossible(move: Move) -> Column:
     """Whether a move is too fast for any ship, and too long to be mere noise."""
-    return holds((move.miles > POSITION_NOISE_MILES) & (move.knots > FASTEST_KNOTS))
+    return holds(move.miles > F.greatest(FASTEST_KNOTS * move.hours, F.lit(POSITION_NOISE_MILES)))
 
 
 def jumps(fixes: DataFrame) -> DataFrame:

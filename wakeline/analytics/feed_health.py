@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import asdict, fields
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import fold_name, trim_name
@@ -13,6 +13,7 @@ from wakeline.load import stages
 from wakeline.load.vessels import NUMBERS, cleaned_reports, position_rules, vessel_feed
 from wakeline.operators.joins import Lookup
 from wakeline.operators.rules import CODE_SEPARATOR, apply_rules, is_rejected, reason_codes
+from wakeline.operators.sequences import Ordering
 from wakeline.schemas import MEASURES, REPORT_COLUMNS, REPORT_KEY
 from wakeline.settings import STANDARD_LIMITS, Limits
 from wakeline.sources.scratch import checkpoint
@@ -81,12 +82,10 @@ def compare_limits(
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """The keys whose copies differ, and the measures on which they truly disagree."""
-    versions = (
-        raw.withColumns({name: nan_to_null(name) for name in NUMBERS})
-        .dropna(subset=REPORT_KEY)
-        .groupBy(*REPORT_COLUMNS)
-        .count()
-    )
+    keyed = raw.withColumns({name: nan_to_null(name) for name in NUMBERS}).dropna(subset=REPORT_KEY)
+    # Few keys are repeated at all, and finding them does not have to move the measures.
+    repeated = Lookup(keyed.groupBy(*REPORT_KEY).count().where("count > 1").drop("count"), REPORT_KEY)
+    versions = keyed.join(repeated.hinted, list(REPORT_KEY), "left_semi").groupBy(*REPORT_COLUMNS).count()
     disputed = [F.when(F.min(name) != F.max(name), name) for name in MEASURES]
     return (
         versions.groupBy(*REPORT_KEY)
@@ -122,38 +121,23 @@ def arrival_kinds(earlier: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     A row is compared with `earlier` and with all smaller batch numbers, never its own batch.
     """
-    usable = holds((F.col("ship_name") != "") & is_usable_time("time"))
-    delivered = cleaned_reports(deliveries).select(*REPORT_COLUMNS, F.col("batch_no").cast("long"))
-    arrived = delivered.where(usable)
-    known = cleaned_reports(earlier).where(usable)
-    known = known.select(*REPORT_COLUMNS, F.lit(BEFORE_ALL_BATCHES).alias("batch_no"))
-
-    # Both windows run over aggregates with at most one row per batch in a partition.
-    earlier_batches = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    newest = arrived.union(known).groupBy("ship_name", "batch_no").agg(F.max("time").alias("newest"))
-    newest = newest.withColumn("newest", F.max("newest").over(earlier_batches.partitionBy("ship_name")))
-    revisited = known.join(arrived.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_semi")
-    copies = checkpoint(
-        arrived.union(revisited)
-        .groupBy(*REPORT_COLUMNS, "batch_no")
-        .count()
-        .withColumn("is_repeat", F.count("*").over(earlier_batches.partitionBy(*REPORT_COLUMNS)) > 0)
-        .drop(*MEASURES)
-    )
-    first_seen = copies.groupBy(*REPORT_KEY).agg(F.min("batch_no").alias("first_batch"))
+    known = earlier.select(*REPORT_COLUMNS, F.lit(BEFORE_ALL_BATCHES).alias("batch_no"))
+    delivered = deliveries.select(*known.columns)
+    delivered_times = Lookup(delivered.select("time").distinct(), ["time"])
+    revisited = known.join(delivered_times.hinted, "time", "left_semi")
+    copies = _copies_in_context(delivered.unionByName(revisited))
     kind = (
         F.when(F.col("is_repeat"), "repeat")
         .when(F.col("first_batch") < F.col("batch_no"), "correction")
-        .when(F.isnull("newest"), "new_ship")
-        .when(F.col("newest") > F.col("time"), "late")
+        .when(F.isnull("newest_before"), "new_ship")
+        .when(F.col("newest_before") > F.col("time"), "late")
         .otherwise("fresh")
     )
-    in_context = copies.where(F.col("batch_no") != BEFORE_ALL_BATCHES).join(first_seen, list(REPORT_KEY))
+    classified = _newest_times(delivered.union(known)).join(copies).withColumn("kind", kind)
+    unusable = cleaned_reports(delivered).where(~_is_placeable())
     return (
-        Lookup(newest, ["ship_name", "batch_no"])
-        .join(in_context)
-        .select("batch_no", kind.alias("kind"), "ship_name", "count")
-        .union(delivered.where(~usable).selectExpr("batch_no", "'unusable'", "ship_name", "1L"))
+        classified.select("batch_no", "kind", "ship_name", "count")
+        .union(unusable.selectExpr("batch_no", "'unusable'", "ship_name", "1L"))
         .groupBy(F.col("batch_no").cast("int").alias("batch_no"), "kind")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -162,6 +146,35 @@ def arrival_kinds(earlier: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _copies_in_context(batches: DataFrame) -> DataFrame:
+    """Each distinct delivered row with its `count`, if it `is_repeat`, and its key's `first_batch`."""
+    distinct = cleaned_reports(batches).where(_is_placeable()).groupBy(*REPORT_COLUMNS, "batch_no").count()
+    is_repeat = F.count("*").over(_earlier_batches(*REPORT_COLUMNS)) > 0
+    copies = checkpoint(distinct.withColumn("is_repeat", is_repeat).drop(*MEASURES))
+    first_seen = copies.groupBy(*REPORT_KEY).agg(F.min("batch_no").alias("first_batch"))
+    return copies.where(F.col("batch_no") != BEFORE_ALL_BATCHES).join(first_seen, list(REPORT_KEY))
+
+
+def _newest_times(batches: DataFrame) -> Lookup:
+    """For each ship and batch, the ship's greatest time in earlier batches as `newest_before`."""
+    per_batch = (
+        batches.where(is_usable_time("time"))
+        .groupBy(trim_name("ship_name").alias("ship_name"), "batch_no")
+        .agg(F.max("time").alias("newest"))
+    )
+    newest_before = F.max("newest").over(_earlier_batches("ship_name"))
+    return Lookup(per_batch.withColumn("newest_before", newest_before), ["ship_name", "batch_no"])
+
+
+def _earlier_batches(*keys: str) -> WindowSpec:
+    """A frame for aggregates that have one row per batch for each key, and so are short."""
+    return Ordering(keys, ["batch_no"]).so_far(include_current=False)
+
+
+def _is_placeable() -> Column:
+    return holds((F.col("ship_name") != "") & is_usable_time("time"))
+
+
 def _verdict_counts() -> list[Column]:
     return [
         F.count_if(~F.col("rejected")).alias("clean_rows"),

@@ -79,15 +79,14 @@ def running_metrics(fixes: DataFrame) -> DataFrame:
 
 def sharpest_turns(fixes: DataFrame, n: int = 5, longest_leg: int = 10 * MINUTE) -> DataFrame:
     """Each ship's `n` legs under way with the highest rate of turn, in degrees per minute."""
-    minutes = LEG.micros / MINUTE
     turns = (
         with_previous_fix(fixes, "sog", "cog")
         .where((LEG.micros <= longest_leg) & is_under_way() & is_under_way("previous.sog"))
         .select(
             "ship_name",
             "time_ts",
-            (angle_change("previous.cog", "cog") / minutes).alias("degrees_per_minute"),
-            (F.expr("sog - previous.sog") / minutes).alias("knots_per_minute"),
+            (angle_change("previous.cog", "cog") * MINUTE / LEG.micros).alias("degrees_per_minute"),
+            (F.expr("sog - previous.sog") * MINUTE / LEG.micros).alias("knots_per_minute"),
         )
         .where("degrees_per_minute IS NOT NULL")
     )

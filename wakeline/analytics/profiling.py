@@ -11,6 +11,7 @@ from wakeline.functions.values import any_holds, finite_or_null, holds, stacked
 from wakeline.operators.joins import Lookup
 from wakeline.operators.quantiles import FENCE_REACH, QUARTILES, exact_quantiles, fences, per_feature
 from wakeline.operators.sequences import Previous, RunningSum, Sequences, scan_derived
+from wakeline.operators.sketches import approximate_quantiles
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import ROW_INDEX
 
@@ -40,19 +41,10 @@ def approximate_percentiles(
 ) -> DataFrame:
     """Percentiles of each feature's finite values in one pass, off by at most `rank_error`."""
     shares = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.count(name).alias("n_values"),
-            F.percentile_approx(name, shares, round(1 / rank_error)).alias("estimates"),
-        ).alias(name)
-        for name in features
-    ]
     return (
-        _as_finite_numbers(rows.select(*features))
-        .agg(*sketches)
-        .select(stacked(features, "column_name", "sketch"))
-        .select("column_name", "sketch.*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
-        .selectExpr("column_name", "pct", "n_values", "estimates[at] AS estimate")
+        approximate_quantiles(_as_finite_numbers(rows.select(*features)), [], features, shares, rank_error)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
+        .selectExpr("feature AS column_name", "pct", "n_values", "estimates[at] AS estimate")
     )
 
 
@@ -60,19 +52,10 @@ def approximate_fences(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], rank_error: float
 ) -> DataFrame:
     """Outlier fences per group and feature from mergeable sketches, in one pass."""
-    sketches = [
-        F.struct(
-            F.count(name).alias("n_values"),
-            F.percentile_approx(name, [0.25, 0.75], round(1 / rank_error)).alias("q"),
-        ).alias(name)
-        for name in features
-    ]
     lower, upper = fences()
     return (
-        rows.groupBy(*keys)
-        .agg(*sketches)
-        .select(*keys, stacked(features, "feature", "sketch"))
-        .selectExpr(*keys, "feature", "sketch.n_values", "sketch.q[0] AS q1", "sketch.q[1] AS q3")
+        approximate_quantiles(rows, keys, features, list(QUARTILES.values()), rank_error)
+        .selectExpr(*keys, "feature", "n_values", "estimates[0] AS q1", "estimates[1] AS q3")
         .where("n_values > 0")
         .withColumns({"lower_fence": lower, "upper_fence": upper})
     )

@@ -12,7 +12,7 @@ from wakeline.functions.times import (
     is_usable_time,
     nearest_micros,
 )
-from wakeline.operators.joins import as_of_join
+from wakeline.operators.joins import Lookup, as_of_join
 from wakeline.operators.quantiles import MEDIAN, exact_quantiles
 from wakeline.operators.rules import reason_codes
 from wakeline.schemas import FIX_KEY, MEASURES
@@ -48,17 +48,17 @@ def reason_trend(rejects: DataFrame) -> DataFrame:
 
 def recovery(rejects: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per reason of first rejection: how many reports are lost, were recovered, and how soon."""
-    first_rejections = (
+    first_rejections = Lookup(
         _placed(rejects)
-        .groupBy(from_epoch_micros("micros").alias("time_ts"), "ship_name")
-        .agg(F.min(F.struct("elt_rejected_at", "dq_reason")).alias("first"))
+        .groupBy("ship_name", from_epoch_micros("micros").alias("time_ts"))
+        .agg(F.min(F.struct("elt_rejected_at", "dq_reason")).alias("first")),
+        FIX_KEY,
     )
+    # An outer join cannot broadcast its kept side, so the few fixes that matter are picked first.
+    once_rejected = fixes.join(first_rejections.hinted, list(FIX_KEY), "left_semi")
     delay = epoch_micros("elt_published_at") - epoch_micros("first.elt_rejected_at")
-    outcomes = checkpoint(
-        first_rejections.join(fixes, list(FIX_KEY), "left").select(
-            "first.dq_reason", (delay / HOUR).alias("hours")
-        )
-    )
+    traced = first_rejections.table.join(once_rejected, list(FIX_KEY), "left")
+    outcomes = checkpoint(traced.select("first.dq_reason", (delay / HOUR).alias("hours")))
     counts = outcomes.groupBy("dq_reason").agg(
         F.count("*").alias("n_reports"),
         F.count_if(F.isnull("hours")).alias("n_lost"),

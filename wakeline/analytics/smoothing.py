@@ -8,6 +8,8 @@ two-pass Kalman smoother, and a fix that is not trusted has no say of its own.
 All of it happens in Earth-centred miles, where the poles and the date line are nothing special.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ def smoothed(fixes: DataFrame) -> DataFrame:
     timed, tracks = ship_tracks(fixes)
     velocity = F.struct(*_named(velocity_vector("lat", "lon", "sog", "cog")))
     timed = timed.withColumn("velocity", F.when(F.isnotnull("sog") & F.isnotnull("cog"), velocity))
-    legs = with_two_neighbours(timed, tracks, "velocity").select(
-        "ship_name", "time_ts", "micros", "lat", "lon", _verdict().alias("verdict"), *_dead_reckoning()
+    legs = _dead_reckoned(with_two_neighbours(timed, tracks, "velocity")).select(
+        "ship_name", "time_ts", "micros", "lat", "lon", _verdict().alias("verdict"), *AXES, "variance"
     )
+    # Each scan over cut tracks would otherwise compute all scans before it twice.
     if tracks.is_sliced:
         legs = materialize(legs)
 
@@ -72,7 +75,7 @@ def smoothed(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _named(vector) -> list[Column]:
+def _named(vector: Sequence[Column]) -> list[Column]:
     return [part.alias(axis) for axis, part in zip(AXES, vector, strict=True)]
 
 
@@ -83,19 +86,19 @@ def _verdict() -> Column:
     return F.when(stuck, "frozen").when(sum(votes) < 0, "jump").otherwise("trusted")
 
 
-def _dead_reckoning() -> list[Column]:
-    """The leg's displacement at the mean of the velocities at its ends, and its `variance`."""
-    start, end = F.coalesce("previous.velocity", "velocity"), F.coalesce("velocity", "previous.velocity")
-    mean = [(start[axis] + end[axis]) / 2 for axis in AXES]
-    half_change = [(end[axis] - start[axis]) / 2 for axis in AXES]
-    reported_error = VELOCITY_ERROR_KNOTS + VELOCITY_ERROR_SHARE * _length(mean) + _length(half_change)
-    error = F.coalesce(F.when(LEG.micros <= LONGEST_PAUSE, reported_error), F.lit(UNKNOWN_VELOCITY_KNOTS))
-    hours = F.when(LEG.micros <= LONGEST_PAUSE, LEG.hours)
-    return [*_named([part * hours for part in mean]), F.pow(error * LEG.hours, 2).alias("variance")]
-
-
-def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
+def _dead_reckoned(legs: DataFrame) -> DataFrame:
+    """Add each leg's displacement at the mean of the velocities at its ends, and its `variance`."""
+    is_short = LEG.micros <= LONGEST_PAUSE
+    start = F.when(is_short, F.coalesce("previous.velocity", "velocity"))
+    mean = {axis: F.expr(f"(start.{axis} + end.{axis}) / 2") for axis in AXES}
+    half_change = F.expr("hypot(x - start.x, hypot(y - start.y, z - start.z))")
+    error = VELOCITY_ERROR_KNOTS + VELOCITY_ERROR_SHARE * F.expr("sqrt(x * x + y * y + z * z)") + half_change
+    variance = F.pow(F.coalesce(error, F.lit(UNKNOWN_VELOCITY_KNOTS)) * F.col("hours"), 2)
+    return (
+        legs.withColumns({"start": start, "end": F.coalesce("velocity", "previous.velocity")})
+        .withColumns({**mean, "hours": LEG.hours})
+        .withColumns({"variance": variance, **{axis: F.col(axis) * F.col("hours") for axis in AXES}})
+    )
 
 
 def _blended_offset(axis: str) -> Column:

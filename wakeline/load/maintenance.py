@@ -1,4 +1,4 @@
-"""Jobs that revise a filled vessel target: retries, corrections and repairs."""
+"""Jobs that revise a filled vessel target: retries, corrections, repairs and compaction."""
 
 from dataclasses import dataclass
 
@@ -11,10 +11,11 @@ from wakeline.load import stages
 from wakeline.load.feed import SILVER, Feed
 from wakeline.load.runner import LoadSummary, run_load, stamped
 from wakeline.load.vessels import motion_features
+from wakeline.operators.keys import key_violations
 from wakeline.operators.pruning import Days
 from wakeline.operators.sequences import Previous, Sequences
 from wakeline.schemas import FIX_KEY, MEASURES
-from wakeline.sources.scratch import cached, checkpoint
+from wakeline.sources.scratch import cached, checkpoint, checkpoint_measured
 from wakeline.sources.target import Target
 
 STALE_TOLERANCE = 0.001
@@ -43,6 +44,20 @@ def load_until_stable(reports: DataFrame, target: Target, feed: Feed) -> list[Lo
     return summaries
 
 
+def offer_batch(rows: DataFrame, target: Target, feed: Feed) -> DataFrame:
+    """Append finished rows as they are, unless any key is null, repeated or already published.
+
+    Returns the offending keys. If there is even one, nothing is written.
+    """
+    run = target.begin()
+    found = key_violations(rows, run.read(SILVER), feed.stored_key)
+    violations, measured = checkpoint_measured(found, n_keys=F.count("*"))
+    if not measured["n_keys"]:
+        run.append(SILVER, stamped(rows, run))
+        run.commit()
+    return violations
+
+
 def merge_corrections(reports: DataFrame, target: Target, feed: Feed) -> Corrections:
     """Merge clean reports into the published table: add new keys and correct stored measures.
 

@@ -49,8 +49,9 @@ def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed) -> DataF
     offered = reports.withColumn(time, feed.stored_time.from_reported(feed.time))
     stored = silver.where(Days.of(offered, time).may_hold(time)).select(*feed.stored_key)
     offered = offered.where(Days.of(stored, time).hold(time)).select(RAW_ENTITY, time).distinct()
-    spellings = F.explode(F.array(RAW_ENTITY, feed.clean_entity(RAW_ENTITY))).alias(feed.entity)
-    return stored.join(offered.select(spellings, time), feed.stored_key, "left_semi")
+    spellings = F.array_distinct(F.array(RAW_ENTITY, feed.clean_entity(RAW_ENTITY)))
+    candidates = Lookup(offered.select(F.explode(spellings).alias(feed.entity), time), feed.stored_key)
+    return stored.join(candidates.hinted, feed.stored_key, "left_semi")
 
 
 def unpublished(

@@ -1,6 +1,7 @@
 """Typical states of motion and typical kinds of ship, found by k-means."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import is_resting
 from wakeline.models.fitting import fit, formula_model
+from wakeline.session import concurrently
 from wakeline.sources.scratch import checkpoint, checkpoint_measured
 
 MOTION_FEATURES = ("sog", "rot", "acceleration")
 BEHAVIOUR_FEATURES = ("rest_share", "mean_sog", "std_sog")
 CELLS_PER_DEVIATION = 16
+RESTARTS = 3
 
 
 def motion_states(fixes: DataFrame, model_folder: str, n_states: int = 4) -> DataFrame:
@@ -48,7 +51,8 @@ def fit_groups(rows: DataFrame, features: Mapping[str, str], k: int, output: str
     """A model that standardises SQL expressions and assigns rows to the nearest of `k` means.
 
     Rows are first summed up per cell of a fine grid, and k-means iterates over the cells' weighted
-    centres. Every row counts, but the table is read twice instead of once per iteration.
+    centres. Every row counts, but the table is read twice instead of once per iteration. That also
+    makes it cheap to start several times and keep the tightest result.
     """
     moments = rows.selectExpr(
         *[f"(avg({sql}), stddev_pop({sql})) AS {name}" for name, sql in features.items()]
@@ -65,8 +69,15 @@ def fit_groups(rows: DataFrame, features: Mapping[str, str], k: int, output: str
     k = min(k, measured["n_cells"])
     if k < 2:
         return formula_model(**{output: "0"})
-    k_means = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01, seed=0, weightCol="weight", predictionCol=output)
-    return PipelineModel([*standardise.stages, *fit(k_means, cells, list(scores)).stages])
+    attempts = [partial(_k_means, cells, list(scores), k, output, seed) for seed in range(RESTARTS)]
+    fitted = concurrently(rows.sparkSession, *attempts)
+    best = min(fitted, key=lambda model: model.stages[-1].summary.trainingCost)
+    return PipelineModel([*standardise.stages, *best.stages])
+
+
+def _k_means(cells: DataFrame, features: list[str], k: int, output: str, seed: int) -> PipelineModel:
+    k_means = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01, seed=seed, weightCol="weight")
+    return fit(k_means.setPredictionCol(output), cells, features)
 
 
 def _standard_score(sql: str, mean: float | None, deviation: float | None) -> str:

@@ -12,7 +12,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.analytics.legs import FASTEST_KNOTS, LONGEST_PAUSE, POINT, Move, is_under_way, with_two_neighbours
+from wakeline.analytics.legs import (
+    FASTEST_KNOTS,
+    LONGEST_PAUSE,
+    POINT,
+    Move,
+    is_under_way,
+    with_two_neighbours,
+)
 from wakeline.functions.times import SECOND, epoch_micros, floor_to, timestamp_literal
 from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality
 from wakeline.operators.sequences import derived_sequences

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import holds, sum_or_zero
-from wakeline.sources.scratch import checkpoint, checkpoint_measured
+from wakeline.sources.scratch import checkpoint, checkpoint_measured, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = None
     for iteration in count():
         both_ways = F.expr("inline(array((src, dst), (dst AS src, src AS dst)))")
-        links = edges.where("src <> dst").select(both_ways).distinct()
-        links, measured = checkpoint_measured(links, n_links=F.count("*"))
-        if not measured["n_links"]:
+        # Written, not checkpointed: a checkpoint keeps its size estimate, which these joins would cube.
+        links = materialize(edges.where("src <> dst").select(both_ways).distinct())
+        if links.isEmpty():
             return links.toDF("node", "component") if labels is None else labels
         first = F.min(F.least(_shuffled("src", iteration), _shuffled("dst", iteration)))["node"]
         merges = checkpoint(links.groupBy("src").agg(first).toDF("node", "component"))

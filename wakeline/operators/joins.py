@@ -27,6 +27,9 @@ class Lookup:
             table, n_rows=F.count("*"), n_bytes=F.sum(F.octet_length(F.to_json(F.struct("*"))))
         )
         self.n_rows = measured["n_rows"]
+        if not self.n_rows:
+            # Visibly empty, so that the optimizer drops joins with it.
+            self.table = self.table.limit(0)
         self.is_small = (measured["n_bytes"] or 0) <= broadcast_bytes(table.sparkSession)
 
     @property

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.joins import Lookup
 from wakeline.operators.pruning import Days
 from wakeline.sources.target import Run
 
@@ -33,7 +34,7 @@ def merge_totals(
     `combine` says for each column how a stored and a new value make one, such as `operator.add`
     or `F.greatest`. Rows of other keys are left alone.
     """
-    paired = _with_stored(partial, run.read(table), key, F.struct(*combine))
+    paired = _with_stored(run, table, partial, key, F.struct(*combine))
     merged = {
         name: F.when(F.isnull("_stored"), F.col(name)).otherwise(
             function(F.col("_stored")[name], F.col(name))
@@ -48,13 +49,16 @@ def merge_best(run: Run, table: str, offers: DataFrame, key: Sequence[str], rank
 
     Merging the same rows again changes nothing.
     """
-    paired = _with_stored(offers, run.read(table), key, rank)
+    paired = _with_stored(run, table, offers, key, rank)
     run.upsert(table, paired.where(F.isnull("_stored") | (rank < F.col("_stored"))), key)
 
 
-def _with_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
+def _with_stored(run: Run, table: str, rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     """Add `value` of the stored row with the same key as `_stored`. Null keys match each other."""
     whole_key = F.struct(*key).alias("_key")
-    return rows.select("*", whole_key).join(
-        stored.select(whole_key, value.alias("_stored")), "_key", "left"
-    )
+    rows, stored = rows.select("*", whole_key), run.read(table).select(whole_key, value.alias("_stored"))
+    if not run.is_unwritten(table):
+        # A small batch picks its rows out of the stored table, which is then never shuffled.
+        batch = Lookup(rows, ["_key"])
+        rows, stored = batch.table, stored.join(batch.hinted, "_key", "left_semi")
+    return rows.join(stored, "_key", "left")

@@ -174,10 +174,8 @@ class Sequences:
         self._cuts, self._most_cuts, self._has_long_tie = None, 0, False
         self._numeric = len(order) == 1 and isinstance(rows.schema[order[0]].dataType, NumericType)
         n_rows = rows.count() if n_rows is None else n_rows
-        tasks = n_rows / task_rows(rows.sparkSession)
-        if tasks > 1:
-            slices = min(tasks, shuffle_partitions(rows.sparkSession)) * slices_per_task
-            self._place_cuts(rows, math.ceil(n_rows / min(slices, MAX_SLICES)))
+        if n_rows > task_rows(rows.sparkSession):
+            self._place_cuts(rows, n_rows, slices_per_task)
 
     @property
     def is_sliced(self) -> bool:
@@ -239,21 +237,21 @@ class Sequences:
         """
         rows = self.sliced(rows)
         kept = [name for name in rows.columns if name not in scans]
-        rows = rows.withColumns({f"_in_{name}": scan.value for name, scan in scans.items()})
         ordering = Ordering(self.partition, [*self.order, *ties])
         local = [scan.within_slice(f"_in_{n}", ordering).alias(n) for n, scan in scans.items()]
         if not self.is_sliced:
-            return rows.select(*kept, *local)
-        scanned = rows.select(
+            return _with_inputs(rows, scans).select(*kept, *local)
+        scanned = _with_inputs(rows, scans).select(
             *kept,
             *local,
             ordering.adjacent(F.lit(True)).alias("_has_previous"),
             ordering.adjacent(F.lit(True), backward=True).alias("_has_next"),
         )
-        carried = F.broadcast(self._carried(rows, ties, scans))
-        return scanned.join(carried, self.slice_column, "left").select(
-            *kept, *[scan.combine(n, f"_carried_{n}").alias(n) for n, scan in scans.items()]
+        carried = self.carried_in(rows, ties, **scans).select(
+            self.slice_column, *[F.col(name).alias(f"_carried_{name}") for name in scans]
         )
+        results = [scan.combine(name, f"_carried_{name}").alias(name) for name, scan in scans.items()]
+        return scanned.join(F.broadcast(carried), self.slice_column, "left").select(*kept, *results)
 
     def label_runs(
         self, rows: DataFrame, starts: Column, columns: Sequence[str], ties: Sequence[str] = ()
@@ -271,8 +269,9 @@ class Sequences:
         cut = self.sliced(rows).where(F.isnotnull(self.group_column))
         return cut.groupBy(self.slice_column, self.group_column).agg(*aggregates)
 
-    def _carried(self, rows: DataFrame, ties: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        """For each slice, every scan's result over the slices that it has come through."""
+    def carried_in(self, rows: DataFrame, ties: Sequence[str] = (), **scans: Scan) -> DataFrame:
+        """For each slice of a cut group, every scan's result over the slices on its way there."""
+        rows = _with_inputs(self.sliced(rows), scans)
         if self._numeric and not ties:
             # Nulls have a slice to themselves, so any number can stand in for them.
             position = F.coalesce(self.order[0], F.lit(0))
@@ -283,13 +282,11 @@ class Sequences:
             for name, scan in scans.items()
         ]
         slices = Ordering([self.group_column], [self.slice_column])
-        carried = [
-            scan.accumulate(name)
-            .over(slices.so_far(scan.backward, include_current=False))
-            .alias(f"_carried_{name}")
+        carried = {
+            name: scan.accumulate(name).over(slices.so_far(scan.backward, include_current=False))
             for name, scan in scans.items()
-        ]
-        return self.summarize_slices(rows, *summaries).select(self.slice_column, *carried)
+        }
+        return self.summarize_slices(rows, *summaries).withColumns(carried)
 
     def _group_number(self) -> Column:
         """A hash of the keys. Should two groups share it, one of them simply stays uncut."""
@@ -298,7 +295,11 @@ class Sequences:
     def _cut_value(self) -> Column:
         return F.col(self.order[0]) if self._numeric else _nulls_last_struct(self.order)
 
-    def _place_cuts(self, rows: DataFrame, slice_rows: int) -> None:
+    def _place_cuts(self, rows: DataFrame, n_rows: int, slices_per_task: int) -> None:
+        """Cut the groups that exceed a task's allowance or hold over a quarter of all rows."""
+        allowance = task_rows(rows.sparkSession)
+        tasks = min(n_rows / allowance, shuffle_partitions(rows.sparkSession))
+        slice_rows = math.ceil(n_rows / min(tasks * slices_per_task, MAX_SLICES))
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*self.keys, *self.order).sample(stride / slice_rows, seed=0)
         place = F.row_number().over(Ordering([self.group_column], self.order).forward)
@@ -312,6 +313,7 @@ class Sequences:
                 F.sort_array(F.array_distinct(F.collect_list(self._cut_value()))).alias("_cuts"),
                 F.count("*").alias("_wanted"),
             )
+            .where((F.col("_wanted") + 0.5) * slice_rows > min(allowance, n_rows / 4))
         )
         self._cuts, measured = checkpoint_measured(
             cuts, placed=F.max(F.size("_cuts")), lost=F.max(F.col("_wanted") - F.size("_cuts"))
@@ -335,6 +337,10 @@ def scan_derived(
     return sequences.scan(rows, ties, **scans)
 
 
+def _with_inputs(rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    return rows.withColumns({f"_in_{name}": scan.value for name, scan in scans.items()})
+
+
 def _nulls_last_struct(columns: Sequence[str]) -> Column:
     """Sort columns as one comparable value. Structs put nulls first, hence the flags."""
     fields = (f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in columns)

@@ -21,25 +21,13 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002)
 
     Equal sets are searched as one, so copies cost nothing until they are listed in the result.
     """
-    sets = checkpoint(sets.withColumn("set_id", F.sha2(F.to_json("items"), 256)))
-    # Hashing is heavy for the few bytes involved, so the partitions must not be coalesced by size.
-    spread = sets.select("set_id", "items").distinct().repartition(shuffle_partitions(sets.sparkSession), "set_id")
-    distinct = checkpoint(spread)
-    n_bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**HASHES_PER_BAND))
-    banded = checkpoint(
-        distinct.select("set_id", F.size("items"), F.explode(_band_keys("items", n_bands)))
-    )
-    candidates = (
-        blocked_join(
-            banded.toDF("id_a", "size_a", "band"), banded.toDF("id_b", "size_b", "band"), ["band"], "id_a"
-        )
-        .where("id_a <= id_b")
-        .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    sets = checkpoint(sets.withColumn("set_id", F.unhex(F.md5(F.to_json("items")))))
+    # Hashing is heavy for the few bytes involved, so partitions must not be coalesced by size.
+    partitions = shuffle_partitions(sets.sparkSession)
+    distinct = checkpoint(sets.select("set_id", "items").distinct().repartition(partitions, "set_id"))
     verified = (
-        candidates.join(distinct.toDF("id_a", "items_a"), "id_a")
+        _candidate_pairs(distinct, threshold, miss_chance)
+        .join(distinct.toDF("id_a", "items_a"), "id_a")
         .join(distinct.toDF("id_b", "items_b"), "id_b")
         .withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
         .withColumn("similarity", F.expr("n_shared / (size(items_a) + size(items_b) - n_shared)"))
@@ -48,15 +36,23 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002)
     )
     owners = sets.select("set_id", "name")
     half_named = verified.join(owners.toDF("id_a", "one"), "id_a")
+    named = blocked_join(owners.toDF("id_b", "other"), half_named, ["id_b"], "other")
+    return named.where("id_a <> id_b OR one < other").selectExpr(
+        "least(one, other) AS name_a", "greatest(one, other) AS name_b", "n_shared", "similarity"
+    )
+
+
+def _candidate_pairs(sets: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
+    """The pairs of ids, each with itself included, that share a band and are of comparable size."""
+    n_bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**HASHES_PER_BAND))
+    banded = checkpoint(sets.select("set_id", F.size("items"), F.explode(_band_keys("items", n_bands))))
+    left, right = banded.toDF("id_a", "size_a", "band"), banded.toDF("id_b", "size_b", "band")
     return (
-        blocked_join(owners.toDF("id_b", "other"), half_named, ["id_b"], "other")
-        .where("id_a <> id_b OR one < other")
-        .select(
-            F.least("one", "other").alias("name_a"),
-            F.greatest("one", "other").alias("name_b"),
-            "n_shared",
-            "similarity",
-        )
+        blocked_join(left, right, ["band"], "id_a")
+        .where("id_a <= id_b")
+        .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+        .select("id_a", "id_b")
+        .distinct()
     )
 
 

@@ -69,7 +69,7 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven percentiles of each raw column from one cheap pass, as a basis for choosing limits."""
     percents = [1, 5, 25, 50, 75, 95, 99]
     raw = read_table(spark, data_dir, FEED)
-    return profiling.approximate_percentiles(raw, NUMBERS, percents, rank_error=0.0005)
+    return profiling.approximate_percentiles(raw, NUMBERS, percents, rank_error=0.001)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's usual range of those values, from approximate quartiles."""
     published = fixes(spark, data_dir)
-    return profiling.approximate_fences(published, ["ship_name"], SPEED_AND_MOTION, rank_error=0.0025)
+    return profiling.approximate_fences(published, ["ship_name"], SPEED_AND_MOTION, rank_error=0.005)
 
 
 def _named_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ LATEST_ROWS = f"""
 WITH everything AS (
     SELECT table_name, {_WIDENED} FROM {BOTH_FEEDS}
     UNION ALL BY NAME
-    SELECT 'silver_positions' AS table_name, *, epoch_us(time_ts) / 1e6 AS time, elt_published_at AS written_at
+    SELECT 'silver_positions' AS table_name, *, epoch_us(time_ts) / 1e6 AS time,
+           elt_published_at AS written_at
     FROM silver_positions
     UNION ALL BY NAME
     SELECT 'silver_rejects' AS table_name, *, raw_time AS time, elt_rejected_at AS written_at
@@ -41,7 +42,8 @@ FROM (SELECT *, row_number() OVER (ORDER BY {REPORT}) AS row_no FROM position_fe
 
 DESCRIBE_COLUMNS = f"""
 WITH published AS (
-    SELECT * REPLACE (epoch_us(time_ts) / 1e6 AS time_ts, epoch_us(elt_published_at) / 1e6 AS elt_published_at)
+    SELECT * REPLACE (epoch_us(time_ts) / 1e6 AS time_ts,
+                      epoch_us(elt_published_at) / 1e6 AS elt_published_at)
     FROM silver_positions),
 numbers AS (
     SELECT table_name, column_name, x
@@ -90,7 +92,8 @@ WINDOW ship AS (PARTITION BY table_name, ship_name)
 QUALIFY lat_diff_abs_odd OR lon_diff_abs_odd OR sog_diff_abs_odd OR cog_diff_abs_odd OR time_diff_sec_odd"""
 
 IQR_FENCES = """
-WITH numbers AS (FROM silver_positions UNPIVOT (x FOR feature IN (sog, rot, acceleration, distance_traveled))),
+WITH numbers AS (
+    FROM silver_positions UNPIVOT (x FOR feature IN (sog, rot, acceleration, distance_traveled))),
 quartiles AS (
     SELECT ship_name, feature, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
     FROM numbers GROUP BY ALL)

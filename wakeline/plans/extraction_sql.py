@@ -1,6 +1,15 @@
 """The results of the load's first steps, in DuckDB SQL."""
 
-from wakeline.plans.inputs_sql import BOTH_FEEDS, best, cleaned, parsed, timestamp, trimmed, typed, unpublished
+from wakeline.plans.inputs_sql import (
+    BOTH_FEEDS,
+    best,
+    cleaned,
+    parsed,
+    timestamp,
+    trimmed,
+    typed,
+    unpublished,
+)
 
 SCAN_POSITIONS = f"FROM {typed('position_feed')}"
 

@@ -81,7 +81,8 @@ def best(source: str) -> str:
 def unpublished(source: str, silver: str) -> str:
     """The reports whose key, as reported, is not in `silver`."""
     return f"""(
-    FROM {source} r ANTI JOIN {silver} s ON r.ship_name = s.ship_name AND {timestamp("r.time")} = s.time_ts)"""
+    FROM {source} r ANTI JOIN {silver} s
+    ON r.ship_name = s.ship_name AND {timestamp("r.time")} = s.time_ts)"""
 
 
 def with_predecessors(source: str) -> str:

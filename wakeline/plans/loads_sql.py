@@ -54,7 +54,9 @@ _THREE_RUNS = f"""(
 
 FULL_LOAD = first_load("position_feed")
 
-FULL_LOAD_REJECTS = f"WITH {load_steps('run', 'position_feed')} SELECT {REJECT} FROM run_checked WHERE rejected"
+FULL_LOAD_REJECTS = f"""
+WITH {load_steps("run", "position_feed")}
+SELECT {REJECT} FROM run_checked WHERE rejected"""
 
 FULL_REFRESH = first_load(BOTH_FEEDS)
 

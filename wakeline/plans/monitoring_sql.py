@@ -46,9 +46,10 @@ SELECT run_at, coalesce(n, 0) AS n_summaries,
        CASE WHEN n IS NULL THEN 'unlogged' WHEN published_gap = 0 AND rejected_gap = 0 THEN 'ok'
             ELSE 'mismatch' END AS status
 FROM reported
-FULL JOIN (SELECT elt_published_at AS run_at, count(*) AS fixes FROM silver_positions GROUP BY 1) USING (run_at)
-FULL JOIN (SELECT elt_rejected_at AS run_at, count(*) AS rejects FROM silver_rejects GROUP BY 1) USING (run_at)
-"""
+FULL JOIN (SELECT elt_published_at AS run_at, count(*) AS fixes FROM silver_positions GROUP BY 1)
+    USING (run_at)
+FULL JOIN (SELECT elt_rejected_at AS run_at, count(*) AS rejects FROM silver_rejects GROUP BY 1)
+    USING (run_at)"""
 
 REJECT_REASON_TREND = """
 WITH coded AS (
@@ -78,9 +79,11 @@ FROM (SELECT ship_name, time_ts, count(*) AS n_rejects FROM {_PLACED_REJECTS} GR
 ASOF LEFT JOIN silver_positions s ON r.ship_name = s.ship_name AND r.time_ts >= s.time_ts"""
 
 SHIP_QUALITY_SCORECARD = f"""
-WITH checked AS (SELECT * REPLACE (coalesce(ship_name, '') AS ship_name) FROM {validated(best("position_feed"))}),
+WITH checked AS (
+    SELECT * REPLACE (coalesce(ship_name, '') AS ship_name) FROM {validated(best("position_feed"))}),
 received AS (
-    SELECT coalesce(ship_name, '') AS ship_name, count(*) AS raw_rows FROM {cleaned("position_feed")} GROUP BY 1),
+    SELECT coalesce(ship_name, '') AS ship_name, count(*) AS raw_rows
+    FROM {cleaned("position_feed")} GROUP BY 1),
 hits AS (
     SELECT ship_name, code, count(*) AS n FROM (SELECT ship_name, unnest(codes) AS code FROM checked)
     WHERE NOT regexp_matches(code, '^[sc]og_(missing|out_of_range)$') GROUP BY ALL),
@@ -98,7 +101,8 @@ profiles AS (SELECT profile_name, {LIMITS_OVER_DEFAULTS} FROM quality_limits),
 trials AS (
     SELECT t.*, b.rejected AS was_rejected
     FROM {validated("delta", "profiles")} t JOIN {validated("delta")} b USING (report_no))
-SELECT profile_name, count(*) FILTER (NOT rejected) AS clean_rows, count(*) FILTER (rejected) AS rejected_rows,
+SELECT profile_name, count(*) FILTER (NOT rejected) AS clean_rows,
+       count(*) FILTER (rejected) AS rejected_rows,
        count(*) FILTER (NOT rejected AND sog + cog IS NULL) AS blanked_rows,
        count(*) FILTER (rejected > was_rejected) AS newly_rejected,
        count(*) FILTER (rejected < was_rejected) AS newly_clean
@@ -123,7 +127,8 @@ folded AS (
     ))) AS folded_name
     FROM spellings)
 SELECT ship_name, folded_name, n_rows,
-       first_value(ship_name) OVER (PARTITION BY folded_name ORDER BY n_rows DESC, ship_name) AS preferred_name
+       first_value(ship_name) OVER (PARTITION BY folded_name ORDER BY n_rows DESC, ship_name)
+           AS preferred_name
 FROM folded QUALIFY count(*) OVER (PARTITION BY folded_name) > 1"""
 
 BATCH_ARRIVAL_REPORT = f"""

@@ -10,10 +10,9 @@ from wakeline.analytics.quarantine import compacted
 from wakeline.functions.times import from_epoch_seconds, is_usable_time
 from wakeline.load import stages
 from wakeline.load.feed import REJECTS, SILVER
-from wakeline.load.maintenance import merge_corrections, repair_motion
-from wakeline.load.runner import open_target, publish, quarantine, run_load, stamped
+from wakeline.load.maintenance import merge_corrections, offer_batch, repair_motion
+from wakeline.load.runner import open_target, publish, quarantine, run_load
 from wakeline.load.vessels import cleaned_reports, vessel_feed
-from wakeline.operators.keys import KeyViolationError, key_violations, require_new_unique_keys
 from wakeline.plans.inputs import PUBLISHED, UPDATES, empty_target, filled_target, fixes, rejects, reports
 from wakeline.schemas import FIX_COLUMNS, FIX_KEY, MEASURES, MOTION
 from wakeline.sources.scratch import scratch_folder
@@ -83,14 +82,8 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the raw feed for publishing as it is, and list the keys for which it is refused."""
     time_ts = F.when(is_usable_time("time"), from_epoch_seconds("time"))
     offered = cleaned_reports(reports(spark, data_dir)).withColumn("time_ts", time_ts)
-    run = filled_target(spark, data_dir, vessel_feed()).begin()
-    try:
-        require_new_unique_keys(offered, run.read(SILVER), FIX_KEY)
-    except KeyViolationError as refusal:
-        return refusal.violations
-    run.append(SILVER, stamped(offered, run))
-    run.commit()
-    return key_violations(offered, offered, FIX_KEY).where(F.lit(False))
+    feed = vessel_feed()
+    return offer_batch(offered, filled_target(spark, data_dir, feed), feed)
 
 
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ SELECT ship_name, time_ts, turned AS rot, sped_up AS acceleration, leg_miles AS
 FROM (SELECT *, {turn("prev_cog", "cog")} AS turned, sog - prev_sog AS sped_up FROM {LEGS}) l
 WHERE coalesce(abs(l.rot - turned) > 0.001, l.rot IS DISTINCT FROM turned)
    OR coalesce(abs(l.acceleration - sped_up) > 0.001, l.acceleration IS DISTINCT FROM sped_up)
-   OR coalesce(abs(l.distance_traveled - leg_miles) > 0.001, l.distance_traveled IS DISTINCT FROM leg_miles)"""
+   OR coalesce(abs(l.distance_traveled - leg_miles) > 0.001,
+               l.distance_traveled IS DISTINCT FROM leg_miles)"""
 
 CORRECTIONS_UPSERT = f"""
 SELECT ship_name, time_ts, if(s.lat IS NULL, 'insert', 'update') AS action,

@@ -25,7 +25,8 @@ FROM ({QUALITY_GATE})"""
 
 MISSING_MEASURES = f"""
 SELECT raw_name AS ship_name, time, lat IS NULL AS lat_missing, lon IS NULL AS lon_missing,
-       sog IS NULL AS sog_missing, cog IS NULL AS cog_missing, list_count([lat, lon, sog, cog]) < 4 AS any_missing
+       sog IS NULL AS sog_missing, cog IS NULL AS cog_missing,
+       list_count([lat, lon, sog, cog]) < 4 AS any_missing
 FROM {cleaned("position_feed")}"""
 
 SHIP_NAME_MISSING = _offenders("coalesce(ship_name, '') = ''")

@@ -20,7 +20,7 @@ def _ingested(n_deliveries: int) -> str:
         for n in numbers
     ]
     added = [
-        f"SELECT *, (SELECT min(batch_no) FROM numbered WHERE delivery = {n}) AS batch_no FROM run{n}_appended"
+        f"FROM run{n}_appended, (SELECT DISTINCT batch_no FROM numbered WHERE delivery = {n})"
         for n in numbers
     ]
     return f"""

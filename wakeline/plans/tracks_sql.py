@@ -65,11 +65,12 @@ WINDOW past_hour AS (PARTITION BY ship_name ORDER BY epoch_us(time_ts) RANGE 359
 
 SHARPEST_TURNS = f"""
 WITH turns AS (
-    SELECT ship_name, time_ts, {turn("prev_cog", "cog")} / (leg_micros / 60e6) AS degrees_per_minute,
-           (sog - prev_sog) / (leg_micros / 60e6) AS knots_per_minute
+    SELECT ship_name, time_ts, {turn("prev_cog", "cog")} * 60e6 / leg_micros AS degrees_per_minute,
+           (sog - prev_sog) * 60e6 / leg_micros AS knots_per_minute
     FROM {LEGS} WHERE leg_micros <= 600e6 AND sog >= 2 AND prev_sog >= 2 AND cog + prev_cog IS NOT NULL)
 SELECT ship_name,
-       (row_number() OVER (PARTITION BY ship_name ORDER BY abs(degrees_per_minute) DESC, time_ts))::INT AS place,
+       (row_number() OVER (PARTITION BY ship_name ORDER BY abs(degrees_per_minute) DESC, time_ts))::INT
+           AS place,
        time_ts, degrees_per_minute, knots_per_minute
 FROM turns QUALIFY place <= 5"""
 
@@ -83,7 +84,8 @@ FILL_MISSING_MOTION = f"""
 WITH bracketed AS (
     SELECT *, epoch_us(time_ts) AS us, {_nearest("sog")}, {_nearest("cog")} FROM silver_positions
     WINDOW behind AS (PARTITION BY ship_name ORDER BY time_ts ROWS UNBOUNDED PRECEDING),
-           ahead AS (PARTITION BY ship_name ORDER BY time_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+           ahead AS (PARTITION BY ship_name ORDER BY time_ts
+                     ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
 estimated AS (
     SELECT *, if(sog IS NULL, sog_a.x + (sog_b.x - sog_a.x) * {_progress("sog")}, NULL) AS new_sog,
            if(cog IS NULL, (cog_a.x + {turn("cog_a.x", "cog_b.x")} * {_progress("cog")} + 360) % 360, NULL)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wakeline.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
         folder = files.create_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "wakeline")
-    if not context.getCheckpointDir():
+    if not (context.getCheckpointDir() or "").startswith(files.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder
 
@@ -58,8 +59,15 @@ def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the actions inside a block. Lost ones are recomputed."""
+    """Keep rows on the executors for the actions inside a block. Lost ones are recomputed.
+
+    Unlike a plain `persist`, this lets few rows shrink to few partitions, and so to few files.
+    """
+    conf = rows.sparkSession.conf
+    setting = conf.get(COALESCE_CACHED)
+    conf.set(COALESCE_CACHED, "true")
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
+        conf.set(COALESCE_CACHED, setting)
