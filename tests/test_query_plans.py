@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_of
 from wakeline.load import stages
 from wakeline.load.vessels import typed_reports, vessel_feed
 from wakeline.plans import enrichment, exploration, extraction, fleet, monitoring, quality, tracks
@@ -42,8 +43,9 @@ def test_large_plans_have_no_cross_join_single_task_or_python(spark, small_dir,
     assert not re.search(UNSCALABLE, plan_of(job(spark, small_dir)))
 
 
-def test_deduplicating_validating_and_enriching_share_one_shuffle(spark, small_dir, plan_of):
-    assert plan_of(stages.dry_run(reports(spark, small_dir), vessel_feed())).count("Exchange") == 1
+def test_deduplicating_validating_and_enriching_share_one_shuffle_and_sort(spark, small_dir, plan_of):
+    plan = plan_of(stages.dry_run(reports(spark, small_dir), vessel_feed()))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
 def test_no_shuffle_of_a_large_load_is_by_ship_alone(spark, small_dir, as_if_large, plan_of):
@@ -80,3 +82,9 @@ def test_a_load_reads_only_the_keys_and_days_of_history_that_it_needs(spark, sma
 
 def test_the_lookback_is_aggregated_without_a_sort(spark, small_dir, plan_of):
     assert "Sort" not in plan_of(enrichment.latest_per_ship(spark, small_dir))
+
+
+def test_an_analysis_of_chosen_ships_gives_their_rows_of_the_whole(spark, awkward_dir):
+    chosen = exploration.iqr_anomalies(spark, awkward_dir, ships=["Brisa"])
+    whole = exploration.iqr_anomalies(spark, awkward_dir)
+    assert rows_of(chosen) == rows_of(whole.where("ship_name = 'Brisa'")) != []

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import rows_of
-from tests.conftest import session_conf
 from wakeline.operators.keys import latest_per_key
 from wakeline.sources import scratch
 from wakeline.sources.export import export_sorted
@@ -125,10 +124,9 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         scratch.shared_folder(session)
 
 
-def test_exported_files_keep_the_order_when_taken_by_name(spark, tmp_path):
+def test_exported_files_keep_the_order_when_taken_by_name(spark, tmp_path, as_if_large):
     rows = spark.range(500).selectExpr("nullif((id * 7919) % 500, 3) AS n")
-    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = export_sorted(rows, ["n"], ["n"], str(tmp_path / "out"))
+    numbered = export_sorted(rows, ["n"], ["n"], str(tmp_path / "out"))
     parts = sorted((tmp_path / "out").glob("*.parquet"))
     expected = [n for n in range(500) if n != 3] + [None]
     assert len(parts) > 1
@@ -150,6 +148,11 @@ def test_a_stored_statement_binds_its_values(spark, frame, statement):
     assert [tuple(row) for row in result.collect()] == [(1,), (2,)]
 
 
+def test_a_stored_statement_may_take_its_values_by_position(spark, statement):
+    statement.write_text("SELECT ? - ?")
+    assert rows_of(run_statement(spark, statement, [5, 3])) == [(2,)]
+
+
 @pytest.mark.parametrize("name", ["a; DROP TABLE b", "a.b", "`a`", "1a", "", "a\n"])
 def test_a_table_name_must_be_a_plain_identifier(spark, statement, name):
     with pytest.raises(ValueError, match="plain SQL identifier"):

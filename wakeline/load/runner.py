@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import timestamp_literal
@@ -85,7 +85,7 @@ def run_load(
         lambda: _taken_keys(run, reports, feed),
         lambda: _lookback(run, feed),
     )
-    delta = stages.unpublished(tracks.sliced(reports), taken_keys, feed, not remember_rejects)
+    delta = stages.unpublished(tracks.sliced(reports), taken_keys, feed, as_reported=not remember_rejects)
     delta = stages.best_copies(delta, feed, tracks)
     if remember_rejects:
         delta = stages.not_yet_rejected(delta, run.read(REJECTS), feed)
@@ -102,19 +102,19 @@ def run_load(
 
         enriched = stages.enrich(checked.where("NOT rejected"), feed, tracks, lookback)
         new_rows = stages.with_free_keys(stages.publishable(enriched, feed), taken_keys, feed)
-        appended = publish(run, new_rows, feed, taken_keys)
+        appended_rows = publish(run, new_rows, feed, taken_keys)
         on_stage("enriched", counts["published_rows"])
 
-    summary = LoadSummary(run_no=run.base.run_no + 1, appended_rows=appended.count(), **counts)
+    summary = LoadSummary(run_no=run.base.run_no + 1, appended_rows=appended_rows, **counts)
     run.commit(asdict(summary), marks)
-    on_stage("appended", summary.appended_rows)
+    on_stage("appended", appended_rows)
     return summary
 
 
-def quarantine(run: Run, rejects: DataFrame, feed: Feed) -> DataFrame:
-    """Append rejected reports under the run's stamp, and return them as stored."""
+def quarantine(run: Run, rejects: DataFrame, feed: Feed) -> None:
+    """Append rejected reports under the run's stamp."""
     rows = rejects.withColumnRenamed(feed.time, "raw_time")
-    return run.append(REJECTS, rows.withColumn("elt_rejected_at", timestamp_literal(run.stamp)))
+    run.append(REJECTS, rows.withColumn("elt_rejected_at", timestamp_literal(run.stamp)))
 
 
 def stamped(rows: DataFrame, run: Run) -> DataFrame:
@@ -122,15 +122,16 @@ def stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumn("elt_published_at", timestamp_literal(run.stamp))
 
 
-def publish(run: Run, rows: DataFrame, feed: Feed, taken_keys: DataFrame) -> DataFrame:
-    """Append rows under the run's stamp, and return them as stored.
+def publish(run: Run, rows: DataFrame, feed: Feed, taken_keys: DataFrame) -> int:
+    """Append rows under the run's stamp, and return their number.
 
     Raises KeyViolationError, after which the run must not be committed, if what was written has
     a key that is null, repeated or among `taken_keys`.
     """
-    written = run.append(SILVER, stamped(rows, run))
+    counter = Observation()
+    written = run.append(SILVER, stamped(rows.observe(counter, F.count("*").alias("n_rows")), run))
     require_new_unique_keys(written, taken_keys, feed.stored_key)
-    return written
+    return counter.get["n_rows"]
 
 
 def _taken_keys(run: Run, reports: DataFrame, feed: Feed) -> DataFrame:

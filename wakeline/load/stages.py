@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.values import holds
 from wakeline.load.feed import Feed
 from wakeline.operators.joins import Lookup
-from wakeline.operators.keys import latest_per_key, most_complete_per_key, without_stored_keys
+from wakeline.operators.keys import latest_per_key, most_complete_first, top_per_key, without_stored_keys
 from wakeline.operators.pruning import Days
 from wakeline.operators.rules import apply_rules
 from wakeline.operators.sequences import Previous, Sequences
@@ -68,14 +68,14 @@ def unpublished(
 
 
 def best_copies(reports: DataFrame, feed: Feed, tracks: Sequences | None = None) -> DataFrame:
-    """The most complete copy of each report. Keys compare as reported.
+    """The most complete copy of each report, never a blend of several. Keys compare as reported.
 
     Given the `tracks` that later stages will scan, this shares its shuffle with them.
     """
-    key = [feed.time, RAW_ENTITY]
+    preference = most_complete_first(feed.prefer_present, feed.measures)
     if tracks:
-        reports, key = tracks.gathered(reports), tracks.partition + key
-    return most_complete_per_key(reports, key, feed.prefer_present, feed.measures)
+        return tracks.first_of_equals(reports, [RAW_ENTITY], preference)
+    return top_per_key(reports, [feed.time, RAW_ENTITY], preference).drop("place")
 
 
 def as_received(feed: Feed) -> list[Column]:

@@ -29,16 +29,13 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def most_complete_per_key(
-    rows: DataFrame, key: Sequence[str], prefer_present: Sequence[str], ties: Sequence[str]
-) -> DataFrame:
-    """One whole row per key; copies are never blended. Null keys group like values.
+def most_complete_first(prefer_present: Sequence[str], ties: Sequence[str]) -> list[Column]:
+    """A sort order for copies of a row that does not depend on the order of their arrival.
 
     A value in an earlier column of `prefer_present` outweighs values in all later ones. Among
-    equally complete copies the smallest `ties` win, so arrival order plays no part.
+    equally complete copies the smallest `ties` come first.
     """
-    order = [*map(F.isnull, prefer_present), *map(F.asc_nulls_last, ties)]
-    return top_per_key(rows, key, order).drop("place")
+    return [*map(F.isnull, prefer_present), *map(F.asc_nulls_last, ties)]
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], time: Column | str) -> DataFrame:

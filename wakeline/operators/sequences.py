@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from wakeline.functions.values import ColumnLike, as_column
+from wakeline.functions.values import ColumnLike, any_holds, as_column
+from wakeline.operators.keys import top_per_key
 from wakeline.session import shuffle_partitions, task_rows
 from wakeline.sources.scratch import checkpoint_measured
 
@@ -67,8 +68,8 @@ class Scan(ABC):
         """The result if the slice were the whole group."""
         return self.accumulate(value).over(rows.so_far(self.backward))
 
-    def summarize(self, value: StructField, position: Column) -> Column:
-        """Aggregate: a whole slice as one value, whatever order its rows are met in."""
+    def summarize(self, value: StructField, position: Column, is_number: bool) -> Column:
+        """Aggregate: a slice as one value. Rows sort by `position`, a number or else a struct."""
         return self.accumulate(value.name)
 
 
@@ -108,12 +109,12 @@ class LastKnown(Scan):
         offset = "lead" if self.backward else "lag"
         return F.expr(f"{offset}({value}) IGNORE NULLS").over(rows.forward)
 
-    def summarize(self, value, position):
+    def summarize(self, value, position, is_number):
         outermost = F.min_by if self.backward else F.max_by
         where_known = F.when(F.isnotnull(value.name), position)
-        if not isinstance(value.dataType, StructType):
+        if not (is_number and isinstance(value.dataType, StructType)):
             return outermost(value.name, where_known)
-        # Field by field, Spark can aggregate in a hash table instead of sorting its input.
+        # With plain values only, Spark can aggregate in a hash table instead of sorting its input.
         fields = [
             outermost(f"{value.name}.{name}", where_known).alias(name)
             for name in value.dataType.names
@@ -172,10 +173,14 @@ class Sequences:
         tag = uuid.uuid4().hex[:6]
         self.group_column, self.slice_column = f"_group_{tag}", f"_slice_{tag}"
         self._cuts, self._most_cuts, self._has_long_tie = None, 0, False
-        self._numeric = len(order) == 1 and isinstance(rows.schema[order[0]].dataType, NumericType)
+        self._by_number = isinstance(rows.schema[order[0]].dataType, NumericType)
         n_rows = rows.count() if n_rows is None else n_rows
         if n_rows > task_rows(rows.sparkSession):
             self._place_cuts(rows, n_rows, slices_per_task)
+            # A leading number is the cheapest thing to cut by, unless too many rows share it.
+            if self._has_long_tie and self._by_number and len(order) > 1:
+                self._by_number = False
+                self._place_cuts(rows, n_rows, slices_per_task)
 
     @property
     def is_sliced(self) -> bool:
@@ -221,14 +226,19 @@ class Sequences:
         number = F.coalesce(F.shiftleft(self.group_column, SLICE_BITS) + in_group, F.lit(-1))
         return located.select(*rows.columns, number.alias(self.slice_column), self.group_column)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Slice and shuffle rows so that any window within `partition` needs no further shuffle.
+    def first_of_equals(self, rows: DataFrame, ties: Sequence[str], preference: Sequence[Column]) -> DataFrame:
+        """Of rows that agree in keys, `order` and `ties`, only the first by `preference`.
 
-        If a flood of rows ties on `order`, it would all land in one task. The shuffle is then left
-        to the next step, which can thin the flood before it moves.
+        This shares its shuffle and its sort with the scans that follow. But a flood of equal rows
+        would then land in one task, so where there is one, every task thins it before it moves.
         """
-        rows = self.sliced(rows)
-        return rows if self._has_long_tie else rows.repartition(*self.partition)
+        rows, identity = self.sliced(rows), [*self.order, *ties]
+        if self._has_long_tie:
+            return top_per_key(rows, identity + self.partition, preference).drop("place")
+        window = Window.partitionBy(*self.partition).orderBy(*map(F.asc_nulls_last, identity), *preference)
+        differs = [~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in identity]
+        is_first = any_holds([F.lag(F.lit(True)).over(window).isNull(), *differs])
+        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
     def scan(self, rows: DataFrame, ties: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add one column per keyword. `ties` are further columns that sort rows equal in `order`.
@@ -272,13 +282,11 @@ class Sequences:
     def carried_in(self, rows: DataFrame, ties: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """For each slice of a cut group, every scan's result over the slices on its way there."""
         rows = _with_inputs(self.sliced(rows), scans)
-        if self._numeric and not ties:
-            # Nulls have a slice to themselves, so any number can stand in for them.
-            position = F.coalesce(self.order[0], F.lit(0))
-        else:
-            position = _nulls_last_struct([*self.order, *ties])
+        is_number = self._by_number and len([*self.order, *ties]) == 1
+        # Nulls have a slice to themselves, so any number can stand in for them.
+        position = F.zeroifnull(self.order[0]) if is_number else _nulls_last_struct([*self.order, *ties])
         summaries = [
-            scan.summarize(rows.schema[f"_in_{name}"], position).alias(name)
+            scan.summarize(rows.schema[f"_in_{name}"], position, is_number).alias(name)
             for name, scan in scans.items()
         ]
         slices = Ordering([self.group_column], [self.slice_column])
@@ -293,7 +301,7 @@ class Sequences:
         return F.shiftright(F.xxhash64(*self.keys), SLICE_BITS)
 
     def _cut_value(self) -> Column:
-        return F.col(self.order[0]) if self._numeric else _nulls_last_struct(self.order)
+        return F.col(self.order[0]) if self._by_number else _nulls_last_struct(self.order)
 
     def _place_cuts(self, rows: DataFrame, n_rows: int, slices_per_task: int) -> None:
         """Cut the groups that exceed a task's allowance or hold over a quarter of all rows."""

@@ -1,5 +1,6 @@
 """A first look at the tables: previews, samples, distributions and outliers."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from wakeline.functions.times import epoch_seconds
 from wakeline.load.vessels import NUMBERS
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import top_per_key
+from wakeline.operators.quantiles import FENCE_REACH
 from wakeline.operators.sampling import sample_exactly
 from wakeline.plans.inputs import FEED, PUBLISHED, QUARANTINE, UPDATES, both_feeds, fixes, rejects
 from wakeline.schemas import FIX_KEY, MEASURES, MOTION, REPORT_COLUMNS
@@ -72,9 +74,9 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_percentiles(raw, NUMBERS, percents, rank_error=0.001)
 
 
-def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers behind a box plot of each measure for each ship, in both raw feeds."""
-    return profiling.box_plots(_named_reports(spark, data_dir), FEED_AND_SHIP, MEASURES)
+def boxplot_stats(spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None) -> DataFrame:
+    """The numbers behind a box plot of each measure for each ship, or for `ships`, in both feeds."""
+    return profiling.box_plots(_named_reports(spark, data_dir, ships), FEED_AND_SHIP, MEASURES)
 
 
 def feature_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +84,12 @@ def feature_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.consecutive_steps(_named_reports(spark, data_dir), FEED_AND_SHIP, "time", MEASURES)
 
 
-def iqr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_anomalies(
+    spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None, reach: float = FENCE_REACH
+) -> DataFrame:
     """The raw rows whose step in position, speed, course or time is an outlier for their ship."""
-    return profiling.step_anomalies(_named_reports(spark, data_dir), FEED_AND_SHIP, "time", MEASURES)
+    chosen = _named_reports(spark, data_dir, ships)
+    return profiling.step_anomalies(chosen, FEED_AND_SHIP, "time", MEASURES, reach)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +104,9 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_fences(published, ["ship_name"], SPEED_AND_MOTION, rank_error=0.005)
 
 
-def _named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return both_feeds(spark, data_dir).where("ship_name IS NOT NULL")
+def _named_reports(spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None) -> DataFrame:
+    name = F.col("ship_name")
+    return both_feeds(spark, data_dir).where(name.isNotNull() if ships is None else name.isin(*ships))
 
 
 def _widened(raw: DataFrame) -> DataFrame:

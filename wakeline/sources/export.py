@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import shuffle_partitions
+from wakeline.session import shuffle_partitions, task_rows
 from wakeline.sources.tables import small_frame
 
 # Spark numbers its files with five digits. Beyond that, name order would differ from row order.
@@ -19,11 +19,9 @@ def export_sorted(rows: DataFrame, order: Sequence[str], columns: Sequence[str],
     Returns the rows as stored, with their place in that order, from 1, as `row_no`.
     """
     spark, sort = rows.sparkSession, [F.asc_nulls_last(name) for name in order]
-    if shuffle_partitions(spark) > MAX_FILES:
-        ordered = rows.repartitionByRange(MAX_FILES, *sort).sortWithinPartitions(*sort)
-    else:
-        ordered = rows.orderBy(*sort)
-    ordered = ordered.select(*columns)
+    # Counted in rows, because coalescing by bytes would merge ranges that merely compress well.
+    n_files = min(1 + 8 * rows.count() // task_rows(spark), shuffle_partitions(spark), MAX_FILES)
+    ordered = rows.repartitionByRange(n_files, *sort).sortWithinPartitions(*sort).select(*columns)
     ordered.write.option("maxRecordsPerFile", 0).parquet(location)
 
     stored = spark.read.schema(ordered.schema).parquet(location)

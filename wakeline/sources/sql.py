@@ -34,13 +34,15 @@ def temporary_views(frames: Mapping[str, DataFrame]) -> Iterator[None]:
 def run_statement(
     spark: SparkSession,
     statement: Traversable,
-    values: Mapping[str, object] | None = None,
+    values: Mapping[str, object] | list | None = None,
     tables: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the statement in a file, given as a `pathlib.Path` or a package resource.
 
     The statement writes `:name` for each of `values` and `IDENTIFIER(:name)` for each of
-    `tables`. Spark binds both, so no caller's text is ever spliced into the SQL.
+    `tables`. Spark binds both, so no caller's text is ever spliced into the SQL. A statement
+    without table markers may instead write `?` for each value in a list.
     """
-    names = {marker: require_identifier(table) for marker, table in (tables or {}).items()}
-    return spark.sql(statement.read_text(encoding="utf-8"), args={**(values or {}), **names})
+    if tables:
+        values = {**(values or {}), **{marker: require_identifier(name) for marker, name in tables.items()}}
+    return spark.sql(statement.read_text(encoding="utf-8"), args=values)

@@ -18,7 +18,7 @@ from wakeline.functions.times import (
 )
 from wakeline.load.vessels import cleaned_reports, placed_reports, position_rules, typed_reports
 from wakeline.operators.joins import Lookup
-from wakeline.operators.keys import most_complete_per_key
+from wakeline.operators.keys import most_complete_first, top_per_key
 from wakeline.operators.merging import append_unseen, merge_best, merge_totals
 from wakeline.operators.quantiles import QUARTILES, exact_quantiles, fences
 from wakeline.operators.rules import Rule, apply_rules, reason_codes, reason_text
@@ -38,7 +38,7 @@ class BestReports(LiveTable):
         return typed_reports(stream).select(*REPORT_COLUMNS)
 
     def apply(self, run, batch):
-        offers = most_complete_per_key(batch, ["time", "ship_name"], MEASURES, MEASURES)
+        offers = top_per_key(batch, ["time", "ship_name"], most_complete_first(MEASURES, MEASURES))
         gaps = [F.isnull(name).alias(f"no_{name}") for name in MEASURES]
         merge_best(run, "best", offers, REPORT_KEY, rank=F.struct(*gaps, *MEASURES))
 
