@@ -10,6 +10,7 @@ from tests.comparing import assert_same_table, rows_of, run_sql
 from wakeline.load import maintenance
 from wakeline.load.events import event_feed
 from wakeline.load.feed import REJECTS, SILVER
+from wakeline.load.retries import appended_by_reruns
 from wakeline.load.runner import open_target, publish, run_load
 from wakeline.load.vessels import vessel_feed
 from wakeline.operators.keys import KeyViolationError
@@ -133,6 +134,13 @@ def test_retrying_equals_repeating_the_whole_load(spark, awkward_dir):
     assert_same_table(retried, run_sql(f"WITH {', '.join(steps)} {' UNION ALL '.join(added)}", awkward_dir))
 
 
+def test_alternating_speeds_get_in_one_per_rerun_however_long_that_takes(spark, target, feed):
+    source = reports_frame(spark, *[report(n, sog=50 * (n % 2)) for n in range(1, 31)])
+    run_load(source, target, feed)
+    retried = appended_by_reruns(source, target.read(SILVER), feed)
+    assert [run_no for _, run_no in rows_of(retried, "time_ts", "run_no")] == list(range(2, 31))
+
+
 def test_corrections_replace_measures_and_stamp_only_what_changed(spark, load, target, feed):
     load(report(1), report(2), report(3), stamp=START)
     corrections = reports_frame(spark, report(1, sog=None), report(2, lat=11, cog=None), report(4))

@@ -9,15 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.building import INF, NAN
-from wakeline.operators.sequences import (
-    LastKnown,
-    Next,
-    NextKnown,
-    Previous,
-    RunningMax,
-    RunningSum,
-    Sequences,
-)
+from wakeline.operators.scans import LastKnown, Next, NextKnown, Previous, RunningMax, RunningSum
+from wakeline.operators.sequences import Sequences
 from wakeline.sources.tables import small_frame
 
 DDL = "key STRING, time DOUBLE, id INT, value INT"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wakeline.analytics.legs import LONGEST_PAUSE
 from wakeline.functions.times import SECOND, floor_to, from_epoch_micros
 from wakeline.functions.values import holds
-from wakeline.operators.sequences import LastKnown, derived_sequences, scan_derived
+from wakeline.operators.scans import LastKnown
+from wakeline.operators.sequences import derived_sequences, scan_derived
 
 
 def spans(rows: DataFrame, *aggregates: Column, pause: int = LONGEST_PAUSE) -> DataFrame:

@@ -19,7 +19,8 @@ from wakeline.analytics.legs import LONGEST_PAUSE
 from wakeline.functions.times import from_epoch_micros
 from wakeline.load.vessels import placed_reports
 from wakeline.operators.kernels import map_groups
-from wakeline.operators.sequences import LastKnown, Sequences
+from wakeline.operators.scans import LastKnown
+from wakeline.operators.sequences import Sequences
 from wakeline.settings import STANDARD_LIMITS, Limits
 from wakeline.sources.scratch import checkpoint, materialize
 

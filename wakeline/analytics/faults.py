@@ -17,7 +17,7 @@ from wakeline.functions.geo import angle_change, initial_bearing
 from wakeline.functions.times import from_epoch_micros
 from wakeline.functions.values import holds
 from wakeline.operators.quantiles import MEDIAN, exact_quantiles, per_feature
-from wakeline.operators.sequences import Next, Previous
+from wakeline.operators.scans import Next, Previous
 from wakeline.sources.scratch import materialize
 
 POSITION_NOISE_MILES = 1.0

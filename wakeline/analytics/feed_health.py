@@ -13,7 +13,7 @@ from wakeline.load import stages
 from wakeline.load.vessels import NUMBERS, cleaned_reports, position_rules, vessel_feed
 from wakeline.operators.joins import Lookup
 from wakeline.operators.rules import CODE_SEPARATOR, apply_rules, is_rejected, reason_codes
-from wakeline.operators.sequences import Ordering
+from wakeline.operators.scans import Ordering
 from wakeline.schemas import MEASURES, REPORT_COLUMNS, REPORT_KEY
 from wakeline.settings import STANDARD_LIMITS, Limits
 from wakeline.sources.scratch import checkpoint

@@ -7,7 +7,7 @@ from wakeline.analytics.legs import LEG, LONGEST_PAUSE, Move, ship_tracks, with_
 from wakeline.functions.geo import angle_change, wrap_longitude
 from wakeline.functions.times import HOUR, MINUTE, ceil_to, epoch_micros, from_epoch_micros
 from wakeline.operators.keys import latest_per_key
-from wakeline.operators.sequences import LastKnown, NextKnown
+from wakeline.operators.scans import LastKnown, NextKnown
 from wakeline.schemas import MEASURES
 
 

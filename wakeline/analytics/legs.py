@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import great_circle_miles
 from wakeline.functions.times import HOUR, MINUTE, epoch_micros
-from wakeline.operators.sequences import Next, Previous, Sequences
+from wakeline.operators.scans import Next, Previous
+from wakeline.operators.sequences import Sequences
 
 RESTING_BELOW_KNOTS = 0.5
 UNDER_WAY_FROM_KNOTS = 2.0

@@ -8,7 +8,8 @@ from wakeline.functions.geo import angle_change
 from wakeline.functions.times import HOUR, MINUTE, floor_to, from_epoch_micros
 from wakeline.functions.values import sum_or_zero
 from wakeline.operators.keys import top_per_key
-from wakeline.operators.sequences import RunningMax, RunningSum, Sequences
+from wakeline.operators.scans import RunningMax, RunningSum
+from wakeline.operators.sequences import Sequences
 
 
 def fleet_summary(fixes: DataFrame) -> DataFrame:

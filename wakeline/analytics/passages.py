@@ -16,7 +16,7 @@ from wakeline.functions.geo import grid_index
 from wakeline.functions.times import MINUTE, from_epoch_micros
 from wakeline.functions.values import holds
 from wakeline.operators.quantiles import MEDIAN, exact_quantiles
-from wakeline.operators.sequences import LastKnown, NextKnown, Previous
+from wakeline.operators.scans import LastKnown, NextKnown, Previous
 from wakeline.sources.scratch import checkpoint
 
 SHORTEST_STOP = 15 * MINUTE

@@ -10,7 +10,8 @@ from wakeline.functions.times import epoch_seconds
 from wakeline.functions.values import any_holds, finite_or_null, holds, stacked
 from wakeline.operators.joins import Lookup
 from wakeline.operators.quantiles import FENCE_REACH, QUARTILES, exact_quantiles, fences, per_feature
-from wakeline.operators.sequences import Previous, RunningSum, Sequences, scan_derived
+from wakeline.operators.scans import Previous, RunningSum
+from wakeline.operators.sequences import Sequences, scan_derived
 from wakeline.operators.sketches import approximate_quantiles
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import ROW_INDEX

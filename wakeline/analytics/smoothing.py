@@ -30,7 +30,7 @@ from wakeline.functions.geo import (
     velocity_vector,
 )
 from wakeline.functions.values import holds
-from wakeline.operators.sequences import LastKnown, NextKnown, RunningSum
+from wakeline.operators.scans import LastKnown, NextKnown, RunningSum
 from wakeline.sources.scratch import materialize
 
 AXES = ("x", "y", "z")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wakeline.analytics.legs import is_under_way
 from wakeline.functions.geo import grid_index
 from wakeline.functions.times import MINUTE, epoch_micros, floor_to, from_epoch_micros
-from wakeline.operators.sequences import RunningSum, scan_derived
+from wakeline.operators.scans import RunningSum
+from wakeline.operators.sequences import scan_derived
 from wakeline.operators.similarity import similar_sets
 from wakeline.operators.spatial import pairs_within
 

@@ -1,4 +1,4 @@
-"""Jobs that revise a filled vessel target: retries, corrections, repairs and compaction."""
+"""Jobs that revise a filled vessel target: checked appends, corrections, repairs and compaction."""
 
 from dataclasses import dataclass
 
@@ -9,13 +9,14 @@ from wakeline.functions.times import epoch_micros
 from wakeline.functions.values import any_holds
 from wakeline.load import stages
 from wakeline.load.feed import SILVER, Feed
-from wakeline.load.runner import LoadSummary, run_load, stamped
+from wakeline.load.runner import stamped
 from wakeline.load.vessels import motion_features
 from wakeline.operators.keys import key_violations
 from wakeline.operators.pruning import Days
-from wakeline.operators.sequences import Previous, Sequences
+from wakeline.operators.scans import Previous
+from wakeline.operators.sequences import Sequences
 from wakeline.schemas import FIX_KEY, MEASURES
-from wakeline.sources.scratch import cached, checkpoint, checkpoint_measured
+from wakeline.sources.scratch import cached, checkpoint_measured
 from wakeline.sources.target import Target
 
 STALE_TOLERANCE = 0.001
@@ -29,21 +30,6 @@ class Corrections:
     updated: DataFrame
 
 
-def load_until_stable(reports: DataFrame, target: Target, feed: Feed) -> list[LoadSummary]:
-    """Load the same reports again and again until a run appends nothing.
-
-    A report that was rejected for differing from its predecessor has other neighbours in the next
-    run, and may then pass. Each rerun is given only the reports that it would extract.
-    """
-    summaries = [run_load(reports, target, feed)]
-    while summaries[-1].appended_rows:
-        appended = target.read_written_by(SILVER, summaries[-1].run_no)
-        pending = stages.unpublished(stages.identified(reports, feed), appended, feed)
-        reports = checkpoint(stages.best_copies(pending, feed).select(*stages.as_received(feed)))
-        summaries.append(run_load(reports, target, feed))
-    return summaries
-
-
 def offer_batch(rows: DataFrame, target: Target, feed: Feed) -> DataFrame:
     """Append finished rows as they are, unless any key is null, repeated or already published.
 
@@ -101,10 +87,5 @@ def repair_motion(target: Target) -> DataFrame:
 
 
 def compact(target: Target, feed: Feed) -> None:
-    """Rewrite the published table, which many small runs leave in many small files, by day.
-
-    Later runs can then skip all row groups outside their own days. Readers see the same rows.
-    """
-    run = target.begin()
-    run.replace(SILVER, run.read(SILVER).orderBy(F.to_date(feed.stored_time.name), *feed.stored_key))
-    run.commit()
+    """Rewrite the published table day by day, so that later runs skip all days but their own."""
+    target.compact(SILVER, [F.to_date(feed.stored_time.name), *feed.stored_key])

@@ -13,7 +13,8 @@ from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import latest_per_key, most_complete_first, top_per_key, without_stored_keys
 from wakeline.operators.pruning import Days
 from wakeline.operators.rules import apply_rules
-from wakeline.operators.sequences import Previous, Sequences
+from wakeline.operators.scans import Previous
+from wakeline.operators.sequences import Sequences
 from wakeline.sources.tables import ROW_INDEX
 
 RAW_ENTITY = "raw_entity"

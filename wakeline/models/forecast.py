@@ -16,7 +16,7 @@ from wakeline.functions.geo import destination, great_circle_miles, initial_bear
 from wakeline.functions.times import MINUTE, SECOND, epoch_micros, from_epoch_micros, timestamp_literal
 from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality
 from wakeline.operators.joins import as_of_join
-from wakeline.operators.sequences import Previous
+from wakeline.operators.scans import Previous
 from wakeline.sources.scratch import materialize
 
 NEAREST_TARGET = 10 * MINUTE

@@ -19,7 +19,8 @@ from wakeline.functions.geo import grid_index, initial_bearing, wrapped_grid_col
 from wakeline.functions.times import from_epoch_micros
 from wakeline.functions.values import holds
 from wakeline.operators.keys import top_per_key
-from wakeline.operators.sequences import Previous, derived_sequences
+from wakeline.operators.scans import Previous
+from wakeline.operators.sequences import derived_sequences
 from wakeline.operators.spatial import patches
 from wakeline.sources.scratch import checkpoint
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.sequences import LastKnown, NextKnown, Sequences
+from wakeline.operators.scans import LastKnown, NextKnown
+from wakeline.operators.sequences import Sequences
 from wakeline.session import broadcast_bytes
 from wakeline.sources.scratch import checkpoint_measured
 

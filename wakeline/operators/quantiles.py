@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.values import ColumnLike, as_column, stacked
 from wakeline.operators.joins import Lookup
-from wakeline.operators.sequences import Ordering, Sequences
+from wakeline.operators.scans import Ordering
+from wakeline.operators.slices import Slices
 from wakeline.session import task_rows
 from wakeline.sources.scratch import checkpoint
 
@@ -44,7 +45,7 @@ def exact_quantiles(
     values = long_groups.join(rows).select("_long_no", F.posexplode(F.array(*features)))
     values = values.toDF(*series, "_value").where("_value IS NOT NULL")
     n_values = long_groups.table.agg(F.sum("count")).first()[0] * len(features)
-    selected = _by_selection(Sequences(values, series, ["_value"], n_values, SLICES_PER_TASK), values, points)
+    selected = _by_selection(Slices(values, series, ["_value"], n_values, SLICES_PER_TASK), values, points)
     named = selected.join(long_groups.hinted, "_long_no").withColumn(
         "feature", F.lit(list(features))[F.col("_feature_no")]
     )
@@ -87,7 +88,7 @@ def _by_sorting(
     )
 
 
-def _by_selection(groups: Sequences, values: DataFrame, points: Mapping[str, float]) -> DataFrame:
+def _by_selection(groups: Slices, values: DataFrame, points: Mapping[str, float]) -> DataFrame:
     def quantile(point: float) -> str:
         rank = _rank(point)
         below = f"min(_value) FILTER (WHERE _end > floor({rank}))"
@@ -112,7 +113,7 @@ def _by_selection(groups: Sequences, values: DataFrame, points: Mapping[str, flo
     )
 
 
-def _values_near_ranks(groups: Sequences, values: DataFrame, points: Iterable[float]) -> DataFrame:
+def _values_near_ranks(groups: Slices, values: DataFrame, points: Iterable[float]) -> DataFrame:
     """All values of uncut groups, and of the others just the slices that hold a wanted rank.
 
     A slice of equal values, however many, stands as one row weighted by their number.

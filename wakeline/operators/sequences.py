@@ -1,244 +1,28 @@
 """Ordered scans (previous row, last known value, running sum) over groups of any size.
 
 A plain window gives each group to one task, so the busiest ship would set the pace of a whole
-job. Here a sample shows which groups are too long for that and where to cut them into slices of
-about equal size. Each slice is scanned by an ordinary window, and what it needs to know about the
-slices around it is computed from one summary row per slice.
+job. Here long groups are cut into slices. Each slice is scanned by an ordinary window, and what it
+needs to know about the slices around it is computed from one summary row per slice. Results do not
+depend on where the cuts fall, and where no group is long, the plan is just the plain window.
 
-The sample only places the cuts. Every row is processed, and results do not depend on the cuts.
+    tracks = Sequences(fixes, keys=["ship_name"], order=["time_ts"])
+    tracks.scan(fixes, previous=Previous("lat", "lon"), odometer=RunningSum("miles"))
 """
 
-import math
-import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
 
-from wakeline.functions.values import ColumnLike, any_holds, as_column
+from wakeline.functions.values import any_holds
 from wakeline.operators.keys import top_per_key
-from wakeline.session import shuffle_partitions, task_rows
+from wakeline.operators.scans import HAS_NEXT, HAS_PREVIOUS, LastKnown, Ordering, Scan
+from wakeline.operators.slices import Slices, nulls_last_struct
 from wakeline.sources.scratch import checkpoint_measured
 
-SAMPLES_PER_SLICE = 16
 
-# Slices grow rather than multiply beyond this number, which bounds everything that is broadcast.
-MAX_SLICES = 2**18
-SLICE_BITS = 20
-
-
-class Ordering:
-    """The two directions in which the rows of a window partition can be walked."""
-
-    def __init__(self, partition: Sequence[str], order: Sequence[str]):
-        self._window = Window.partitionBy(*partition)
-        self._order = order
-        self.forward = self._window.orderBy(*map(F.asc_nulls_last, order))
-
-    def adjacent(self, value: ColumnLike, backward: bool = False) -> Column:
-        """A value of the row met just before the current one."""
-        return (F.lead(value) if backward else F.lag(value)).over(self.forward)
-
-    def so_far(self, backward: bool = False, include_current: bool = True) -> WindowSpec:
-        """The frame of all rows met up to the current one."""
-        window = self.forward
-        if backward:
-            window = self._window.orderBy(*map(F.desc_nulls_first, self._order))
-        return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-
-
-class Scan(ABC):
-    """A value that each row takes from the rows before it or, if `backward`, after it."""
-
-    def __init__(self, value: ColumnLike, backward: bool = False):
-        self.value = as_column(value)
-        self.backward = backward
-
-    @abstractmethod
-    def accumulate(self, value: str) -> Column:
-        """Aggregate: several values, met in scan order, as one."""
-
-    @abstractmethod
-    def combine(self, local: str, carried: str) -> Column:
-        """The true result, from the slice's own result and that of the slices before it."""
-
-    def within_slice(self, value: str, rows: Ordering) -> Column:
-        """The result if the slice were the whole group."""
-        return self.accumulate(value).over(rows.so_far(self.backward))
-
-    def summarize(self, value: StructField, position: Column, is_number: bool) -> Column:
-        """Aggregate: a slice as one value. Rows sort by `position`, a number or else a struct."""
-        return self.accumulate(value.name)
-
-
-class RunningSum(Scan):
-    """The sum up to and including the row, with nulls counted as zero."""
-
-    def __init__(self, value: ColumnLike, backward: bool = False):
-        super().__init__(F.coalesce(value, F.lit(0)), backward)
-
-    def accumulate(self, value):
-        return F.sum(value)
-
-    def combine(self, local, carried):
-        return F.coalesce(carried, F.lit(0)) + F.col(local)
-
-
-class RunningMax(Scan):
-    """The greatest non-null value up to and including the row."""
-
-    def accumulate(self, value):
-        return F.max(value)
-
-    def combine(self, local, carried):
-        return F.greatest(local, carried)
-
-
-class LastKnown(Scan):
-    """The nearest non-null value in an earlier row, however many nulls lie between."""
-
-    def accumulate(self, value):
-        return F.last(value, ignorenulls=True)
-
-    def combine(self, local, carried):
-        return F.coalesce(local, carried)
-
-    def within_slice(self, value, rows):
-        offset = "lead" if self.backward else "lag"
-        return F.expr(f"{offset}({value}) IGNORE NULLS").over(rows.forward)
-
-    def summarize(self, value, position, is_number):
-        outermost = F.min_by if self.backward else F.max_by
-        where_known = F.when(F.isnotnull(value.name), position)
-        if not (is_number and isinstance(value.dataType, StructType)):
-            return outermost(value.name, where_known)
-        # With plain values only, Spark can aggregate in a hash table instead of sorting its input.
-        fields = [
-            outermost(f"{value.name}.{name}", where_known).alias(name)
-            for name in value.dataType.names
-        ]
-        return F.when(F.count(value.name) > 0, F.struct(*fields))
-
-
-class NextKnown(LastKnown):
-    """The nearest non-null value in a later row."""
-
-    def __init__(self, value: ColumnLike):
-        super().__init__(value, backward=True)
-
-
-class Previous(LastKnown):
-    """Columns of the row just before, as a struct whose fields are null on a group's first row."""
-
-    def __init__(self, *columns: str, backward: bool = False):
-        super().__init__(F.struct(*columns), backward)
-        self._columns = columns
-
-    def within_slice(self, value, rows):
-        # Column by column, nothing has to be shuffled or sorted twice.
-        return F.struct(*[rows.adjacent(name, self.backward).alias(name) for name in self._columns])
-
-    def combine(self, local, carried):
-        inside = "_has_next" if self.backward else "_has_previous"
-        fields = (f"if({inside}, {local}.`{n}`, {carried}.`{n}`) AS `{n}`" for n in self._columns)
-        return F.expr(f"struct({', '.join(fields)})")
-
-
-class Next(Previous):
-    """Columns of the row just after, as a struct whose fields are null on a group's last row."""
-
-    def __init__(self, *columns: str):
-        super().__init__(*columns, backward=True)
-
-
-class Sequences:
-    """Groups of rows with equal `keys`, each sorted by `order`, ascending with nulls last.
-
-    Building one samples `rows`, and counts them unless `n_rows` is given. It can then scan any
-    frame that has those columns and is distributed roughly alike, so size it on the stored table
-    and scan what is derived from it. Rows that tie on `order` always share a slice.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        n_rows: int | None = None,
-        slices_per_task: int = 4,
-    ):
-        self.keys, self.order = list(keys), list(order)
-        tag = uuid.uuid4().hex[:6]
-        self.group_column, self.slice_column = f"_group_{tag}", f"_slice_{tag}"
-        self._cuts, self._most_cuts, self._has_long_tie = None, 0, False
-        self._by_number = isinstance(rows.schema[order[0]].dataType, NumericType)
-        n_rows = rows.count() if n_rows is None else n_rows
-        if n_rows > task_rows(rows.sparkSession):
-            self._place_cuts(rows, n_rows, slices_per_task)
-            # A leading number is the cheapest thing to cut by, unless too many rows share it.
-            if self._has_long_tie and self._by_number and len(order) > 1:
-                self._by_number = False
-                self._place_cuts(rows, n_rows, slices_per_task)
-
-    @property
-    def is_sliced(self) -> bool:
-        """Whether any group is long enough to be cut."""
-        return self._most_cuts > 0
-
-    @property
-    def partition(self) -> list[str]:
-        """The columns of `sliced` rows that identify one task-sized piece of one group."""
-        return self.keys + ([self.slice_column, self.group_column] if self.is_sliced else [])
-
-    def cut_groups(self) -> DataFrame:
-        """The keys and the number of each group that is cut."""
-        return self._cuts.select("_keys.*", self.group_column)
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add a group number, null unless the group is cut, and a slice number.
-
-        Slice numbers of cut groups are unique and rise in sort order. Rows that tie with a cut
-        get a slice of their own, so all other slices are small.
-        """
-        if not self.is_sliced or self.slice_column in rows.columns:
-            return rows
-        is_cut = F.struct(*self.keys) == F.col("_keys")
-        located = (
-            rows.withColumn(self.group_column, self._group_number())
-            .join(F.broadcast(self._cuts), self.group_column, "left")
-            .withColumns(
-                {
-                    self.group_column: F.when(is_cut, F.col(self.group_column)),
-                    "_at": F.when(F.isnotnull("_cuts"), self._cut_value()),
-                    "_passed": F.lit(0),
-                }
-            )
-        )
-        # A binary search for the number of cuts before the row, one projection per bit.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            step = f"_passed + if(get(_cuts, _passed + {2**bit - 1}) < _at, {2**bit}, 0)"
-            located = located.withColumn("_passed", F.expr(step))
-        in_group = F.expr(
-            "if(_at IS NULL, 2 * size(_cuts) + 1, 2 * _passed + int(get(_cuts, _passed) <=> _at))"
-        )
-        number = F.coalesce(F.shiftleft(self.group_column, SLICE_BITS) + in_group, F.lit(-1))
-        return located.select(*rows.columns, number.alias(self.slice_column), self.group_column)
-
-    def first_of_equals(self, rows: DataFrame, ties: Sequence[str], preference: Sequence[Column]) -> DataFrame:
-        """Of rows that agree in keys, `order` and `ties`, only the first by `preference`.
-
-        This shares its shuffle and its sort with the scans that follow. But a flood of equal rows
-        would then land in one task, so where there is one, every task thins it before it moves.
-        """
-        rows, identity = self.sliced(rows), [*self.order, *ties]
-        if self._has_long_tie:
-            return top_per_key(rows, identity + self.partition, preference).drop("place")
-        window = Window.partitionBy(*self.partition).orderBy(*map(F.asc_nulls_last, identity), *preference)
-        differs = [~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in identity]
-        is_first = any_holds([F.lag(F.lit(True)).over(window).isNull(), *differs])
-        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+class Sequences(Slices):
+    """Sorted groups, sliced where they are long, along which values are passed from row to row."""
 
     def scan(self, rows: DataFrame, ties: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add one column per keyword. `ties` are further columns that sort rows equal in `order`.
@@ -254,8 +38,8 @@ class Sequences:
         scanned = _with_inputs(rows, scans).select(
             *kept,
             *local,
-            ordering.adjacent(F.lit(True)).alias("_has_previous"),
-            ordering.adjacent(F.lit(True), backward=True).alias("_has_next"),
+            ordering.adjacent(F.lit(True)).alias(HAS_PREVIOUS),
+            ordering.adjacent(F.lit(True), backward=True).alias(HAS_NEXT),
         )
         carried = self.carried_in(rows, ties, **scans).select(
             self.slice_column, *[F.col(name).alias(f"_carried_{name}") for name in scans]
@@ -274,17 +58,28 @@ class Sequences:
         labelled = self.scan(rows, ties, first=LastKnown(own))
         return labelled.withColumn("first", F.coalesce(own, "first"))
 
-    def summarize_slices(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row of aggregates for each slice of the groups that are cut."""
-        cut = self.sliced(rows).where(F.isnotnull(self.group_column))
-        return cut.groupBy(self.slice_column, self.group_column).agg(*aggregates)
+    def first_of_equals(
+        self, rows: DataFrame, ties: Sequence[str], preference: Sequence[Column]
+    ) -> DataFrame:
+        """Of rows that agree in keys, `order` and `ties`, only the first by `preference`.
+
+        This shares its shuffle and its sort with the scans that follow. But a flood of equal rows
+        would then land in one task, so where there is one, every task thins it before it moves.
+        """
+        rows, identity = self.sliced(rows), [*self.order, *ties]
+        if self.has_long_tie:
+            return top_per_key(rows, identity + self.partition, preference).drop("place")
+        window = Window.partitionBy(*self.partition).orderBy(*map(F.asc_nulls_last, identity), *preference)
+        differs = [~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in identity]
+        is_first = any_holds([F.lag(F.lit(True)).over(window).isNull(), *differs])
+        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
     def carried_in(self, rows: DataFrame, ties: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """For each slice of a cut group, every scan's result over the slices on its way there."""
         rows = _with_inputs(self.sliced(rows), scans)
-        is_number = self._by_number and len([*self.order, *ties]) == 1
+        is_number = self.cuts_by_number and len([*self.order, *ties]) == 1
         # Nulls have a slice to themselves, so any number can stand in for them.
-        position = F.zeroifnull(self.order[0]) if is_number else _nulls_last_struct([*self.order, *ties])
+        position = F.zeroifnull(self.order[0]) if is_number else nulls_last_struct([*self.order, *ties])
         summaries = [
             scan.summarize(rows.schema[f"_in_{name}"], position, is_number).alias(name)
             for name, scan in scans.items()
@@ -296,40 +91,6 @@ class Sequences:
         }
         return self.summarize_slices(rows, *summaries).withColumns(carried)
 
-    def _group_number(self) -> Column:
-        """A hash of the keys. Should two groups share it, one of them simply stays uncut."""
-        return F.shiftright(F.xxhash64(*self.keys), SLICE_BITS)
-
-    def _cut_value(self) -> Column:
-        return F.col(self.order[0]) if self._by_number else _nulls_last_struct(self.order)
-
-    def _place_cuts(self, rows: DataFrame, n_rows: int, slices_per_task: int) -> None:
-        """Cut the groups that exceed a task's allowance or hold over a quarter of all rows."""
-        allowance = task_rows(rows.sparkSession)
-        tasks = min(n_rows / allowance, shuffle_partitions(rows.sparkSession))
-        slice_rows = math.ceil(n_rows / min(tasks * slices_per_task, MAX_SLICES))
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*self.keys, *self.order).sample(stride / slice_rows, seed=0)
-        place = F.row_number().over(Ordering([self.group_column], self.order).forward)
-        cuts = (
-            sample.withColumn(self.group_column, self._group_number())
-            .withColumn("_place", place)
-            .where(F.col("_place") % stride == 0)
-            .groupBy(self.group_column)
-            .agg(
-                F.first(F.struct(*self.keys)).alias("_keys"),
-                F.sort_array(F.array_distinct(F.collect_list(self._cut_value()))).alias("_cuts"),
-                F.count("*").alias("_wanted"),
-            )
-            .where((F.col("_wanted") + 0.5) * slice_rows > min(allowance, n_rows / 4))
-        )
-        self._cuts, measured = checkpoint_measured(
-            cuts, placed=F.max(F.size("_cuts")), lost=F.max(F.col("_wanted") - F.size("_cuts"))
-        )
-        self._most_cuts = measured["placed"] or 0
-        # Cuts that fall on the same value are lost. One can be chance; more mean a long tie.
-        self._has_long_tie = (measured["lost"] or 0) > 1
-
 
 def derived_sequences(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, Sequences]:
     """Compute rows that are unlike any stored table once, and size sequences on the result."""
@@ -347,9 +108,3 @@ def scan_derived(
 
 def _with_inputs(rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
     return rows.withColumns({f"_in_{name}": scan.value for name, scan in scans.items()})
-
-
-def _nulls_last_struct(columns: Sequence[str]) -> Column:
-    """Sort columns as one comparable value. Structs put nulls first, hence the flags."""
-    fields = (f"`{name}` IS NULL AS `no_{name}`, `{name}`" for name in columns)
-    return F.expr(f"struct({', '.join(fields)})")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import blocked_join
-from wakeline.session import shuffle_partitions
 from wakeline.sources.scratch import checkpoint
 
 HASHES_PER_BAND = 3
@@ -23,7 +22,7 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002)
     """
     sets = checkpoint(sets.withColumn("set_id", F.unhex(F.md5(F.to_json("items")))))
     # Hashing is heavy for the few bytes involved, so partitions must not be coalesced by size.
-    partitions = shuffle_partitions(sets.sparkSession)
+    partitions = sets.sparkSession.sparkContext.defaultParallelism
     distinct = checkpoint(sets.select("set_id", "items").distinct().repartition(partitions, "set_id"))
     verified = (
         _candidate_pairs(distinct, threshold, miss_chance)

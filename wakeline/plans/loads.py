@@ -12,7 +12,7 @@ from wakeline.analytics.audits import duplicate_key_count
 from wakeline.load.events import event_feed
 from wakeline.load.feed import REJECTS, SILVER
 from wakeline.load.job import run_job
-from wakeline.load.maintenance import load_until_stable
+from wakeline.load.retries import appended_by_reruns
 from wakeline.load.runner import LoadSummary, open_target, run_load
 from wakeline.load.vessels import vessel_feed
 from wakeline.plans.inputs import FEED, UPDATES, empty_target, filled_target, reports
@@ -145,13 +145,8 @@ def atomic_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_retry_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The once rejected reports that get published if the load is rerun until nothing changes."""
-    feed = vessel_feed()
-    target = empty_target(spark, feed)
-    appended = [
-        target.read_written_by(SILVER, run.run_no).withColumn("run_no", F.lit(run.run_no))
-        for run in load_until_stable(reports(spark, data_dir), target, feed)
-    ]
-    retried = reduce(DataFrame.union, appended).where("run_no > 1")
+    source = reports(spark, data_dir)
+    retried = appended_by_reruns(source, _first_load(source).read(SILVER), vessel_feed())
     return retried.select(*FIX_KEY, "run_no", *MEASURES)
 
 

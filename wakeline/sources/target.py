@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,10 +65,14 @@ class Target:
 
     def latest(self) -> Commit:
         """The newest finished run; run 0 is the creation of the target."""
-        markers = files.list_names(self.spark, f"{self.location}/runs")
-        if not markers:
-            raise FileNotFoundError(f"There is no target at {self.location}")
-        return self.commit_of(int(markers[-1].removesuffix(".json")))
+        # Runs are numbered without gaps, so a few probes find the last without listing them all.
+        run_no, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._marker(run_no + step)):
+                run_no, step = run_no + step, step * 2
+            else:
+                step //= 2
+        return self.commit_of(run_no)
 
     def commit_of(self, run_no: int) -> Commit:
         """The marker that the given run left."""
@@ -98,6 +102,12 @@ class Target:
         """Start a run on top of the newest finished one. `stamp` defaults to now, in UTC."""
         return Run(self, self.latest(), stamp.isoformat() if stamp else _now())
 
+    def compact(self, table: str, order: Sequence[Column | str]) -> None:
+        """Rewrite a table that many runs have left in many small files, sorted by `order`."""
+        run = self.begin()
+        run.replace(table, run.read(table).orderBy(*order))
+        run.commit()
+
     def record(self, commit: Commit) -> None:
         """Make a run visible. Raises FileExistsError if another writer got there first."""
         files.create_text(self.spark, self._marker(commit.run_no), json.dumps(asdict(commit)))
