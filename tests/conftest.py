@@ -19,9 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay optimising compilation or a class loader per session.
+        # Thousands of tiny jobs never repay optimising compilation.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone whose clocks jump on 10 March 2024, so that any reliance on UTC shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -77,6 +77,21 @@ def test_a_late_fix_corrects_the_first_leg_of_a_later_day(spark, tmp_path):
     assert totals == [[0, 1], [0, 3, 2]]
 
 
+def test_a_running_query_picks_up_files_as_they_land(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    live = BestReports(spark, str(tmp_path / "live"))
+    query = live.start(stream_files(spark, str(inbox), schemas.RAW_REPORTS))
+    try:
+        for name, copy in {"a": report(1, sog=None), "b": report(1)}.items():
+            pq.write_table(arrow_table([copy], schemas.RAW_REPORTS), tmp_path / name)
+            (tmp_path / name).rename(inbox / f"{name}.parquet")
+            query.processAllAvailable()
+            assert rows_of(live.read()) == [copy]
+    finally:
+        query.stop()
+
+
 def deliver(inbox: Path, batch_no: int, name: str, *rows: tuple) -> None:
     folder = inbox / f"batch_no={batch_no}"
     folder.mkdir(parents=True, exist_ok=True)

@@ -118,3 +118,8 @@ def test_smoothing_does_not_depend_on_slices_and_leaves_a_lone_fix_alone(spark,
     with session_conf(spark, AS_IF_LARGE):
         assert_same_table(smoothed(frame).toArrow(), whole.toArrow())
     assert whole.where("ship_name = 'Lone'").first().correction_miles == pytest.approx(0, abs=1e-9)
+
+
+def test_smoothing_does_not_average_across_a_lasting_shift_of_position(spark):
+    rows = [fix(10 * n, lat=10.0 if n < 5 else 11.0, lon=20 + n / 1e6, sog=0.0) for n in range(10)]
+    assert max(row.correction_miles for row in smoothed(fixes_frame(spark, *rows)).collect()) < 0.001

@@ -41,6 +41,9 @@ VELOCITY_ERROR_KNOTS = 0.1
 VELOCITY_ERROR_SHARE = 0.05
 UNKNOWN_VELOCITY_KNOTS = 15.0
 
+# Estimates that differ by more standard deviations than this are not averaged.
+GATE_DEVIATIONS = 5
+
 
 def smoothed(fixes: DataFrame) -> DataFrame:
     """Each fix with its estimated true position, how far that is from it, and a `verdict`.
@@ -65,7 +68,7 @@ def smoothed(fixes: DataFrame) -> DataFrame:
     anchor = F.when(F.col("verdict") == "trusted", F.struct(*_named(offset), "variance"))
     anchored = tracks.scan(
         reckoned.withColumn("own", anchor), before=LastKnown("own"), after=NextKnown("own")
-    )
+    ).withColumns({side: F.when(~_contradicts_own(side), F.col(side)) for side in ("before", "after")})
 
     lat, lon = vector_position(*[F.col(axis) + _blended_offset(axis) for axis in AXES])
     estimate = {"smooth_lat": F.coalesce(lat, "lat"), "smooth_lon": F.coalesce(lon, "lon")}
@@ -101,10 +104,18 @@ def _dead_reckoned(legs: DataFrame) -> DataFrame:
     )
 
 
+def _anchor_variance(anchor: str) -> Column:
+    """The variance of the estimate from an anchor: that of its fix and of the reckoning since."""
+    return FIX_ERROR_MILES**2 + F.expr(f"abs({anchor}.variance - variance)")
+
+
+def _contradicts_own(anchor: str) -> Column:
+    """Whether an estimate is too far from the row's own trusted fix for both to be right."""
+    squared_miles = sum(F.expr(f"pow({anchor}.{axis} - own.{axis}, 2)") for axis in AXES)
+    return holds(squared_miles > GATE_DEVIATIONS**2 * (FIX_ERROR_MILES**2 + _anchor_variance(anchor)))
+
+
 def _blended_offset(axis: str) -> Column:
-    weights = {
-        anchor: 1 / (FIX_ERROR_MILES**2 + F.expr(f"abs({anchor}.variance - variance)"))
-        for anchor in ("before", "own", "after")
-    }
+    weights = {anchor: 1 / _anchor_variance(anchor) for anchor in ("before", "own", "after")}
     weighted = sum(F.zeroifnull(weight * F.col(anchor)[axis]) for anchor, weight in weights.items())
     return F.try_divide(weighted, sum(map(F.zeroifnull, weights.values())))

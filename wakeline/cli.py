@@ -63,8 +63,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in ready_made_jobs().items():
-        print(f"{name:<38}{inspect.getdoc(job).splitlines()[0]}")
+    jobs = ready_made_jobs().items()
+    print("\n".join(f"{name:<38}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
 
 
 def _session() -> SparkSession:

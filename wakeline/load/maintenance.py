@@ -11,8 +11,8 @@ from wakeline.load import stages
 from wakeline.load.feed import SILVER, Feed
 from wakeline.load.runner import stamped
 from wakeline.load.vessels import motion_features
+from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import key_violations
-from wakeline.operators.pruning import Days
 from wakeline.operators.scans import Previous
 from wakeline.operators.sequences import Sequences
 from wakeline.schemas import FIX_KEY, MEASURES
@@ -51,14 +51,16 @@ def merge_corrections(reports: DataFrame, target: Target, feed: Feed) -> Correct
     derived columns stay as they were, for `repair_motion` to bring up to date.
     """
     run = target.begin()
+    overlap = stages.overlapping_keys(stages.identified(reports, feed), run.read(SILVER), feed)
+    taken_keys = Lookup(overlap, feed.stored_key).hinted
+    stored = run.read(SILVER).join(taken_keys, feed.stored_key, "left_semi")
     with cached(stages.dry_run(reports, feed)) as incoming:
-        time = feed.stored_time.name
-        stored = run.read(SILVER).where(Days.of(incoming, time).may_hold(time))
-        offered = incoming.select(*feed.stored_key, F.struct(*feed.measures).alias("offered"))
+        repeated = incoming.join(taken_keys, feed.stored_key, "left_semi")
+        offered = repeated.select(*feed.stored_key, F.struct(*feed.measures).alias("offered"))
         corrected = {name: F.coalesce(f"offered.{name}", name) for name in feed.measures}
         changed = any_holds(~value.eqNullSafe(F.col(name)) for name, value in corrected.items())
         updates = stored.join(offered, feed.stored_key).where(changed).withColumns(corrected)
-        inserts = incoming.join(stored, feed.stored_key, "left_anti")
+        inserts = stages.with_free_keys(incoming, taken_keys, feed)
         updated = run.upsert(SILVER, stamped(updates, run), feed.stored_key)
         inserted = run.append(SILVER, stamped(inserts, run))
     run.commit()

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # One load generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # With one session per application, a class loader per session only slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A long-running stream would otherwise keep the checkpoints of all its micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,7 +43,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a lookup table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ from wakeline.load.vessels import typed_reports
 from wakeline.sources import files
 from wakeline.sources.tables import stream_files
 from wakeline.sources.target import Target
+from wakeline.streaming.live import follow
 
 DELIVERIES = "deliveries"
 
@@ -28,13 +29,8 @@ class Ingest:
 
     def start(self, **trigger) -> StreamingQuery:
         """Follow the inbox. The keywords are those of `DataStreamWriter.trigger`."""
-        return (
-            stream_files(self.target.spark, self.inbox, schemas.DELIVERED_REPORTS)
-            .writeStream.foreachBatch(lambda batch, _: self.load_deliveries(batch))
-            .option("checkpointLocation", f"{self.target.location}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        arrivals = stream_files(self.target.spark, self.inbox, schemas.DELIVERED_REPORTS)
+        return follow(arrivals, self.target, lambda batch, _: self.load_deliveries(batch), trigger)
 
     def catch_up(self) -> None:
         """Load everything that has landed, then stop."""

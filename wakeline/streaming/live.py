@@ -1,7 +1,7 @@
 """The part that all live tables share: applying each micro-batch to a target exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +11,20 @@ from wakeline.sources.target import Run, Target
 LAST_BATCH = "last_micro_batch"
 
 
+def follow(
+    stream: DataFrame,
+    target: Target,
+    on_batch: Callable[[DataFrame, int], None],
+    trigger: Mapping[str, object],
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a query whose checkpoint lies inside the target, so that the two stay in step."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.option("checkpointLocation", f"{target.location}/progress").start()
+
+
 class LiveTable(ABC):
     """A result under `location` that follows a stream and resumes where it was stopped.
 
@@ -38,14 +52,7 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow `stream`. The keywords are those of `DataStreamWriter.trigger`."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_once)
-            .option("checkpointLocation", f"{self.target.location}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        return follow(self.prepare(stream), self.target, self.apply_once, trigger, self.output_mode)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
