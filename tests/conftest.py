@@ -2,16 +2,13 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.building import write_awkward_tables, write_tables
-from wakeline.session import BROADCAST_BYTES, TASK_ROWS, build_session
-
-# Makes a few rows take the paths of a huge table: groups are cut, and joins shuffled and salted.
-AS_IF_LARGE = {TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.sessions import AS_IF_LARGE, session_conf
+from wakeline.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone whose clocks jump on 10 March 2024, so that any reliance on UTC shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", conf)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -51,17 +49,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in conf:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     with session_conf(spark, AS_IF_LARGE):

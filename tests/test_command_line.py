@@ -78,6 +78,15 @@ def test_run_writes_a_ready_made_jobs_result(spark, small_dir, tmp_path, capsys)
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 2
 
 
+def test_a_stream_that_is_run_again_at_its_location_reads_nothing_twice(spark, small_dir, tmp_path):
+    command = ["run", "streams.stream_track_sessions", small_dir, "--with", f"location={tmp_path}/live"]
+    for output in ("first", "second"):
+        main([*command, "--output", str(tmp_path / output)])
+    first, second = (rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("first", "second"))
+    assert first == second != []
+    assert len(list((tmp_path / "live" / "runs").glob("*.json"))) == 2
+
+
 @pytest.mark.parametrize(
     ("source_format", "text"),
     [

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_table, run_sql
-from tests.conftest import AS_IF_LARGE
+from tests.sessions import AS_IF_LARGE
 from wakeline.cli import ready_made_jobs
 
 JOBS = ready_made_jobs()

@@ -4,6 +4,7 @@ import logging
 from dataclasses import astuple
 
 import pytest
+from pyspark import TaskContext
 
 from tests.building import EPOCH, NAN, START, at, fix, fixes_frame, report, reports_frame
 from tests.comparing import assert_same_table, rows_of, run_sql
@@ -89,6 +90,18 @@ def test_a_run_survives_losing_its_cached_rows_between_the_writes(spark, load, t
     assert target.read(SILVER).where("acceleration = 0").count() == 79
 
 
+def test_a_run_counts_exactly_although_every_read_fails_once(spark, target, feed, as_if_large):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+
+    rows = reports_frame(spark, *[report(n, lat=None if n % 5 == 0 else 10) for n in range(1, 101)])
+    summary = run_load(rows.mapInArrow(flaky, rows.schema), target, feed)
+    assert astuple(summary) == (1, 100, 80, 20, 80, 80)
+    assert target.read(SILVER).where("acceleration = 0").count() == 79
+
+
 def test_publishing_refuses_a_repeated_key(spark, target, feed):
     run = target.begin()
     with pytest.raises(KeyViolationError):

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
-from tests.conftest import session_conf
+from tests.sessions import session_conf
 from wakeline.operators.joins import BLOCK_ROWS, Lookup, as_of_join, blocked_join
 from wakeline.operators.kernels import map_groups
 from wakeline.operators.keys import KeyViolationError, latest_per_key, require_new_unique_keys

@@ -9,7 +9,7 @@ import pytest
 
 from tests.building import at, fix, fixes_frame, miles, report, reports_frame
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.conftest import AS_IF_LARGE, session_conf
+from tests.sessions import AS_IF_LARGE, session_conf
 from wakeline.analytics.despiking import speed_spikes
 from wakeline.analytics.simplification import simplified
 from wakeline.analytics.smoothing import smoothed

@@ -24,12 +24,12 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     numeric = {name: _as_finite_numbers(rows) for name, rows in tables.items()}
     moments = reduce(DataFrame.union, [_moments(rows, name) for name, rows in numeric.items()])
-    stacked = reduce(
+    all_rows = reduce(
         lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
         [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in numeric.items()],
     )
     points = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    quartiles = exact_quantiles(stacked, ["table_name"], stacked.columns[1:], points)
+    quartiles = exact_quantiles(all_rows, ["table_name"], all_rows.columns[1:], points)
     return moments.join(quartiles.drop("n_values"), ["table_name", "feature"], "left").select(
         "table_name",
         F.col("feature").alias("column_name"),

@@ -55,7 +55,7 @@ def _load(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     logging.getLogger("wakeline").setLevel(options.log_level)
-    result = ready_made_jobs()[options.job](_session(), options.data_dir)
+    result = ready_made_jobs()[options.job](_session(), options.data_dir, **dict(options.keywords))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -71,6 +71,11 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _keyword(assignment: str) -> tuple[str, str]:
+    name, text = assignment.split("=", 1)
+    return name, text
+
+
 def _parser() -> argparse.ArgumentParser:
     logged = argparse.ArgumentParser(add_help=False)
     logged.add_argument("--log-level", default="INFO", choices=list(logging.getLevelNamesMapping()))
@@ -87,6 +92,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="one of those that `jobs` lists")
     run.add_argument("data_dir", help="the folder that holds the tables")
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    run.add_argument(
+        "--with",
+        dest="keywords",
+        action="append",
+        default=[],
+        type=_keyword,
+        metavar="NAME=TEXT",
+        help="a text argument of the job, such as a lasting model_folder or a stream's location",
+    )
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)

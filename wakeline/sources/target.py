@@ -162,12 +162,13 @@ class Run:
         written = self.append(table, rows)
         new_keys = written.select(whole_key)
         replaced = stored.select(whole_key, "_metadata.file_path").join(new_keys, "_key", "semi")
-        hit = {urlparse(file).path for (file,) in replaced.select("file_path").distinct().collect()}
+        # Spark spells the scheme of a file differently in its rows and in its listings.
+        intact = {urlparse(file).path: unquote(file) for file in stored.inputFiles()}
+        hit = [intact.pop(urlparse(file).path) for (file,) in replaced.drop("_key").distinct().collect()]
         if hit:
-            is_hit = {unquote(file): urlparse(file).path in hit for file in stored.inputFiles()}
-            outdated = self.target.read_parts(table, [file for file in is_hit if is_hit[file]])
-            self._tables[table][:-1] = [file for file in is_hit if not is_hit[file]]
-            self.append(table, outdated.select("*", whole_key).join(new_keys, "_key", "anti"))
+            self._tables[table][:-1] = intact.values()
+            outdated = self.target.read_parts(table, hit).select("*", whole_key)
+            self.append(table, outdated.join(new_keys, "_key", "anti"))
         return written
 
     def refresh_digest(
