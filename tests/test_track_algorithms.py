@@ -16,6 +16,7 @@ from wakeline.analytics.smoothing import smoothed
 from wakeline.plans import tracks
 from wakeline.plans.inputs import fixes
 from wakeline.plans.inputs_sql import placed
+from wakeline.session import TASK_ROWS
 
 READINGS = f"""
 SELECT ship_name, time_ts, min(sog) FROM {placed("position_feed")}
@@ -74,11 +75,13 @@ def test_simplifying_published_tracks(request, spark, folder):
     assert rows_of(tracks.track_simplify(spark, data_dir)) == kept_by_recursion(points)
 
 
-def test_simplifying_days_that_are_too_long_for_one_task(spark, as_if_large):
+def test_simplifying_days_that_are_too_long_for_one_task(spark):
     rows = [fix(30 * n, lat=0.02 * math.sin(n / 9), lon=(359.9 + n / 500) % 360 - 180) for n in range(120)]
     rows += [fix(n, "Straight", lat=n / 1000) for n in range(200)]
     rows += [fix(n, "Tied", lat=0.5 if n in (15, 25) else 0.0) for n in range(41)] + [fix(5, "Lone")]
-    assert rows_of(simplified(fixes_frame(spark, *rows))) == kept_by_recursion([row[:4] for row in rows])
+    with session_conf(spark, {**AS_IF_LARGE, TASK_ROWS: "4"}):
+        kept = rows_of(simplified(fixes_frame(spark, *rows)))
+    assert kept == kept_by_recursion([row[:4] for row in rows])
 
 
 @pytest.fixture(scope="module")

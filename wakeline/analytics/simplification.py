@@ -6,6 +6,7 @@ independent of each other. Those too long for one task are split by Spark aggreg
 are finished inside tasks, many at a time.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -32,7 +33,7 @@ def simplified(fixes: DataFrame, tolerance_miles: float = 0.1) -> DataFrame:
     points = fixes.select("ship_name", epoch_micros("time_ts").alias("micros"), "lat", "lon")
     pieces = points.withColumn("piece", floor_to("micros", DAY))
     sizes = pieces.groupBy(*PIECE).count()
-    long_days = Lookup(sizes.where(F.col("count") > task_rows(fixes.sparkSession)), PIECE)
+    long_days = Lookup(sizes.where(F.col("count") > _piece_rows(fixes)), PIECE)
     if long_days.n_rows:
         split = _split_long(materialize(long_days.join(pieces, "left_semi")), tolerance)
         pieces = long_days.join(pieces, "left_anti").unionByName(split)
@@ -44,6 +45,11 @@ def simplified(fixes: DataFrame, tolerance_miles: float = 0.1) -> DataFrame:
     return kept.select("ship_name", from_epoch_micros("micros").alias("time_ts"), "lat", "lon")
 
 
+def _piece_rows(points: DataFrame) -> int:
+    """The longest piece for a task. It is generous, since each split outside one is a Spark job."""
+    return 5 * task_rows(points.sparkSession)
+
+
 def _split_long(days: DataFrame, tolerance: int) -> DataFrame:
     """Cut long days at fixes that are kept anyway, into pieces that share their end fixes.
 
@@ -51,7 +57,7 @@ def _split_long(days: DataFrame, tolerance: int) -> DataFrame:
     """
     segments = days.groupBy(*PIECE).agg(_end_point(F.min_by, "head"), _end_point(F.max_by, "tail"))
     segments, levels = segments.drop("piece"), []
-    is_short = F.col("n_points") <= max(task_rows(days.sparkSession), 2)
+    is_short = F.col("n_points") <= _piece_rows(days)
     is_straight = F.col("worst.error") <= tolerance
     while (spans := _by_minute(segments)).n_rows:
         worst = F.struct(_error().alias("error"), -F.col("micros"), F.struct(*POINT).alias("point"))
@@ -71,7 +77,7 @@ def _split_long(days: DataFrame, tolerance: int) -> DataFrame:
     return short.select(*columns).union(ends.select(*columns))
 
 
-def _end_point(pick, name: str) -> Column:
+def _end_point(pick: Callable[[str, str], Column], name: str) -> Column:
     return F.struct(*[pick(field, "micros").alias(field) for field in POINT]).alias(name)
 
 
