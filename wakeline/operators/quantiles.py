@@ -42,8 +42,13 @@ def exact_quantiles(
 
     # Numbers stand in for the keys and the feature's name, which every single value carries.
     series = ["_long_no", "_feature_no"]
-    values = long_groups.join(rows).select("_long_no", F.posexplode(F.array(*features)))
-    values = values.toDF(*series, "_value").where("_value IS NOT NULL")
+    numbered = [F.col(name).alias(str(number)) for number, name in enumerate(features)]
+    values = (
+        long_groups.join(rows)
+        .unpivot("_long_no", numbered, "_feature_no", "_value")
+        .where("_value IS NOT NULL")
+        .withColumn("_feature_no", F.col("_feature_no").try_cast("int"))
+    )
     n_values = long_groups.table.agg(F.sum("count")).first()[0] * len(features)
     selected = _by_selection(Slices(values, series, ["_value"], n_values, SLICES_PER_TASK), values, points)
     named = selected.join(long_groups.hinted, "_long_no").withColumn(
