@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB results or with rows that a test spells out."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,10 @@ from wakeline.schemas import TABLES
 from wakeline.sources.tables import table_location
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             location = Path(table_location(data_dir, name))
             if location.exists():
                 connection.register(name, pq.read_table(location))

@@ -6,6 +6,7 @@ executor costs at most that iteration.
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges if labels is None else _renamed(labels, "component", merges)
 
 
+def least_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Within one task: for each node numbered below `n_nodes`, the least node that edges lead to."""
+    least = np.arange(n_nodes)
+    while len(sources):
+        np.minimum.at(least, np.maximum(sources, targets), np.minimum(sources, targets))
+        while not np.array_equal(least, jumped := least[least]):
+            least = jumped
+        apart = least[sources] != least[targets]
+        sources, targets = least[sources[apart]], least[targets[apart]]
+    return least
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `score` after some iterations over edges that have a `weight`.
 

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 import wakeline
 
-# Kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(wakeline)
-
 Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
+def ship_with_tasks() -> None:
+    """Let kernels travel with their tasks, so that executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(wakeline)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, schema: str
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def map_groups(
     null, and the caller sees to it that each group fits in memory.
     """
     keys = list(keys)
+    ship_with_tasks()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS, great_circle_miles, unit_vector
-from wakeline.operators.graph import connected_components
+from wakeline.operators.graph import connected_components, least_connected
 from wakeline.operators.joins import blocked_join
 from wakeline.operators.kernels import map_groups
 from wakeline.sources.scratch import checkpoint
@@ -66,7 +65,7 @@ def patches(cells: DataFrame, cells_per_degree: int) -> DataFrame:
         F.floor(F.col("cell_x") / TILE_CELLS).alias("tile_x"),
     )
     schema = "cell_y INT, cell_x INT, node BIGINT"
-    local = checkpoint(map_groups(tiled, ["tile_y", "tile_x"], [], _flood_fill, schema))
+    local = checkpoint(map_groups(tiled, ["tile_y", "tile_x"], ["cell_y", "cell_x"], _label_in_tiles, schema))
 
     steps = F.expr("inline(array((0, 1), (1, -1), (1, 0), (1, 1))) AS (north, east)")
     neighbours = local.select("*", steps).select(
@@ -79,19 +78,14 @@ def patches(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     return joined.select("cell_y", "cell_x", F.coalesce("component", "node").alias("patch"))
 
 
-def _flood_fill(tiles: pa.Table, bounds: np.ndarray) -> pa.Table:
+def _label_in_tiles(tiles: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Label each cell with the number of some cell that it is connected to inside its tile."""
-    cells = list(zip(tiles["cell_y"].to_pylist(), tiles["cell_x"].to_pylist(), strict=True))
-    labels = tiles["cell_no"].to_numpy().copy()
-    for start, end in pairwise(bounds):
-        unvisited = {cells[row]: row for row in range(start, end)}
-        while unvisited:
-            seed, seed_row = unvisited.popitem()
-            frontier = [seed]
-            while frontier:
-                y, x = frontier.pop()
-                for cell in product((y - 1, y, y + 1), (x - 1, x, x + 1)):
-                    if cell in unvisited:
-                        labels[unvisited.pop(cell)] = labels[seed_row]
-                        frontier.append(cell)
-    return tiles.select(["cell_y", "cell_x"]).append_column("node", pa.array(labels))
+    # Tiles are laid out on one sheet with a margin around each, in the order in which cells arrive.
+    width = TILE_CELLS + 1
+    y, x = (tiles[axis].to_numpy() % TILE_CELLS for axis in ("cell_y", "cell_x"))
+    places = (np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * width + y) * width + x
+    wanted = places[:, None] + [1, width - 1, width, width + 1]
+    found = np.searchsorted(places, wanted).clip(max=len(places) - 1)
+    touching = places[found] == wanted
+    least = least_connected(len(places), touching.nonzero()[0], found[touching])
+    return tiles.select(["cell_y", "cell_x"]).append_column("node", tiles["cell_no"].take(least))
