@@ -38,11 +38,10 @@ class PrefixHashes:
         self._offsets, self.lengths = bounds[:-1], np.diff(bounds)
         self._fields = []
         for prime, rising, falling in powers.up_to(len(codes)):
-            terms = (codes + 1) * rising[: len(codes)]
-            terms -= terms // prime * prime
-            sums = np.zeros(len(codes) + 1, np.uint64)
-            np.cumsum(terms, out=sums[1:])
-            self._fields.append((prime, sums, falling))
+            terms = np.zeros(len(codes) + 1, np.uint64)
+            np.multiply(codes + 1, rising[: len(codes)], out=terms[1:])
+            terms %= prime
+            self._fields.append((prime, np.cumsum(terms, out=terms), falling))
 
     def of_spans(self, texts: np.ndarray, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """The 62-bit hash of a span in each of the numbered texts."""

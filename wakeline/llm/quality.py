@@ -6,19 +6,19 @@ the weights are fitted by logistic loss on differences of signals. A ranking has
 line between good and bad is therefore drawn at a quantile of the strengths of the whole corpus.
 """
 
-import operator
 import string
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import ColumnLike
 from wakeline.llm.batches import text_function, utf8
 from wakeline.llm.columns import packed_row, unpacked
+from wakeline.llm.words import Words, window_hashes
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import small_frame
 
@@ -41,27 +41,35 @@ CHARACTER_CLASSES = (
     "<>[]{}",
 )
 CLASS_MEMBERS = np.array([[chr(byte) in members for members in CHARACTER_CLASSES] for byte in range(256)], float)
+N_SIGNALS = len(CHARACTER_CLASSES) + 8
 
 # Shares are taken of a text padded by this much plain prose, so that a few words prove nothing.
 PADDING_BYTES, PADDING_WORDS = 18, 3
 
 
-def signals(text: bytes) -> list[float]:
-    """What a text's form says about it, in any language. Each signal is a share from 0 to 1."""
-    words, lines = text.split(), text.splitlines()
-    n_bytes, n_words = len(text) + PADDING_BYTES, len(words) + PADDING_WORDS
-    frequencies = Counter(words)
-    return [
-        *np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ CLASS_MEMBERS / n_bytes,
-        sum(map(operator.eq, words, words[1:])) / n_words,
-        (max(len(words) - 2, 0) - len(set(zip(words, words[1:], words[2:], strict=False)))) / n_words,
-        (max(frequencies.values(), default=1) - 1) / n_words,
-        (len(words) - len(frequencies)) / n_words,
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_bytes,
-        min(len(lines) / n_words, 1),
-        n_words / n_bytes,
-        PADDING_WORDS / n_words,
+def signals(texts: Sequence[bytes]) -> np.ndarray:
+    """What each text's form says about it, in any language: a row of shares from 0 to 1.
+
+    They measure odd characters, words, phrases and lines that repeat, and how short lines, words and text are.
+    """
+    words, lines = Words(texts), [text.splitlines() for text in texts]
+    n_bytes, n_words = np.array(list(map(len, texts))) + PADDING_BYTES, words.counts + PADDING_WORDS
+    hashes, text_of, triples = words.hashes(), np.repeat(np.arange(len(texts)), words.counts), words.window_starts(3)
+    byte_counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]
+    stutters = text_of[1:][(hashes[1:] == hashes[:-1]) & (text_of[1:] == text_of[:-1])]
+    of_bytes = [
+        np.array(byte_counts) @ CLASS_MEMBERS,
+        [sum(map(len, own)) - sum(map(len, set(own))) for own in lines],
+        n_words,
     ]
+    of_words = [
+        np.bincount(stutters, minlength=len(texts)),
+        *_repeats(text_of, hashes, len(texts)),
+        _repeats(text_of[triples], window_hashes(hashes, 3)[triples], len(texts))[0],
+        np.minimum(list(map(len, lines)), n_words),
+        n_words - words.counts,
+    ]
+    return np.hstack([np.column_stack(of_bytes) / n_bytes[:, None], np.column_stack(of_words) / n_words[:, None]])
 
 
 @dataclass(frozen=True)
@@ -87,7 +95,7 @@ class Ranker:
         pairs = preferences.select("better", "worse").orderBy(F.xxhash64("better", "worse")).take(max_pairs)
         id_type = docs.schema[id_column].dataType.simpleString()
         ids = small_frame(docs.sparkSession, list({(one,) for pair in pairs for one in pair}), f"id {id_type}")
-        measure = text_function(lambda texts: list(map(signals, utf8(texts))), "array<double>")
+        measure = text_function(lambda texts: signals(utf8(texts)).tolist(), "array<double>")
         compared = docs.select(id_column, text).toDF("id", "text").join(F.broadcast(ids), "id", "left_semi")
         measured = compared.select("id", measure("text").alias("signals")).groupBy("id").agg(F.min("signals"))
         known = dict(measured.collect())
@@ -99,7 +107,12 @@ class Ranker:
 
     def strength(self, text: ColumnLike) -> Column:
         """A text's strength. The difference of two is the log-odds that the first text is the better."""
-        return text_function(lambda texts: _features(list(map(signals, utf8(texts)))) @ self.weights, "double")(text)
+
+        def weigh(texts: pa.Array) -> np.ndarray:
+            # Unlike a matrix product, this rounds alike wherever in the batch a text stands.
+            return (_features(signals(utf8(texts))) * self.weights).sum(axis=1)
+
+        return text_function(weigh, "double")(text)
 
 
 @dataclass(frozen=True)
@@ -194,8 +207,16 @@ def _preferences(verdicts: DataFrame, max_pairs: int) -> DataFrame:
     return small_frame(verdicts.sparkSession, list(pairs), f"better {id_type}, worse {id_type}")
 
 
-def _features(shares: list[list[float]]) -> np.ndarray:
-    matrix = np.array(shares).reshape(-1, len(signals(b"")))
+def _repeats(text_of: np.ndarray, hashes: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, how many of its hashes repeat an earlier one, and how many repeat the commonest."""
+    keys, counts = np.unique(text_of << 40 | (hashes >> 24).view(np.int64), return_counts=True)
+    owners, surplus, most = keys[counts > 1] >> 40, counts[counts > 1] - 1, np.zeros(n_texts, int)
+    np.maximum.at(most, owners, surplus)
+    return np.bincount(owners, surplus, n_texts), most
+
+
+def _features(shares: Sequence) -> np.ndarray:
+    matrix = np.reshape(shares, (-1, N_SIGNALS))
     return np.hstack([matrix, np.sqrt(matrix)])
 
 

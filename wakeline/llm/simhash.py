@@ -12,18 +12,18 @@ of a flood of near copies in one component, and only the others have to visit ev
 
 import math
 from functools import partial
-from itertools import combinations, count, pairwise, repeat
+from itertools import combinations, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import ColumnLike
-from wakeline.llm.batches import Words, text_function, utf8
+from wakeline.llm.batches import text_function, utf8
 from wakeline.llm.columns import document_key, packed_row
 from wakeline.llm.spreading import spread_join, with_group_minimum
+from wakeline.llm.words import Words
 from wakeline.operators.graph import connected_components, least_connected
 from wakeline.operators.joins import Lookup
 from wakeline.operators.kernels import map_groups
@@ -136,8 +136,7 @@ def _fingerprints(texts: pa.Array, size: int) -> np.ndarray:
     is_start[words.window_starts(size)] = True
     starts = np.flatnonzero(is_start)
     ends = np.minimum(starts + size, np.repeat(words.bounds[1:], words.counts)[starts])
-    hashes = map(xxhash.xxh64_intdigest, words.phrases(starts, ends), repeat(HASH_SEED))
-    bits = np.unpackbits(np.fromiter(hashes, np.uint64, len(starts)).view(np.uint8)).reshape(-1, 64)
+    bits = np.unpackbits(words.phrase_hashes(starts, ends, HASH_SEED).view(np.uint8)).reshape(-1, 64)
     majorities = [
         bits[first:end].sum(axis=0, dtype=np.uint32) > (end - first) // 2
         for first, end in pairwise(np.searchsorted(starts, words.bounds).tolist())
