@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.values import ColumnLike, as_column
 
-WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SPANS = "array<struct<start: int, end: int>>"
 

@@ -17,7 +17,6 @@ from wakeline.functions.values import ColumnLike
 from wakeline.llm.columns import SPANS, ascii_lower, document_key, indices, let, packed_row, spans_of
 from wakeline.operators.joins import Lookup
 from wakeline.sources.scratch import checkpoint_measured, materialize
-from wakeline.sources.tables import small_frame
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
@@ -84,7 +83,7 @@ def _report(
         n_shingles=F.max(F.size("shingles")),
     )
     words = docs.select(document_key(id_column, text).alias("doc"), _words(text).alias("words"))
-    scanned = materialize(_scan(words, windows, sorted(measured["widths"])))
+    scanned = materialize(_scan(words, windows, sorted(measured["widths"]) or [1]))
     shared = scanned.where("shingle IS NOT NULL")
     occurrences = _occurrences(shared, _prefixes(windows, shared), reach=(measured["n_shingles"] or 1) - 1)
     found = occurrences.groupBy("doc").agg(
@@ -93,7 +92,7 @@ def _report(
     )
     hits = F.coalesce("hits", F.array().cast(SPANS))
     return (
-        scanned.where("shingle IS NULL")
+        scanned.where("is_first")
         .join(found, "doc", "left")
         .select(
             "doc",
@@ -136,17 +135,24 @@ def _windows(benchmark: DataFrame, window_words: int, min_containment: float, sh
 
 
 def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Each document's shingles that the benchmark has too, by `width` and `place`, and one row without any."""
-    no_shingle = small_frame(docs.sparkSession, [(None,)], "shingle STRING")
-    vocabulary = Lookup(no_shingle.union(windows.select(F.explode("shingles"))).distinct(), ["shingle"])
+    """Each `shingle` that the benchmark has too, by `width` and `place`, and for every document a row that `is_first`.
 
-    def by_width(words: Column) -> Column:
-        shingles = {0: F.array(F.lit(None).cast("string"))} | {width: _runs(words, width) for width in widths}
-        return F.array(*[F.struct(F.size(words), F.lit(width), own) for width, own in shingles.items()])
-
-    shingled = docs.select("doc", F.inline(let(F.col("words"), by_width)).alias("n_words", "width", "shingles"))
-    placed = shingled.select("doc", "n_words", "width", F.posexplode("shingles").alias("place", "shingle"))
-    return vocabulary.join(placed, "left_semi")
+    Every word of the corpus passes through here, so there are no lambdas, which Spark would interpret.
+    """
+    shingles = windows.select(F.explode("shingles").alias("shingle"), F.lit(True).alias("is_known"))
+    shifted = [F.slice("words", at + 1, F.size("words")).alias(f"word_{at}") for at in range(widths[-1])]
+    runs = docs.select(
+        "doc", F.size("words").alias("n_words"), F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run")
+    )
+    joined = {width: " || ' ' || ".join(f"run.word_{at}" for at in range(width)) for width in widths}
+    choices = F.array(*[F.expr(f"({width} AS width, {shingle} AS shingle)") for width, shingle in joined.items()])
+    return (
+        Lookup(shingles.distinct(), ["shingle"])
+        .join(runs.select("doc", "n_words", "place", F.inline(choices)), "left")
+        .withColumn("is_first", (F.zeroifnull("place") == 0) & (F.col("width") == widths[0]))
+        .where("is_known OR is_first")
+        .selectExpr("doc", "n_words", "is_first", "width", "place", "if(is_known, shingle, NULL) AS shingle")
+    )
 
 
 def _prefixes(windows: DataFrame, shared: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import holds, sum_or_zero
-from wakeline.llm.columns import WORD, indices, let, packed_row, unpacked
+from wakeline.llm.batches import text_function, utf8
+from wakeline.llm.columns import indices, let, packed_row, unpacked
 from wakeline.operators.joins import Lookup
 from wakeline.operators.scans import RunningSum
 from wakeline.operators.sequences import scan_derived
@@ -65,7 +66,8 @@ def plan_curriculum(
     only seed the order and may be null or repeated; repeated rows are separate documents, drawn one
     after the other. No rows give no rows. Outputs replace columns of their name.
     """
-    size = F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
+    # Splitting bytes in Python is several times faster than counting matches of a Java pattern.
+    size = text_function(lambda texts: [len(own.split()) for own in utf8(texts)], "long")(text)
     lot = F.xxhash64(F.lit(seed), id_column, text)
     slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
     # Inside a struct, a null source joins like any other value.
