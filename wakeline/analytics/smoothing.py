@@ -5,6 +5,9 @@ map. So each fix is estimated three ways: from itself, by dead reckoning from th
 and by dead reckoning back from the next one. The three are averaged by inverse variance, as in a
 two-pass Kalman smoother, and a fix that is not trusted has no say of its own.
 
+Jumps are judged by the stretch, not by the fix: a track is cut wherever a move is impossible, and a
+stretch that the track leaves for and then returns from is distrusted however long it is.
+
 All of it happens in Earth-centred miles, where the poles and the date line are nothing special.
 """
 
@@ -14,14 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.faults import is_impossible
-from wakeline.analytics.legs import (
-    LEG,
-    LONGEST_PAUSE,
-    Move,
-    is_resting,
-    ship_tracks,
-    with_two_neighbours,
-)
+from wakeline.analytics.legs import LEG, LONGEST_PAUSE, POINT, Move, is_resting, ship_tracks
 from wakeline.functions.geo import (
     EARTH_RADIUS,
     great_circle_miles,
@@ -30,7 +26,9 @@ from wakeline.functions.geo import (
     velocity_vector,
 )
 from wakeline.functions.values import holds
-from wakeline.operators.scans import LastKnown, NextKnown, RunningSum
+from wakeline.operators.joins import Lookup
+from wakeline.operators.scans import LastKnown, Next, NextKnown, Previous, RunningSum
+from wakeline.operators.sequences import Sequences, derived_sequences
 from wakeline.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -44,24 +42,29 @@ UNKNOWN_VELOCITY_KNOTS = 15.0
 # Estimates that differ by more standard deviations than this are not averaged.
 GATE_DEVIATIONS = 5
 
+# A track is also cut where a fix lies this much further on than twice its speed explains.
+SURPRISE_MILES = 1.0
+
+# Without a way back, a stretch gives way only if it is this brief, or this many times outnumbered.
+BRIEF_FIXES = 5
+OUTNUMBERED = 4
+
 
 def smoothed(fixes: DataFrame) -> DataFrame:
     """Each fix with its estimated true position, how far that is from it, and a `verdict`.
 
-    The verdict is `jump` if most of its four nearest neighbours are out of reach, `frozen` if it
-    repeats the position before it although the ship is not at rest, and otherwise `trusted`.
+    The verdict is `frozen` if the fix repeats the position before it although the ship is not at rest,
+    `jump` if it lies on a stretch that the ship cannot have been on, and otherwise `trusted`.
     """
     timed, tracks = ship_tracks(fixes)
-    velocity = F.struct(*_named(velocity_vector("lat", "lon", "sog", "cog")))
-    timed = timed.withColumn("velocity", F.when(F.isnotnull("sog") & F.isnotnull("cog"), velocity))
-    legs = _dead_reckoned(with_two_neighbours(timed, tracks, "velocity")).select(
-        "ship_name", "time_ts", "micros", "lat", "lon", _verdict().alias("verdict"), *AXES, "variance"
-    )
-    # Each scan over cut tracks would otherwise compute all scans before it twice.
-    if tracks.is_sliced:
-        legs = materialize(legs)
-
+    judged = _judged(timed, tracks)
+    # A course only has a meaning near where the ship really is.
+    heading = velocity_vector(F.coalesce("near.lat", "lat"), F.coalesce("near.lon", "lon"), "sog", "cog")
+    judged = judged.withColumn("velocity", F.when(F.isnotnull("sog") & F.isnotnull("cog"), F.struct(*_named(heading))))
+    legs = _dead_reckoned(tracks.scan(judged, previous=Previous("micros", "velocity")))
+    legs = _settled(legs.select("ship_name", "time_ts", *POINT, "verdict", *AXES, "variance"), tracks)
     reckoned = tracks.scan(legs, **{name: RunningSum(name) for name in (*AXES, "variance")})
+
     # The offset of a trusted fix from the reckoned path carries over to the fixes around it.
     position = unit_vector("lat", "lon")
     offset = [part * EARTH_RADIUS - F.col(axis) for axis, part in zip(AXES, position, strict=True)]
@@ -82,11 +85,71 @@ def _named(vector: Sequence[Column]) -> list[Column]:
     return [part.alias(axis) for axis, part in zip(AXES, vector, strict=True)]
 
 
-def _verdict() -> Column:
-    moves = [Move(start="earlier"), Move(start="previous"), Move(end="next"), Move(end="later")]
-    votes = [F.when(is_impossible(m), -1).when(m.micros.isNotNull(), 1).otherwise(0) for m in moves]
-    stuck = F.expr("lat = previous.lat AND lon = previous.lon") & ~holds(is_resting())
-    return F.when(stuck, "frozen").when(sum(votes) < 0, "jump").otherwise("trusted")
+def _settled(rows: DataFrame, tracks: Sequences) -> DataFrame:
+    """Each scan over cut tracks would otherwise compute all scans before it twice."""
+    return materialize(rows) if tracks.is_sliced else rows
+
+
+def _judged(timed: DataFrame, tracks: Sequences) -> DataFrame:
+    """Add the `verdict`, and for a jump a position `near` the true one."""
+    frozen = holds(F.expr("lat = previous.lat AND lon = previous.lon")) & ~holds(is_resting())
+    kept = ["ship_name", "time_ts", *POINT, "sog", "cog"]
+    marked = tracks.scan(timed.select(*kept), previous=Previous("lat", "lon")).withColumn("frozen", frozen)
+    live = tracks.scan(marked, previous=LastKnown(F.when(~F.col("frozen"), F.struct(*POINT, "sog"))))
+    is_surprise = LEG.miles > SURPRISE_MILES + 2 * F.greatest("sog", "previous.sog") * LEG.hours
+    is_cut = ~F.col("frozen") & (is_impossible(LEG) | (LEG.micros > LONGEST_PAUSE) | is_surprise)
+    cuts = _settled(live.withColumn("cut", is_cut.cast("int")).drop("previous"), tracks)
+    stretches = materialize(tracks.scan(cuts, stretch=RunningSum("cut")).select(*kept, "frozen", "stretch"))
+    verdict = F.when(F.col("frozen"), "frozen").when(F.isnotnull("near"), "jump").otherwise("trusted")
+    return Lookup(_jumps(stretches), ["ship_name", "stretch"]).join(stretches, "left").withColumn("verdict", verdict)
+
+
+def _jumps(fixes: DataFrame) -> DataFrame:
+    """The stretches that the ship cannot have been on, each with the end of a rival as the position `near` it.
+
+    Neighbours are rivals if the move between them is impossible. A stretch is a detour if it has two
+    rivals that connect without it. But so is a true stretch between two jumps, so where its rivals are
+    suspect too, the side with fewer fixes gives way.
+    """
+
+    def end(pick) -> Column:
+        return F.struct(*[pick(name, "micros").alias(name) for name in POINT])
+
+    def beside(rows: DataFrame, *columns: str) -> DataFrame:
+        return order.scan(rows, previous=Previous(*columns), next=Next(*columns))
+
+    def of_rivals(value: str) -> list[Column]:
+        return [F.expr(f"if(rivals_{side}, {value.format(side=side)}, 0)") for side in ("previous", "next")]
+
+    stretches = fixes.where("NOT frozen").groupBy("ship_name", "stretch")
+    stretches, order = derived_sequences(
+        stretches.agg(end(F.min_by).alias("first"), end(F.max_by).alias("last"), F.count("*").alias("n")),
+        ["ship_name"],
+        "stretch",
+    )
+    moves = Move("previous.last", "first"), Move("last", "next.first"), Move("previous.last", "next.first")
+    leaves, returns, stays_away = (holds(is_impossible(move)) for move in moves)
+    linked = beside(stretches, "first", "last", "n").withColumns(
+        {
+            "rivals_previous": leaves,
+            "rivals_next": returns,
+            "detour": leaves & returns & ~stays_away,
+            "near": F.when(leaves, F.col("previous.last")).otherwise(F.col("next.first")),
+            "n_previous": F.col("previous.n"),
+            "n_next": F.col("next.n"),
+        }
+    )
+    n_suspect_rivals = sum(of_rivals(f"int({{side}}.detour OR {{side}}.n <= {BRIEF_FIXES})"))
+    weighed = beside(linked, "n", "detour", "n_previous", "n_next").withColumns(
+        {
+            "beyond_doubt": F.col("detour") & (n_suspect_rivals == 0),
+            "support": F.col("n") + sum(of_rivals("if({side}.detour, {side}.n_{side}, 0)")),
+        }
+    )
+    odds = F.when(F.col("detour") | (F.col("n") <= BRIEF_FIXES), 1).otherwise(OUTNUMBERED)
+    gives_way = odds * F.col("support") < F.greatest(*of_rivals("if({side}.beyond_doubt, 0, {side}.support)"))
+    jumps = beside(weighed, "support", "beyond_doubt").where(F.col("beyond_doubt") | gives_way)
+    return jumps.select("ship_name", "stretch", "near")
 
 
 def _dead_reckoned(legs: DataFrame) -> DataFrame:
