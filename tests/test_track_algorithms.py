@@ -42,13 +42,16 @@ def test_despiking_a_feed(request, spark, either_size, folder):
     assert rows_of(tracks.speed_despike(spark, data_dir)) == expected
 
 
-def test_despiking_when_the_state_never_settles_and_whole_slices_are_dropped(spark, as_if_large):
+@pytest.mark.parametrize("batch_rows", ["10000", "7"])
+def test_despiking_when_the_state_never_settles_and_whole_slices_are_dropped(spark, as_if_large, batch_rows):
     rng = random.Random(4)
     speeds = [rng.choice([0, 50, 100]) for _ in range(1500)] + [0] * 1900 + [90] * 700
     speeds += [rng.choice([0, 39.5, 40, 80, 80.5]) for _ in range(500)]
     start = 1710028800
-    found = speed_spikes(reports_frame(spark, *[report(start + n, sog=sog) for n, sog in enumerate(speeds)]))
-    assert rows_of(found) == spikes_by_loop([("Alba", at(n), sog) for n, sog in enumerate(speeds)])
+    readings = reports_frame(spark, *[report(start + n, sog=sog) for n, sog in enumerate(speeds)])
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = rows_of(speed_spikes(readings))
+    assert found == spikes_by_loop([("Alba", at(n), sog) for n, sog in enumerate(speeds)])
 
 
 def kept_by_recursion(points: list[tuple]) -> list[tuple]:
@@ -115,6 +118,28 @@ def test_smoothing_recovers_the_true_path(spark, sailed):
     assert [n for n, row in enumerate(found) if row.verdict == "frozen"] == list(range(200, 215))
 
 
+def test_smoothing_rides_over_runs_of_jumps_and_over_spikes_beside_a_silence(spark, sailed, either_size):
+    truth, rows = sailed
+    displaced = {
+        "three": range(70, 73),
+        "five": range(70, 75),
+        "fifty": range(70, 120),
+        "most": range(20, 190),
+        "twice": [*range(40, 90), *range(100, 150)],
+        "silent": [100, 298],
+    }
+    seen = [
+        fix(10 * n, ship, -lat if n in own and ship != "silent" else lat + 0.2 * (n in own), lon, *rows[n][4:6])
+        for ship, own in displaced.items()
+        for n, (lat, lon) in enumerate(truth)
+        if ship != "silent" or not 100 < n < 290
+    ]
+    for row in smoothed(fixes_frame(spark, *seen)).collect():
+        n = (row.time_ts - at(0)).seconds // 10
+        assert (row.ship_name, n, row.verdict == "jump") == (row.ship_name, n, n in displaced[row.ship_name])
+        assert miles(*truth[n], row.smooth_lat, row.smooth_lon) < 0.02
+
+
 def test_smoothing_does_not_depend_on_slices_and_leaves_a_lone_fix_alone(spark, sailed):
     frame = fixes_frame(spark, *sailed[1], fix(0, "Lone"))
     whole = smoothed(frame)

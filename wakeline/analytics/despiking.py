@@ -5,6 +5,8 @@ exactly. Divide speeds into bands as wide as the allowed jump. The last accepted
 the latest reading of its band, because a later one in that band would have been accepted. So a
 slice of a track has only one possible entry per band. Every slice is tried from each of them, the
 outcomes are chained along the track, and each slice then runs from its true entry.
+
+Within a task, only the last accepted reading is carried from one Arrow batch to the next.
 """
 
 from dataclasses import dataclass
@@ -18,14 +20,17 @@ from pyspark.sql import functions as F
 from wakeline.analytics.legs import LONGEST_PAUSE
 from wakeline.functions.times import from_epoch_micros
 from wakeline.load.vessels import placed_reports
-from wakeline.operators.kernels import map_groups
+from wakeline.operators.kernels import fold_groups, map_groups
+from wakeline.operators.keys import latest_per_key
 from wakeline.operators.scans import LastKnown
 from wakeline.operators.sequences import Sequences
 from wakeline.settings import STANDARD_LIMITS, Limits
 from wakeline.sources.scratch import checkpoint, materialize
 
 SPIKES = "ship_name STRING, micros BIGINT, sog DOUBLE, accepted_micros BIGINT, accepted_sog DOUBLE"
-TRIALS = "ship_name STRING, slice BIGINT, micros BIGINT, sog DOUBLE, is_entry BOOLEAN, exit_micros BIGINT"
+TRIALS = (
+    "ship_name STRING, slice BIGINT, micros BIGINT, sog DOUBLE, is_entry BOOLEAN, exit_micros BIGINT, exit_sog DOUBLE"
+)
 
 
 def speed_spikes(raw: DataFrame, limits: Limits = STANDARD_LIMITS, memory: int = LONGEST_PAUSE) -> DataFrame:
@@ -39,7 +44,7 @@ def speed_spikes(raw: DataFrame, limits: Limits = STANDARD_LIMITS, memory: int =
     rule, piece = SpikeRule(limits.max_sog_diff, memory), ["ship_name"]
     if tracks.is_sliced:
         readings, piece = _with_entries(materialize(readings), tracks, rule, limits), ["ship_name", "slice"]
-    return map_groups(readings, piece, ["micros"], rule.list_spikes, SPIKES).select(
+    return fold_groups(readings, piece, ["micros"], rule.list_spikes, SPIKES).select(
         "ship_name",
         from_epoch_micros("micros").alias("time_ts"),
         "sog",
@@ -69,36 +74,43 @@ class SpikeRule:
                 found[row] = accepted
         return found
 
-    def list_spikes(self, pieces: pa.Table, bounds: np.ndarray) -> pa.Table:
-        """The spikes in pieces that each begin with an accepted reading."""
+    def list_spikes(self, pieces: pa.Table, bounds: np.ndarray) -> tuple[pa.Table, pa.Table]:
+        """The spikes in pieces that each begin with an accepted reading, and the last accepted reading."""
         times, speeds = pieces["micros"].to_numpy(), pieces["sog"].to_numpy()
-        pairs = [
-            (start + row, start + accepted)
+        found = {
+            start + row: start + accepted
             for start, end in pairwise(bounds)
             for row, accepted in self.spikes(times[start:end], speeds[start:end]).items()
-        ]
-        rows, accepted = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-        return (
+        }
+        rows, accepted = np.array(list(found.items()), dtype=np.int64).reshape(-1, 2).T
+        spikes = (
             pieces.select(["ship_name", "micros", "sog"])
             .take(rows)
             .append_column("accepted_micros", pa.array(times[accepted]))
             .append_column("accepted_sog", pa.array(speeds[accepted]))
         )
+        return spikes, pieces.take([found.get(len(pieces) - 1, len(pieces) - 1)])
 
-    def try_entries(self, slices: pa.Table, bounds: np.ndarray) -> pa.Table:
-        """Each possible entry of a slice, with the time of the last reading accepted after it.
+    def try_entries(self, slices: pa.Table, bounds: np.ndarray) -> tuple[pa.Table, pa.Table]:
+        """Each possible entry of a slice with the last reading accepted after it, and those of the last slice.
 
-        A track's first slice has none, and starts from its own first reading.
+        A row arrives as its own exit. A track's first slice has no entry, and starts from its first reading.
         """
-        times, speeds, is_entry = (slices[name].to_numpy() for name in ("micros", "sog", "is_entry"))
+        times, speeds, is_entry = (slices[name].to_numpy() for name in ("exit_micros", "exit_sog", "is_entry"))
         exits = {}
         for start, end in pairwise(bounds):
             rest = start + max(is_entry[start:end].sum(), 1)
             for entry in range(start, rest):
                 rows = np.append(entry, np.arange(rest, end))
                 last = len(rows) - 1
-                exits[entry] = times[rows[self.spikes(times[rows], speeds[rows]).get(last, last)]]
-        return slices.take(list(exits)).append_column("exit_micros", pa.array(exits.values()))
+                exits[entry] = rows[self.spikes(times[rows], speeds[rows]).get(last, last)]
+        tried = (
+            slices.drop_columns(["exit_micros", "exit_sog"])
+            .take(list(exits))
+            .append_column("exit_micros", pa.array(times[list(exits.values())]))
+            .append_column("exit_sog", pa.array(speeds[list(exits.values())]))
+        )
+        return tried, tried.filter(np.array(list(exits)) >= bounds[-2])
 
 
 def _with_entries(readings: DataFrame, tracks: Sequences, rule: SpikeRule, limits: Limits) -> DataFrame:
@@ -117,9 +129,11 @@ def _with_entries(readings: DataFrame, tracks: Sequences, rule: SpikeRule, limit
     own = tracks.sliced(readings).withColumn("is_entry", F.lit(False))
     columns = [*located, "micros", "sog", "is_entry"]
     cut = own.where(F.isnotnull(tracks.group_column)).select(*columns)
-    trials = map_groups(cut.union(possible), ["slice"], ["micros"], rule.try_entries, TRIALS)
+    own_exits = cut.union(possible).selectExpr("*", "micros AS exit_micros", "sog AS exit_sog")
+    so_far = fold_groups(own_exits, ["slice"], ["micros"], rule.try_entries, TRIALS)
+    trials = latest_per_key(so_far, ["ship_name", "slice", "micros"], "exit_micros")
     entries = checkpoint(map_groups(trials, ["ship_name"], ["slice"], _true_entries, TRIALS))
-    return own.select(*columns).union(entries.drop("exit_micros"))
+    return own.select(*columns).union(entries.drop("exit_micros", "exit_sog"))
 
 
 def _true_entries(trials: pa.Table, bounds: np.ndarray) -> pa.Table:

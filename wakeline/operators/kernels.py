@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 import wakeline
 
 Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
+CarryingKernel = Callable[[pa.Table, np.ndarray], tuple[pa.Table, pa.Table]]
 
 
 def ship_with_tasks() -> None:
@@ -37,6 +38,28 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
+def fold_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: CarryingKernel, schema: str
+) -> DataFrame:
+    """Like `map_groups` for groups of any size: the kernel sees one Arrow batch at a time.
+
+    Its last group may thus be unfinished. Along with its output, the kernel returns the few rows that
+    can stand in for that group so far, and those lead the next batch.
+    """
+    keys = list(keys)
+    ship_with_tasks()
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            table = pa.Table.from_batches([*carried, batch])
+            output, stand_ins = kernel(table, _bounds(table, keys))
+            carried = stand_ins.cast(batch.schema).to_batches()
+            yield from output.to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Recut sorted batches so that no group is divided between two of them."""
     pending = []
