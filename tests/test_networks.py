@@ -11,7 +11,7 @@ from tests.building import fix, fixes_frame, miles
 from tests.comparing import rows_of
 from wakeline.analytics.harbours import anchorages
 from wakeline.operators.graph import connected_components, distances_to
-from wakeline.operators.similarity import similar_sets
+from wakeline.operators.similarity import candidate_pairs, similar_sets
 from wakeline.operators.spatial import pairs_within
 from wakeline.plans import fleet
 from wakeline.plans.inputs import fixes
@@ -132,6 +132,18 @@ def test_similar_sets_with_many_copies_and_pairs_on_the_threshold(spark):
     assert_nearly_all_similar_pairs(rows_of(found), sets)
 
 
+def test_thousands_of_ships_on_shared_lanes_make_few_candidates_and_each_once(spark):
+    rng = random.Random(7)
+    # Every ship works three of forty lanes. Two ships qualify if they share two, and one pair in five shares one.
+    lanes = [frozenset(rng.sample(range(40), 3)) for _ in range(2000)]
+    rows = [(ship, sorted(4 * lane + cell for lane in own for cell in range(4))) for ship, own in enumerate(lanes)]
+    sets = small_frame(spark, rows, "set_id INT, items ARRAY<BIGINT>")
+    found = rows_of(candidate_pairs(sets, 0.5).where("id_a <> id_b"))
+    similar = {(a, b) for a, b in combinations(range(2000), 2) if len(lanes[a] & lanes[b]) >= 2}
+    assert len(set(found)) == len(found) < 2.5 * len(similar)
+    assert len(similar.intersection(found)) >= 0.9 * len(similar)
+
+
 def test_ships_in_the_same_waters(spark, medium_dir):
     footprints = defaultdict(set)
     for ship, lat, lon in rows_of(fixes(spark, medium_dir), "ship_name", "lat", "lon"):

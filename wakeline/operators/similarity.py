@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from wakeline.operators.joins import blocked_join
 from wakeline.sources.scratch import checkpoint
 
-HASHES_PER_BAND = 3
+# Long bands make few candidates. At a threshold of 0.5, a pair at 0.2 is one with a chance of 4%, and
+# a pair at 0.1 with a chance of 0.1%.
+HASHES_PER_BAND = 5
+MISS_CHANCE = 0.02
 
 
-def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = MISS_CHANCE) -> DataFrame:
     """The pairs of sets whose Jaccard similarity is at least `threshold`, which is below 1.
 
     `sets` has a unique `name` and a sorted array of distinct `items`. Returns `name_a` and
@@ -25,7 +28,7 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002)
     partitions = sets.sparkSession.sparkContext.defaultParallelism
     distinct = checkpoint(sets.select("set_id", "items").distinct().repartition(partitions, "set_id"))
     verified = (
-        _candidate_pairs(distinct, threshold, miss_chance)
+        candidate_pairs(distinct, threshold, miss_chance)
         .join(distinct.toDF("id_a", "items_a"), "id_a")
         .join(distinct.toDF("id_b", "items_b"), "id_b")
         .withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
@@ -41,17 +44,24 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.002)
     )
 
 
-def _candidate_pairs(sets: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
-    """The pairs of ids, each with itself included, that share a band and are of comparable size."""
+def candidate_pairs(sets: DataFrame, threshold: float, miss_chance: float = MISS_CHANCE) -> DataFrame:
+    """The pairs of `set_id`s, each with itself included, that share a band and are of comparable size.
+
+    A pair comes out once, at the first band that it shares.
+    """
     n_bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**HASHES_PER_BAND))
-    banded = checkpoint(sets.select("set_id", F.size("items"), F.explode(_band_keys("items", n_bands))))
-    left, right = banded.toDF("id_a", "size_a", "band"), banded.toDF("id_b", "size_b", "band")
+    signed = checkpoint(sets.select("set_id", F.size("items").alias("n"), _band_keys("items", n_bands).alias("bands")))
+    banded = signed.selectExpr("*", "posexplode(bands) AS (at, band)").selectExpr(
+        "set_id", "n", "band", "slice(bands, 1, at)"
+    )
+    left, right = (banded.toDF(f"id_{side}", f"size_{side}", "band", f"earlier_{side}") for side in "ab")
     return (
         blocked_join(left, right, ["band"], "id_a")
-        .where("id_a <= id_b")
+        .where("id_a < id_b")
         .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
         .select("id_a", "id_b")
-        .distinct()
+        .union(signed.select("set_id", "set_id"))
     )
 
 
