@@ -90,6 +90,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         position_updates=[(*row, rng.choice([-1, 2, 10])) for row in updates],
         position_text=[(row[0], *(_awkward_text(rng, value) for value in row[1:])) for row in feed[:400]],
         silver_positions=fixes,
+        coastal_positions=[row[:6] for row in fixes],
         silver_rejects=rejects + rejects[:20],
         load_runs=[(n, stamp, "in", "out", 9, 8, 1, 8) for n, stamp in enumerate(logged)],
         quality_limits=[

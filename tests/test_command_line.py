@@ -9,6 +9,7 @@ from tests.building import report, reports_frame
 from tests.comparing import rows_of
 from wakeline.cli import main
 from wakeline.load.vessels import read_reports
+from wakeline.plans import exploration
 from wakeline.settings import STANDARD_LIMITS, Limits, SettingsError, read_settings
 
 
@@ -68,6 +69,7 @@ def test_load_prints_its_locations_and_counts(spark, tmp_path, capsys):
         "rejected_rows": 1,
         "published_rows": 1,
         "appended_rows": 1,
+        "lookback_rows": 0,
     }
 
 
@@ -78,6 +80,41 @@ def test_run_writes_a_ready_made_jobs_result(spark, small_dir, tmp_path, capsys)
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 2
 
 
+def test_a_loaded_target_can_be_reviewed_and_reported_on(spark, tmp_path):
+    reports_frame(spark, report(1), report(2, sog=4), report(3, lat=None)).write.parquet(str(tmp_path / "tonight"))
+    main(["load", written(tmp_path / "load.toml", 'source = "tonight"\ntarget = "silver"')])
+    main(["review", str(tmp_path / "silver"), "--output", str(tmp_path / "review")])
+    main(["run", "monitoring.table_counts", str(tmp_path / "silver"), "--output", str(tmp_path / "review/counts")])
+    profile, newest, counts = (
+        spark.read.parquet(str(tmp_path / "review" / name)) for name in ("profile", "newest_rows", "counts")
+    )
+    speeds = rows_of(profile.where("column_name = 'sog'"), "table_name", "n_rows", "mean_value")
+    assert speeds == [("rejects", 1, 8), ("silver", 2, 6)]
+    assert rows_of(newest, "table_name", "place", "time") == [("rejects", 1, 3), ("silver", 1, 2), ("silver", 2, 1)]
+    assert rows_of(counts, "n_rows") == [(1,), (2,)]
+
+
+def test_a_job_gets_lists_numbers_and_a_lasting_location(spark, awkward_dir, tmp_path):
+    arguments = ["ships=Alba", "ships=Brisa", "features=lat", "k=0.5", f"location={tmp_path}/report"]
+    main(["run", "exploration.watchlist_exploration", awkward_dir, *[f"--with={one}" for one in arguments]])
+    boxes, odd = (spark.read.parquet(str(tmp_path / "report" / name)) for name in ("box_plots", "odd_reports"))
+    assert set(rows_of(boxes, "ship_name", "feature")) == {("Alba", "lat"), ("Brisa", "lat")}
+    assert rows_of(odd) == rows_of(exploration.iqr_anomalies(spark, awkward_dir, ["Alba", "Brisa"], "lat", 0.5)) != []
+    assert exploration.boxplot_stats(spark, awkward_dir, ships="Alba").count() == 8
+
+
+@pytest.mark.parametrize("job", ["exploration.track_order", "publishing.rejects_compaction"])
+def test_an_export_stays_where_it_is_asked_to(spark, awkward_dir, tmp_path, job):
+    main(["run", job, awkward_dir, "--with", f"location={tmp_path}/export"])
+    assert spark.read.parquet(str(tmp_path / "export")).count() > 100
+
+
+@pytest.mark.parametrize("argument", ["n=five", "size=5"])
+def test_an_argument_that_the_job_cannot_take_is_refused(spark, awkward_dir, argument):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "exploration.latest_rows", awkward_dir, "--with", argument])
+
+
 def test_a_stream_that_is_run_again_at_its_location_reads_nothing_twice(spark, small_dir, tmp_path):
     command = ["run", "streams.stream_track_sessions", small_dir, "--with", f"location={tmp_path}/live"]
     for output in ("first", "second"):

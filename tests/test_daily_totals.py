@@ -1,8 +1,19 @@
 """The stored daily summary under repeated and late refreshes."""
 
-from tests.building import at, fix, fixes_frame
+from tests.building import at, fix, fixes_frame, report, reports_frame
 from tests.comparing import rows_of
-from wakeline.analytics.daily_totals import SHIP_DAYS, open_daily_totals, refresh_daily_totals
+from wakeline.analytics.daily_totals import (
+    SHIP_DAYS,
+    daily_report,
+    follow_target,
+    open_daily_totals,
+    refresh_daily_totals,
+)
+from wakeline.load.feed import SILVER
+from wakeline.load.maintenance import merge_corrections, repair_motion, roll_back
+from wakeline.load.runner import open_target, run_load
+from wakeline.load.vessels import vessel_feed
+from wakeline.sources.tables import small_frame
 
 DAY = 86400
 
@@ -20,3 +31,27 @@ def test_a_late_fix_reaches_its_own_day_and_a_repeated_refresh_counts_nothing_tw
         ("Brisa", at(60), at(60), 1, 0),
     ]
     assert len(summary.history()) == 2
+
+
+def test_corrections_repairs_and_rollbacks_all_reach_the_summary(spark, tmp_path):
+    feed = vessel_feed()
+    target = open_target(spark, str(tmp_path / "target"), feed)
+    followed, whole = (open_daily_totals(spark, str(tmp_path / name)) for name in ("followed", "whole"))
+    run_load(reports_frame(spark, *[report(day * DAY) for day in (1, 2, 3)]), target, feed)
+    run_load(reports_frame(spark, report(5 * DAY, "Undone")), target, feed, stamp=at(0))
+    follow_target(followed, target)
+    before = followed.read(SHIP_DAYS)
+
+    merge_corrections(reports_frame(spark, report(DAY, lat=11), report(4 * DAY, "Nova")), target, feed)
+    repair_motion(target)
+    roll_back(target, small_frame(spark, [(at(0),)], "run_at TIMESTAMP_NTZ"))
+    follow_target(followed, target)
+    refresh_daily_totals(whole, target.read(SILVER))
+    assert rows_of(followed.read(SHIP_DAYS)) == rows_of(whole.read(SHIP_DAYS))
+    days = rows_of(daily_report(before, followed.read(SHIP_DAYS)), "fix_day", "n_fixes", "miles", "action")
+    assert [(n_fixes, round(miles), action) for _, n_fixes, miles, action in days] == [
+        (1, 0, "update"),
+        (1, 60, "update"),
+        (1, 0, "keep"),
+        (1, 0, "insert"),
+    ]

@@ -1,16 +1,18 @@
 """Runs against a stored target: reruns, failures, refreshes and repairs."""
 
 import logging
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.building import EPOCH, NAN, START, at, fix, fixes_frame, report, reports_frame
 from tests.comparing import assert_same_table, rows_of, run_sql
+from wakeline.functions.times import from_epoch_seconds
 from wakeline.load import maintenance
 from wakeline.load.events import event_feed
-from wakeline.load.feed import REJECTS, SILVER
+from wakeline.load.feed import REJECTS, SILVER, StoredTime
 from wakeline.load.retries import appended_by_reruns
 from wakeline.load.runner import open_target, publish, run_load
 from wakeline.load.vessels import vessel_feed
@@ -38,7 +40,7 @@ def load(spark, target, feed):
     """Loads rows and returns the counts: delta, clean, rejected, published and appended."""
 
     def counts(*rows: tuple, **options) -> tuple:
-        return astuple(run_load(reports_frame(spark, *rows), target, feed, **options))[1:]
+        return astuple(run_load(reports_frame(spark, *rows), target, feed, **options))[1:6]
 
     return counts
 
@@ -49,7 +51,7 @@ def test_a_run_stamps_both_outputs_alike_and_logs_its_stages(load, target, caplo
     stamps = rows_of(target.read(SILVER), "elt_published_at")
     stamps += rows_of(target.read(REJECTS), "elt_rejected_at")
     assert {stamp.isoformat() for (stamp,) in stamps} == {target.latest().stamp}
-    counted = ["extracted: 3", "clean: 2", "quarantined: 1", "enriched: 2", "appended: 2"]
+    counted = ["extracted: 3", "clean: 2", "quarantined: 1", "lookback: 0", "enriched: 2", "appended: 2"]
     assert caplog.messages == [f"{stage} rows" for stage in counted]
 
 
@@ -98,7 +100,7 @@ def test_a_run_counts_exactly_although_every_read_fails_once(spark, target, feed
 
     rows = reports_frame(spark, *[report(n, lat=None if n % 5 == 0 else 10) for n in range(1, 101)])
     summary = run_load(rows.mapInArrow(flaky, rows.schema), target, feed)
-    assert astuple(summary) == (1, 100, 80, 20, 80, 80)
+    assert astuple(summary) == (1, 100, 80, 20, 80, 80, 0)
     assert target.read(SILVER).where("acceleration = 0").count() == 79
 
 
@@ -109,6 +111,14 @@ def test_publishing_refuses_a_repeated_key(spark, target, feed):
     assert target.read(SILVER).count() == 0
 
 
+@pytest.mark.parametrize("rows", [[report(1), report(2), report(11)], [report(None)]], ids=["repeated", "null"])
+def test_a_run_refuses_the_keys_that_a_faulty_feed_lets_through(spark, target, feed, rows):
+    wrapping = StoredTime("time_ts", lambda time: from_epoch_seconds(F.col(time) % 10))
+    with pytest.raises(KeyViolationError) as refusal:
+        run_load(reports_frame(spark, *rows), target, replace(feed, stored_time=wrapping, rules=feed.rules[:1]))
+    assert (refusal.value.violations.count(), target.history()) == (1, [])
+
+
 def test_an_offered_batch_is_taken_whole_or_not_at_all(spark, target, feed):
     assert maintenance.offer_batch(fixes_frame(spark, fix(1), fix(2)), target, feed).count() == 0
     refused = maintenance.offer_batch(fixes_frame(spark, fix(2), fix(3)), target, feed)

@@ -14,7 +14,7 @@ from tests.sessions import session_conf
 from wakeline.operators.joins import BLOCK_ROWS, Lookup, as_of_join, blocked_join
 from wakeline.operators.kernels import map_groups
 from wakeline.operators.keys import KeyViolationError, latest_per_key, require_new_unique_keys
-from wakeline.operators.pruning import MAX_DAYS, Days
+from wakeline.operators.pruning import MAX_RANGES, Days
 from wakeline.operators.quantiles import exact_quantiles
 from wakeline.operators.sampling import sample_exactly
 from wakeline.operators.sequences import Sequences
@@ -102,19 +102,20 @@ def test_key_violations_name_the_first_reason_that_applies(spark):
 
 
 def test_day_ranges_split_at_the_widest_gaps():
-    days = Days([1, 2, 3, 5, 100, 101, 9000])
-    assert days.ranges(9) == [(1, 3), (5, 5), (100, 101), (9000, 9000)]
-    assert days.ranges(2) == [(1, 101), (9000, 9000)]
-    assert Days([]).ranges(2) == []
+    days = [(day, day) for day in (9000, 1, 2, 3, 5, 100, 101)]
+    assert Days.covering(days, 9).ranges == ((1, 3), (5, 5), (100, 101), (9000, 9000))
+    assert Days.covering(days, 2).ranges == ((1, 101), (9000, 9000))
+    assert Days.covering([], 2).ranges == ()
 
 
-@pytest.mark.parametrize("n_days", [0, 40, MAX_DAYS + 5])
+@pytest.mark.parametrize("n_days", [0, 40, MAX_RANGES + 5])
 def test_day_filters_never_lose_a_row_of_their_days(spark, n_days):
     midnights = [datetime(1960, 1, 1) + timedelta(days=3 * n) for n in range(n_days)]
     moments = midnights + [day + timedelta(days=1, microseconds=-1) for day in midnights]
     rows = small_frame(spark, [(moment,) for moment in [*moments, None]], "at TIMESTAMP_NTZ")
     days = Days.of(rows, "at")
-    assert rows.dropna().where(days.hold("at") & days.may_hold("at")).count() == len(moments)
+    far_off = small_frame(spark, [(datetime(1000, 1, 1),), (datetime(9000, 1, 1),)], "at TIMESTAMP_NTZ")
+    assert days.select(rows.union(far_off), "at").count() == len(moments) + 1
 
 
 def test_a_sample_has_the_exact_size_no_repeats_and_no_bias(spark):

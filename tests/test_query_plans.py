@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from wakeline.load import stages
+from wakeline.load import maintenance, stages
 from wakeline.load.vessels import typed_reports, vessel_feed
-from wakeline.plans import enrichment, exploration, extraction, fleet, monitoring, quality, tracks
+from wakeline.operators.pruning import stored_among
+from wakeline.plans import enrichment, exploration, extraction, fleet, monitoring, publishing, quality, tracks
 from wakeline.plans.inputs import FEED, UPDATES, fixes, reports
 from wakeline.sources.tables import read_table, with_row_index
 
@@ -80,6 +81,30 @@ def test_a_load_reads_only_the_keys_and_days_of_history_that_it_needs(spark, sma
     assert "Exchange" not in all_on_new_days
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        extraction.extract_delta,
+        extraction.anti_join_new_rows,
+        publishing.anti_join_publish_guard,
+        publishing.publish_positions,
+        publishing.constraint_check,
+    ],
+)
+def test_a_key_join_pushes_its_days_down_to_the_published_table(spark, small_dir, plan_of, monkeypatch, job):
+    def watched(*arguments) -> DataFrame:
+        plans.append(plan_of(overlap := stored_among(*arguments), "formatted"))
+        return overlap
+
+    plans = []
+    for module in (stages, maintenance):
+        monkeypatch.setattr(module, "stored_among", watched)
+    result = job(spark, small_dir)
+    (plan,) = plans
+    assert re.search(r"silver_positions.*\nPushedFilters: .*GreaterThanOrEqual\(time_ts,", plan)
+    assert job is publishing.publish_positions or "silver_positions" not in plan_of(result, "formatted")
+
+
 def test_the_lookback_is_aggregated_without_a_sort(spark, small_dir, plan_of):
     assert "Sort" not in plan_of(enrichment.latest_per_ship(spark, small_dir))
 

@@ -1,12 +1,14 @@
 """When each ship was heard and when it was silent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import LONGEST_PAUSE
 from wakeline.functions.times import SECOND, floor_to, from_epoch_micros
 from wakeline.functions.values import holds
-from wakeline.operators.scans import LastKnown
+from wakeline.operators.scans import LastKnown, RunningMax
 from wakeline.operators.sequences import derived_sequences, scan_derived
 
 
@@ -35,31 +37,18 @@ def silences(reports: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     )
 
 
-def extended_sessions(sessions: DataFrame, fixes: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
-    """Stretches of unbroken coverage, after adding `fixes` to the `sessions` known so far.
+def joined_sessions(pieces: DataFrame, keys: Sequence[str], pause: int = LONGEST_PAUSE) -> DataFrame:
+    """Stretches of unbroken coverage, from pieces that may overlap or follow each other within `pause`.
 
-    A session has a `ship_name`, `start`, `end`, `n_fixes` and `max_sog`. New fixes may fall
-    anywhere: they extend a session, start one or join several.
+    Both have `keys`, `start`, `end`, `n_fixes` and `max_sog`.
     """
-    new_spans = spans(fixes, F.count("*").alias("n_fixes"), F.max("sog").alias("max_sog"), pause=pause)
-    intervals, timeline = derived_sequences(
-        sessions.withColumn("is_new", F.lit(False)).unionByName(
-            new_spans.withColumn("is_new", F.lit(True))
-        ),
-        ["ship_name"],
-        "start",
-    )
-    # Neither kind of interval overlaps its own kind, so the last of each reaches furthest.
-    scanned = timeline.scan(
-        intervals,
-        ties=["is_new"],
-        old_end=LastKnown(F.when(~F.col("is_new"), F.col("end"))),
-        new_end=LastKnown(F.when(F.col("is_new"), F.col("end"))),
-    )
-    continues = holds(F.col("start") - F.greatest("old_end", "new_end") <= pause)
+    pieces, timeline = derived_sequences(pieces, keys, "start")
+    reached = timeline.scan(pieces, ["end"], reach=RunningMax("end"))
+    scanned = timeline.scan(reached, ["end"], heard_until=LastKnown("reach"))
+    continues = holds(F.col("start") - F.col("heard_until") <= pause)
     return (
-        timeline.label_runs(scanned, ~continues, ["start"], ties=["is_new"])
-        .groupBy("ship_name", "first.start")
+        timeline.label_runs(scanned, ~continues, ["start"], ["end"])
+        .groupBy(*keys, "first.start")
         .agg(
             F.max("end").alias("end"),
             F.sum("n_fixes").alias("n_fixes"),

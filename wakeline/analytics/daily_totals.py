@@ -1,53 +1,77 @@
-"""A stored summary per ship and day that follows the published table without rereading it."""
+"""A stored summary per ship and day that follows the published table without rereading it.
 
-import operator
+Days are summed up anew instead of being added to, so it makes no difference whether their fixes were
+appended, corrected, repaired or deleted, nor how often a refresh is repeated.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import timestamp_literal
 from wakeline.functions.values import sum_or_zero
-from wakeline.operators.merging import merge_totals
-from wakeline.sources.target import Target
+from wakeline.load.feed import SILVER
+from wakeline.operators.pruning import Days
+from wakeline.schemas import FIX_COLUMNS
+from wakeline.sources.scratch import checkpoint_measured
+from wakeline.sources.target import Run, Target, changed_days
 
 SHIP_DAYS = "ship_days"
+SHIP_DAY = ["ship_name", "fix_day"]
 SHIP_DAYS_SCHEMA = (
     "ship_name STRING, fix_day DATE, n_fixes BIGINT, first_ts TIMESTAMP_NTZ, "
-    "last_ts TIMESTAMP_NTZ, miles DOUBLE, sog_sum DOUBLE, sog_count BIGINT, "
-    "first_published_at TIMESTAMP_NTZ, last_published_at TIMESTAMP_NTZ"
+    "last_ts TIMESTAMP_NTZ, miles DOUBLE, sog_sum DOUBLE, sog_count BIGINT, checksum BIGINT"
 )
+SOURCE_RUN = "source_run"
 
 
 def open_daily_totals(spark: SparkSession, location: str) -> Target:
     """The summary at `location`, created empty unless it exists."""
-    return Target(spark, location, {SHIP_DAYS: SHIP_DAYS_SCHEMA}).create_if_absent()
+    return Target(spark, location, {SHIP_DAYS: SHIP_DAYS_SCHEMA}, {SHIP_DAYS: "fix_day"}).create_if_absent()
 
 
-def refresh_daily_totals(summary: Target, fixes: DataFrame) -> None:
-    """Merge in the fixes published since the last refresh, whichever days they belong to.
+def follow_target(summary: Target, source: Target) -> None:
+    """Bring the summary up to date with a target, reading only the days that its newer runs touched."""
+    run, latest = summary.begin(), source.latest()
+    seen = run.base.marks.get(SOURCE_RUN)
+    if seen != latest.run_no:
+        days = Days() if seen is None else changed_days(SILVER, source.commit_of(seen), latest).coarse()
+        _replace_changed(run, source.read_parts(SILVER, latest.tables.get(SILVER, {}), days), days)
+        run.commit(marks={SOURCE_RUN: latest.run_no})
 
-    The newest stamp seen is committed together with the totals, so no fix is counted twice.
-    """
-    run = summary.begin()
-    if seen := run.base.marks.get("published_through"):
-        fixes = fixes.where(F.col("elt_published_at") > timestamp_literal(seen))
-    newest = fixes.agg(F.max("elt_published_at").cast("string")).first()[0]
-    if newest is None:
-        return
-    partial = fixes.groupBy("ship_name", F.to_date("time_ts").alias("fix_day")).agg(
+
+def refresh_daily_totals(summary: Target, fixes: DataFrame, days: Days | None = None) -> None:
+    """Make the summary that of `fixes`. A caller that knows on which `days` they changed saves reading the rest."""
+    run, days = summary.begin(), (days or Days()).coarse()
+    if _replace_changed(run, days.select(fixes, "time_ts"), days):
+        run.commit()
+
+
+def daily_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """A later state of the summary, with each row's `action` since an earlier one: insert, update or keep."""
+    action = F.when(F.isnull("earlier"), "insert").when(F.expr("earlier = checksum"), "keep").otherwise("update")
+    return after.join(before.selectExpr(*SHIP_DAY, "checksum AS earlier"), SHIP_DAY, "left").select(
+        *[*SHIP_DAY, "n_fixes", "first_ts", "last_ts", "miles"],
+        F.try_divide("sog_sum", "sog_count").alias("mean_sog"),
+        action.alias("action"),
+    )
+
+
+def _replace_changed(run: Run, fixes: DataFrame, days: Days) -> bool:
+    """Given all fixes on `days`, replace the ship days whose fixes differ in anything. Says if there were any."""
+    content = F.xxhash64(*FIX_COLUMNS, *map(F.isnull, FIX_COLUMNS))
+    fresh = fixes.groupBy("ship_name", F.to_date("time_ts").alias("fix_day")).agg(
         F.count("*").alias("n_fixes"),
         F.min("time_ts").alias("first_ts"),
         F.max("time_ts").alias("last_ts"),
         sum_or_zero("distance_traveled").alias("miles"),
         sum_or_zero("sog").alias("sog_sum"),
         F.count("sog").alias("sog_count"),
-        F.min("elt_published_at").alias("first_published_at"),
-        F.max("elt_published_at").alias("last_published_at"),
+        F.bit_xor(content).alias("checksum"),
     )
-    combine = {
-        **dict.fromkeys(["n_fixes", "miles", "sog_sum", "sog_count"], operator.add),
-        **dict.fromkeys(["first_ts", "first_published_at"], F.least),
-        **dict.fromkeys(["last_ts", "last_published_at"], F.greatest),
-    }
-    merge_totals(run, SHIP_DAYS, partial, ["ship_name", "fix_day"], combine)
-    run.commit(marks={"published_through": newest})
+    stored = run.read(SHIP_DAYS, days).selectExpr(*SHIP_DAY, "checksum AS earlier")
+    differing = fresh.join(stored, SHIP_DAY, "full").where("checksum IS DISTINCT FROM earlier")
+    changed, found = checkpoint_measured(differing, n_rows=F.count("*"))
+    if found["n_rows"]:
+        counts = run.count_days(SHIP_DAYS, changed)
+        run.delete(SHIP_DAYS, changed, SHIP_DAY, counts.days)
+        run.append(SHIP_DAYS, changed.where("checksum IS NOT NULL"), counts)
+    return found["n_rows"] > 0

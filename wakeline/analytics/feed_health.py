@@ -1,7 +1,9 @@
 """How good a raw feed is, before anything is loaded from it."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, fields
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from wakeline.sources.tables import small_frame
 
 # A batch number that sorts before every real one.
 BEFORE_ALL_BATCHES = -(2**63)
+PROFILES_PER_PASS = 500
 
 
 def ship_scorecard(reports: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
@@ -53,31 +56,20 @@ def ship_scorecard(reports: DataFrame, limits: Limits = STANDARD_LIMITS) -> Data
 
 
 def compare_limits(
-    reports: DataFrame, profiles: Mapping[str, Limits], baseline: Limits = STANDARD_LIMITS
+    reports: DataFrame, profiles: Iterable[tuple[str, Limits]], baseline: Limits = STANDARD_LIMITS
 ) -> DataFrame:
-    """What each profile of limits would reject and blank, and how that differs from `baseline`.
+    """What each named profile of limits would reject and blank, and how that differs from `baseline`.
 
-    A report's predecessor does not depend on the limits, so all profiles share one pass.
+    A report's predecessor does not depend on the limits, so a whole block of profiles shares one pass.
     """
-    names = small_frame(reports.sparkSession, [(name,) for name in profiles], "profile_name STRING")
-    candidates = [_profile_literal(*profile) for profile in (profiles or {"": baseline}).items()]
-    rules = position_rules(Limits(**{limit.name: F.col(limit.name) for limit in fields(Limits)}))
-
     feed = vessel_feed(baseline)
     delta, tracks = stages.deduplicated(reports, feed)
-    trials = stages.with_predecessor(delta, feed, tracks).select(
-        "*", is_rejected(feed.rules).alias("was_rejected"), F.inline(F.array(*candidates))
-    )
-    outcomes = (
-        apply_rules(trials, rules)
-        .groupBy("profile_name")
-        .agg(
-            *_verdict_counts(),
-            F.count_if(F.expr("rejected AND NOT was_rejected")).alias("newly_rejected"),
-            F.count_if(F.expr("was_rejected AND NOT rejected")).alias("newly_clean"),
-        )
-    )
-    return names.join(outcomes, "profile_name", "left").fillna(0)
+    judged = stages.with_predecessor(delta, feed, tracks).withColumn("was_rejected", is_rejected(feed.rules))
+    blocks = batched(profiles, PROFILES_PER_PASS)
+    outcomes = _try_profiles(judged, next(blocks, ()))
+    for block in blocks:
+        outcomes = checkpoint(outcomes).union(_try_profiles(judged, block))
+    return outcomes
 
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:
@@ -183,6 +175,19 @@ def _verdict_counts() -> list[Column]:
     ]
 
 
-def _profile_literal(name: str, limits: Limits) -> Column:
-    values = {"profile_name": name, **asdict(limits)}
-    return F.struct(*[F.lit(value).alias(field) for field, value in values.items()])
+def _try_profiles(judged: DataFrame, profiles: Sequence[tuple[str, Limits]]) -> DataFrame:
+    limits = [limit.name for limit in fields(Limits)]
+    records = json.dumps([{"profile_name": name, **asdict(own)} for name, own in profiles])
+    record_type = ", ".join(["profile_name STRING", *[f"{name} DOUBLE" for name in limits]])
+    trials = judged.select("*", F.inline(F.from_json(F.lit(records), f"ARRAY<STRUCT<{record_type}>>")))
+    outcomes = (
+        apply_rules(trials, position_rules(Limits(*map(F.col, limits))))
+        .groupBy("profile_name")
+        .agg(
+            *_verdict_counts(),
+            F.count_if(F.expr("rejected AND NOT was_rejected")).alias("newly_rejected"),
+            F.count_if(F.expr("was_rejected AND NOT rejected")).alias("newly_clean"),
+        )
+    )
+    names = small_frame(judged.sparkSession, [(name,) for name, _ in profiles], "profile_name STRING")
+    return names.join(outcomes, "profile_name", "left").fillna(0)

@@ -7,6 +7,7 @@ from wakeline.analytics.legs import is_resting
 from wakeline.analytics.traffic import CELL
 from wakeline.functions.geo import grid_index, wrapped_grid_column
 from wakeline.operators.graph import distances_to, page_rank
+from wakeline.operators.joins import Lookup
 from wakeline.operators.spatial import patches
 from wakeline.sources.scratch import checkpoint
 
@@ -29,7 +30,7 @@ def anchorages(fixes: DataFrame, cells_per_degree: int = 100) -> DataFrame:
         .groupBy("patch")
         .agg(F.count_distinct("ship_name").alias("cluster_ships"))
     )
-    return members.join(extents.join(fleets, "patch"), "patch").selectExpr(
+    return Lookup(extents.join(fleets, "patch"), ["patch"]).join(members).selectExpr(
         *CELL,
         "n_fixes",
         "corner.cell_y AS cluster_y",

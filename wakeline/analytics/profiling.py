@@ -139,14 +139,22 @@ def consecutive_steps(
 
 
 def step_anomalies(
-    rows: DataFrame, keys: Sequence[str], time: str, features: Sequence[str], reach: float = FENCE_REACH
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    features: Sequence[str],
+    reach: float = FENCE_REACH,
+    judged: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows whose step in some feature, or in time, is an outlier among their group's steps."""
+    """The rows whose step in some feature, or in time, is an outlier among their group's steps.
+
+    If only some features are `judged`, the others still order rows of equal time and show their steps.
+    """
 
     def is_odd(name: str) -> Column:
         return holds(~F.col(name).between(*fences(f"{name}_stats.q1", f"{name}_stats.q3", reach)))
 
-    magnitudes = {f"{name}_diff_abs": F.abs(f"{name}_diff") for name in features}
+    magnitudes = {f"{name}_diff_abs": F.abs(f"{name}_diff") for name in judged or features}
     steps = materialize(consecutive_steps(rows, keys, time, features).drop(*magnitudes))
     sized, watched = steps.withColumns(magnitudes), [*magnitudes, "time_diff_sec"]
     flags = {f"{name}_odd": is_odd(name) for name in watched}

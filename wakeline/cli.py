@@ -1,14 +1,20 @@
-"""The command line: `load` runs the vessel load, `run` any ready-made job, and `jobs` lists those."""
+"""The command line: `load` runs the vessel load, `review` looks over its target, and `run` starts one of the `jobs`."""
 
 import argparse
 import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.analytics.review import audit_and_profile, newest_rows, stored_tables
 from wakeline.load.job import run_job
+from wakeline.load.runner import target_at
+from wakeline.load.vessels import vessel_feed
 from wakeline.session import build_session
 from wakeline.settings import SettingsError
 
@@ -25,6 +31,13 @@ JOB_MODULES = (
     "streams",
     "learning",
 )
+FROM_TEXT = {
+    str: str,
+    int: int,
+    float: float,
+    bool: lambda text: bool(["false", "true"].index(text.lower())),
+    datetime: datetime.fromisoformat,
+}
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -55,13 +68,45 @@ def _load(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     logging.getLogger("wakeline").setLevel(options.log_level)
-    result = ready_made_jobs()[options.job](_session(), options.data_dir, **dict(options.keywords))
-    if options.output:
-        result.write.parquet(options.output)
+    job = ready_made_jobs()[options.job]
+    arguments = _typed_arguments(job, options.keywords)
+    _deliver(job(_session(), options.data_dir, **arguments), options.output)
+
+
+def _review(options: argparse.Namespace) -> None:
+    target = target_at(_session(), options.target, vessel_feed())
+    if not target.exists():
+        raise FileNotFoundError(f"The location {target.location} holds no target")
+    tables = stored_tables(target)
+    _deliver(audit_and_profile(tables), options.output and f"{options.output}/profile")
+    _deliver(newest_rows(tables), options.output and f"{options.output}/newest_rows")
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+def _typed_arguments(job: Callable, keywords: Sequence[tuple[str, str]]) -> dict:
+    """Texts as the types that the job declares. A list takes one element each time that it is named."""
+    parameters, arguments = dict(list(inspect.signature(job).parameters.items())[2:]), {}
+    for name, text in keywords:
+        if name not in parameters:
+            raise SettingsError(f"The job takes no {name}; it takes {', '.join(parameters) or 'nothing'}")
+        kind = parameters[name].annotation
+        kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+        try:
+            if get_origin(kind) is Sequence:
+                arguments.setdefault(name, []).append(FROM_TEXT[get_args(kind)[0]](text))
+            else:
+                arguments[name] = FROM_TEXT[kind](text)
+        except ValueError as error:
+            raise SettingsError(f"The argument {name} cannot be {text!r}") from error
+    return arguments
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     jobs = ready_made_jobs().items()
     print("\n".join(f"{name:<38}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
@@ -88,9 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--full-refresh", action="store_true", help="replace the target's contents")
     load.set_defaults(command=_load)
 
+    review = commands.add_parser("review", help="audit, profile and preview a target")
+    review.add_argument("target", help="the location that a load has written to")
+    review.add_argument("--output", help="a new folder for the results; without it, they are shown")
+    review.set_defaults(command=_review)
+
     run = commands.add_parser("run", parents=[logged], help="run a ready-made job on a data folder")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="one of those that `jobs` lists")
-    run.add_argument("data_dir", help="the folder that holds the tables")
+    run.add_argument("data_dir", help="the folder that holds the tables, or a target for jobs that read no others")
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     run.add_argument(
         "--with",
@@ -98,8 +148,8 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         type=_keyword,
-        metavar="NAME=TEXT",
-        help="a text argument of the job, such as a lasting model_folder or a stream's location",
+        metavar="NAME=VALUE",
+        help="an argument of the job, such as k=3 or location=/reports/today; name a list once per element",
     )
     run.set_defaults(command=_run)
 

@@ -30,7 +30,7 @@ class Feed:
         columns: The SQL type of each reported column by name, `entity` and `time` included.
             Ties between copies of a report are settled by the other columns in this order.
         entity: The column that says whose report it is.
-        time: The column that orders an entity's reports.
+        time: The timestamp, or the epoch seconds as a double, that orders an entity's reports.
         stored_time: The form in which `time` is published.
         prefer_present: The columns that make one copy better than another, weightiest first.
         rules: The quality rules, in the order in which their codes are listed.
@@ -92,3 +92,8 @@ class Feed:
             f"received STRUCT<{', '.join(declared.values())}>",
         ]
         return {SILVER: ", ".join(silver), REJECTS: ", ".join(rejects), LOOKBACK: ", ".join(silver)}
+
+    @property
+    def table_times(self) -> dict[str, str]:
+        """The columns by whose day the target's tables are laid out."""
+        return {SILVER: self.stored_time.name, REJECTS: "raw_time"}

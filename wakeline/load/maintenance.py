@@ -1,4 +1,4 @@
-"""Jobs that revise a filled vessel target: checked appends, corrections, repairs and compaction."""
+"""Jobs that revise a filled vessel target: checked appends, corrections, repairs, rollbacks and compaction."""
 
 from dataclasses import dataclass
 
@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import epoch_micros
 from wakeline.functions.values import any_holds
 from wakeline.load import stages
-from wakeline.load.feed import SILVER, Feed
+from wakeline.load.feed import REJECTS, SILVER, Feed
 from wakeline.load.runner import stamped
 from wakeline.load.vessels import motion_features
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import key_violations
-from wakeline.operators.scans import Previous
+from wakeline.operators.pruning import DayCounts, Days, stored_among
+from wakeline.operators.scans import LastKnown, Previous
 from wakeline.operators.sequences import Sequences
 from wakeline.schemas import FIX_KEY, MEASURES
-from wakeline.sources.scratch import cached, checkpoint_measured
+from wakeline.sources.scratch import cached, checkpoint_measured, materialize
 from wakeline.sources.target import Target
 
 STALE_TOLERANCE = 0.001
@@ -30,16 +31,28 @@ class Corrections:
     updated: DataFrame
 
 
+@dataclass(frozen=True)
+class Rollback:
+    """The rows that a rollback deleted from either table, and those that it repaired, as now stored."""
+
+    deleted_fixes: DataFrame
+    deleted_rejects: DataFrame
+    repaired: DataFrame
+
+
 def offer_batch(rows: DataFrame, target: Target, feed: Feed) -> DataFrame:
     """Append finished rows as they are, unless any key is null, repeated or already published.
 
     Returns the offending keys. If there is even one, nothing is written.
     """
     run = target.begin()
-    found = key_violations(rows, run.read(SILVER), feed.stored_key)
+    counts = run.count_days(SILVER, rows)
+    stored = run.read(SILVER, counts.days)
+    taken = stored_among(rows.select(*feed.stored_key), stored, feed.stored_time.name, counts.days)
+    found = key_violations(rows, taken, feed.stored_key)
     violations, measured = checkpoint_measured(found, n_keys=F.count("*"))
     if not measured["n_keys"]:
-        run.append(SILVER, stamped(rows, run))
+        run.append(SILVER, stamped(rows, run), counts)
         run.commit()
     return violations
 
@@ -50,10 +63,10 @@ def merge_corrections(reports: DataFrame, target: Target, feed: Feed) -> Correct
     A missing measure never erases a stored one. Only rows that change get the run's stamp. Their
     derived columns stay as they were, for `repair_motion` to bring up to date.
     """
-    run = target.begin()
-    overlap = stages.overlapping_keys(stages.identified(reports, feed), run.read(SILVER), feed)
-    taken_keys = Lookup(overlap, feed.stored_key).hinted
-    stored = run.read(SILVER).join(taken_keys, feed.stored_key, "left_semi")
+    run, counts = target.begin(), DayCounts.of(reports, feed.time)
+    same_days = run.read(SILVER, counts.days)
+    taken_keys = stages.taken_keys(stages.identified(reports, feed), same_days, feed, counts.days)
+    stored = same_days.join(taken_keys, feed.stored_key, "left_semi")
     with cached(stages.dry_run(reports, feed)) as incoming:
         repeated = incoming.join(taken_keys, feed.stored_key, "left_semi")
         offered = repeated.select(*feed.stored_key, F.struct(*feed.measures).alias("offered"))
@@ -62,7 +75,7 @@ def merge_corrections(reports: DataFrame, target: Target, feed: Feed) -> Correct
         updates = stored.join(offered, feed.stored_key).where(changed).withColumns(corrected)
         inserts = stages.with_free_keys(incoming, taken_keys, feed)
         updated = run.upsert(SILVER, stamped(updates, run), feed.stored_key)
-        inserted = run.append(SILVER, stamped(inserts, run))
+        inserted = run.append(SILVER, stamped(inserts, run), counts)
     run.commit()
     return Corrections(inserted, updated)
 
@@ -88,6 +101,31 @@ def repair_motion(target: Target) -> DataFrame:
     return repaired
 
 
+def roll_back(target: Target, runs: DataFrame) -> Rollback:
+    """Delete all that was written under the stamps in the column `run_at`, from both tables at once.
+
+    The fix after a deleted one is measured again from the fix that is now before it, and keeps its stamp.
+    """
+    run = target.begin()
+    undone = Lookup(runs.select("run_at", F.lit(True).alias("undone")).distinct(), ["run_at"])
+    timed = run.read(SILVER).withColumns({"run_at": F.col("elt_published_at"), "micros": epoch_micros("time_ts")})
+    scanned = Sequences(timed, ["ship_name"], ["micros"]).scan(
+        undone.join(timed, "left"),
+        before=Previous("undone"),
+        previous=LastKnown(F.when(F.isnull("undone"), F.struct(*MEASURES))),
+    )
+    affected = scanned.where("undone OR before.undone").withColumns(
+        {name: F.when(F.col("undone"), F.col(name)).otherwise(fresh) for name, fresh in motion_features().items()}
+    )
+    fixes = materialize(affected.select(*run.read(SILVER).columns, "undone"))
+    rejects = undone.join(run.read(REJECTS).withColumn("run_at", F.col("elt_rejected_at")), "left_semi").drop("run_at")
+    run.delete(SILVER, fixes, FIX_KEY, Days.of(fixes, "time_ts"))
+    run.delete(REJECTS, rejects, ["elt_rejected_at"], Days.of(rejects, "raw_time"))
+    repaired = run.append(SILVER, fixes.where("undone IS NULL"))
+    run.commit()
+    return Rollback(fixes.where("undone").drop("undone"), rejects, repaired)
+
+
 def compact(target: Target, feed: Feed) -> None:
-    """Rewrite the published table day by day, so that later runs skip all days but their own."""
+    """Rewrite the published table day by day, which leaves few files and one folder per day at most."""
     target.compact(SILVER, [F.to_date(feed.stored_time.name), *feed.stored_key])

@@ -5,16 +5,18 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import timestamp_literal
+from wakeline.functions.values import any_holds, holds
 from wakeline.load import stages
 from wakeline.load.feed import LOOKBACK, REJECTS, SILVER, Feed
 from wakeline.operators.joins import Lookup
-from wakeline.operators.keys import require_new_unique_keys
+from wakeline.operators.keys import KeyViolationError, key_violations, require_new_unique_keys
+from wakeline.operators.pruning import DayCounts
 from wakeline.session import concurrently
-from wakeline.sources.scratch import cached
+from wakeline.sources.scratch import cached, observed
 from wakeline.sources.target import Run, Target
 
 logger = logging.getLogger(__name__)
@@ -26,6 +28,7 @@ class LoadSummary:
 
     `delta_rows` were extracted, and split into `clean_rows` and `rejected_rows`. Of the clean
     rows, `published_rows` were offered to the target and `appended_rows` had a new key.
+    `lookback_rows` is the number of entities that the target knew before.
     """
 
     run_no: int
@@ -34,13 +37,19 @@ class LoadSummary:
     rejected_rows: int
     published_rows: int
     appended_rows: int
+    lookback_rows: int
+
+
+def target_at(spark: SparkSession, location: str, feed: Feed) -> Target:
+    """The feed's target at `location`, for reading. Nothing is created."""
+    return Target(spark, location, feed.table_schemas, feed.table_times)
 
 
 def open_target(
     spark: SparkSession, location: str, feed: Feed, seed: Mapping[str, str] | None = None
 ) -> Target:
     """The feed's target at `location`, created (from `seed`, if given) unless it exists."""
-    return Target(spark, location, feed.table_schemas).create_if_absent(seed)
+    return target_at(spark, location, feed).create_if_absent(seed)
 
 
 def log_stage(stage: str, n_rows: int) -> None:
@@ -79,42 +88,41 @@ def run_load(
             run.discard(table)
 
     reports = stages.identified(reports.select(*feed.columns), feed)
-    tracks, taken_keys, lookback = concurrently(
-        reports.sparkSession,
-        lambda: stages.tracks_of(reports, feed),
-        lambda: _taken_keys(run, reports, feed),
-        lambda: _lookback(run, feed),
+    (counts, taken), lookback = concurrently(
+        reports.sparkSession, lambda: _days_and_taken_keys(run, reports, feed), lambda: _lookback(run, feed)
     )
-    delta = stages.unpublished(tracks.sliced(reports), taken_keys, feed, as_reported=not remember_rejects)
+    tracks = stages.tracks_of(reports, feed, counts.total)
+    delta = stages.unpublished(tracks.sliced(reports), taken, feed, as_reported=not remember_rejects)
     delta = stages.best_copies(delta, feed, tracks)
     if remember_rejects:
-        delta = stages.not_yet_rejected(delta, run.read(REJECTS), feed)
+        delta = stages.not_yet_rejected(delta, run.read(REJECTS, counts.days), feed)
 
     # Both outputs fork from here. The files behind this plan never change, so a partition that is
     # lost with its executor is recomputed to the same rows.
     with cached(stages.validate(delta, feed, tracks)) as checked:
-        counts = _count(checked, feed, lookback)
-        on_stage("extracted", counts["delta_rows"])
-        on_stage("clean", counts["clean_rows"])
-
-        quarantine(run, checked.where("rejected"), feed)
-        on_stage("quarantined", counts["rejected_rows"])
-
-        enriched = stages.enrich(checked.where("NOT rejected"), feed, tracks, lookback)
-        new_rows = stages.with_free_keys(stages.publishable(enriched, feed), taken_keys, feed)
-        appended_rows = publish(run, new_rows, feed, taken_keys)
-        on_stage("enriched", counts["published_rows"])
-
-    summary = LoadSummary(run_no=run.base.run_no + 1, appended_rows=appended_rows, **counts)
+        judged, verdicts = observed(checked, delta_rows=F.count("*"), rejected_rows=F.count_if("rejected"))
+        quarantine(run, judged.where("rejected"), feed, counts)
+        figures = verdicts.get | {"lookback_rows": lookback.n_rows if lookback else 0}
+        figures["clean_rows"] = figures["delta_rows"] - figures["rejected_rows"]
+        on_stage("extracted", figures["delta_rows"])
+        on_stage("clean", figures["clean_rows"])
+        on_stage("quarantined", figures["rejected_rows"])
+        on_stage("lookback", figures["lookback_rows"])
+
+        enriched = stages.with_features(checked.where("NOT rejected"), feed, tracks, lookback)
+        figures |= _publish_in_order(run, enriched, feed, taken, counts)
+        on_stage("enriched", figures["published_rows"])
+
+    summary = LoadSummary(run_no=run.base.run_no + 1, **figures)
     run.commit(asdict(summary), marks)
-    on_stage("appended", appended_rows)
+    on_stage("appended", summary.appended_rows)
     return summary
 
 
-def quarantine(run: Run, rejects: DataFrame, feed: Feed) -> None:
+def quarantine(run: Run, rejects: DataFrame, feed: Feed, counts: DayCounts | None = None) -> None:
     """Append rejected reports under the run's stamp."""
     rows = rejects.withColumnRenamed(feed.time, "raw_time")
-    run.append(REJECTS, rows.withColumn("elt_rejected_at", timestamp_literal(run.stamp)))
+    run.append(REJECTS, rows.withColumn("elt_rejected_at", timestamp_literal(run.stamp)), counts)
 
 
 def stamped(rows: DataFrame, run: Run) -> DataFrame:
@@ -122,23 +130,48 @@ def stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumn("elt_published_at", timestamp_literal(run.stamp))
 
 
-def publish(run: Run, rows: DataFrame, feed: Feed, taken_keys: DataFrame) -> int:
-    """Append rows under the run's stamp, and return their number.
+def publish(run: Run, rows: DataFrame, feed: Feed, taken_keys: DataFrame) -> None:
+    """Append rows from any source under the run's stamp.
 
     Raises KeyViolationError, after which the run must not be committed, if what was written has
     a key that is null, repeated or among `taken_keys`.
     """
-    counter = Observation()
-    written = run.append(SILVER, stamped(rows.observe(counter, F.count("*").alias("n_rows")), run))
-    require_new_unique_keys(written, taken_keys, feed.stored_key)
-    return counter.get["n_rows"]
+    require_new_unique_keys(run.append(SILVER, stamped(rows, run)), taken_keys, feed.stored_key)
 
 
-def _taken_keys(run: Run, reports: DataFrame, feed: Feed) -> DataFrame:
-    """The published keys that the reports repeat, found once for all the checks of a run."""
-    if run.is_unwritten(SILVER):
-        return run.read(SILVER)
-    return Lookup(stages.overlapping_keys(reports, run.read(SILVER), feed), feed.stored_key).hinted
+def _publish_in_order(run: Run, enriched: DataFrame, feed: Feed, taken: DataFrame, counts: DayCounts) -> dict:
+    """Like `publish`, for reports that know their predecessor, so that counting and checking cost no pass.
+
+    Keys are unique if each row's time is later than that of the row before it.
+    """
+    before, time = stages.stored_times(feed)
+    stored_time, offered = F.col(feed.stored_time.name), ~F.col("displaced")
+    rows = (
+        enriched.withColumns({feed.stored_time.name: time, "time_before": before})
+        .join(taken.select(*feed.stored_key, F.lit(True).alias("taken")), feed.stored_key, "left")
+        .withColumn("is_new", offered & F.isnull("taken") & ~holds(stored_time == F.col("time_before")))
+    )
+    is_faulty = any_holds([*map(F.isnull, feed.stored_key), stored_time < F.col("time_before")])
+    rows, seen = observed(
+        rows,
+        published_rows=F.count_if(offered),
+        appended_rows=F.count_if("is_new"),
+        faulty_rows=F.count_if(F.col("is_new") & is_faulty),
+    )
+    written = run.append(SILVER, stamped(rows.where("is_new"), run), counts)
+    figures = seen.get
+    if figures.pop("faulty_rows"):
+        raise KeyViolationError(key_violations(written, taken, feed.stored_key))
+    return figures
+
+
+def _days_and_taken_keys(run: Run, reports: DataFrame, feed: Feed) -> tuple[DayCounts, DataFrame]:
+    """The reports per day, and the published keys that they repeat."""
+    counts = DayCounts.of(reports, feed.time)
+    stored = run.read(SILVER, counts.days)
+    if run.is_unwritten(SILVER, counts.days):
+        return counts, stored
+    return counts, stages.taken_keys(reports, stored, feed, counts.days)
 
 
 def _lookback(run: Run, feed: Feed) -> Lookup | None:
@@ -147,16 +180,3 @@ def _lookback(run: Run, feed: Feed) -> Lookup | None:
         return None
     latest = run.refresh_digest(LOOKBACK, SILVER, lambda rows: stages.latest_published(rows, feed))
     return stages.lookback_of(latest, feed)
-
-
-def _count(checked: DataFrame, feed: Feed, lookback: Lookup | None) -> dict[str, int]:
-    verdicts, offered = checked.select(feed.entity, feed.time, "rejected"), ~F.col("rejected")
-    if lookback:
-        verdicts, offered = lookback.join(verdicts, "left"), offered & ~stages.is_displaced(feed)
-    counts = verdicts.agg(
-        F.count("*").alias("delta_rows"),
-        F.count_if(~F.col("rejected")).alias("clean_rows"),
-        F.count_if("rejected").alias("rejected_rows"),
-        F.count_if(offered).alias("published_rows"),
-    )
-    return counts.first().asDict()

@@ -11,7 +11,7 @@ from wakeline.functions.values import holds
 from wakeline.load.feed import Feed
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import latest_per_key, most_complete_first, top_per_key, without_stored_keys
-from wakeline.operators.pruning import Days
+from wakeline.operators.pruning import Days, stored_among
 from wakeline.operators.rules import apply_rules
 from wakeline.operators.scans import Previous
 from wakeline.operators.sequences import Sequences
@@ -27,9 +27,9 @@ def identified(reports: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def tracks_of(reports: DataFrame, feed: Feed) -> Sequences:
+def tracks_of(reports: DataFrame, feed: Feed, n_rows: int | None = None) -> Sequences:
     """Each entity's reports by time, for scanning them once their copies are gone."""
-    return Sequences(reports, [feed.entity], [feed.time])
+    return Sequences(reports, [feed.entity], [feed.time], n_rows)
 
 
 def tracks_with_copies(reports: DataFrame, feed: Feed) -> Sequences:
@@ -40,19 +40,20 @@ def tracks_with_copies(reports: DataFrame, feed: Feed) -> Sequences:
     return Sequences(cleaned(reports, feed), [feed.entity], order)
 
 
-def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed) -> DataFrame:
+def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed, days: Days | None = None) -> DataFrame:
     """The published keys that some report has, under its reported or its cleaned entity.
 
-    They are all that a run needs to know about the keys in `silver`. Only days that occur on both
-    sides are shuffled, which for a batch of fresh reports is next to nothing.
+    They are all that a run needs to know about the keys in `silver`, of which only the reports' own
+    `days` are read.
     """
-    time = feed.stored_time.name
-    offered = reports.withColumn(time, feed.stored_time.from_reported(feed.time))
-    stored = silver.where(Days.of(offered, time).may_hold(time)).select(*feed.stored_key)
-    offered = offered.where(Days.of(stored, time).hold(time)).select(RAW_ENTITY, time).distinct()
-    spellings = F.array_distinct(F.array(RAW_ENTITY, feed.clean_entity(RAW_ENTITY)))
-    candidates = Lookup(offered.select(F.explode(spellings).alias(feed.entity), time), feed.stored_key)
-    return stored.join(candidates.hinted, feed.stored_key, "left_semi")
+    time, spellings = feed.stored_time, F.array_distinct(F.array(RAW_ENTITY, feed.clean_entity(RAW_ENTITY)))
+    timed = reports.select(RAW_ENTITY, time.from_reported(feed.time).alias(time.name))
+    return stored_among(timed.select(F.explode(spellings).alias(feed.entity), time.name), silver, time.name, days)
+
+
+def taken_keys(reports: DataFrame, silver: DataFrame, feed: Feed, days: Days | None = None) -> DataFrame:
+    """The `overlapping_keys`, found once and ready to be joined to the reports as often as needed."""
+    return Lookup(overlapping_keys(reports, silver, feed, days), feed.stored_key).hinted
 
 
 def unpublished(
@@ -138,35 +139,41 @@ def is_displaced(feed: Feed) -> Column:
     return holds(F.col("lookback")[feed.time] == F.col(feed.time))
 
 
-def enrich(
-    clean: DataFrame, feed: Feed, tracks: Sequences, lookback: Lookup | None = None
-) -> DataFrame:
-    """Add the feed's features, and the `previous` report from which they are measured.
+def with_features(clean: DataFrame, feed: Feed, tracks: Sequences, lookback: Lookup | None = None) -> DataFrame:
+    """Add the feed's features, the `previous` report from which they are measured, and `displaced`.
 
     An entity's lookback takes its place among the clean reports by time, so tracks continue across
     runs. No other published row is ever a neighbour, not even of a late report.
     """
-    rows = tracks.scan(clean, previous=Previous(feed.time, *feed.tracked))
+    rows = tracks.scan(clean, previous=Previous(feed.time, *feed.tracked)).withColumn("displaced", F.lit(False))
     if lookback:
         published_at, previous_at = F.col("lookback")[feed.time], F.col("previous")[feed.time]
         comes_between = (published_at < F.col(feed.time)) & ~holds(previous_at > published_at)
         previous = F.when(comes_between, F.col("lookback")).otherwise(F.col("previous"))
-        rows = lookback.join(rows, "left").where(~is_displaced(feed))
-        rows = rows.withColumn("previous", previous)
+        rows = lookback.join(rows, "left").withColumns({"previous": previous, "displaced": is_displaced(feed)})
     return rows.withColumns(dict(feed.features))
 
 
+def enrich(clean: DataFrame, feed: Feed, tracks: Sequences, lookback: Lookup | None = None) -> DataFrame:
+    """The clean reports `with_features`, except those that their lookback displaces."""
+    return with_features(clean, feed, tracks, lookback).where("NOT displaced")
+
+
+def stored_times(feed: Feed) -> tuple[Column, Column]:
+    """The times under which an enriched report's predecessor and the report itself are published."""
+    return feed.stored_time.from_reported(f"previous.{feed.time}"), feed.stored_time.from_reported(feed.time)
+
+
 def publishable(enriched: DataFrame, feed: Feed) -> DataFrame:
     """Enriched reports as published rows. Of reports whose stored times coincide, the earliest."""
-    stored = feed.stored_time
-    time = stored.from_reported(feed.time)
-    earliest = enriched.where(~time.eqNullSafe(stored.from_reported(f"previous.{feed.time}")))
-    return earliest.withColumn(stored.name, time).select(*feed.published_columns)
+    before, time = stored_times(feed)
+    earliest = enriched.where(~time.eqNullSafe(before))
+    return earliest.withColumn(feed.stored_time.name, time).select(*feed.published_columns)
 
 
-def with_free_keys(rows: DataFrame, taken_keys: DataFrame, feed: Feed) -> DataFrame:
-    """The publishable rows whose key is not taken. This catches what `unpublished` let through."""
-    return rows.join(taken_keys, feed.stored_key, "left_anti")
+def with_free_keys(rows: DataFrame, taken: DataFrame, feed: Feed) -> DataFrame:
+    """The publishable rows whose key is not `taken`. This catches what `unpublished` let through."""
+    return rows.join(taken, feed.stored_key, "left_anti")
 
 
 def deduplicated(reports: DataFrame, feed: Feed) -> tuple[DataFrame, Sequences]:

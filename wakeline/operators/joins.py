@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wakeline.operators.scans import LastKnown, NextKnown
 from wakeline.operators.sequences import Sequences
@@ -24,9 +25,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, measured = checkpoint_measured(
-            table, n_rows=F.count("*"), n_bytes=F.sum(F.octet_length(F.to_json(F.struct("*"))))
-        )
+        row_bytes = F.expr(_bytes_of_fields("", table.schema))
+        self.table, measured = checkpoint_measured(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
         self.n_rows = measured["n_rows"]
         if not self.n_rows:
             # Visibly empty, so that the optimizer drops joins with it.
@@ -94,3 +94,17 @@ def blocked_join(
         "_block", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     return dealt.drop("_blocks").join(visits.drop("_blocks"), [*bucket, "_block"]).drop("_block")
+
+
+def _bytes_of_fields(prefix: str, schema: StructType) -> str:
+    """SQL for about the bytes that a row or struct takes: a word per field, and what does not fit in that."""
+    terms = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            terms.append(_bytes_of_fields(f"{name}.", field.dataType))
+        elif isinstance(field.dataType, StringType | BinaryType):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, ArrayType | MapType):
+            terms.append(f"coalesce(octet_length(to_json({name})) + 8 * size({name}), 0)")
+    return " + ".join(terms)

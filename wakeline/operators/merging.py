@@ -1,4 +1,4 @@
-"""Folding a batch into a stored table."""
+"""Folding a batch into a stored table that is laid out by day. Only the batch's own days are read."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,20 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import Lookup
-from wakeline.operators.pruning import Days
+from wakeline.operators.pruning import DayCounts
 from wakeline.sources.target import Run
 
 
-def append_unseen(run: Run, table: str, rows: DataFrame, time: str) -> DataFrame:
-    """Append the distinct rows that the table lacks, and return them as stored.
-
-    The rows have no nulls. Only the stored days that occur in their `time` column are read.
-    """
-    unseen = rows.distinct()
-    if not run.is_unwritten(table):
-        stored = run.read(table).where(Days.of(rows, time).may_hold(time))
-        unseen = unseen.join(stored, rows.columns, "left_anti")
-    return run.append(table, unseen)
+def append_unseen(run: Run, table: str, rows: DataFrame) -> DataFrame:
+    """Append the distinct rows that the table lacks, and return them as stored. The rows have no nulls."""
+    unseen, counts = rows.distinct(), run.count_days(table, rows)
+    if not run.is_unwritten(table, counts.days):
+        unseen = unseen.join(run.read(table, counts.days), rows.columns, "left_anti")
+    return run.append(table, unseen, counts)
 
 
 def merge_totals(
@@ -34,14 +30,14 @@ def merge_totals(
     `combine` says for each column how a stored and a new value make one, such as `operator.add`
     or `F.greatest`. Rows of other keys are left alone.
     """
-    paired = _with_stored(run, table, partial, key, F.struct(*combine))
+    paired, counts = _with_stored(run, table, partial, key, F.struct(*combine))
     merged = {
         name: F.when(F.isnull("_stored"), F.col(name)).otherwise(
             function(F.col("_stored")[name], F.col(name))
         )
         for name, function in combine.items()
     }
-    run.upsert(table, paired.withColumns(merged), key)
+    run.upsert(table, paired.withColumns(merged), key, counts)
 
 
 def merge_best(run: Run, table: str, offers: DataFrame, key: Sequence[str], rank: Column) -> None:
@@ -49,16 +45,17 @@ def merge_best(run: Run, table: str, offers: DataFrame, key: Sequence[str], rank
 
     Merging the same rows again changes nothing.
     """
-    paired = _with_stored(run, table, offers, key, rank)
-    run.upsert(table, paired.where(F.isnull("_stored") | (rank < F.col("_stored"))), key)
+    paired, counts = _with_stored(run, table, offers, key, rank)
+    run.upsert(table, paired.where(F.isnull("_stored") | (rank < F.col("_stored"))), key, counts)
 
 
-def _with_stored(run: Run, table: str, rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
+def _with_stored(
+    run: Run, table: str, rows: DataFrame, key: Sequence[str], value: Column
+) -> tuple[DataFrame, DayCounts]:
     """Add `value` of the stored row with the same key as `_stored`. Null keys match each other."""
     whole_key = F.struct(*key).alias("_key")
-    rows, stored = rows.select("*", whole_key), run.read(table).select(whole_key, value.alias("_stored"))
-    if not run.is_unwritten(table):
-        # A small batch picks its rows out of the stored table, which is then never shuffled.
-        batch = Lookup(rows, ["_key"])
-        rows, stored = batch.table, stored.join(batch.hinted, "_key", "left_semi")
-    return rows.join(stored, "_key", "left")
+    batch = Lookup(rows.select("*", whole_key), ["_key"])
+    counts = run.count_days(table, batch.table)
+    stored = run.read(table, counts.days).select(whole_key, value.alias("_stored"))
+    # A small batch picks its rows out of the stored days, which are then never shuffled.
+    return batch.table.join(stored.join(batch.hinted, "_key", "left_semi"), "_key", "left"), counts

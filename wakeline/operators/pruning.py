@@ -1,58 +1,126 @@
 """Reading only the part of a long history that a batch can concern."""
 
+import operator
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-MAX_DAYS = 10_000
-MAX_RANGES = 16
+from wakeline.functions.times import CALENDAR_END, CALENDAR_START, DAY, SECOND, nearest_micros
+from wakeline.operators.joins import Lookup
+
+# Days are numbered from the epoch. Missing times, and those outside the calendar, share a day before it.
+NO_DAY = CALENDAR_START * SECOND // DAY - 1
+LAST_DAY = CALENDAR_END * SECOND // DAY - 1
+
+MAX_RANGES = 10_000
+FILTER_RANGES = 16
+
+
+def day_number(rows: DataFrame, column: str) -> Column:
+    """The day of a date, of a timestamp or of a double that counts epoch seconds. Never null."""
+    if isinstance(rows.schema[column].dataType, DoubleType):
+        day = F.call_function("div", nearest_micros(column) - NO_DAY * DAY, F.lit(DAY)) + NO_DAY
+        return F.coalesce(day, F.lit(NO_DAY)).cast("int")
+    day = F.greatest(F.unix_date(F.col(column).cast("date")), F.lit(NO_DAY))
+    return F.least(day, F.lit(LAST_DAY))
 
 
 @dataclass(frozen=True)
 class Days:
-    """Sorted day numbers since the epoch. None stands for more days than are worth listing."""
+    """A set of day numbers, as sorted ranges that include both their ends."""
 
-    numbers: list[int] | None
+    ranges: tuple[tuple[int, int], ...] = ((NO_DAY, LAST_DAY),)
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Days":
-        """The days that occur in a date or timestamp column."""
-        days = rows.select(_day_number(column).alias("day")).distinct()
-        found = days.orderBy("day").take(MAX_DAYS + 1)
-        return cls([day for (day,) in found if day is not None] if len(found) <= MAX_DAYS else None)
+        """The days that occur in a column."""
+        return DayCounts.of(rows, column).days
 
-    def hold(self, column: str) -> Column:
-        """A filter that passes every value on these days and evaluates `column` only once."""
-        return F.lit(True) if self.numbers is None else _day_number(column).isin(self.numbers)
+    @classmethod
+    def covering(cls, ranges: Iterable[Sequence[int]], most: int = MAX_RANGES) -> "Days":
+        """The days in any of the ranges. To get by with `most` ranges, the narrowest gaps are filled."""
+        given = np.array(ranges if isinstance(ranges, np.ndarray) else list(ranges), int).reshape(-1, 2)
+        firsts, lasts = given[given[:, 0].argsort()].T
+        lasts = np.maximum.accumulate(lasts)
+        gaps = firsts[1:] - lasts[:-1] - 1
+        widest = np.argsort(-gaps, kind="stable")[: most - 1]
+        splits = np.sort(widest[gaps[widest] > 0])
+        firsts, lasts = np.append(firsts[:1], firsts[splits + 1]), np.append(lasts[splits], lasts[-1:])
+        return cls(tuple(zip(firsts.tolist(), lasts.tolist(), strict=True)))
+
+    def overlaps(self, ranges: Iterable[Sequence[int]]) -> bool:
+        """Whether any of the ranges has one of these days."""
+        for first, last in ranges:
+            at = bisect_left(self.ranges, first, key=operator.itemgetter(1))
+            if at < len(self.ranges) and self.ranges[at][0] <= last:
+                return True
+        return False
 
-    def may_hold(self, column: str) -> Column:
-        """A looser filter on a stored timestamp column, by which Parquet skips row groups.
+    def coarse(self) -> "Days":
+        """These days and as many more as it takes to state them in a short filter.
 
-        It is a few literal ranges. One range from the least to the greatest day would not do,
-        because a single faulty clock widens it to all of history.
+        One range from the least to the greatest day would not do, because a single faulty clock
+        widens it to all of history.
         """
-        if self.numbers is None:
-            return F.lit(True)
-        tests = [
-            f"`{column}` >= {_midnight(first)} AND `{column}` < {_midnight(last + 1)}"
-            for first, last in self.ranges(MAX_RANGES)
-        ]
-        return F.expr(" OR ".join(tests) or "false")
+        return Days.covering(self.ranges, FILTER_RANGES)
+
+    def select(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows on the `coarse` days. On a stored date or timestamp, the filter reaches the scan."""
+        kind, tests = rows.schema[column].dataType, []
+        for first, last in self.coarse().ranges:
+            if isinstance(kind, DoubleType):
+                tests.append(day_number(rows, column).between(first, last))
+                continue
+            start, end = (F.date_from_unix_date(F.lit(day)).cast(kind) for day in (first, last + 1))
+            before_end = F.col(column) < end if last < LAST_DAY else F.lit(True)
+            tests.append(before_end & (F.col(column) >= start) if first > NO_DAY else before_end | F.isnull(column))
+        return rows.where(reduce(operator.or_, tests, F.lit(False)))
+
+
+@dataclass(frozen=True, eq=False)
+class DayCounts:
+    """How many rows fall on each day. The calendar bounds the number of days."""
+
+    numbers: np.ndarray
+    n_rows: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "DayCounts":
+        """Count the rows by the day of a column."""
+        counts = rows.groupBy(day_number(rows, column)).count().toArrow()
+        return cls(*[values.to_numpy() for values in counts.columns])
+
+    @property
+    def total(self) -> int:
+        """The number of all rows."""
+        return int(self.n_rows.sum())
 
-    def ranges(self, most: int) -> list[tuple[int, int]]:
-        """At most `most` inclusive ranges that cover the days, split at the widest gaps."""
-        gaps = [(low, high) for low, high in pairwise(self.numbers) if high - low > 1]
-        splits = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
-        firsts = self.numbers[:1] + [high for _, high in splits]
-        lasts = [low for low, _ in splits] + self.numbers[-1:]
-        return list(zip(firsts, lasts, strict=True))
+    @property
+    def days(self) -> Days:
+        """The days that have a row."""
+        return Days.covering(np.column_stack([self.numbers, self.numbers]))
 
+    def split(self, busy_rows: float) -> tuple[list[int], Days]:
+        """The days that have at least so many rows, and the others."""
+        is_busy = self.n_rows >= busy_rows
+        return self.numbers[is_busy].tolist(), DayCounts(self.numbers[~is_busy], self.n_rows[~is_busy]).days
 
-def _day_number(column: str) -> Column:
-    return F.unix_date(F.col(column).cast("date"))
 
+def stored_among(offered: DataFrame, stored: DataFrame, time: str, days: Days | None = None) -> DataFrame:
+    """The keys of `stored` that are rows of `offered`, whose column `time` has the given `days`.
 
-def _midnight(day: int) -> str:
-    return f"CAST(date_from_unix_date({day}) AS TIMESTAMP_NTZ)"
+    `stored` is cut down to those days as it is scanned, and only offered keys on days that it really
+    has are moved. For a batch of fresh reports that is next to nothing.
+    """
+    stored = (days or Days.of(offered, time)).select(stored, time).select(*offered.columns)
+    shared_days = Days.of(stored, time)
+    if not shared_days.ranges:
+        return stored.limit(0)
+    candidates = Lookup(shared_days.select(offered, time).distinct(), offered.columns)
+    return stored.join(candidates.hinted, offered.columns, "left_semi")

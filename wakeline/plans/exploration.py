@@ -1,49 +1,41 @@
-"""A first look at the tables: previews, samples, distributions and outliers."""
+"""A first look at the tables: previews, samples, distributions and outliers.
+
+A job that takes a `target` looks at the one that a load has made at that location, instead of at the
+data folder's own published and quarantined rows.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wakeline import schemas
-from wakeline.analytics import profiling
-from wakeline.functions.times import epoch_seconds
+from wakeline.analytics import profiling, review
 from wakeline.load.vessels import NUMBERS
 from wakeline.operators.joins import Lookup
-from wakeline.operators.keys import top_per_key
 from wakeline.operators.quantiles import FENCE_REACH
 from wakeline.operators.sampling import sample_exactly
 from wakeline.plans.inputs import FEED, PUBLISHED, QUARANTINE, UPDATES, both_feeds, fixes, rejects
 from wakeline.schemas import FIX_KEY, MEASURES, MOTION, REPORT_COLUMNS
+from wakeline.session import concurrently
+from wakeline.settings import SettingsError
 from wakeline.sources.export import export_sorted
-from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.scratch import materialize, scratch_folder
 from wakeline.sources.tables import ROW_INDEX, read_table, with_row_index
 
-PREVIEW = (
-    f"table_name STRING, {schemas.REPORTS}, rot DOUBLE, acceleration DOUBLE, "
-    "distance_traveled DOUBLE, dq_reason STRING, written_at TIMESTAMP_NTZ"
-)
 FEED_AND_SHIP = ["table_name", "ship_name"]
 SPEED_AND_MOTION = ["sog", *MOTION]
 
 
-def latest_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def latest_rows(spark: SparkSession, data_dir: str, n: int = 10, target: str | None = None) -> DataFrame:
     """The `n` newest rows of both raw feeds, the published table and the quarantine."""
-    tables = _in_preview_shape(spark, data_dir)
-    shown = tables[0].columns[1:]
-    rejected_at = F.when(F.col("table_name") == QUARANTINE, F.col("written_at"))
-    reported_at = F.when(F.col("table_name") != QUARANTINE, F.col("time"))
-    order = [rejected_at.desc(), reported_at.desc(), *map(F.asc_nulls_last, shown)]
-    newest = reduce(DataFrame.union, [table.orderBy(*order).limit(n) for table in tables])
-    return top_per_key(newest, ["table_name"], order, n).select("table_name", "place", *shown)
+    return review.newest_rows(_all_tables(spark, data_dir, target), n)
 
 
-def sample_rows(spark: SparkSession, data_dir: str, size: int = 50_000) -> DataFrame:
+def sample_rows(spark: SparkSession, data_dir: str, size: int = 50_000, target: str | None = None) -> DataFrame:
     """A uniform sample of up to `size` rows from each of those four tables."""
-    tables = _in_preview_shape(spark, data_dir)
-    return reduce(DataFrame.union, [sample_exactly(table, size) for table in tables])
+    tables = _all_tables(spark, data_dir, target).items()
+    return reduce(DataFrame.union, [sample_exactly(review.in_preview_shape(*table), size) for table in tables])
 
 
 def filter_ships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +44,19 @@ def filter_ships(spark: SparkSession, data_dir: str) -> DataFrame:
     return _widened(read_table(spark, data_dir, FEED)).join(watched, "ship_name", "left_semi")
 
 
-def track_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_order(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the raw feed as whole tracks, and number its rows overall and within each ship."""
     rows = _widened(with_row_index(read_table(spark, data_dir, FEED)))
-    location = f"{scratch_folder(spark, 'export')}/tracks"
+    location = location or f"{scratch_folder(spark, 'export')}/tracks"
     exported = export_sorted(rows, [*REPORT_COLUMNS, ROW_INDEX], REPORT_COLUMNS, location)
     starts = Lookup(exported.groupBy("ship_name").agg(F.min("row_no").alias("start")), ["ship_name"])
     return starts.join(exported).selectExpr("row_no", "row_no - start + 1 AS ship_seq", *REPORT_COLUMNS)
 
 
-def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_columns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A profile of every numeric and time column of both raw feeds and the published table."""
     tables = {name: read_table(spark, data_dir, name).select(*NUMBERS) for name in (FEED, UPDATES)}
-    return profiling.describe({**tables, PUBLISHED: fixes(spark, data_dir).drop("ship_name")})
+    return profiling.describe({**tables, PUBLISHED: fixes(spark, target or data_dir).drop("ship_name")})
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +66,11 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_percentiles(raw, NUMBERS, percents, rank_error=0.001)
 
 
-def boxplot_stats(spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None) -> DataFrame:
-    """The numbers behind a box plot of each measure for each ship, or for `ships`, in both feeds."""
-    return profiling.box_plots(_named_reports(spark, data_dir, ships), FEED_AND_SHIP, MEASURES)
+def boxplot_stats(
+    spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None, features: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The numbers behind a box plot of each feature for each ship, or for `ships`, in both feeds."""
+    return profiling.box_plots(_named_reports(spark, data_dir, ships), FEED_AND_SHIP, _measures(features))
 
 
 def feature_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +79,49 @@ def feature_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_anomalies(
-    spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None, reach: float = FENCE_REACH
+    spark: SparkSession,
+    data_dir: str,
+    ships: Sequence[str] | None = None,
+    features: Sequence[str] = MEASURES,
+    k: float = FENCE_REACH,
 ) -> DataFrame:
-    """The raw rows whose step in position, speed, course or time is an outlier for their ship."""
+    """The raw rows whose step in a feature or in time is over `k` interquartile ranges out for their ship."""
     chosen = _named_reports(spark, data_dir, ships)
-    return profiling.step_anomalies(chosen, FEED_AND_SHIP, "time", MEASURES, reach)
+    return profiling.step_anomalies(chosen, FEED_AND_SHIP, "time", MEASURES, k, _measures(features))
+
+
+def watchlist_exploration(
+    spark: SparkSession,
+    data_dir: str,
+    ships: Sequence[str] | None = None,
+    features: Sequence[str] = ("sog", "cog"),
+    k: float = 3.0,
+    location: str | None = None,
+) -> DataFrame:
+    """Box plots and counts of odd steps for `ships`, by default those on the watch list.
+
+    The box plots and the flagged reports are kept under `location`, as `box_plots` and `odd_reports`.
+    """
+    features, location = _measures(features), location or scratch_folder(spark, "report")
+    chosen = _named_reports(spark, data_dir, ships)
+    if ships is None:
+        watched = read_table(spark, data_dir, "watched_ships").distinct()
+        chosen = Lookup(watched, ["ship_name"]).join(chosen, "left_semi")
+    boxes, odd = concurrently(
+        spark,
+        lambda: materialize(profiling.box_plots(chosen, FEED_AND_SHIP, features), f"{location}/box_plots"),
+        lambda: materialize(
+            profiling.step_anomalies(chosen, FEED_AND_SHIP, "time", MEASURES, k, features), f"{location}/odd_reports"
+        ),
+    )
+    per_ship = odd.groupBy(*FEED_AND_SHIP).agg(
+        *[F.count_if(f"{name}_diff_abs_odd").alias(name) for name in features],
+        F.count_if("time_diff_sec_odd").alias("n_odd_gaps"),
+        F.count("*").alias("n_odd_rows"),
+    )
+    counts = per_ship.unpivot([*FEED_AND_SHIP, "n_odd_gaps", "n_odd_rows"], features, "feature", "n_odd_steps")
+    figures = [F.zeroifnull(name).alias(name) for name in ("n_odd_steps", "n_odd_gaps", "n_odd_rows")]
+    return boxes.join(counts, [*FEED_AND_SHIP, "feature"], "left").select(*boxes.columns, *figures)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,24 +138,25 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _named_reports(spark: SparkSession, data_dir: str, ships: Sequence[str] | None = None) -> DataFrame:
     name = F.col("ship_name")
-    return both_feeds(spark, data_dir).where(name.isNotNull() if ships is None else name.isin(*ships))
+    return both_feeds(spark, data_dir).where(name.isNotNull() if ships is None else name.isin(_distinct(ships)))
 
 
 def _widened(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: F.col(name).cast("double") for name in MEASURES})
 
 
-def _in_preview_shape(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The four tables with the same columns; those that a table lacks are null."""
-    tables = {
-        FEED: read_table(spark, data_dir, FEED),
-        UPDATES: read_table(spark, data_dir, UPDATES),
-        PUBLISHED: fixes(spark, data_dir).withColumn("time", epoch_seconds("time_ts")),
-        QUARANTINE: rejects(spark, data_dir),
-    }
-    renamed = {"raw_time": "time", "elt_published_at": "written_at", "elt_rejected_at": "written_at"}
-    shape = StructType.fromDDL(PREVIEW)
-    return [
-        rows.withColumnsRenamed(renamed).withColumn("table_name", F.lit(name)).to(shape)
-        for name, rows in tables.items()
-    ]
+def _distinct(names: Sequence[str]) -> list[str]:
+    """Each name once. A lone string is one name."""
+    return [names] if isinstance(names, str) else list(dict.fromkeys(names))
+
+
+def _measures(features: Sequence[str]) -> list[str]:
+    chosen = _distinct(features)
+    if not chosen or not set(chosen) <= set(MEASURES):
+        raise SettingsError(f"Choose one or more features from {', '.join(MEASURES)}, not {chosen}")
+    return chosen
+
+
+def _all_tables(spark: SparkSession, data_dir: str, target: str | None) -> dict[str, DataFrame]:
+    raw = {name: read_table(spark, data_dir, name) for name in (FEED, UPDATES)}
+    return raw | {PUBLISHED: fixes(spark, target or data_dir), QUARANTINE: rejects(spark, target or data_dir)}

@@ -10,9 +10,9 @@ _FINITE_FEEDS = f"""(
     FROM {BOTH_FEEDS})"""
 
 
-def _odd(step: str) -> str:
+def _odd(step: str, k: float = 1.5) -> str:
     q1, q3 = (f"quantile_cont({step}, {share}) OVER ship" for share in (0.25, 0.75))
-    margin = f"1.5 * ({q3} - {q1})"
+    margin = f"{k} * ({q3} - {q1})"
     return f"coalesce({step} < {q1} - {margin} OR {step} > {q3} + {margin}, false) AS {step}_odd"
 
 
@@ -100,3 +100,14 @@ quartiles AS (
 SELECT ship_name, time_ts, feature, x AS feature_value, if(x < q1, 'low', 'high') AS side, q1, q3
 FROM numbers JOIN quartiles USING (ship_name, feature)
 WHERE q1 - 1.5 * (q3 - q1) - x > 1e-9 OR x - (q3 + 1.5 * (q3 - q1)) > 1e-9"""
+
+WATCHLIST_EXPLORATION = f"""
+WITH flags AS (
+    SELECT table_name, ship_name, {_odd("sog_diff_abs", 3)}, {_odd("cog_diff_abs", 3)}, {_odd("time_diff_sec", 3)}
+    FROM ({FEATURE_DIFFS}) WINDOW ship AS (PARTITION BY table_name, ship_name))
+SELECT boxes.*, count(*) FILTER (if(feature = 'sog', sog_diff_abs_odd, cog_diff_abs_odd)) AS n_odd_steps,
+       count(*) FILTER (time_diff_sec_odd) AS n_odd_gaps,
+       count(*) FILTER (sog_diff_abs_odd OR cog_diff_abs_odd OR time_diff_sec_odd) AS n_odd_rows
+FROM ({BOXPLOT_STATS}) boxes JOIN flags USING (table_name, ship_name)
+WHERE feature IN ('sog', 'cog') AND ship_name IN (FROM watched_ships)
+GROUP BY ALL"""

@@ -66,14 +66,16 @@ def anti_join_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw rows, copies included, whose key is not published yet."""
     feed = vessel_feed()
     identified = stages.identified(reports(spark, data_dir), feed)
-    return stages.unpublished(identified, fixes(spark, data_dir), feed).select(*stages.as_received(feed))
+    taken = stages.taken_keys(identified, fixes(spark, data_dir), feed)
+    return stages.unpublished(identified, taken, feed).select(*stages.as_received(feed))
 
 
 def extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most complete copy of each report whose key is not published yet."""
     feed = vessel_feed()
-    best = stages.best_copies(stages.identified(reports(spark, data_dir), feed), feed)
-    return stages.unpublished(best, fixes(spark, data_dir), feed).select(*stages.as_received(feed))
+    identified = stages.identified(reports(spark, data_dir), feed)
+    new_rows = stages.unpublished(identified, stages.taken_keys(identified, fixes(spark, data_dir), feed), feed)
+    return stages.best_copies(new_rows, feed).select(*stages.as_received(feed))
 
 
 def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:

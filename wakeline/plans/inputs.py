@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.load.feed import REJECTS, SILVER, Feed
-from wakeline.load.runner import open_target
-from wakeline.load.vessels import typed_reports
+from wakeline.load.runner import open_target, target_at
+from wakeline.load.vessels import typed_reports, vessel_feed
 from wakeline.schemas import REPORT_COLUMNS
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.tables import ROW_INDEX, read_table, table_location, with_row_index
@@ -23,13 +23,13 @@ def reports(spark: SparkSession, data_dir: str, table: str = FEED) -> DataFrame:
 
 
 def fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fixes."""
-    return read_table(spark, data_dir, PUBLISHED)
+    """The published fixes of a data folder, or of the target that a load has made there."""
+    return _stored(spark, data_dir, SILVER, PUBLISHED)
 
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined reports."""
-    return read_table(spark, data_dir, QUARANTINE)
+    """The quarantined reports of a data folder, or of the target that a load has made there."""
+    return _stored(spark, data_dir, REJECTS, QUARANTINE).drop("received")
 
 
 def both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,13 @@ def empty_target(spark: SparkSession, feed: Feed) -> Target:
     return open_target(spark, scratch_folder(spark, "target"), feed)
 
 
-def filled_target(spark: SparkSession, data_dir: str, feed: Feed) -> Target:
-    """A new target that starts as the data folder's published and quarantined rows."""
+def filled_target(spark: SparkSession, data_dir: str, feed: Feed, location: str | None = None) -> Target:
+    """The target at `location`, or a new one that starts as the data folder's published and quarantined rows."""
     seed = {SILVER: table_location(data_dir, PUBLISHED), REJECTS: table_location(data_dir, QUARANTINE)}
-    return open_target(spark, scratch_folder(spark, "target"), feed, seed)
+    return open_target(spark, location or scratch_folder(spark, "target"), feed, seed)
+
+
+def _stored(spark: SparkSession, location: str, in_target: str, in_folder: str) -> DataFrame:
+    if Target(spark, location, {}).exists():
+        return target_at(spark, location, vessel_feed()).read(in_target)
+    return read_table(spark, location, in_folder)

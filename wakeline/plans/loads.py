@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.analytics.audits import duplicate_key_count
+from wakeline.analytics.review import audit_and_profile, newest_rows, stored_tables
 from wakeline.load.events import event_feed
 from wakeline.load.feed import REJECTS, SILVER
 from wakeline.load.job import run_job
@@ -19,7 +20,7 @@ from wakeline.plans.inputs import FEED, UPDATES, empty_target, filled_target, re
 from wakeline.schemas import FIX_COLUMNS, FIX_KEY, MEASURES
 from wakeline.settings import STANDARD_LIMITS, Limits, read_profiles
 from wakeline.sources import files
-from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.scratch import materialize, scratch_folder
 from wakeline.sources.tables import read_table, table_location
 from wakeline.sources.target import Target
 
@@ -76,7 +77,7 @@ def generic_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_load(spark: SparkSession, data_dir: str, profile: str = "merchant") -> DataFrame:
     """Load the updates through the job's entry point, under a named profile of limits."""
     profiles = read_table(spark, data_dir, "quality_limits").where(F.col("profile_name") == profile)
-    limits = read_profiles(profiles).get(profile, Limits())
+    limits = dict(read_profiles(profiles)).get(profile, Limits())
     outcome = run_job(spark, _settings_file(spark, data_dir, limits), table_location(data_dir, UPDATES))
     target = open_target(spark, outcome["target"], vessel_feed(limits))
     return target.read(SILVER).select(*FIX_COLUMNS)
@@ -94,7 +95,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = vessel_feed()
     target = filled_target(spark, data_dir, feed)
     run_load(reports(spark, data_dir), target, feed)
-    return _summary_row(spark, LoadSummary(**target.latest().summary))
+    return _summary_row(spark, LoadSummary(**target.latest().summary)).drop("lookback_rows")
 
 
 def load_runbook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +111,24 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loaded_target_review(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load both raw feeds in turn, and after each run audit and profile all that the target holds.
+
+    Each run's preview of the newest rows is kept beside the tables, under `previews`.
+    """
+    feed, reviews = vessel_feed(), []
+    target = open_target(spark, location or scratch_folder(spark, "target"), feed)
+    for source in (FEED, UPDATES):
+        summary = run_load(reports(spark, data_dir, source), target, feed)
+        tables = stored_tables(target)
+        materialize(newest_rows(tables), f"{target.location}/previews/run_no={summary.run_no}")
+        review = audit_and_profile(tables)
+        lookback_rows = F.lit(summary.lookback_rows).cast("long").alias("lookback_rows")
+        names, figures = review.columns[:2], review.columns[2:]
+        reviews.append(review.select(F.lit(summary.run_no).alias("run_no"), *names, lookback_rows, *figures))
+    return reduce(DataFrame.union, reviews)
+
+
 def atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each table gains from the single commit that loads the updates."""
     feed = vessel_feed()

@@ -127,3 +127,36 @@ SELECT *, value - lag(value) OVER w AS value_change,
        (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6 AS gap_seconds
 FROM clean
 WINDOW w AS (PARTITION BY user_id ORDER BY ts)"""
+
+
+def _review(run_no: int, lookback: str, table: str, rows: str, columns: list[str]) -> str:
+    """A stored table's audit and profile; the first of `columns` is its time as a number."""
+    return f"""
+    SELECT {run_no} AS run_no, '{table}' AS table_name, column_name,
+           (SELECT count(DISTINCT ship_name) FROM {lookback}) AS lookback_rows,
+           (SELECT count(*) FROM {rows}) AS n_rows,
+           (SELECT count(*) FROM (SELECT 1 FROM {rows} GROUP BY ship_name, {columns[0]} HAVING count(*) > 1))
+               AS duplicate_keys,
+           count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
+           quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+           max(x) AS max_value
+    FROM (SELECT column_name, if(isfinite(value), value, NULL) AS x
+          FROM (FROM {rows} UNION ALL BY NAME SELECT '' AS ship_name)
+          UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(columns)})))
+    GROUP BY column_name"""
+
+
+def _reviews_after(run_no: int, lookback: str) -> str:
+    measures = ["lat", "lon", "sog", "cog"]
+    silver = f"(SELECT * REPLACE (epoch_us(time_ts) / 1e6 AS time_ts) FROM run{run_no}_silver)"
+    checked = " UNION ALL ".join(f"FROM run{number}_checked" for number in range(1, run_no + 1))
+    rejects = f"(SELECT {REJECT} FROM ({checked}) WHERE rejected)"
+    return f"""
+    {_review(run_no, lookback, "silver", silver, ["time_ts", *measures, "rot", "acceleration", "distance_traveled"])}
+    UNION ALL
+    {_review(run_no, lookback, "rejects", rejects, ["raw_time", *measures])}"""
+
+
+LOADED_TARGET_REVIEW = f"""
+WITH {load_steps("run1", "position_feed")}, {load_steps("run2", "position_updates", "run1_silver")}
+{_reviews_after(1, "(FROM run1_silver WHERE false)")} UNION ALL {_reviews_after(2, "run1_silver")}"""

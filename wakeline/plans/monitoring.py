@@ -13,11 +13,8 @@ from wakeline.sources.tables import read_table
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of published and of quarantined rows."""
-    published, quarantined = (
-        _about(name, read_table(spark, data_dir, name).agg(F.count("*").alias("n_rows")))
-        for name in (PUBLISHED, QUARANTINE)
-    )
-    return published.union(quarantined)
+    published, quarantined = (read(spark, data_dir).agg(F.count("*").alias("n_rows")) for read in (fixes, rejects))
+    return _about(PUBLISHED, published).union(_about(QUARANTINE, quarantined))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,34 @@
-"""Writing to a target, and keeping what is written in good repair."""
+"""Writing to a target, and keeping what is written in good repair.
 
+A job that takes a `target` changes the one at that location, and otherwise a copy that it then discards.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.analytics.daily_totals import SHIP_DAYS, open_daily_totals, refresh_daily_totals
+from wakeline.analytics.audits import reconcile_runs
+from wakeline.analytics.daily_totals import (
+    SHIP_DAYS,
+    daily_report,
+    follow_target,
+    open_daily_totals,
+    refresh_daily_totals,
+)
 from wakeline.analytics.quarantine import compacted
 from wakeline.functions.times import from_epoch_seconds, is_usable_time
 from wakeline.load import stages
 from wakeline.load.feed import REJECTS, SILVER
-from wakeline.load.maintenance import merge_corrections, offer_batch, repair_motion
+from wakeline.load.maintenance import merge_corrections, offer_batch, repair_motion, roll_back
 from wakeline.load.runner import open_target, publish, quarantine, run_load
 from wakeline.load.vessels import cleaned_reports, vessel_feed
+from wakeline.operators.pruning import Days
 from wakeline.plans.inputs import PUBLISHED, UPDATES, empty_target, filled_target, fixes, rejects, reports
 from wakeline.schemas import FIX_COLUMNS, FIX_KEY, MEASURES, MOTION
-from wakeline.sources.scratch import scratch_folder
-from wakeline.sources.tables import table_location
+from wakeline.sources.scratch import materialize, scratch_folder
+from wakeline.sources.tables import read_table, small_frame, table_location
 
 REPLAY_STAMP = datetime(2024, 4, 2)
 
@@ -43,8 +55,7 @@ def dedup_publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anti_join_publish_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outgoing batch for the raw feed, without the keys that are already published."""
-    feed = vessel_feed()
-    return stages.with_free_keys(stages.dry_run(reports(spark, data_dir), feed), fixes(spark, data_dir), feed)
+    return _outgoing_batch(reports(spark, data_dir), fixes(spark, data_dir))[0]
 
 
 def publish_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +63,8 @@ def publish_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = vessel_feed()
     target = filled_target(spark, data_dir, feed)
     run = target.begin()
-    publish(run, anti_join_publish_guard(spark, data_dir), feed, run.read(SILVER))
+    batch, taken = _outgoing_batch(reports(spark, data_dir), run.read(SILVER))
+    publish(run, batch, feed, taken)
     run.commit()
     return target.read(SILVER).select(*FIX_COLUMNS)
 
@@ -86,15 +98,15 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_batch(offered, filled_target(spark, data_dir, feed), feed)
 
 
-def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Repair the derived columns that late reports left stale, and list the repaired rows."""
-    return repair_motion(filled_target(spark, data_dir, vessel_feed())).select(*FIX_KEY, *MOTION)
+    return repair_motion(filled_target(spark, data_dir, vessel_feed(), target)).select(*FIX_KEY, *MOTION)
 
 
-def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrections_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the raw feed into the published table, and list the inserted and updated rows."""
     feed = vessel_feed()
-    merged = merge_corrections(reports(spark, data_dir), filled_target(spark, data_dir, feed), feed)
+    merged = merge_corrections(reports(spark, data_dir), filled_target(spark, data_dir, feed, target), feed)
     inserted = merged.inserted.select(*FIX_KEY, F.lit("insert").alias("action"), *MEASURES)
     return inserted.union(merged.updated.select(*FIX_KEY, F.lit("update"), *MEASURES))
 
@@ -106,21 +118,52 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = F.lit(last_day).cast("timestamp_ntz")
     summary = open_daily_totals(spark, scratch_folder(spark, "summary"))
     refresh_daily_totals(summary, published.where(F.col("elt_published_at") < cutoff))
-    refresh_daily_totals(summary, published)
-    action = (
-        F.when(F.col("first_published_at") >= cutoff, "insert")
-        .when(F.col("last_published_at") >= cutoff, "update")
-        .otherwise("keep")
-    )
-    return summary.read(SHIP_DAYS).select(
-        *["ship_name", "fix_day", "n_fixes", "first_ts", "last_ts", "miles"],
-        F.try_divide("sog_sum", "sog_count").alias("mean_sog"),
-        action.alias("action"),
+    before = summary.read(SHIP_DAYS)
+    refresh_daily_totals(summary, published, Days.of(published.where(F.col("elt_published_at") >= cutoff), "time_ts"))
+    return daily_report(before, summary.read(SHIP_DAYS))
+
+
+def correction_cycle(
+    spark: SparkSession, data_dir: str, target: str | None = None, summary: str | None = None
+) -> DataFrame:
+    """The daily summary after merging the raw feed as corrections and repairing tracks, and what changed."""
+    feed = vessel_feed()
+    published = filled_target(spark, data_dir, feed, target)
+    totals = open_daily_totals(spark, summary or scratch_folder(spark, "summary"))
+    follow_target(totals, published)
+    before = totals.read(SHIP_DAYS)
+    merge_corrections(reports(spark, data_dir), published, feed)
+    repair_motion(published)
+    follow_target(totals, published)
+    return daily_report(before, totals.read(SHIP_DAYS))
+
+
+def run_rollback(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] | None = None, target: str | None = None
+) -> DataFrame:
+    """Undo the `runs` with these stamps, by default those that left no summary, and list what changed."""
+    stored = filled_target(spark, data_dir, vessel_feed(), target)
+    if runs is None:
+        run_log = read_table(spark, data_dir, "load_runs")
+        stamps = reconcile_runs(run_log, fixes(spark, data_dir), rejects(spark, data_dir)).where("status = 'unlogged'")
+    else:
+        stamps = small_frame(spark, [(stamp,) for stamp in runs], "run_at TIMESTAMP_NTZ")
+    undone = roll_back(stored, stamps)
+    fix = [*FIX_KEY, "elt_published_at AS run_at"]
+    deleted = undone.deleted_fixes.selectExpr("'delete_fix' AS action", *fix).union(
+        undone.deleted_rejects.selectExpr("'delete_reject'", "ship_name", "NULL", "elt_rejected_at")
     )
+    repaired = undone.repaired.selectExpr("'repair' AS action", *fix, *MOTION)
+    return repaired.unionByName(deleted, allowMissingColumns=True)
 
 
-def rejects_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_compaction(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the quarantine as one row per distinct reject with its history, and read it back."""
-    table, location = compacted(rejects(spark, data_dir)), f"{scratch_folder(spark, 'rejects')}/compacted"
-    table.write.parquet(location)
-    return spark.read.schema(table.schema).parquet(location)
+    return materialize(compacted(rejects(spark, data_dir)), location)
+
+
+def _outgoing_batch(source: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a first load of the source would publish, less the keys that `silver` has; and those keys."""
+    feed = vessel_feed()
+    taken = stages.taken_keys(stages.identified(source, feed), silver, feed)
+    return stages.with_free_keys(stages.dry_run(source, feed), taken, feed), taken

@@ -75,3 +75,37 @@ SELECT ship_name, raw_time, lat, lon, sog, cog, dq_reason, count(*) AS times_rej
        count(DISTINCT elt_rejected_at) AS n_runs, min(elt_rejected_at) AS first_rejected_at,
        max(elt_rejected_at) AS last_rejected_at
 FROM silver_rejects GROUP BY ALL"""
+
+CORRECTION_CYCLE = f"""
+WITH incoming AS MATERIALIZED ({first_load("position_feed")}),
+merged AS MATERIALIZED (
+    SELECT ship_name, time_ts, coalesce(i.lat, s.lat) AS lat, coalesce(i.lon, s.lon) AS lon,
+           coalesce(i.sog, s.sog) AS sog, coalesce(i.cog, s.cog) AS cog, s.lat IS NULL AS is_new,
+           if(is_new, i.rot, s.rot) AS rot, if(is_new, i.acceleration, s.acceleration) AS acceleration,
+           if(is_new, i.distance_traveled, s.distance_traveled) AS distance_traveled,
+           [s.lat, s.lon, s.sog, s.cog] AS stored
+    FROM incoming i FULL JOIN silver_positions s USING (ship_name, time_ts))
+SELECT m.ship_name, m.time_ts::DATE AS fix_day, count(*) AS n_fixes, min(m.time_ts) AS first_ts,
+       max(m.time_ts) AS last_ts,
+       coalesce(sum(if(r.time_ts IS NULL, m.distance_traveled, r.distance_traveled)), 0) AS miles,
+       avg(sog) AS mean_sog,
+       CASE WHEN bool_and(is_new) THEN 'insert'
+            WHEN bool_or(r.time_ts IS NOT NULL OR stored IS DISTINCT FROM [lat, lon, sog, cog]) THEN 'update'
+            ELSE 'keep' END AS action
+FROM merged m LEFT JOIN ({FEATURE_BACKFILL.replace("silver_positions", "merged")}) r USING (ship_name, time_ts)
+GROUP BY ALL"""
+
+RUN_ROLLBACK = f"""
+WITH marked AS (
+    SELECT *, elt_published_at NOT IN (SELECT run_at FROM load_runs) AS undone FROM silver_positions),
+remaining AS (
+    SELECT *, lag(undone) OVER (PARTITION BY ship_name ORDER BY time_ts) AS follows_undone
+    FROM marked QUALIFY NOT undone)
+SELECT 'repair' AS action, ship_name, time_ts, elt_published_at AS run_at, {turn("prev_cog", "cog")} AS rot,
+       sog - prev_sog AS acceleration, leg_miles AS distance_traveled
+FROM {LEGS.replace("silver_positions", "remaining")} WHERE follows_undone
+UNION ALL
+SELECT 'delete_fix', ship_name, time_ts, elt_published_at, NULL, NULL, NULL FROM marked WHERE undone
+UNION ALL
+SELECT 'delete_reject', ship_name, NULL, elt_rejected_at, NULL, NULL, NULL
+FROM silver_rejects WHERE elt_rejected_at NOT IN (SELECT run_at FROM load_runs)"""

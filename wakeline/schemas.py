@@ -32,6 +32,7 @@ LIMIT_PROFILES = (
     "profile_name STRING, lat_min DOUBLE, lat_max DOUBLE, lon_min DOUBLE, lon_max DOUBLE, "
     "sog_min DOUBLE, sog_max DOUBLE, max_sog_diff DOUBLE, cog_min DOUBLE, cog_max DOUBLE"
 )
+PLAIN_FIXES = "ship_name STRING, time_ts TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE, sog DOUBLE, cog DOUBLE"
 EVENTS = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE"
 
 TABLES = {
@@ -43,5 +44,6 @@ TABLES = {
     "load_runs": RUN_LOG,
     "quality_limits": LIMIT_PROFILES,
     "watched_ships": "ship_name STRING",
+    "coastal_positions": PLAIN_FIXES,
     "events": EVENTS,
 }

@@ -4,7 +4,7 @@ import json
 import math
 import posixpath
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, fields, replace
 from urllib.parse import urlparse
 
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources import files
 
-MAX_PROFILES = 1000
-
 
 class SettingsError(ValueError):
     """The settings cannot be understood or contradict themselves."""
@@ -74,12 +72,11 @@ def read_settings(spark: SparkSession, location: str) -> Settings:
     )
 
 
-def read_profiles(profiles: DataFrame) -> dict[str, Limits]:
-    """A hand-kept table of named limits, each merged over the defaults."""
-    rows = [row.asDict() for row in profiles.take(MAX_PROFILES + 1)]
-    if len(rows) > MAX_PROFILES:
-        raise SettingsError(f"Expected at most {MAX_PROFILES} limit profiles")
-    return {row.pop("profile_name"): Limits.over_defaults(row) for row in rows}
+def read_profiles(profiles: DataFrame) -> Iterator[tuple[str, Limits]]:
+    """The rows of a table of named limits, one at a time, each merged over the defaults."""
+    for row in profiles.toLocalIterator():
+        given = row.asDict()
+        yield given.pop("profile_name"), Limits.over_defaults(given)
 
 
 def _parse(text: str, extension: str) -> dict:

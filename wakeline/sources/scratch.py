@@ -33,13 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.create_temporary_folder(spark, shared_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a large result once, for several readers.
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute a large result once, for several readers. Given a new `location`, it also lasts.
 
     The rows go to Parquet, so that each reader fetches only the columns that it needs.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'stage')}/rows"
+    location = location or f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -50,11 +50,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and where the first action on them leaves some aggregates without a pass of their own."""
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
+
+
 def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `checkpoint`, also returning aggregates that were taken during the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    rows, observation = observed(rows, **aggregates)
+    return checkpoint(rows), observation.get
 
 
 @contextmanager

@@ -1,56 +1,88 @@
-"""Parquet tables that change together or not at all.
+"""Parquet tables that change together or not at all, and that are laid out by day.
 
-A run writes new folders and then one small marker file that lists what each table consists of.
-Readers follow the newest marker, so a run that stops early is invisible. Stored files are never
-changed or removed, which also keeps every frame that was already read valid.
+A run writes new folders and then one small marker file that lists the folders of each table, with
+the days in them. Readers follow the newest marker, so a run that stops early is invisible. Stored
+files are never changed or removed, which also keeps every frame that was already read valid.
 
-    <location>/<table>/<random name>/*.parquet
+    <location>/<table>/<random name>/day=19792/*.parquet
+    <location>/<table>/<random name>/day=other/*.parquet
     <location>/runs/0000000001.json
 
+Each write gives its busy days a folder of their own. Its thin days, which late reports and faulty
+clocks scatter over the calendar, share one. A later run opens and rewrites only the folders that
+have one of its days. Rows are not shuffled for this, so a hot day is written by all tasks.
+
 A target has one writer at a time. A second one is refused when it comes to commit.
 """
 
+import hashlib
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.operators.joins import Lookup
+from wakeline.operators.pruning import DayCounts, Days, day_number
+from wakeline.session import task_rows
 from wakeline.sources import files
+from wakeline.sources.scratch import checkpoint
 from wakeline.sources.tables import small_frame
 
+# A day is busy if it fills a task, or if it has this share of the rows that are written with it.
+BUSY_SHARE = 1 / 16
+NOTED_RANGES = 64
+
+# The folders of a table, oldest first, each with the ranges of days that it may hold.
+Parts = dict[str, Sequence[Sequence[int]]]
+
 
 @dataclass(frozen=True)
 class Commit:
     """The marker of one finished run.
 
     Attributes:
-        tables: The files and folders that make up each table.
+        tables: The parts of each table.
         marks: Progress that jobs have noted in this run or any earlier one.
-        digested: For each digest, the parts of its table that it covers.
+        digested: For each digest, how many parts of its table it covers, and a hash of their names.
         summary: What this run reported about itself.
     """
 
     run_no: int
     stamp: str
-    tables: dict[str, list[str]]
+    tables: dict[str, Parts]
     marks: dict = field(default_factory=dict)
-    digested: dict[str, list[str]] = field(default_factory=dict)
+    digested: dict[str, Sequence] = field(default_factory=dict)
     summary: dict = field(default_factory=dict)
 
 
 class Target:
-    """The tables under `location`; `schemas` gives the DDL of each by name."""
+    """The tables under `location`.
 
-    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, str]):
+    `schemas` gives the DDL of each by name, and `times` the column by whose day a table is laid out.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schemas: Mapping[str, str], times: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.schemas = schemas
+        self.times = times or {}
+
+    def exists(self) -> bool:
+        """Whether a target has been created at the location."""
+        return self.has_run(0)
+
+    def has_run(self, run_no: int) -> bool:
+        """Whether the run of this number has finished."""
+        return files.exists(self.spark, self._marker(run_no))
 
     def create_if_absent(self, seed: Mapping[str, str] | None = None) -> "Target":
         """Create the tables unless they exist.
@@ -58,8 +90,8 @@ class Target:
         `seed` names Parquet data that a table starts with. It is read where it lies and never
         written to, so starting from a large table costs nothing.
         """
-        if not files.exists(self.spark, self._marker(0)):
-            tables = {name: [files.qualified(self.spark, at)] for name, at in (seed or {}).items()}
+        if not self.exists():
+            tables = {name: {files.qualified(self.spark, at): Days().ranges} for name, at in (seed or {}).items()}
             self.record(Commit(run_no=0, stamp=_now(), tables=tables))
         return self
 
@@ -68,7 +100,7 @@ class Target:
         # Runs are numbered without gaps, so a few probes find the last without listing them all.
         run_no, step = 0, 1
         while step:
-            if files.exists(self.spark, self._marker(run_no + step)):
+            if self.has_run(run_no + step):
                 run_no, step = run_no + step, step * 2
             else:
                 step //= 2
@@ -82,21 +114,22 @@ class Target:
         """All finished runs, oldest first."""
         return [self.commit_of(run_no) for run_no in range(1, self.latest().run_no + 1)]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as the newest finished run left it."""
-        return self.read_parts(table, self.latest().tables.get(table, []))
+    def read(self, table: str, days: Days | None = None) -> DataFrame:
+        """The table as the newest finished run left it, or at least its rows on `days`."""
+        return self.read_parts(table, self.latest().tables.get(table, {}), days)
 
     def read_written_by(self, table: str, run_no: int) -> DataFrame:
         """Only the rows that one run wrote, without scanning the others."""
-        before = set(self.commit_of(run_no - 1).tables.get(table, []))
-        after = self.commit_of(run_no).tables.get(table, [])
-        return self.read_parts(table, [part for part in after if part not in before])
+        before, after = (self.commit_of(number).tables.get(table, {}) for number in (run_no - 1, run_no))
+        return self.read_parts(table, {part: ranges for part, ranges in after.items() if part not in before})
 
-    def read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
-        """Some files or folders of a table. No parts give an empty frame with its schema."""
-        if not parts:
+    def read_parts(self, table: str, parts: Parts, days: Days | None = None) -> DataFrame:
+        """Some parts of a table, or at least their rows on `days`. No parts give no rows."""
+        folders = [part for part, ranges in parts.items() if not days or days.overlaps(ranges)]
+        if not folders:
             return small_frame(self.spark, [], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*parts)
+        rows = self.spark.read.schema(self.schemas[table]).parquet(*folders)
+        return days.select(rows, self.times[table]) if days else rows
 
     def begin(self, stamp: datetime | None = None) -> "Run":
         """Start a run on top of the newest finished one. `stamp` defaults to now, in UTC."""
@@ -123,53 +156,77 @@ class Run:
         self.target = target
         self.base = base
         self.stamp = stamp
-        self._tables = {name: list(base.tables.get(name, [])) for name in target.schemas}
+        self._tables = {name: dict(base.tables.get(name, {})) for name in target.schemas}
         self._digested = dict(base.digested)
 
-    def read(self, table: str) -> DataFrame:
-        """The table with this run's changes so far."""
-        return self.target.read_parts(table, self._tables[table])
+    def read(self, table: str, days: Days | None = None) -> DataFrame:
+        """The table with this run's changes so far, or at least its rows on `days`."""
+        return self.target.read_parts(table, self._tables[table], days)
 
-    def is_unwritten(self, table: str) -> bool:
-        """Whether the table has no files, which is known without running a job."""
-        return not self._tables[table]
+    def is_unwritten(self, table: str, days: Days | None = None) -> bool:
+        """Whether the table has no files, or none for `days`. That is known without running a job."""
+        return not any(map((days or Days()).overlaps, self._tables[table].values()))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored."""
+    def count_days(self, table: str, rows: DataFrame) -> DayCounts | None:
+        """How rows that are meant for a table fall on days; None if it is not laid out by day."""
+        return DayCounts.of(rows, self.target.times[table]) if table in self.target.times else None
+
+    def append(self, table: str, rows: DataFrame, counts: DayCounts | None = None) -> DataFrame:
+        """Add rows to a table and return them as stored.
+
+        A caller that has `counts` for these rows, or for more than these, saves a pass over them.
+        """
         folder = f"{self.target.location}/{table}/{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(self.target.schemas[table])).write.parquet(folder)
-        self._tables[table].append(folder)
-        return self.target.read_parts(table, [folder])
+        rows = rows.to(StructType.fromDDL(self.target.schemas[table]))
+        if table in self.target.times and not counts:
+            rows = checkpoint(rows)
+            counts = self.count_days(table, rows)
+        if counts:
+            parts = _write_by_day(rows, self.target.times[table], counts, folder)
+        else:
+            rows.write.parquet(folder)
+            parts = {folder: Days().ranges}
+        self._tables[table] |= parts
+        return self.target.read_parts(table, parts)
 
     def discard(self, table: str) -> None:
         """Empty a table. Its files stay on storage for readers of earlier runs."""
-        self._tables[table] = []
+        self._tables[table] = {}
         self._digested.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         self.discard(table)
-        return self.append(table, rows)
+        return self.append(table, rows, self.count_days(table, rows))
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Store `rows` in place of all stored rows with their keys, and return them as stored.
+    def delete(self, table: str, rows: DataFrame, key: Sequence[str], days: Days | None = None) -> None:
+        """Remove the stored rows that have the key of any of `rows`, and that lie on `days` if given.
 
-        Null keys match each other. Only files that hold a replaced row are written again.
+        Null keys match each other. Only parts that hold such a row are written again.
         """
-        if self.is_unwritten(table):
-            return self.append(table, rows)
-        stored, whole_key = self.read(table), F.struct(*key).alias("_key")
-        written = self.append(table, rows)
-        new_keys = written.select(whole_key)
-        replaced = stored.select(whole_key, "_metadata.file_path").join(new_keys, "_key", "semi")
-        # Spark spells the scheme of a file differently in its rows and in its listings.
-        intact = {urlparse(file).path: unquote(file) for file in stored.inputFiles()}
-        hit = [intact.pop(urlparse(file).path) for (file,) in replaced.drop("_key").distinct().collect()]
+        if self.is_unwritten(table, days):
+            return
+        whole_key = F.struct(*key).alias("_key")
+        doomed = Lookup(rows.select(whole_key).distinct(), ["_key"]).hinted
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        found = self.read(table, days).select(whole_key, folder).join(doomed, "_key", "semi")
+        folders = {_path(unquote(uri)) for (uri,) in found.drop("_key").distinct().collect()}
+        hit = {part: self._tables[table].pop(part) for part in list(self._tables[table]) if _is_in(part, folders)}
         if hit:
-            self._tables[table][:-1] = intact.values()
-            outdated = self.target.read_parts(table, hit).select("*", whole_key)
-            self.append(table, outdated.join(new_keys, "_key", "anti"))
-        return written
+            outdated = self.target.read_parts(table, hit)
+            survivors = outdated.select("*", whole_key).join(doomed, "_key", "anti")
+            self.append(table, survivors, self.count_days(table, outdated))
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], counts: DayCounts | None = None) -> DataFrame:
+        """Store `rows` in place of all stored rows with their keys, and return them as stored.
+
+        In a table that is laid out by day, the key must determine the day.
+        """
+        if not self.is_unwritten(table, counts and counts.days):
+            rows = checkpoint(rows)
+            counts = counts or self.count_days(table, rows)
+            self.delete(table, rows, key, counts and counts.days)
+        return self.append(table, rows, counts)
 
     def refresh_digest(
         self, digest: str, table: str, condense: Callable[[DataFrame], DataFrame]
@@ -179,15 +236,14 @@ class Run:
         `condense` must give the same rows when some of its input has been condensed before, as
         "newest per ship" does. While `table` only grows, just its new files are read.
         """
-        parts, seen = self._tables[table], set(self._digested.get(digest, []))
-        if seen and seen == set(parts):
-            return self.read(digest)
-        if seen and seen < set(parts):
-            inputs = self._tables[digest] + [part for part in parts if part not in seen]
-        else:
-            inputs = parts
+        parts = inputs = self._tables[table]
+        n_seen, seen = self._digested.get(digest, (0, None))
+        if seen == _hash_of(list(parts)[:n_seen]):
+            if n_seen == len(parts):
+                return self.read(digest)
+            inputs = self._tables[digest] | dict(list(parts.items())[n_seen:])
         refreshed = self.replace(digest, condense(self.target.read_parts(table, inputs)))
-        self._digested[digest] = list(parts)
+        self._digested[digest] = len(parts), _hash_of(list(parts))
         return refreshed
 
     def commit(self, summary: Mapping | None = None, marks: Mapping | None = None) -> Commit:
@@ -204,5 +260,37 @@ class Run:
         return commit
 
 
+def changed_days(table: str, earlier: Commit, later: Commit) -> Days:
+    """The days on which a table may differ between two runs, going by their markers alone."""
+    before, after = earlier.tables.get(table, {}), later.tables.get(table, {})
+    either = before | after
+    return Days.covering(days for part in before.keys() ^ after.keys() for days in either[part])
+
+
+def _write_by_day(rows: DataFrame, time: str, counts: DayCounts, folder: str) -> Parts:
+    spark, day = rows.sparkSession, day_number(rows, time)
+    busy, thin = counts.split(min(task_rows(spark), BUSY_SHARE * counts.total))
+    name = F.when(day.isin(busy), day.cast("string")).otherwise("other")
+    rows.withColumn("day", name).write.partitionBy("day").parquet(folder)
+    ranges = {f"day={number}": [(number, number)] for number in busy}
+    ranges["day=other"] = Days.covering(thin.ranges, NOTED_RANGES).ranges
+    return {f"{folder}/{name}": ranges[name] for name in files.list_names(spark, folder)}
+
+
+def _path(uri: str) -> str:
+    """A location without its scheme, which Spark spells differently in rows and in listings."""
+    return uri.partition(":")[2].lstrip("/")
+
+
+def _is_in(part: str, folders: set[str]) -> bool:
+    """Whether a part has files in any of the folders. A seed may be one file, or have folders within."""
+    path = _path(part)
+    return posixpath.dirname(path) in folders or any(f"{folder}/".startswith(f"{path}/") for folder in folders)
+
+
+def _hash_of(parts: Sequence[str]) -> str:
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
 def _now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat()

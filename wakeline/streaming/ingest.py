@@ -1,5 +1,7 @@
 """Loading deliveries as they land in an inbox folder, each once and in order."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,13 @@ from wakeline import schemas
 from wakeline.load.feed import SILVER, Feed
 from wakeline.load.runner import run_load
 from wakeline.load.vessels import typed_reports
+from wakeline.operators.joins import Lookup
 from wakeline.sources import files
-from wakeline.sources.tables import stream_files
+from wakeline.sources.tables import small_frame, stream_files
 from wakeline.sources.target import Target
 from wakeline.streaming.live import follow
 
-DELIVERIES = "deliveries"
+DELIVERY = "delivery"
 
 
 class Ingest:
@@ -22,6 +25,8 @@ class Ingest:
     A delivery is noted, by number and by a fingerprint of its rows, in the commit that publishes
     it. It is therefore skipped if it comes again, be it after a crash, after the loss of the
     stream's checkpoint or because it was sent twice. Other rows under a known number are loaded.
+    So that no list of all deliveries is needed, each first leaves the number of its run in a folder
+    of its own name.
     """
 
     def __init__(self, inbox: str, target: Target, feed: Feed):
@@ -40,20 +45,38 @@ class Ingest:
         """Give each new delivery among `rows` a run of its own, in ascending order."""
         fingerprint = F.sum(F.xxhash64(*schemas.REPORT_COLUMNS).cast("decimal(38,0)")).cast("string")
         for batch_no, content in sorted(rows.groupBy("batch_no").agg(fingerprint).collect()):
-            latest = self.target.latest()
-            loaded, name = latest.marks.get(DELIVERIES, {}), f"{batch_no}:{content}"
-            if name not in loaded:
+            name = f"{batch_no}_{content}"
+            if not self._is_loaded(name):
+                note = {"name": name, "batch_no": batch_no, "run_no": self._announce(name)}
                 delivery = typed_reports(rows.where(F.col("batch_no") == batch_no))
-                note = {"batch_no": batch_no, "run_no": latest.run_no + 1}
-                run_load(delivery, self.target, self.feed, marks={DELIVERIES: {**loaded, name: note}})
+                run_load(delivery, self.target, self.feed, marks={DELIVERY: note})
 
     def published(self) -> DataFrame:
-        """The rows that deliveries have added, each with the `batch_no` that brought it."""
-        rows = self.target.read_parts(SILVER, []).withColumn("batch_no", F.lit(0))
-        for note in self.target.latest().marks.get(DELIVERIES, {}).values():
-            added = self.target.read_written_by(SILVER, note["run_no"])
-            rows = rows.union(added.withColumn("batch_no", F.lit(note["batch_no"])))
-        return rows
+        """The stored rows that bear the stamp of a delivery, each with the `batch_no` that brought it."""
+        stamps = []
+        for run_no in range(1, self.target.latest().run_no + 1):
+            run = self.target.commit_of(run_no)
+            if run.marks.get(DELIVERY, {}).get("run_no") == run_no:
+                stamps.append((datetime.fromisoformat(run.stamp), run.marks[DELIVERY]["batch_no"]))
+        deliveries = small_frame(self.target.spark, stamps, "elt_published_at TIMESTAMP_NTZ, batch_no INT")
+        seeded, parts = (run.tables.get(SILVER, {}) for run in (self.target.commit_of(0), self.target.latest()))
+        written = self.target.read_parts(SILVER, {part: parts[part] for part in parts.keys() - seeded.keys()})
+        return Lookup(deliveries, ["elt_published_at"]).join(written)
+
+    def _is_loaded(self, name: str) -> bool:
+        announced = map(int, files.list_names(self.target.spark, self._attempts(name)))
+        finished = map(self.target.commit_of, filter(self.target.has_run, announced))
+        return any(run.marks.get(DELIVERY, {}).get("name") == name for run in finished)
+
+    def _announce(self, name: str) -> int:
+        """Note that the next run is going to load a delivery, and return that run's number."""
+        run_no = self.target.latest().run_no + 1
+        if not files.exists(self.target.spark, note := f"{self._attempts(name)}/{run_no}"):
+            files.create_text(self.target.spark, note, "")
+        return run_no
+
+    def _attempts(self, name: str) -> str:
+        return f"{self.target.location}/deliveries/{name}"
 
 
 def split_into_deliveries(reports: DataFrame, folder: str) -> list[str]:

@@ -33,10 +33,11 @@ class LiveTable(ABC):
     """
 
     schemas: Mapping[str, str]
+    times: Mapping[str, str] | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
-        self.target = Target(spark, location, self.schemas).create_if_absent()
+        self.target = Target(spark, location, self.schemas, self.times).create_if_absent()
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

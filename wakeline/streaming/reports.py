@@ -33,6 +33,7 @@ class BestReports(LiveTable):
     """The most complete copy ever seen of each report."""
 
     schemas = {"best": schemas.REPORTS}
+    times = {"best": "time"}
 
     def prepare(self, stream):
         return typed_reports(stream).select(*REPORT_COLUMNS)
@@ -76,6 +77,7 @@ class RuleCounts(LiveTable):
     """How many reports of each hour break each rule; `ok` counts those that break none."""
 
     schemas = {"counts": "hour_start TIMESTAMP_NTZ, code STRING, n_rows BIGINT"}
+    times = {"counts": "hour_start"}
     output_mode = "update"
 
     def prepare(self, stream):
@@ -105,6 +107,7 @@ class SlidingSpeeds(LiveTable):
         "windows": "ship_name STRING, window_start TIMESTAMP_NTZ, "
         "n_readings BIGINT, sog_sum DOUBLE, max_sog DOUBLE",
     }
+    times = {"readings": "time_ts", "windows": "window_start"}
     length, slide = HOUR, 15 * MINUTE
 
     def prepare(self, stream):
@@ -121,7 +124,7 @@ class SlidingSpeeds(LiveTable):
         # Readings are summed per slide first, and only those sums are copied to their windows.
         starts = F.sequence(F.col("slide") - (self.length - self.slide), "slide", F.lit(self.slide))
         partial = (
-            append_unseen(run, "readings", batch, "time_ts")
+            append_unseen(run, "readings", batch)
             .groupBy("ship_name", floor_to(epoch_micros("time_ts"), self.slide).alias("slide"))
             .agg(*totals(F.lit(1), "sog", "sog"))
             .withColumn("start", F.explode(starts))
@@ -148,6 +151,7 @@ class SpeedAlerts(LiveTable):
         "limits": "ship_name STRING, speed_limit DOUBLE",
         "alerts": f"{READINGS}, speed_limit DOUBLE",
     }
+    times = {"alerts": "time_ts"}
 
     def __init__(self, spark: SparkSession, location: str, history: DataFrame):
         super().__init__(spark, location)
@@ -161,7 +165,7 @@ class SpeedAlerts(LiveTable):
         return speed_readings(stream)
 
     def apply(self, run, batch):
-        append_unseen(run, "alerts", self._limits.join(batch).where("sog > speed_limit"), "time_ts")
+        append_unseen(run, "alerts", self._limits.join(batch).where("sog > speed_limit"))
 
     def read(self):
         return self.target.read("alerts")

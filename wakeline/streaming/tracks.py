@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.analytics.coverage import extended_sessions
+from wakeline.analytics.coverage import joined_sessions, spans
 from wakeline.analytics.legs import LEG, Move, with_previous_fix
 from wakeline.functions.times import DAY, epoch_micros, floor_to, from_epoch_micros
 from wakeline.functions.values import sum_or_zero
-from wakeline.operators.pruning import Days
+from wakeline.sources.scratch import checkpoint
 from wakeline.streaming.live import LiveTable
 
 SHIP_DAY = ["ship_name", "fix_day"]
@@ -15,21 +15,29 @@ POSITION = "STRUCT<lat: DOUBLE, lon: DOUBLE>"
 
 
 class TrackSessions(LiveTable):
-    """Each ship's stretches of unbroken coverage. Only the sessions are stored, not the fixes."""
+    """Each ship's stretches of unbroken coverage. Only the sessions are stored, not the fixes.
+
+    They are stored cut at midnight and joined when they are read, so that a batch touches only its
+    own days, however long ago a session began.
+    """
 
     schemas = {
-        "sessions": "ship_name STRING, start BIGINT, end BIGINT, n_fixes BIGINT, max_sog DOUBLE"
+        "sessions": "ship_name STRING, fix_day DATE, start BIGINT, end BIGINT, n_fixes BIGINT, max_sog DOUBLE"
     }
+    times = {"sessions": "fix_day"}
 
     def prepare(self, stream):
         return stream.select("ship_name", epoch_micros("time_ts").alias("micros"), "sog")
 
     def apply(self, run, batch):
-        known = run.read("sessions").join(batch.select("ship_name").distinct(), "ship_name", "semi")
-        run.upsert("sessions", extended_sessions(known, batch), ["ship_name"])
+        heard = spans(batch, F.count("*").alias("n_fixes"), F.max("sog").alias("max_sog"))
+        heard = checkpoint(heard.withColumn("fix_day", F.to_date(from_epoch_micros("start"))))
+        counts = run.count_days("sessions", heard)
+        known = run.read("sessions", counts.days).join(heard, SHIP_DAY, "semi")
+        run.upsert("sessions", joined_sessions(known.unionByName(heard), SHIP_DAY), SHIP_DAY, counts)
 
     def read(self):
-        return self.target.read("sessions").select(
+        return joined_sessions(self.target.read("sessions"), ["ship_name"]).select(
             "ship_name",
             from_epoch_micros("start").alias("start_ts"),
             from_epoch_micros("end").alias("end_ts"),
@@ -41,40 +49,34 @@ class TrackSessions(LiveTable):
 class DailyDistances(LiveTable):
     """Each ship's miles per day. A leg counts for the day of its later fix.
 
-    A late fix changes its own day, whose stored fixes are measured again, and at most the first
-    leg of the ship's next day, for which the stored ends of the days suffice.
+    A late fix changes only its own day, whose stored fixes are measured again. The legs from one day
+    to the next are added on reading, from the stored ends of the days.
     """
 
     schemas = {
         "fixes": "ship_name STRING, time_ts TIMESTAMP_NTZ, fix_day DATE, lat DOUBLE, lon DOUBLE",
         "days": "ship_name STRING, fix_day DATE, n_fixes BIGINT, miles_within DOUBLE, "
-        f"first {POSITION}, last {POSITION}, miles DOUBLE",
+        f"first {POSITION}, last {POSITION}",
     }
+    times = {"fixes": "time_ts", "days": "fix_day"}
 
     def prepare(self, stream):
         return stream.selectExpr("ship_name", "time_ts", "date(time_ts) AS fix_day", "lat", "lon")
 
     def apply(self, run, batch):
-        is_first_batch = run.is_unwritten("fixes")
-        affected = arrived = run.append("fixes", batch)
-        ship_days = arrived.select(*SHIP_DAY).distinct()
-        if not is_first_batch:
-            same_days = run.read("fixes").where(Days.of(arrived, "fix_day").may_hold("time_ts"))
-            affected = same_days.join(ship_days, SHIP_DAY, "semi")
-        other_days = (
-            run.read("days")
-            .join(ship_days.select("ship_name"), "ship_name", "semi")
-            .join(ship_days, SHIP_DAY, "anti")
-        )
+        counts = run.count_days("fixes", batch)
+        has_new_days_only = run.is_unwritten("fixes", counts.days)
+        affected = run.append("fixes", batch, counts)
+        if not has_new_days_only:
+            affected = run.read("fixes", counts.days).join(affected.select(*SHIP_DAY).distinct(), SHIP_DAY, "semi")
+        run.upsert("days", _measured_days(affected), SHIP_DAY, counts)
+
+    def read(self):
         # The window holds one row per day of a ship.
         day_before = F.lag("last").over(Window.partitionBy("ship_name").orderBy("fix_day"))
-        days = _measured_days(affected).unionByName(other_days, allowMissingColumns=True)
         miles = F.col("miles_within") + F.zeroifnull(Move("before", "first").miles)
-        changed = days.withColumn("before", day_before).where(~miles.eqNullSafe(F.col("miles")))
-        run.upsert("days", changed.withColumn("miles", miles), SHIP_DAY)
-
-    def read(self):
-        return self.target.read("days").select(*SHIP_DAY, "n_fixes", "miles")
+        days = self.target.read("days").withColumn("before", day_before)
+        return days.select(*SHIP_DAY, "n_fixes", miles.alias("miles"))
 
 
 def _measured_days(fixes: DataFrame) -> DataFrame:
