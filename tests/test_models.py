@@ -28,6 +28,15 @@ ASOF JOIN silver_positions t ON c.ship_name = t.ship_name AND c.time_ts + INTERV
 WHERE c.sog >= 2 AND c.cog IS NOT NULL AND c.time_ts >= '2024-03-09'
   AND t.time_ts <= c.time_ts + INTERVAL 30 MINUTE"""
 
+FINISHED_APPROACHES = """
+WITH rests AS (FROM silver_positions WHERE sog < 0.5)
+SELECT f.ship_name, f.time_ts, d.time_ts AS depart_ts, a.time_ts AS arrive_ts, [d.lat, d.lon, a.lat, a.lon] AS ends
+FROM silver_positions f
+ASOF JOIN rests d ON f.ship_name = d.ship_name AND f.time_ts > d.time_ts
+ASOF JOIN rests a ON f.ship_name = a.ship_name AND f.time_ts < a.time_ts
+WHERE f.sog >= 2"""
+HOUR = timedelta(hours=1)
+
 
 def assert_tight_groups(features: np.ndarray, labels: np.ndarray, unexplained: float) -> None:
     scores = (features - features.mean(axis=0)) / features.std(axis=0)
@@ -41,12 +50,24 @@ def assert_tight_groups(features: np.ndarray, labels: np.ndarray, unexplained: f
 def test_motion_states_are_tight_and_the_saved_model_repeats_them(spark, medium_dir, tmp_path):
     complete = fixes(spark, medium_dir).dropna(subset=clusters.MOTION_FEATURES)
     states = learning.motion_state_clusters(spark, medium_dir, str(tmp_path))
-    again = PipelineModel.load(str(tmp_path / "model")).transform(complete)
+    again = PipelineModel.load(str(tmp_path / "1" / "model")).transform(complete)
     assert rows_of(states) == rows_of(again, *states.columns)
     table = np.array(rows_of(again, *clusters.MOTION_FEATURES, "state_no"))
     assert_tight_groups(np.log1p(np.abs(table[:, :3])), table[:, 3].astype(int), 0.35)
 
 
+def test_a_model_can_be_saved_again_and_applied_later_to_other_data(spark, small_dir, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        learning.motion_state_clusters(spark, awkward_dir, str(tmp_path), train=False)
+    for data_dir in (awkward_dir, small_dir):
+        learning.motion_state_clusters(spark, data_dir, str(tmp_path))
+    applied = learning.motion_state_clusters(spark, awkward_dir, str(tmp_path), train=False)
+    complete = fixes(spark, awkward_dir).dropna(subset=clusters.MOTION_FEATURES)
+    by_newest = PipelineModel.load(str(tmp_path / "2" / "model")).transform(complete)
+    assert rows_of(applied) == rows_of(by_newest, *applied.columns)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["1", "2"]
+
+
 def test_behaviour_groups_are_tight(spark, medium_dir):
     groups = learning.ship_behaviour_clusters(spark, medium_dir).toArrow()
     described = """
@@ -105,9 +126,9 @@ def test_forecasts_land_near_their_targets(spark, medium_dir, tmp_path):
     assert [row[:3] for row in forecasts] == [case[:3] for case in cases]
     error = statistics.median(miles(*row[3:], *case[5:]) for row, case in zip(forecasts, cases, strict=True))
     assert error < statistics.median(miles(*case[3:]) for case in cases) / 10
-    quality = json.loads((tmp_path / "quality.json").read_text())
+    quality = json.loads((tmp_path / "1" / "quality.json").read_text())
     assert quality["model_error_miles"] == pytest.approx(error, rel=0.05)
-    assert PipelineModel.load(str(tmp_path / "model")).stages
+    assert PipelineModel.load(str(tmp_path / "1" / "model")).stages
 
 
 def test_forecasts_do_not_depend_on_later_fixes(spark, medium_dir, tmp_path):
@@ -145,7 +166,9 @@ def test_arrivals_are_predicted_from_past_voyages(spark, tmp_path):
     assert len(predictions) == 2 * 59 + 1
     for row in predictions:
         if row.ship_name == "Stranger":
-            assert set(row[2:]) == {None}
+            assert row.chance is None
+            assert miles(-40, 20, row.bound_lat, row.bound_lon) == pytest.approx(8 * row.hours_to_go)
+            assert row.hours_to_go == pytest.approx(3)
         else:
             assert (row.bound_lat, row.bound_lon) == pytest.approx(goals[row.ship_name])
             assert abs(row.expected_arrival_ts - at(6 * 3600)) < timedelta(minutes=1)
@@ -154,11 +177,23 @@ def test_arrivals_are_predicted_from_past_voyages(spark, tmp_path):
     assert again.agg(F.min("place.lon")).first()[0] == pytest.approx(1.1)
 
 
-def test_arrival_times_beat_the_baseline_on_published_fixes(spark, medium_dir, tmp_path):
-    learning.arrival_time_model(spark, medium_dir, str(tmp_path))
-    quality = json.loads((tmp_path / "quality.json").read_text())
-    assert quality["right_place_share"] > 0.5
-    assert quality["model_error_hours"] < quality["baseline_error_hours"] / 2
+def test_arrival_times_beat_the_baseline_on_all_held_out_fixes_of_finished_voyages(spark, large_dir):
+    predicted = {row[:2]: row for row in learning.arrival_time_model(spark, large_dir).collect()}
+    under_way = fixes(spark, large_dir).where("sog >= 2").where(F.col("time_ts") >= timestamp_literal(TRAIN_BEFORE))
+    assert sorted(predicted) == rows_of(under_way, "ship_name", "time_ts")
+    assert all(None not in (row.bound_lat, row.expected_arrival_ts) for row in predicted.values())
+
+    between_rests = map(dict.values, run_sql(FINISHED_APPROACHES, large_dir).to_pylist())
+    approaches = [
+        (ship, time, arrival, ends)
+        for ship, time, departure, arrival, ends in between_rests
+        if 5 < miles(*ends) <= 100 * (arrival - departure) / HOUR
+    ]
+    usual = statistics.median(arrival - time for _, time, arrival, _ in approaches if arrival < TRAIN_BEFORE)
+    held_out = [(predicted[ship, time], *truth) for ship, time, *truth in approaches if time >= TRAIN_BEFORE]
+    error = statistics.median(abs(row.expected_arrival_ts - arrival) for row, arrival, _ in held_out)
+    assert error < statistics.median(abs(row.time_ts + usual - arrival) for row, arrival, _ in held_out) / 2
+    assert statistics.mean(miles(row.bound_lat, row.bound_lon, *ends[2:]) <= 5 for row, _, ends in held_out) > 0.5
 
 
 def test_lanes_join_both_directions_part_by_shape_and_expose_a_stray(spark, either_size):
@@ -176,6 +211,19 @@ def test_lanes_join_both_directions_part_by_shape_and_expose_a_stray(spark, eith
     assert rows_of(members.drop("lane")) == [(1, ["Elsewhere"]), (4, ["Northern"]), (6, ["Direct", "Stray"])]
     strays = rows_of(found.where("off_lane"), "kind", "off_lane_miles")
     assert strays == [("Stray", pytest.approx(9, abs=0.2))]
+    assert rows_of(found.where("off_lane IS NULL"), "kind") == [("Elsewhere",)]
+
+
+def test_two_close_busy_lanes_stay_apart_and_their_strays_are_flagged(spark):
+    rng, west, east = random.Random(6), (0.12, 10.02), (0.12, 11.02)
+    bulges = {f"Usual {n}": rng.gauss(3 * (n % 2), 0.5) for n in range(400)}
+    bulges |= {"Between 0": 1.4, "Between 1": 1.6, "Stray 0": -3.5, "Stray 1": 7.0}
+    rows = [row for ship, bulge in bulges.items() for row in voyage(ship, 0, west, east, bulge)]
+    found = lanes.voyage_lanes(fixes_frame(spark, *rows)).collect()
+    south, north = ({row.lane for row in found if abs(bulges[row.ship_name] - centre) < 1.2} for centre in (0, 3))
+    assert len(south) == len(north) == 1 and south != north
+    flagged = {row.ship_name for row in found if row.off_lane}
+    assert flagged >= {"Stray 0", "Stray 1"} and len(flagged) < 10
 
 
 def test_every_published_voyage_gets_one_lane(spark, medium_dir):

@@ -88,7 +88,7 @@ def vector_position(x: ColumnLike, y: ColumnLike, z: ColumnLike) -> tuple[Column
     return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
 
 
-def grid_index(degrees: ColumnLike, cells_per_degree: int) -> Column:
+def grid_index(degrees: ColumnLike, cells_per_degree: float) -> Column:
     """The number of the grid row or column that holds a latitude or longitude."""
     return F.floor(as_column(degrees) * cells_per_degree).cast("int")
 

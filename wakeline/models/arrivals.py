@@ -3,42 +3,48 @@
 Past voyages show which resting places are reached from each sea area. A logistic regression ranks
 those candidates for a fix by how well its course points at them, by the detour that they imply
 from where the ship set out, by their distance and by their popularity. The time to go is the
-distance at the ship's present speed, stretched by the factor that past approaches showed.
+distance at the ship's present speed, stretched by the median factor that past approaches showed. A
+long silence may hide a call that nobody saw, but no approach is left out for seeming too slow.
+
+In waters that no past voyage crossed, the candidates are the busiest places of a wider area. Where
+even that has none, the ship is taken to hold its course and speed for the usual time to go.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import Move, is_under_way
 from wakeline.analytics.passages import SHORTEST_VOYAGE_MILES, between_rests, is_voyage
-from wakeline.functions.geo import angle_change, grid_index, initial_bearing
+from wakeline.functions.geo import angle_change, destination, grid_index, initial_bearing
 from wakeline.functions.times import HOUR, epoch_micros, from_epoch_micros, timestamp_literal
 from wakeline.functions.values import holds
-from wakeline.models.fitting import fit, formula_model, median, report_quality
+from wakeline.models.fitting import fit, formula_model, is_saved, median, report_quality, saved_or_fitted
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import top_per_key
 from wakeline.sources.scratch import checkpoint_measured, materialize
 
-AREA = ["area_y", "area_x"]
-AREAS_PER_DEGREE = 1
+# The widths in degrees of the areas around a fix, in the order in which they are tried.
+AREA_DEGREES = (1, 4, 16)
+WIDE_AREA_PLACES = 64
 PLACES_PER_DEGREE = 4
 FEATURES = ["off_course", "detour", "distance", "popularity"]
 STEPS_PER_UNIT = 4
 
-# An approach that took longer than this many times its distance at speed was not seen to its end.
-LONGEST_STRETCH = 3.0
+# The time to go that is assumed before any voyage has been seen.
+DEFAULT_HOURS = 6.0
 
 TO_ARRIVAL, TO_PLACE = Move(end="arrival"), Move(end="place")
 
 
 @dataclass(frozen=True)
 class ArrivalModel:
-    """The places reached from each area, and the model that ranks them."""
+    """The places reached from each area, and the model that ranks them and knows the `usual_hours` to go."""
 
     places: DataFrame
     ranking: PipelineModel
@@ -46,25 +52,8 @@ class ArrivalModel:
     @classmethod
     def train(cls, approaches: DataFrame, folder: str) -> "ArrivalModel":
         """Learn from fixes whose `arrival` is known, and save the model in `folder`."""
-        _places_by_area(approaches).write.parquet(f"{folder}/places")
-        places = approaches.sparkSession.read.parquet(f"{folder}/places")
-        # Examples with nearly equal features are pooled, so fitting iterates over a small table.
-        pooled = [(F.rint(F.col(name) * STEPS_PER_UNIT) / STEPS_PER_UNIT).alias(name) for name in FEATURES]
-        examples, seen = checkpoint_measured(
-            _candidates(approaches, places, "inner")
-            .groupBy(*pooled, _is_right_place().cast("double").alias("label"))
-            .count(),
-            both_labels=F.min("label") < F.max("label"),
-        )
-        if seen["both_labels"]:
-            logistic = GeneralizedLinearRegression(
-                family="binomial", weightCol="count", predictionCol="chance", regParam=1e-3, tol=1e-2
-            )
-            ranking = fit(logistic, examples, FEATURES)
-        else:
-            ranking = formula_model(chance="exp(-off_course)")
-        ranking.save(f"{folder}/model")
-        return cls(places, ranking)
+        places = materialize(_places_by_area(approaches), f"{folder}/places")
+        return cls(places, saved_or_fitted(places.sparkSession, folder, lambda: _fit_ranking(approaches, places)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ArrivalModel":
@@ -72,14 +61,17 @@ class ArrivalModel:
         return cls(spark.read.parquet(f"{folder}/places"), PipelineModel.load(f"{folder}/model"))
 
     def predict(self, fixes: DataFrame) -> DataFrame:
-        """Add the likeliest `place`, its `chance` and `hours_to_go`; null in unknown waters."""
-        ranked = self.ranking.transform(_candidates(fixes, self.places, "left"))
-        ranked = ranked.select(*fixes.columns, F.col("place").alias("best"), "stretch", "chance")
+        """Add the likeliest `place` and `hours_to_go`, with the `chance` of it unless the waters are unknown."""
+        ranked = self.ranking.transform(_candidates(_in_known_area(fixes, self.places), self.places, "left"))
+        ranked = ranked.select(*fixes.columns, F.col("place").alias("best"), "stretch", "chance", "usual_hours")
         likeliest = top_per_key(ranked, ["micros", "ship_name"], [F.desc("chance"), F.asc("best")])
-        return likeliest.withColumn("place", F.col("best")).withColumns(
+        run = F.when(F.isnotnull("cog"), F.expr("sog * usual_hours")).otherwise(0)
+        lat, lon = destination("lat", "lon", F.zeroifnull("cog"), run)
+        return likeliest.withColumns(
             {
-                "chance": F.when(F.isnotnull("place"), F.col("chance")),
-                "hours_to_go": F.col("stretch") * TO_PLACE.miles / F.col("sog"),
+                "place": F.coalesce("best", F.struct(lat.alias("lat"), lon.alias("lon"))),
+                "chance": F.when(F.isnotnull("best"), F.col("chance")),
+                "hours_to_go": F.coalesce(F.col("stretch") * Move(end="best").miles / F.col("sog"), "usual_hours"),
             }
         )
 
@@ -87,24 +79,24 @@ class ArrivalModel:
 def predict_arrivals(fixes: DataFrame, train_before: datetime, model_folder: str) -> DataFrame:
     """Learn from voyages that ended before `train_before`; predict for all later fixes under way.
 
-    Saves the model in `model_folder`, with its quality on the later voyages whose end was seen.
+    Saves the model in `model_folder`, with its quality on all later fixes of finished voyages.
     """
     under_way = materialize(fixes_under_way(fixes))
     cutoff = epoch_micros(timestamp_literal(train_before))
     past = under_way.where(F.col("arrival.micros") < cutoff)
-    model = ArrivalModel.train(past, model_folder)
+    if is_saved(fixes.sparkSession, model_folder):
+        model = ArrivalModel.load(fixes.sparkSession, model_folder)
+    else:
+        model = ArrivalModel.train(past, model_folder)
     predictions = materialize(model.predict(under_way.where(F.col("micros") >= cutoff)))
 
-    held_out = predictions.where("arrival IS NOT NULL").withColumn(
-        "usual_hours", past.agg(median(TO_ARRIVAL.hours)).scalar()
-    )
     figures = {
         "n_fixes": F.count("*"),
         "right_place_share": F.avg(holds(_is_right_place()).cast("int")),
         "model_error_hours": median(F.abs(F.col("hours_to_go") - TO_ARRIVAL.hours)),
         "baseline_error_hours": median(F.abs(F.col("usual_hours") - TO_ARRIVAL.hours)),
     }
-    report_quality(held_out, figures, model_folder)
+    report_quality(predictions.where("arrival IS NOT NULL"), figures, model_folder)
     arrival_micros = F.col("micros") + (F.col("hours_to_go") * HOUR).cast("long")
     return predictions.select(
         "ship_name",
@@ -118,17 +110,14 @@ def predict_arrivals(fixes: DataFrame, train_before: datetime, model_folder: str
 
 
 def fixes_under_way(fixes: DataFrame) -> DataFrame:
-    """Fixes under way with their `departure`, and their `arrival` if the approach was seen."""
-    was_seen = is_voyage() & _stretch().between(1 / LONGEST_STRETCH, LONGEST_STRETCH)
+    """Fixes under way with their `departure`, and their `arrival` if the voyage is finished."""
     return (
         between_rests(fixes)
         .where(is_under_way())
         .select(
             *["ship_name", "micros", "lat", "lon", "sog", "departure"],
             F.coalesce("cog", initial_bearing(*Move(start="previous").ends)).alias("cog"),
-            F.when(was_seen, F.col("arrival")).alias("arrival"),
-            grid_index("lat", AREAS_PER_DEGREE).alias("area_y"),
-            grid_index("lon", AREAS_PER_DEGREE).alias("area_x"),
+            F.when(is_voyage(), F.col("arrival")).alias("arrival"),
         )
     )
 
@@ -141,22 +130,61 @@ def _is_right_place() -> Column:
     return Move("place", "arrival").miles <= SHORTEST_VOYAGE_MILES
 
 
+def _area(degrees: int) -> Column:
+    cell = [grid_index(axis, 1 / degrees).alias(axis) for axis in ("lat", "lon")]
+    return F.struct(F.lit(degrees).alias("degrees"), *cell)
+
+
 def _places_by_area(approaches: DataFrame) -> DataFrame:
     cell = [grid_index(f"arrival.{axis}", PLACES_PER_DEGREE) for axis in ("lat", "lon")]
     centre = F.struct(F.avg("arrival.lat").alias("lat"), F.avg("arrival.lon").alias("lon"))
-    return (
-        approaches.groupBy(*AREA, *cell)
+    places = (
+        approaches.withColumn("area", F.explode(F.array(*map(_area, AREA_DEGREES))))
+        .groupBy("area", *cell)
         .agg(
             centre.alias("place"),
             F.count_distinct("ship_name", "arrival.micros").alias("n_voyages"),
-            F.exp(F.avg(F.log(_stretch()))).alias("stretch"),
+            F.coalesce(median(_stretch()), F.lit(1.0)).alias("stretch"),
         )
-        .select(*AREA, "place", "n_voyages", "stretch")
     )
+    popularity = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("n_voyages"), "place"))
+    is_candidate = (F.col("area.degrees") == AREA_DEGREES[0]) | (popularity <= WIDE_AREA_PLACES)
+    return places.withColumn("kept", is_candidate).where("kept").select("area", "place", "n_voyages", "stretch")
+
+
+def _in_known_area(fixes: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the narrowest `area` around each fix that has places, or else the widest."""
+    known = Lookup(places.select("area", F.lit(True).alias("known")).distinct(), ["area"])
+
+    def widened(rows: DataFrame, degrees: int) -> DataFrame:
+        area = F.when(F.col("known"), F.col("area")).otherwise(_area(degrees))
+        return known.join(rows, "left").withColumn("area", area).drop("known")
+
+    return reduce(widened, AREA_DEGREES[1:], fixes.withColumn("area", _area(AREA_DEGREES[0])))
+
+
+def _fit_ranking(approaches: DataFrame, places: DataFrame) -> PipelineModel:
+    # Examples with nearly equal features are pooled, so fitting iterates over a small table.
+    pooled = [(F.rint(F.col(name) * STEPS_PER_UNIT) / STEPS_PER_UNIT).alias(name) for name in FEATURES]
+    examples, seen = checkpoint_measured(
+        _candidates(approaches.withColumn("area", _area(AREA_DEGREES[0])), places, "inner")
+        .groupBy(*pooled, _is_right_place().cast("double").alias("label"))
+        .count(),
+        both_labels=F.min("label") < F.max("label"),
+    )
+    if seen["both_labels"]:
+        logistic = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", predictionCol="chance", regParam=1e-3, tol=1e-2
+        )
+        ranking = fit(logistic, examples, FEATURES)
+    else:
+        ranking = formula_model(chance="exp(-off_course)")
+    usual_hours = approaches.agg(median(TO_ARRIVAL.hours)).first()[0] or DEFAULT_HOURS
+    return PipelineModel([*ranking.stages, *formula_model(usual_hours=f"{usual_hours!r}D").stages])
 
 
 def _candidates(fixes: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Each fix once per place that is reached from its area, with the `FEATURES` of that pair."""
+    """Each fix once per place that is reached from its `area`, with the `FEATURES` of that pair."""
     via_here = Move(start="departure").miles + TO_PLACE.miles
     features = {
         "off_course": F.abs(angle_change("cog", initial_bearing(*TO_PLACE.ends))),
@@ -164,5 +192,5 @@ def _candidates(fixes: DataFrame, places: DataFrame, how: str) -> DataFrame:
         "distance": TO_PLACE.miles,
         "popularity": F.col("n_voyages"),
     }
-    paired = Lookup(places, AREA).join(fixes, how)
+    paired = Lookup(places, ["area"]).join(fixes, how)
     return paired.withColumns({name: F.log1p(F.zeroifnull(value)) for name, value in features.items()})

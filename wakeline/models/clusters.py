@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import is_resting
-from wakeline.models.fitting import fit, formula_model
+from wakeline.models.fitting import fit, formula_model, saved_or_fitted
 from wakeline.session import concurrently
 from wakeline.sources.scratch import checkpoint, checkpoint_measured
 
@@ -23,8 +23,8 @@ def motion_states(fixes: DataFrame, model_folder: str, n_states: int = 4) -> Dat
     """Label each fix that has a speed, a turn and a change of speed with a learned `state_no`."""
     complete = fixes.dropna(subset=MOTION_FEATURES)
     features = {name: f"log1p(abs({name}))" for name in MOTION_FEATURES}
-    model = fit_groups(complete, features, n_states, "state_no")
-    model.save(f"{model_folder}/model")
+    learn = partial(fit_groups, complete, features, n_states, "state_no")
+    model = saved_or_fitted(fixes.sparkSession, model_folder, learn)
     return model.transform(complete).select("ship_name", "time_ts", "state_no")
 
 
@@ -42,8 +42,8 @@ def behaviour_groups(
         )
         .where(F.col("n_speeds") >= min_speeds)
     )
-    model = fit_groups(ships, {name: name for name in BEHAVIOUR_FEATURES}, n_groups, "group_no")
-    model.save(f"{model_folder}/model")
+    learn = partial(fit_groups, ships, {name: name for name in BEHAVIOUR_FEATURES}, n_groups, "group_no")
+    model = saved_or_fitted(fixes.sparkSession, model_folder, learn)
     return model.transform(ships).select("ship_name", *BEHAVIOUR_FEATURES, "group_no")
 
 

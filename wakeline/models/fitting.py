@@ -1,13 +1,17 @@
-"""What the models share: fitting on named columns, and keeping the outcome."""
+"""What the models share: fitting on named columns, and keeping the outcome.
+
+A function that takes a `model_folder` applies the model that lies there. Only if there is none does it
+learn one, and save it.
+"""
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.sources import files
@@ -28,20 +32,54 @@ def formula_model(**outputs: str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")])
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[str], **labels: str) -> PipelineModel:
+def fit_least_squares(
+    examples: DataFrame, features: Sequence[str], weight: Column | float = 1.0, **labels: str
+) -> PipelineModel:
     """A linear model with one output per keyword, which names the column that it learns.
 
     One aggregation yields the normal equations of all outputs, and the model is plain SQL, so
     neither fitting nor applying it leaves generated code. Without examples it predicts zero.
     """
     terms = ["1D", *features]
-    sums = [f"array({', '.join(f'sum({a} * {b})' for b in [*terms, *labels.values()])})" for a in terms]
-    moments = np.nan_to_num(np.array(examples.selectExpr(*sums).first(), dtype=float))
+    sums = [f"array({', '.join(f'sum(_weight * {a} * {b})' for b in [*terms, *labels.values()])})" for a in terms]
+    weighted = examples.withColumn("_weight", F.lit(weight))
+    moments = np.nan_to_num(np.array(weighted.selectExpr(*sums).first(), dtype=float))
     weights = np.linalg.lstsq(moments[:, : len(terms)], moments[:, len(terms) :], rcond=1e-10)[0]
     formulas = [" + ".join(map("{!r}D * {}".format, column, terms)) for column in weights.T.tolist()]
     return formula_model(**dict(zip(labels, formulas, strict=True)))
 
 
+def robust_weight(residual: Column, scale: float) -> Column:
+    """Cauchy's weight, under which every example counts but a wild one cannot drag the fit along."""
+    return 1 / (1 + F.pow(residual / scale, 2))
+
+
+def version_folder(spark: SparkSession, folder: str, new: bool) -> str:
+    """Within `folder`, the place for a `new` version of a model, or else that of the newest saved one."""
+    versions = sorted(int(name) for name in files.list_names(spark, folder) if name.isdecimal())
+    if new:
+        return f"{folder}/{max(versions, default=0) + 1}"
+    for version in reversed(versions):
+        if is_saved(spark, f"{folder}/{version}"):
+            return f"{folder}/{version}"
+    raise FileNotFoundError(f"The folder {folder} holds no saved model")
+
+
+def is_saved(spark: SparkSession, folder: str) -> bool:
+    """Whether a whole model lies in the folder."""
+    return files.exists(spark, f"{folder}/model")
+
+
+def saved_or_fitted(spark: SparkSession, folder: str, fit_model: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model in `folder`. If there is none, one is fitted and appears there whole or not at all."""
+    if is_saved(spark, folder):
+        return PipelineModel.load(f"{folder}/model")
+    model = fit_model()
+    model.save(f"{folder}/unfinished")
+    files.move(spark, f"{folder}/unfinished", f"{folder}/model")
+    return model
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest number to a non-null `value` in [low, high]."""
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
@@ -53,8 +91,9 @@ def median(value: Column | str) -> Column:
 
 
 def report_quality(held_out: DataFrame, figures: Mapping[str, Column], folder: str) -> dict:
-    """Aggregate held-out predictions, log the figures and keep them in `folder/quality.json`."""
+    """Aggregate held-out predictions and log the figures. A model's first ones stay in `folder/quality.json`."""
     measured = held_out.agg(*[figure.alias(name) for name, figure in figures.items()]).first().asDict()
     logger.info("held-out quality of the model in %s: %s", folder, measured)
-    files.create_text(held_out.sparkSession, f"{folder}/quality.json", json.dumps(measured))
+    if not files.exists(held_out.sparkSession, report := f"{folder}/quality.json"):
+        files.create_text(held_out.sparkSession, report, json.dumps(measured))
     return measured

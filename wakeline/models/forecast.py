@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.analytics.legs import FASTEST_KNOTS, LEG, LONGEST_PAUSE, POINT, Move, is_under_way, ship_tracks
 from wakeline.functions.geo import destination, great_circle_miles, initial_bearing
 from wakeline.functions.times import MINUTE, SECOND, epoch_micros, from_epoch_micros, timestamp_literal
-from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality
+from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality, robust_weight, saved_or_fitted
 from wakeline.operators.joins import as_of_join
 from wakeline.operators.scans import Previous
 from wakeline.sources.scratch import materialize
@@ -29,6 +29,7 @@ SHORTEST_LEG = 20 * SECOND
 
 # A velocity further than this from the reported one is a fault or a manoeuvre, not noise.
 OUTLIER_KNOTS = 3.0
+NOISE_KNOTS = 1.0
 
 
 def forecast_positions(fixes: DataFrame, train_before: datetime, model_folder: str) -> DataFrame:
@@ -38,8 +39,8 @@ def forecast_positions(fixes: DataFrame, train_before: datetime, model_folder: s
     """
     cases = materialize(forecast_cases(fixes))
     cutoff = epoch_micros(timestamp_literal(train_before))
-    model = fit_forecast_model(cases.where(F.col("target.micros") < cutoff))
-    model.save(f"{model_folder}/model")
+    past = cases.where(F.col("target.micros") < cutoff)
+    model = saved_or_fitted(fixes.sparkSession, model_folder, lambda: fit_forecast_model(past))
     forecasts = apply_forecast_model(model, cases.where(F.col("micros") >= cutoff))
 
     miss = great_circle_miles("forecast_lat", "forecast_lon", "target.lat", "target.lon")
@@ -88,10 +89,10 @@ def forecast_cases(fixes: DataFrame) -> DataFrame:
 
 
 def fit_forecast_model(cases: DataFrame) -> PipelineModel:
-    """Learn the corrections `along` and `across` the reported course, in knots."""
+    """Learn from every case the corrections `along` and `across` the reported course, in knots."""
     errors = _velocity_difference("true", AHEAD.knots, initial_bearing(*AHEAD.ends))
-    ordinary = cases.withColumns(errors).where(F.hypot(*errors) <= OUTLIER_KNOTS)
-    return fit_least_squares(ordinary, FEATURES, along="true_along", across="true_across")
+    weight = robust_weight(F.hypot(*errors), NOISE_KNOTS)
+    return fit_least_squares(cases.withColumns(errors), FEATURES, weight, along="true_along", across="true_across")
 
 
 def apply_forecast_model(model: PipelineModel, cases: DataFrame) -> DataFrame:

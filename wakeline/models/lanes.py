@@ -1,15 +1,15 @@
 """Learning the shipping lanes, and finding the voyages that leave them.
 
 Voyage ends that lie close together form a harbour, and the voyages between two harbours, in either
-direction, form a route. A voyage's shape is how far beside the direct line it passes each of a few
-gates along the way. At every gate, voyages that pass close to each other form a channel. A route
-has one lane per well-used channel at the gate where it is most divided. A voyage is off its lane if
-at some gate it passes outside all well-used channels.
+direction, form a route. A voyage's shape is how far beside the direct line it passes each of a row of
+gates. The shapes of a route are clustered by k-medians, starting from the peaks of traffic at the gate
+where it is most divided, so lanes stay apart even where stray voyages fill the water between them.
+A voyage is off its lane if it gets much further from the lane's centre than the lane's voyages do.
 
-No step compares all voyages of a route with each other: channels come from sorting by offset.
+No step compares voyages with each other, and every voyage has a say in its lane's centre.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.faults import is_impossible
@@ -18,60 +18,56 @@ from wakeline.analytics.passages import PASSAGE, between_rests, is_voyage
 from wakeline.functions.geo import grid_index, initial_bearing, wrapped_grid_column
 from wakeline.functions.times import from_epoch_micros
 from wakeline.functions.values import holds
+from wakeline.models.fitting import median
+from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import top_per_key
-from wakeline.operators.scans import Previous
-from wakeline.operators.sequences import derived_sequences
 from wakeline.operators.spatial import patches
-from wakeline.sources.scratch import checkpoint
+from wakeline.sources.scratch import checkpoint, materialize
 
 HARBOUR_CELLS_PER_DEGREE = 20
-SECTIONS = 10
-CHANNEL_GAP_MILES = 2.0
-WELL_USED_VOYAGES = 3
+SECTIONS = 16
+REFINEMENTS = 2
+
+# Traffic across a gate is counted in strips. A lane is a peak of it that is this many strips wide.
+STRIP_MILES = 0.25
+LANE_STRIPS = 4
+LANE_SHARE = 0.05
+FEWEST_VOYAGES = 3
+
+# A voyage is off lane beyond this many times its lane's spread, but never within the margin.
+STRAY_SPREADS = 4.0
+LANE_MARGIN_MILES = 1.0
 
 VOYAGE = ["ship_name", "depart_ts"]
 GATE = ["route", "gate"]
 
 
 def voyage_lanes(fixes: DataFrame) -> DataFrame:
-    """Each voyage with its `lane`, the lane's size, and whether and how far it went off lane.
+    """Each voyage with its `lane`, the lane's size and spread, and whether and how far it went off lane.
 
-    `off_lane_miles` is the greatest distance from the nearest well-used channel. It is null where
-    too few voyages were seen to say what is usual.
+    `off_lane_miles` is the greatest distance from the lane's centre, and `lane_spread_miles` the median
+    of that over the lane. They and `off_lane` are null unless the voyage was seen at a gate where enough
+    voyages of its lane were. A voyage that cannot be put in a lane has the name of its route for one.
     """
-    shapes = checkpoint(_shapes(fixes))
-    routed = checkpoint(_with_routes(shapes))
-    crossings = checkpoint(_with_channels(routed))
-    channels = (
-        crossings.groupBy(*GATE, "channel")
-        .agg(F.count("*").alias("n_voyages"), F.max("offset").alias("far_side"))
-        .where(F.col("n_voyages") >= WELL_USED_VOYAGES)
-    )
-    # Channels are at least a gap apart, so the width of the sea bounds their number at a gate.
-    gates = channels.groupBy(*GATE).agg(
-        F.sort_array(F.collect_list(F.struct("n_voyages", "channel", "far_side")), False).alias("usual"),
-        F.sum("n_voyages").alias("n_voyages"),
+    routed = materialize(_with_routes(checkpoint(_shapes(fixes))))
+    crossings = routed.select(*VOYAGE, "route", F.inline("crossings"))
+    centres = _peaks(crossings)
+    for _ in range(REFINEMENTS):
+        members = crossings.join(_nearest_lanes(crossings, centres), VOYAGE)
+        centres = members.groupBy(*GATE, "lane").agg(median("offset").alias("centre"), F.count("*").alias("n_seen"))
+        centres = centres.where(F.col("n_seen") >= FEWEST_VOYAGES)
+    laned = materialize(
+        routed.drop("crossings")
+        .join(_nearest_lanes(crossings, centres), VOYAGE, "left")
+        .withColumn("lane", F.coalesce("lane", "route"))
     )
-    most_divided = [F.size("usual").desc(), F.desc("n_voyages"), F.asc("gate")]
-    gates = top_per_key(gates, ["route"], most_divided, SECTIONS)
-
-    gaps = F.expr("transform(usual, c -> greatest(c.channel - offset, offset - c.far_side, 0))")
-    nearest = F.expr("array_position(gaps, array_min(gaps))")
-    verdicts = (
-        crossings.join(gates, GATE)
-        .withColumn("gaps", gaps)
-        .groupBy(*VOYAGE)
-        .agg(
-            F.max(F.when(F.col("place") == 1, nearest)).alias("branch"),
-            F.max(F.array_min("gaps")).alias("off_lane_miles"),
-        )
+    lanes = laned.groupBy("lane").agg(
+        F.count("*").alias("lane_voyages"), median("off_lane_miles").alias("lane_spread_miles")
     )
-    lane = F.concat_ws("#", "route", F.coalesce("branch", F.lit(1)))
-    laned = checkpoint(routed.drop("crossings").join(verdicts, VOYAGE, "left").withColumn("lane", lane))
-    sizes = laned.groupBy("lane").agg(F.count("*").alias("lane_voyages"))
-    off_lane = holds(F.col("off_lane_miles") > 0).alias("off_lane")
-    return laned.join(sizes, "lane").select(
-        *VOYAGE, "arrive_ts", "lane", "lane_voyages", "off_lane_miles", off_lane
+    limit = F.greatest(STRAY_SPREADS * F.col("lane_spread_miles"), F.lit(LANE_MARGIN_MILES))
+    return Lookup(lanes, ["lane"]).join(laned).select(
+        *[*VOYAGE, "arrive_ts", "lane", "lane_voyages", "lane_spread_miles", "off_lane_miles"],
+        (F.col("off_lane_miles") > limit).alias("off_lane"),
     )
 
 
@@ -84,7 +80,8 @@ def _shapes(fixes: DataFrame) -> DataFrame:
         progress = SECTIONS * out.miles * F.cos(angle) / F.col("length")
         return F.struct(progress.alias("progress"), (out.miles * F.sin(angle)).alias("offset"))
 
-    was_seen = (LEG.micros <= LONGEST_PAUSE) & ~is_impossible(LEG)
+    is_short = (LEG.micros <= LONGEST_PAUSE) | F.expr("head.progress - tail.progress <= 2")
+    was_seen = is_short & ~is_impossible(LEG) & ~holds((LEG.miles > 1) & (LEG.knots > 2 * F.col("sog")))
     first = F.greatest(F.floor("tail.progress") + 1, F.lit(1))
     last = F.least(F.floor("head.progress"), F.lit(SECTIONS - 1))
     share = F.expr("(gate - tail.progress) / (head.progress - tail.progress)")
@@ -104,7 +101,7 @@ def _shapes(fixes: DataFrame) -> DataFrame:
 
 
 def _with_routes(shapes: DataFrame) -> DataFrame:
-    """Name each voyage's `route` after its two harbours, and say if it runs `backwards` on it."""
+    """Name each voyage's `route` after its two harbours, and turn the `crossings` of return voyages round."""
 
     def cell(end: str) -> Column:
         return F.struct(
@@ -114,34 +111,54 @@ def _with_routes(shapes: DataFrame) -> DataFrame:
 
     placed = shapes.withColumns({"from_cell": cell("departure"), "to_cell": cell("arrival")})
     cells = placed.select(F.inline(F.array("from_cell", "to_cell"))).distinct()
-    members = patches(cells, HARBOUR_CELLS_PER_DEGREE).selectExpr("(cell_y, cell_x) AS cell", "patch")
-    corners = members.groupBy("patch").agg(F.min("cell").alias("corner"))
-    harbours = members.join(corners, "patch").select("cell", F.expr("concat_ws(':', corner.*)"))
+    members = checkpoint(patches(cells, HARBOUR_CELLS_PER_DEGREE).selectExpr("(cell_y, cell_x) AS cell", "patch"))
+    corners = Lookup(members.groupBy("patch").agg(F.min("cell").alias("corner")), ["patch"])
+    harbours = Lookup(corners.join(members).selectExpr("cell", "concat_ws(':', corner.*) AS harbour"), ["cell"])
+    for end, name in (("from_cell", "origin"), ("to_cell", "goal")):
+        placed = harbours.join(placed.withColumn("cell", F.col(end))).withColumnRenamed("harbour", name)
+    turned = f"transform(crossings, at -> ({SECTIONS} - at.gate AS gate, -at.offset AS offset))"
+    return placed.select(
+        "ship_name",
+        from_epoch_micros("departure.micros").alias("depart_ts"),
+        from_epoch_micros("arrival.micros").alias("arrive_ts"),
+        F.expr("concat_ws('~', least(origin, goal), greatest(origin, goal)) AS route"),
+        F.expr(f"if(origin > goal, {turned}, crossings) AS crossings"),
+    )
+
+
+def _peaks(crossings: DataFrame) -> DataFrame:
+    """The first `centre` of each `lane`: a peak at the most divided gate, or for an undivided route every gate."""
+    strips = crossings.groupBy(*GATE, F.floor(F.col("offset") / STRIP_MILES).alias("strip")).count()
+    # These windows hold one row per strip, however many voyages there are.
+    across = Window.partitionBy(*GATE).orderBy("strip")
+    half, rank = LANE_STRIPS // 2, F.struct("traffic", "count", "strip")
+    least = F.greatest(LANE_SHARE * F.sum("count").over(Window.partitionBy(*GATE)), F.lit(FEWEST_VOYAGES))
+    is_peak = rank == F.max(rank).over(across.rangeBetween(-LANE_STRIPS, LANE_STRIPS))
+    gates = (
+        strips.withColumn("traffic", F.sum("count").over(across.rangeBetween(-half, half)))
+        .withColumn("peak", F.when(is_peak & (F.col("traffic") >= least), (F.col("strip") + 0.5) * STRIP_MILES))
+        .groupBy(*GATE)
+        .agg(F.sort_array(F.collect_list("peak")).alias("peaks"))
+    )
+    most_divided = [F.size("peaks").desc(), F.expr("array_max(peaks) - array_min(peaks)").desc(), F.asc("gate")]
+    is_divided = F.max(F.size("peaks")).over(Window.partitionBy("route")) > 1
     return (
-        placed.join(harbours.toDF("from_cell", "origin"), "from_cell")
-        .join(harbours.toDF("to_cell", "goal"), "to_cell")
-        .select(
-            "ship_name",
-            from_epoch_micros("departure.micros").alias("depart_ts"),
-            from_epoch_micros("arrival.micros").alias("arrive_ts"),
-            F.expr("concat_ws('~', least(origin, goal), greatest(origin, goal)) AS route"),
-            F.expr("origin > goal AS backwards"),
-            "crossings",
-        )
+        top_per_key(gates, ["route"], most_divided, SECTIONS)
+        .withColumn("peaks", F.when(~is_divided, F.lit([0.0])).when(F.col("place") == 1, F.col("peaks")))
+        .select(*GATE, F.posexplode("peaks").alias("number", "centre"))
+        .select(*GATE, F.expr("concat_ws('#', route, number + 1) AS lane"), "centre")
     )
 
 
-def _with_channels(routed: DataFrame) -> DataFrame:
-    """One row per voyage and gate, with the least offset of its `channel` as that channel's name."""
-    backwards = F.col("backwards")
-    crossings = routed.select(*VOYAGE, "route", "backwards", F.inline("crossings")).withColumns(
-        {
-            "gate": F.when(backwards, SECTIONS - F.col("gate")).otherwise(F.col("gate")),
-            "offset": F.when(backwards, -F.col("offset")).otherwise(F.col("offset")),
-        }
+def _nearest_lanes(crossings: DataFrame, centres: DataFrame) -> DataFrame:
+    """The `lane` whose centre each voyage keeps closest to on average, and its `off_lane_miles` from that."""
+    miles = F.expr("abs(offset - centre)")
+    return (
+        Lookup(centres, GATE)
+        .join(crossings)
+        .groupBy(*VOYAGE, "lane")
+        .agg(F.avg(miles).alias("mean_miles"), F.max(miles).alias("off_lane_miles"))
+        .groupBy(*VOYAGE)
+        .agg(F.min(F.struct("mean_miles", "lane", "off_lane_miles")).alias("nearest"))
+        .select(*VOYAGE, "nearest.lane", "nearest.off_lane_miles")
     )
-    crossings, abreast = derived_sequences(crossings, GATE, "offset")
-    paired = abreast.scan(crossings, VOYAGE, previous=Previous("offset"))
-    is_beside = holds(F.expr("offset - previous.offset") <= CHANNEL_GAP_MILES)
-    labelled = abreast.label_runs(paired, ~is_beside, ["offset"], VOYAGE)
-    return labelled.select(*VOYAGE, *GATE, "offset", F.col("first.offset").alias("channel"))

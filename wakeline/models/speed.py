@@ -21,7 +21,7 @@ from wakeline.analytics.legs import (
     with_two_neighbours,
 )
 from wakeline.functions.times import SECOND, epoch_micros, floor_to, timestamp_literal
-from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality
+from wakeline.models.fitting import clamp, fit_least_squares, median, report_quality, robust_weight, saved_or_fitted
 from wakeline.operators.sequences import derived_sequences
 from wakeline.sources.scratch import materialize
 
@@ -35,8 +35,9 @@ MOVES = {
 }
 FEATURES = ["guess", "slow_guess", *MOVES]
 
-# A speed further than this from the first guess is a fault, and teaches nothing.
+# A move's speed further than this from the first guess is a fault, and pulls no harder for it.
 OUTLIER_KNOTS = 3.0
+NOISE_KNOTS = 1.0
 
 
 def estimate_speeds(fixes: DataFrame, train_before: datetime, model_folder: str) -> DataFrame:
@@ -47,8 +48,7 @@ def estimate_speeds(fixes: DataFrame, train_before: datetime, model_folder: str)
     """
     is_past = F.col("time_ts") < timestamp_literal(train_before)
     periods = materialize(described_periods(fixes.withColumn("sog", F.when(is_past, F.col("sog")))))
-    model = fit_speed_model(periods)
-    model.save(f"{model_folder}/model")
+    model = saved_or_fitted(fixes.sparkSession, model_folder, lambda: fit_speed_model(periods))
     estimates = materialize(apply_speed_model(model, periods, fixes.where(~is_past | F.isnull("sog"))))
 
     usual_speed = fixes.where(is_past & is_under_way()).agg(median("sog")).scalar()
@@ -63,11 +63,15 @@ def estimate_speeds(fixes: DataFrame, train_before: datetime, model_folder: str)
 
 
 def described_periods(fixes: DataFrame) -> DataFrame:
-    """Per ship and period: the `FEATURES`, from times and positions only, and the mean `sog`."""
+    """Per ship and period: the `FEATURES`, from times and positions only, and the mean `sog` of `n_labels`."""
     periods = (
         fixes.withColumn("micros", epoch_micros("time_ts"))
         .groupBy(floor_to("micros", PERIOD).alias("period"), "ship_name")
-        .agg(*[F.min_by(name, "micros").alias(name) for name in POINT], F.avg("sog").alias("sog"))
+        .agg(
+            *[F.min_by(name, "micros").alias(name) for name in POINT],
+            F.avg("sog").alias("sog"),
+            F.count("sog").alias("n_labels"),
+        )
     )
     speeds = {name: F.when(move.micros <= LONGEST_PAUSE, move.knots) for name, move in MOVES.items()}
     # Real positions jitter, so a move of exactly nothing is a frozen receiver.
@@ -79,14 +83,15 @@ def described_periods(fixes: DataFrame) -> DataFrame:
         .withColumns(believed)
         .withColumn("guess", F.zeroifnull(_lower_median(list(MOVES))))
         .withColumns({**pulls, "slow_guess": F.when(is_under_way("guess"), 0.0).otherwise(F.col("guess"))})
-        .select("ship_name", "period", "sog", *FEATURES)
+        .select("ship_name", "period", "sog", "n_labels", *FEATURES)
     )
 
 
 def fit_speed_model(periods: DataFrame) -> PipelineModel:
-    """Learn the `correction` to the first guess from `described_periods`."""
-    examples = periods.withColumn("error", F.expr("sog - guess")).where(F.abs("error") <= OUTLIER_KNOTS)
-    return fit_least_squares(examples, FEATURES, correction="error")
+    """Learn the `correction` to the first guess from `described_periods`, each weighted by its labels."""
+    examples = periods.withColumn("error", F.expr("sog - guess"))
+    weight = F.col("n_labels") * robust_weight(F.col("error"), NOISE_KNOTS)
+    return fit_least_squares(examples, FEATURES, weight, correction="error")
 
 
 def apply_speed_model(model: PipelineModel, periods: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training each model on the published fixes and applying it.
 
-A job that takes a `model_folder` saves its model there, by default in the checkpoint folder.
+A job that is given a `model_folder` saves its model there, as the next numbered version. With `train`
+switched off, it applies the newest version there instead of learning one.
 """
 
 from datetime import datetime
@@ -8,20 +9,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.models import anomalies, arrivals, clusters, forecast, lanes, speed
+from wakeline.models.fitting import version_folder
 from wakeline.plans.inputs import fixes
 from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2024, 3, 9)
 
 
-def motion_state_clusters(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def motion_state_clusters(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, train: bool = True
+) -> DataFrame:
     """Every fix labelled with one of four learned states, such as resting or cruising."""
-    return clusters.motion_states(fixes(spark, data_dir), _or_scratch(spark, model_folder))
+    return clusters.motion_states(fixes(spark, data_dir), _version(spark, model_folder, train))
 
 
-def ship_behaviour_clusters(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def ship_behaviour_clusters(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, train: bool = True
+) -> DataFrame:
     """Ships in four groups by how they behave, since the feed says nothing about their type."""
-    return clusters.behaviour_groups(fixes(spark, data_dir), _or_scratch(spark, model_folder))
+    return clusters.behaviour_groups(fixes(spark, data_dir), _version(spark, model_folder, train))
 
 
 def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +37,36 @@ def motion_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_estimate_model(
-    spark: SparkSession, data_dir: str, model_folder: str | None = None, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    model_folder: str | None = None,
+    train: bool = True,
+    train_before: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Speeds estimated from positions alone, for recent fixes and for all that lack one."""
-    return speed.estimate_speeds(fixes(spark, data_dir), train_before, _or_scratch(spark, model_folder))
+    return speed.estimate_speeds(fixes(spark, data_dir), train_before, _version(spark, model_folder, train))
 
 
 def next_position_forecast(
-    spark: SparkSession, data_dir: str, model_folder: str | None = None, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    model_folder: str | None = None,
+    train: bool = True,
+    train_before: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """For each recent fix under way, where its ship will be ten to thirty minutes later."""
-    return forecast.forecast_positions(fixes(spark, data_dir), train_before, _or_scratch(spark, model_folder))
+    return forecast.forecast_positions(fixes(spark, data_dir), train_before, _version(spark, model_folder, train))
 
 
 def arrival_time_model(
-    spark: SparkSession, data_dir: str, model_folder: str | None = None, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    model_folder: str | None = None,
+    train: bool = True,
+    train_before: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """For each recent fix under way, where its ship is bound and when it will arrive."""
-    return arrivals.predict_arrivals(fixes(spark, data_dir), train_before, _or_scratch(spark, model_folder))
+    return arrivals.predict_arrivals(fixes(spark, data_dir), train_before, _version(spark, model_folder, train))
 
 
 def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +74,10 @@ def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.voyage_lanes(fixes(spark, data_dir))
 
 
-def _or_scratch(spark: SparkSession, model_folder: str | None) -> str:
-    return model_folder or scratch_folder(spark, "model")
+def coastal_route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the coastal ships, whose voyages are heard from berth to berth."""
+    return lanes.voyage_lanes(read_table(spark, data_dir, "coastal_positions"))
+
+
+def _version(spark: SparkSession, model_folder: str | None, train: bool) -> str:
+    return version_folder(spark, model_folder or scratch_folder(spark, "model"), new=train)
