@@ -57,6 +57,7 @@ def test_articles_come_back_from_every_template(spark, either_size):
         for n_pages in ([1, 2, 12] if template in ("semantic", "classes") else [4, 12])
         for number in range(n_pages)
     ]
+    rows += [(f"http://mixed.example/{name}", *page(chance, name, 0)) for name in [*TEMPLATES] * 4 + ["semantic"] * 30]
     result = extract_main_text(pages(spark, rows)).collect()
     assert len(result) == len(rows)
     assert [row.url for row in result if row.text != row.expected] == []

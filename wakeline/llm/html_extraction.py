@@ -3,29 +3,30 @@
 1. Every page is reduced to its own wrapper. Pages of one host and shape are summed before they move.
 2. A host's wrappers are aligned and generalised in a tree of merges, so a host with most of the pages
    is spread over many tasks and none of them holds more than two wrappers at a time.
-3. The host's wrapper shows which texts are the template's and which slots hold prose. That locates the
-   article, also on pages where it is short or empty.
-4. Each page is aligned with its host's wrapper, and the blocks that fill the article's slots are kept.
+3. Each page is aligned with its host's wrapper, which shows which of its texts are the template's and
+   which slots usually hold prose. That locates the article even where it is short, and separately for
+   each of a host's layouts. The blocks that fill its slots are kept.
 """
 
 import json
-import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
-from itertools import chain, groupby
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache, reduce
+from itertools import chain, groupby, repeat
 from operator import add, itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.articles import article_slots
 from wakeline.llm.batches import pieces, strings, text_function
 from wakeline.llm.columns import packed_row, unpacked
 from wakeline.llm.html_tokens import TEXT, Block, Tokens
 from wakeline.llm.spreading import spread_join
 from wakeline.llm.url_filter import url_host
-from wakeline.llm.wrappers import GROUP, Evidence, Term, aligned, generalised
+from wakeline.llm.wrappers import Evidence, Term, aligned, generalised
 from wakeline.operators.joins import Lookup
 
 # Into how many parts a host's wrappers are merged in each round.
@@ -34,23 +35,7 @@ MERGE_PARTS = (4096, 64, 1)
 # Pages that need a longer wrapper than this share no template. Each is then its own.
 MAX_TERMS = 2000
 
-# A text is the template's once it has been the same this many times.
-CONSTANT_AFTER = 3
-
-# The article lies within a part that holds this share of the prose around it.
-ARTICLE_SHARE = 0.6
-CACHED_SHAPES = 1024
-
-# Tags, and words in classes, ids and roles, by which pages commonly mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-FURNITURE_WORDS = (
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sharing sidebar social sponsor "
-    "sponsored subscribe widget".split()
-)
-FURNITURE_NAME = re.compile(rf" (?!(?:has|no|with)[-_])(?:\S*[-_])?(?:{'|'.join(FURNITURE_WORDS)})(?![a-z])")
-PROSE_TAGS = frozenset([TEXT, *"blockquote dl h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
+CACHED_SHAPES = 512
 
 WRAPPERS = "host string, shape long, wrapper string"
 
@@ -83,21 +68,36 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     return wrappers.select("host", "wrapper")
 
 
-def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @lru_cache(CACHED_SHAPES)
-    def shaped(stream: tuple[str, ...]) -> tuple[int, Term, list[tuple[int, ...]]]:
-        outline = Term.outline(stream)
-        slots = [term.holds for term in outline.walk() if term.label == TEXT]
-        return xxhash.xxh3_64_intdigest(str(outline).encode()) >> 1, outline, slots
+class _Shape(NamedTuple):
+    """A page's `outline` without its texts, a `number` for that, and the blocks that fill each of its `slots`."""
+
+    outline: Term
+    number: int
+    slots: list[tuple[int, ...]]
 
+    @classmethod
+    def of(cls, stream: tuple[str, ...]) -> "_Shape":
+        own = Term.outline(stream)
+        number = xxhash.xxh3_64_intdigest(str(own).encode()) >> 1
+        return cls(own.filled(repeat(())), number, [text.holds for text in own.texts()])
+
+    def evidence(self, blocks: list[Block]) -> Iterator[Evidence]:
+        for slot in self.slots:
+            texts, n_linked = zip(*[blocks[at] for at in slot], strict=True)
+            digest = xxhash.xxh3_64_intdigest("\n".join(texts).encode())
+            yield Evidence(digest, 1, sum(map(len, texts)), sum(n_linked))
+
+
+def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shape_of = lru_cache(CACHED_SHAPES)(_Shape.of)
     for batch in batches:
-        outlines, sums = {}, {}
+        sums = {}
         for host, page in chain.from_iterable(zip(*map(strings, piece), strict=True) for piece in pieces(*batch)):
             tokens = Tokens(page)
-            shape, outlines[shape], slots = shaped(tuple(tokens.stream))
-            evidence = [_evidence([tokens.blocks[number] for number in slot]) for slot in slots]
-            sums[host, shape] = list(map(add, sums[host, shape], evidence)) if (host, shape) in sums else evidence
-        yield _as_batch((*key, outlines[key[1]].filled(iter(evidence))) for key, evidence in sums.items())
+            shape = shape_of(tuple(tokens.stream))
+            key, evidence = (host, shape.number, shape.outline), shape.evidence(tokens.blocks)
+            sums[key] = list(map(add, sums[key], evidence) if key in sums else evidence)
+        yield _as_batch((host, number, outline.filled(iter(seen))) for (host, number, outline), seen in sums.items())
 
 
 def _merged_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,124 +126,41 @@ def _as_batch(wrappers: Iterable[tuple[str, int, Term | None]]) -> pa.RecordBatc
     return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _evidence(blocks: list[Block]) -> Evidence:
-    texts, n_linked = zip(*blocks, strict=True)
-    digest = xxhash.xxh3_64_intdigest(texts[0].encode()) if texts.count(texts[0]) == len(texts) else None
-    return Evidence(digest, len(texts), sum(map(len, texts)), sum(n_linked))
+class _Reader:
+    """Reads pages by their hosts' wrappers, remembering within its task what it has worked out for a shape."""
 
+    @cached_property
+    def _shape(self) -> Callable[[tuple[str, ...]], _Shape]:
+        return lru_cache(CACHED_SHAPES)(_Shape.of)
 
-class _Reader:
-    """Reads pages by their hosts' wrappers, remembering what it has worked out within its task."""
+    @cached_property
+    def _known(self) -> Callable[[str | None, Term], list[Evidence | None]]:
+        return lru_cache(CACHED_SHAPES)(_host_evidence)
+
+    @cached_property
+    def _article(self) -> Callable[[Term, tuple[Evidence, ...]], list[int]]:
+        return lru_cache(CACHED_SHAPES)(lambda outline, evidence: article_slots(outline.filled(iter(evidence))))
 
     def __call__(self, wrappers: pa.Array, pages: pa.Array) -> list[str]:
-        if not vars(self):
-            self._articles = lru_cache(CACHED_SHAPES)(lambda wrapper: _Article(Term.from_json(wrapper)))
-            self._outlines = lru_cache(CACHED_SHAPES)(Term.outline)
         return list(map(self._main_text, wrappers.to_pylist(), map(Tokens, strings(pages))))
 
     def _main_text(self, wrapper: str | None, tokens: Tokens) -> str:
-        outline = self._outlines(tuple(tokens.stream))
-        if wrapper:
-            article = self._articles(wrapper)
-        else:
-            slots = (term.holds for term in outline.walk() if term.label == TEXT)
-            article = _Article(outline.filled(_evidence([tokens.blocks[n] for n in slot]) for slot in slots))
-        return "\n\n".join(tokens.blocks[number].text for number in sorted(article.blocks_of(outline)))
-
-
-class _Article:
-    """Where a wrapper holds the article."""
-
-    def __init__(self, wrapper: Term):
-        self._wrapper = wrapper
-        parts = _article_parts(wrapper)
-        texts = [text for part in parts for text in _prose(part)]
-        # Where nothing varies, the pages are copies of one another and constant text is no template.
-        has_slots = any(text.holds.digest is None for text in texts)
-        self._parts = set(map(id, parts))
-        self._texts = {id(text) for text in texts if not (has_slots and _is_constant(text.holds))}
-
-    def blocks_of(self, outline: Term) -> Iterator[int]:
-        """The numbers of a page's blocks that belong to the article."""
-        return self._blocks(self._wrapper, outline, inside=False)
-
-    def _blocks(self, known: Term | None, own: Term, inside: bool) -> Iterator[int]:
-        inside = id(known) in self._parts or (inside and not _is_furniture(own))
-        if own.label == TEXT:
-            yield from own.holds if (inside if known is None else id(known) in self._texts) else ()
-        for known_part, own_part in aligned(known.body if known else (), own.body):
-            if own_part:
-                yield from self._blocks(known_part, own_part, inside)
-
-
-def _article_parts(region: Term) -> list[Term]:
-    """The smallest term that holds most of the prose, and the headlines that stand just before it."""
-    headlines = []
-    while parts := [part for part in region.body if not _is_furniture(part)]:
-        marked = [part for part in parts if _holds_article(part)]
-        best = max(marked or parts, key=_weight)
-        if _tag(best) in PROSE_TAGS or (best.repeated or best.label == GROUP) and not marked:
-            break
-        if len(marked) != 1 and _weight(best) < ARTICLE_SHARE * sum(map(_weight, marked or parts)):
-            break
-        if not marked and any(_tag(part) == "p" and _weight(part) and _has_slot(part) for part in parts):
-            break
-        before = region.body[: list(map(id, region.body)).index(id(best))]
-        headlines += [term for part in before for term in _headlines(part) if _has_slot(term) or term is part]
-        region = best
-        if _tag(region) == "article":
-            break
-    return [region] if any(_headlines(region)) else [*headlines[-1:], region]
+        shape = self._shape(tuple(tokens.stream))
+        evidence = self._known(wrapper, shape.outline)
+        if not all(evidence):
+            evidence = [known or own for known, own in zip(evidence, shape.evidence(tokens.blocks), strict=True)]
+        kept = self._article(shape.outline, tuple(evidence))
+        return "\n\n".join(tokens.blocks[at].text for at in sorted(at for slot in kept for at in shape.slots[slot]))
 
 
-def _prose(term: Term) -> Iterator[Term]:
-    """The texts in a term that are neither furniture nor lists of links."""
-    for part in term.body:
-        if part.label == TEXT:
-            if _tag(term) == "h1" or 2 * part.holds.n_linked <= part.holds.n_chars:
-                yield part
-        else:
-            for inner in _headlines(part) if _is_furniture(part) else [part]:
-                yield from _prose(inner)
-
-
-def _headlines(term: Term) -> Iterator[Term]:
-    """The top-level headings in a term. A header may hold one, other furniture may not."""
-    if _tag(term) == "h1":
-        yield term
-    elif "header" in term.label or not _is_furniture(term):
-        for part in term.body:
-            yield from _headlines(part)
-
-
-def _weight(term: Term) -> float:
-    """The characters of prose that all pages have in a term, a constant text counting once."""
-    seen = (text.holds for text in _prose(Term(GROUP, (term,))))
-    return sum(one.n_chars / (1 if one.digest is None else one.n_texts) for one in seen)
-
-
-def _has_slot(term: Term) -> bool:
-    return any(text.holds.digest is None for text in _prose(term))
-
-
-def _is_constant(seen: Evidence) -> bool:
-    return seen.digest is not None and seen.n_texts >= CONSTANT_AFTER
-
-
-def _holds_article(term: Term) -> bool:
-    """Whether the page's own markup says that the main content is in here."""
-    return _tag(term) in ("article", "main") or any(
-        _holds_article(part) for part in term.body if not _is_furniture(part)
-    )
-
-
-def _is_furniture(term: Term) -> bool:
-    """Whether a term is marked as furniture, and does not merely frame the main content."""
-    if _tag(term) not in FURNITURE_TAGS and not FURNITURE_NAME.search(term.label):
-        return False
-    tags = set(map(_tag, term.walk()))
-    return not ("main" in tags or ("h1" in tags and ("article" in tags or _tag(term) == "form")))
+def _host_evidence(wrapper: str | None, outline: Term) -> list[Evidence | None]:
+    """For each text of a page's outline, what the host's wrapper has seen in its place, if it has such a place."""
 
+    def seen(known: Term | None, own: Term) -> Iterator[Evidence | None]:
+        if own.label == TEXT:
+            yield known and known.holds
+        for known_part, own_part in aligned(known.body if known else (), own.body):
+            if own_part:
+                yield from seen(known_part, own_part)
 
-def _tag(term: Term) -> str:
-    return term.label.partition(" ")[0]
+    return list(seen(Term.from_json(wrapper) if wrapper else None, outline))

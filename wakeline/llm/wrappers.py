@@ -20,14 +20,14 @@ class Evidence(NamedTuple):
     """What has been seen in a text term. `digest` is that of its only text so far, and None in a slot."""
 
     digest: int | None
-    n_texts: int
+    n_pages: int
     n_chars: int
     n_linked: int
 
     def __add__(self, other: "Evidence") -> "Evidence":
         digest = self.digest if self.digest == other.digest else None
         return Evidence(
-            digest, self.n_texts + other.n_texts, self.n_chars + other.n_chars, self.n_linked + other.n_linked
+            digest, self.n_pages + other.n_pages, self.n_chars + other.n_chars, self.n_linked + other.n_linked
         )
 
 
@@ -69,7 +69,11 @@ class Term(NamedTuple):
         for term in self.body:
             yield from term.walk()
 
-    def filled(self, evidence: Iterator[Evidence]) -> "Term":
+    def texts(self) -> list["Term"]:
+        """The text terms inside, in page order."""
+        return [term for term in self.walk() if term.label == TEXT]
+
+    def filled(self, evidence: Iterator[Evidence | tuple]) -> "Term":
         """The same expression, whose texts hold the given evidence in page order."""
         if self.label == TEXT:
             return self._replace(holds=next(evidence))
@@ -110,7 +114,11 @@ def aligned(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | No
     pairs, i, j = [], 0, 0
     while i < len(left) or j < len(right):
         skips_left = i < len(left) and best[i][j] == best[i + 1][j]
-        skips_right = not skips_left and j < len(right) and best[i][j] == best[i][j + 1]
+        skips_right = j < len(right) and best[i][j] == best[i][j + 1]
+        if skips_left and skips_right:
+            # Unrelated options get a fixed order, so that wrappers which were built apart still align.
+            skips_left = left[i].label <= right[j].label
+            skips_right = not skips_left
         pairs.append((None if skips_right else left[i], None if skips_left else right[j]))
         i, j = i + (not skips_right), j + (not skips_left)
     return pairs
