@@ -84,7 +84,7 @@ def _report(
     )
     words = docs.select(document_key(id_column, text).alias("doc"), _words(text).alias("words"))
     scanned = materialize(_scan(words, windows, sorted(measured["widths"]) or [1]))
-    shared = scanned.where("shingle IS NOT NULL")
+    shared = scanned.where("shingle IS NOT NULL").distinct()
     occurrences = _occurrences(shared, _prefixes(windows, shared), reach=(measured["n_shingles"] or 1) - 1)
     found = occurrences.groupBy("doc").agg(
         spans_of(_union(F.sequence("start", F.col("start") + F.col("length") - 1))).alias("hits"),
