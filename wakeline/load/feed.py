@@ -15,7 +15,7 @@ LOOKBACK = "lookback"
 
 @dataclass(frozen=True)
 class StoredTime:
-    """The published time column, and how it converts from and to the feed's own."""
+    """The published time column, and how it converts from and to the feed's own without changing the day."""
 
     name: str
     from_reported: Callable[[str], Column] = F.col
