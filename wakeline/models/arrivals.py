@@ -3,8 +3,9 @@
 Past voyages show which resting places are reached from each sea area. A logistic regression ranks
 those candidates for a fix by how well its course points at them, by the detour that they imply
 from where the ship set out, by their distance and by their popularity. The time to go is the
-distance at the ship's present speed, stretched by the median factor that past approaches showed. A
-long silence may hide a call that nobody saw, but no approach is left out for seeming too slow.
+distance at the ship's present speed, stretched by the factor that past approaches showed. A long
+silence may hide a call that nobody saw, so an approach has the less say in that factor the further it
+is from its distance at speed. None is left out, and all count alike in the evaluation.
 
 In waters that no past voyage crossed, the candidates are the busiest places of a wider area. Where
 even that has none, the ship is taken to hold its course and speed for the usual time to go.
@@ -24,7 +25,7 @@ from wakeline.analytics.passages import SHORTEST_VOYAGE_MILES, between_rests, is
 from wakeline.functions.geo import angle_change, destination, grid_index, initial_bearing
 from wakeline.functions.times import HOUR, epoch_micros, from_epoch_micros, timestamp_literal
 from wakeline.functions.values import holds
-from wakeline.models.fitting import fit, formula_model, is_saved, median, report_quality, saved_or_fitted
+from wakeline.models.fitting import fit, formula_model, is_saved, median, report_quality, robust_weight, saved_or_fitted
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import top_per_key
 from wakeline.sources.scratch import checkpoint_measured, materialize
@@ -35,6 +36,7 @@ WIDE_AREA_PLACES = 64
 PLACES_PER_DEGREE = 4
 FEATURES = ["off_course", "detour", "distance", "popularity"]
 STEPS_PER_UNIT = 4
+LOG_STRETCH_NOISE = 0.7
 
 # The time to go that is assumed before any voyage has been seen.
 DEFAULT_HOURS = 6.0
@@ -122,8 +124,12 @@ def fixes_under_way(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _stretch() -> Column:
-    return F.try_divide(TO_ARRIVAL.hours * F.col("sog"), TO_ARRIVAL.miles)
+def _usual_stretch() -> Column:
+    """Aggregate: a robust geometric mean of how much longer approaches took than their distance at speed."""
+    log_stretch = F.zeroifnull(F.log(F.try_divide(TO_ARRIVAL.hours * F.col("sog"), TO_ARRIVAL.miles)))
+    weight = F.pow(robust_weight(log_stretch, LOG_STRETCH_NOISE), 2)
+    # One imagined approach at the reported speed steadies the places that only odd ones reached.
+    return F.exp(F.sum(weight * log_stretch) / (F.sum(weight) + 1))
 
 
 def _is_right_place() -> Column:
@@ -144,7 +150,7 @@ def _places_by_area(approaches: DataFrame) -> DataFrame:
         .agg(
             centre.alias("place"),
             F.count_distinct("ship_name", "arrival.micros").alias("n_voyages"),
-            F.coalesce(median(_stretch()), F.lit(1.0)).alias("stretch"),
+            _usual_stretch().alias("stretch"),
         )
     )
     popularity = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("n_voyages"), "place"))
