@@ -2,7 +2,7 @@
 
 import string
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,9 @@ def document_key(id_column: str, text: str) -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text).alias("digest"))
 
 
-def packed_row() -> Column:
-    """All input columns as the struct `row`, where no working column can clash with them."""
-    return F.struct("*").alias("row")
+def packed_row(keep: Sequence[str] | None = None) -> Column:
+    """The input columns, or those in `keep`, as the struct `row`, where no working column can clash with them."""
+    return F.struct(*keep or ["*"]).alias("row")
 
 
 def unpacked(rows: DataFrame, outputs: dict[str, ColumnLike]) -> DataFrame:

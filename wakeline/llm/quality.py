@@ -24,7 +24,8 @@ from wakeline.sources.tables import small_frame
 
 MAX_PAIRS = 40_000
 RIVALS = 8
-PENALTY = 1e-5
+PENALTY = 1e-3
+LEAST_SPREAD = 0.01
 NEWTON_STEPS = 30
 PASS_SCORE = 0.3
 
@@ -32,13 +33,18 @@ PASS_SCORE = 0.3
 STEPS_PER_UNIT = 256
 STRONGEST = 128
 
+# Capitals, digits, kinds of punctuation, and the bytes with which UTF-8 begins most other symbols.
 CHARACTER_CLASSES = (
     string.ascii_uppercase,
     string.digits,
+    string.punctuation,
+    ".,",
     "!?",
+    ":;-'\"()",
     "|/\\",
     "#$%&*+=@^_`~",
     "<>[]{}",
+    "\xc2\xe2\xef\xf0",
 )
 CLASS_MEMBERS = np.array([[chr(byte) in members for members in CHARACTER_CLASSES] for byte in range(256)], float)
 N_SIGNALS = len(CHARACTER_CLASSES) + 8
@@ -103,7 +109,9 @@ class Ranker:
         rows = [(row_of[better], row_of[worse]) for better, worse in pairs if better in known and worse in known]
         better, worse = np.array(rows, int).reshape(-1, 2).T
         features = _features(list(known.values()))
-        return cls(_bradley_terry(features[better] - features[worse]))
+        # Measured by its spread among the better texts, a signal that they never show needs little weight.
+        spread = LEAST_SPREAD + (features[better].std(axis=0) if rows else 0)
+        return cls(_bradley_terry((features[better] - features[worse]) / spread) / spread)
 
     def strength(self, text: ColumnLike) -> Column:
         """A text's strength. The difference of two is the log-odds that the first text is the better."""
@@ -153,6 +161,23 @@ class StrengthCounts:
         return np.cumsum([0, *self.n_docs]) / max(self.n_docs.sum(), 1)
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """A ranker, and the strength from which a text passes."""
+
+    ranker: Ranker
+    threshold: float
+
+    def outputs(self, strength: Column) -> dict[str, Column]:
+        """A `strength` with the `score` and the `predicted` label that it stands for."""
+        score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(self.threshold - strength))
+        return {"strength": strength, "score": score, "predicted": (score >= PASS_SCORE).cast("int")}
+
+    def passes(self, text: ColumnLike) -> Column:
+        """Whether a text is predicted to be good. A null text is judged as the empty one."""
+        return self.outputs(self.ranker.strength(text))["predicted"] == 1
+
+
 def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -175,14 +200,38 @@ def classify_quality(
     labels occur, all documents tie; without a label 0 all pass. No rows give no rows. Outputs replace
     columns of their name.
     """
-    verdicts = materialize(_verdicts(docs.select(id_column), labels.select(id_column, label)))
+    model, ranked = _trained(docs, labels.select(id_column, label), reject_share, max_pairs, keep, id_column, text)
+    return unpacked(ranked, model.outputs(F.col("strength")))
+
+
+def train_quality_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_pairs: int = MAX_PAIRS,
+    id_column: str = "doc_id",
+    text: str = "text",
+    label: str = "quality",
+) -> QualityModel:
+    """The model by which `classify_quality` judges these documents, for judging others alike."""
+    return _trained(docs, labels.select(id_column, label), reject_share, max_pairs, [id_column], id_column, text)[0]
+
+
+def _trained(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None,
+    max_pairs: int,
+    keep: Sequence[str] | None,
+    id_column: str,
+    text: str,
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and each `row` with the `strength` that had to be computed for the threshold."""
+    verdicts = materialize(_verdicts(docs.select(id_column), labels))
     ranker = Ranker.fit(docs, _preferences(verdicts, max_pairs), max_pairs, id_column, text)
-    row = packed_row() if keep is None else F.struct(*keep).alias("row")
-    ranked = materialize(docs.select(row, F.col(id_column).alias("id"), ranker.strength(text).alias("strength")))
+    ranked = materialize(docs.select(packed_row(keep), id_column, ranker.strength(text)).toDF("row", "id", "strength"))
     counts = StrengthCounts.of(ranked, verdicts)
-    threshold = counts.quantile(counts.best_share() if reject_share is None else reject_share)
-    score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(threshold - F.col("strength")))
-    return unpacked(ranked, {"strength": "strength", "score": score, "predicted": (score >= PASS_SCORE).cast("int")})
+    return QualityModel(ranker, counts.quantile(counts.best_share() if reject_share is None else reject_share)), ranked
 
 
 def _verdicts(ids: DataFrame, labels: DataFrame) -> DataFrame:
