@@ -11,21 +11,20 @@ from wakeline.llm.columns import packed_row, unpacked
 from wakeline.llm.decontamination import drop_contaminated
 from wakeline.llm.line_dedup import remove_repeated_lines
 from wakeline.llm.mixing import plan_curriculum, training_order
-from wakeline.llm.quality import classify_quality
+from wakeline.llm.quality import train_quality_model
 from wakeline.llm.queries import CURRICULUM, read_corpus_table, training_labels
 from wakeline.llm.simhash import drop_near_duplicates
 from wakeline.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the classifier passes, unchanged.
+    """Keep the documents that the classifier passes. It learns from the folder's own, which the labels describe.
 
     A null text is judged as the empty one and a long one whole. Repeated rows share their verdict, and
     no rows give no rows. Further columns pass through, whatever their names.
     """
-    packed = docs.select(packed_row(), "doc_id", "text")
-    scored = classify_quality(packed, training_labels(spark, data_dir), keep=["row"])
-    return scored.where("predicted = 1").select("row.*")
+    model = train_quality_model(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return docs.where(model.passes("text"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
