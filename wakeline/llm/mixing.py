@@ -47,6 +47,7 @@ def plan_curriculum(
     budget_share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    keep: Sequence[str] | None = None,
     id_column: str = "doc_id",
     text: str = "text",
     source: str = "source",
@@ -57,9 +58,10 @@ def plan_curriculum(
     occur. The sources share `budget_share` of all words by their mean weights. None gets more than
     `max_epochs` times its own words; the excess goes to the others, again by weight.
 
-    Returns each row with its `size` in words, its source's `source_size` and `target`, the words `taken`
-    from it, and its `draws`: the `epoch`, `words` and `position` of each use. Only a source's very last
-    draw can be part of a document, so that the source meets its target to the word.
+    Returns the columns in `keep`, by default all, with each document's `size` in words, its source's
+    `source_size` and `target`, the words `taken` from it, and its `draws`: the `epoch`, `words` and
+    `position` of each use. Only a source's very last draw can be part of a document, so that the source
+    meets its target to the word.
 
     A null or blank text has size 0 and is never drawn; a long one is counted whole. Null is a source
     like any other. A source without a schedule gets nothing, and a null or negative weight is 0. Ids
@@ -70,14 +72,16 @@ def plan_curriculum(
     size = text_function(lambda texts: [len(own.split()) for own in utf8(texts)], "long")(text)
     lot = F.xxhash64(F.lit(seed), id_column, text)
     slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
-    # Inside a struct, a null source joins like any other value.
-    part = F.struct(F.col(source).alias("source"), F.shiftright(lot, 64 - slice_bits).alias("slice"))
-    sized = docs.select(packed_row(), part.alias("part"), lot.alias("lot"), size.alias("size"))
-
-    parts = materialize(sized.groupBy("part").agg(F.sum("size").alias("size")))
-    sources = _targets(parts.select("part.source", "size"), schedules, budget_share, max_epochs)
-    before_part = _total_before(Window.partitionBy("part.source").orderBy("part.slice"))
-    located = Lookup(sources, ["source"]).join(parts.select("part", "part.source", before_part.alias("before")))
+    lot_slice = F.shiftright(lot, 64 - slice_bits)
+    # Under one plain key, which a null source has too, the join and the running total share their shuffle.
+    part = F.concat_ws(":", lot_slice, source)
+    sized = docs.select(packed_row(keep), source, lot_slice, part, lot, size)
+    sized = sized.toDF("row", "source", "slice", "part", "lot", "size")
+
+    parts = materialize(sized.groupBy("source", "slice", "part").agg(F.sum("size").alias("size")))
+    sources = _targets(parts, schedules, budget_share, max_epochs)
+    before_part = _total_before(Window.partitionBy("source").orderBy("slice"))
+    located = Lookup(sources, ["source"]).join(parts.select("part", "source", before_part.alias("before")))
     laid_out = sized.join(located, "part").withColumn(
         "before", F.col("before") + _total_before(Window.partitionBy("part").orderBy("lot"))
     )

@@ -100,7 +100,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the curriculum takes from each document, in the order of their first use."""
-    plan = plan_curriculum(read_corpus_table(spark, data_dir, "documents"), CURRICULUM)
+    plan = plan_curriculum(read_corpus_table(spark, data_dir, "documents"), CURRICULUM, keep=["doc_id", "source"])
     first_use = F.get("draws.position", 0).alias("position")
     mix = plan.select("doc_id", "size", "source_size", "target", "taken", "source", first_use)
     return mix.orderBy(F.coalesce("position", F.lit(1)), "doc_id")
