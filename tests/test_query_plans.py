@@ -69,7 +69,7 @@ def test_a_flood_of_copies_that_must_all_stay_is_spread(spark, awkward_dir, as_i
     assert sizes.agg(F.max("count")).first()[0] < rows.count() / 10
 
 
-def test_a_load_reads_only_the_keys_and_days_of_history_that_it_needs(spark, small_dir, plan_of):
+def test_a_large_load_reads_only_the_keys_and_days_of_history_that_it_needs(spark, small_dir, as_if_large, plan_of):
     def overlap_plan(table: str) -> str:
         batch = stages.identified(reports(spark, small_dir, table), feed)
         return plan_of(stages.overlapping_keys(batch, fixes(spark, small_dir), feed), "formatted")

@@ -48,7 +48,7 @@ def offer_batch(rows: DataFrame, target: Target, feed: Feed) -> DataFrame:
     run = target.begin()
     counts = run.count_days(SILVER, rows)
     stored = run.read(SILVER, counts.days)
-    taken = stored_among(rows.select(*feed.stored_key), stored, feed.stored_time.name, counts.days)
+    taken = stored_among(rows.select(*feed.stored_key), stored, feed.stored_time.name, counts)
     found = key_violations(rows, taken, feed.stored_key)
     violations, measured = checkpoint_measured(found, n_keys=F.count("*"))
     if not measured["n_keys"]:
@@ -65,7 +65,7 @@ def merge_corrections(reports: DataFrame, target: Target, feed: Feed) -> Correct
     """
     run, counts = target.begin(), DayCounts.of(reports, feed.time)
     same_days = run.read(SILVER, counts.days)
-    taken_keys = stages.taken_keys(stages.identified(reports, feed), same_days, feed, counts.days)
+    taken_keys = stages.taken_keys(stages.identified(reports, feed), same_days, feed, counts)
     stored = same_days.join(taken_keys, feed.stored_key, "left_semi")
     with cached(stages.dry_run(reports, feed)) as incoming:
         repeated = incoming.join(taken_keys, feed.stored_key, "left_semi")

@@ -11,7 +11,7 @@ from wakeline.functions.values import holds
 from wakeline.load.feed import Feed
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import latest_per_key, most_complete_first, top_per_key, without_stored_keys
-from wakeline.operators.pruning import Days, stored_among
+from wakeline.operators.pruning import DayCounts, stored_among
 from wakeline.operators.rules import apply_rules
 from wakeline.operators.scans import Previous
 from wakeline.operators.sequences import Sequences
@@ -40,20 +40,20 @@ def tracks_with_copies(reports: DataFrame, feed: Feed) -> Sequences:
     return Sequences(cleaned(reports, feed), [feed.entity], order)
 
 
-def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed, days: Days | None = None) -> DataFrame:
+def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed, counts: DayCounts | None = None) -> DataFrame:
     """The published keys that some report has, under its reported or its cleaned entity.
 
     They are all that a run needs to know about the keys in `silver`, of which only the reports' own
-    `days` are read.
+    days are read. A caller that has `counts` of those saves a pass.
     """
     time, spellings = feed.stored_time, F.array_distinct(F.array(RAW_ENTITY, feed.clean_entity(RAW_ENTITY)))
     timed = reports.select(RAW_ENTITY, time.from_reported(feed.time).alias(time.name))
-    return stored_among(timed.select(F.explode(spellings).alias(feed.entity), time.name), silver, time.name, days)
+    return stored_among(timed.select(F.explode(spellings).alias(feed.entity), time.name), silver, time.name, counts)
 
 
-def taken_keys(reports: DataFrame, silver: DataFrame, feed: Feed, days: Days | None = None) -> DataFrame:
+def taken_keys(reports: DataFrame, silver: DataFrame, feed: Feed, counts: DayCounts | None = None) -> DataFrame:
     """The `overlapping_keys`, found once and ready to be joined to the reports as often as needed."""
-    return Lookup(overlapping_keys(reports, silver, feed, days), feed.stored_key).hinted
+    return Lookup(overlapping_keys(reports, silver, feed, counts), feed.stored_key).hinted
 
 
 def unpublished(

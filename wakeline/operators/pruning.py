@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wakeline.functions.times import CALENDAR_END, CALENDAR_START, DAY, SECOND, nearest_micros
-from wakeline.operators.joins import Lookup
+from wakeline.session import broadcast_bytes
 
 # Days are numbered from the epoch. Missing times, and those outside the calendar, share a day before it.
 NO_DAY = CALENDAR_START * SECOND // DAY - 1
@@ -21,6 +21,9 @@ LAST_DAY = CALENDAR_END * SECOND // DAY - 1
 MAX_RANGES = 10_000
 FILTER_RANGES = 16
 
+# A generous allowance for the hashes of one report in a broadcast table.
+BROADCAST_KEY_BYTES = 256
+
 
 def day_number(rows: DataFrame, column: str) -> Column:
     """The day of a date, of a timestamp or of a double that counts epoch seconds. Never null."""
@@ -106,21 +109,30 @@ class DayCounts:
         """The days that have a row."""
         return Days.covering(np.column_stack([self.numbers, self.numbers]))
 
+    def within(self, days: Days) -> int:
+        """The number of rows on the given days."""
+        in_ranges = ((self.numbers >= first) & (self.numbers <= last) for first, last in days.ranges)
+        return sum(int(self.n_rows[chosen].sum()) for chosen in in_ranges)
+
     def split(self, busy_rows: float) -> tuple[list[int], Days]:
         """The days that have at least so many rows, and the others."""
         is_busy = self.n_rows >= busy_rows
         return self.numbers[is_busy].tolist(), DayCounts(self.numbers[~is_busy], self.n_rows[~is_busy]).days
 
 
-def stored_among(offered: DataFrame, stored: DataFrame, time: str, days: Days | None = None) -> DataFrame:
-    """The keys of `stored` that are rows of `offered`, whose column `time` has the given `days`.
+def stored_among(offered: DataFrame, stored: DataFrame, time: str, counts: DayCounts | None = None) -> DataFrame:
+    """Keys of `stored` that include all those which are rows of `offered`, and hardly any others.
 
-    `stored` is cut down to those days as it is scanned, and only offered keys on days that it really
-    has are moved. For a batch of fresh reports that is next to nothing.
+    `counts` are the offered keys per day of their column `time`, to within a factor of two. `stored` is
+    cut down to those days as it is scanned, and only hashes of offered keys on days that it really has
+    are moved. For a batch of fresh reports that is next to nothing.
     """
-    stored = (days or Days.of(offered, time)).select(stored, time).select(*offered.columns)
-    shared_days = Days.of(stored, time)
-    if not shared_days.ranges:
-        return stored.limit(0)
-    candidates = Lookup(shared_days.select(offered, time).distinct(), offered.columns)
-    return stored.join(candidates.hinted, offered.columns, "left_semi")
+    counts = counts or DayCounts.of(offered, time)
+    stored = counts.days.select(stored, time).select(*offered.columns)
+    n_offered, few = counts.total, broadcast_bytes(stored.sparkSession) / BROADCAST_KEY_BYTES
+    if n_offered > few:
+        shared_days = Days.of(stored, time).coarse()
+        offered, n_offered = shared_days.select(offered, time), counts.within(shared_days)
+    hashes = offered.select(F.xxhash64(*offered.columns).alias("offered"))
+    hashes = F.broadcast(hashes) if n_offered <= few else hashes.distinct()
+    return stored.join(hashes, F.xxhash64(*stored.columns) == F.col("offered"), "left_semi")

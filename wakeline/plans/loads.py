@@ -194,10 +194,11 @@ def _run_three_times(spark: SparkSession, data_dir: str, remember_rejects: bool)
         summary = run_load(
             reports(spark, data_dir, source), target, feed, remember_rejects=remember_rejects
         )
+        silver = target.read(SILVER)
         audit = {
-            "target_rows": target.read(SILVER).groupBy().count().scalar(),
+            "target_rows": silver.groupBy().count().scalar(),
             "reject_table_rows": target.read(REJECTS).groupBy().count().scalar(),
-            "duplicate_keys": duplicate_key_count(target.read(SILVER), FIX_KEY).scalar(),
+            "duplicate_keys": duplicate_key_count(silver, FIX_KEY).scalar(),
         }
         audited.append(_summary_row(spark, summary).withColumns(audit))
     return reduce(DataFrame.union, audited)
