@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from wakeline.operators.kernels import ship_with_tasks
 
 # Kernels make several arrays with an element per character. At this size those stay in the CPU's cache.
-PIECE_BYTES = 2**19
+PIECE_BYTES = 2**18
 
 ship_with_tasks()
 
@@ -63,31 +63,3 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-class Words:
-    """The words of several texts, numbered through. Text i has those from `bounds[i]` to `bounds[i + 1]`."""
-
-    def __init__(self, texts: Sequence[bytes]):
-        spaced = [b" ".join([*text.split(), b""]) for text in texts]
-        self._joined = b"".join(spaced)
-        spaces = np.flatnonzero(np.frombuffer(self._joined, np.uint8) == ord(" "))
-        self._offsets = np.concatenate([[0], spaces + 1])
-        self.bounds = np.searchsorted(self._offsets, bounds_of(list(map(len, spaced))))
-        self.counts = np.diff(self.bounds)
-
-    def __len__(self) -> int:
-        return int(self.bounds[-1])
-
-    def places(self) -> np.ndarray:
-        """Each word's number within its own text."""
-        return np.arange(len(self)) - np.repeat(self.bounds[:-1], self.counts)
-
-    def window_starts(self, size: int) -> np.ndarray:
-        """The words at which `size` consecutive words of one text begin."""
-        return np.flatnonzero(np.arange(len(self)) + size <= np.repeat(self.bounds[1:], self.counts))
-
-    def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
-        """The words of each non-empty span, joined by single spaces."""
-        cuts = map(slice, memoryview(self._offsets[starts]), memoryview(self._offsets[ends] - 1))
-        return map(self._joined.__getitem__, cuts)

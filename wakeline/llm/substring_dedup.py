@@ -16,24 +16,23 @@ in every document weighs on its shard only once per bucket.
 
 import math
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.llm.batches import Words, bounds_of, utf8
+from wakeline.llm.batches import bounds_of, utf8
 from wakeline.llm.columns import SPANS, packed_row, unpacked
+from wakeline.llm.words import Words, combined, window_hashes
 
 MIN_WORDS = 35
 BUCKET_BYTES = 4 * 2**20
 ROW_BYTES = 64
-ROLLING_BASE = 0x9E3779B97F4A7C15
 
 QUESTIONS = "bucket long, shard long, n_keys long, keys binary, indexed binary, repeated binary"
 ANSWERS = "bucket long, shard long, n_keys long, found binary"
@@ -133,9 +132,9 @@ class _Bucket:
         self._originals = rows["row"].combine_chunks().field(text)
         self._texts = utf8(self._originals)
         self._words = Words(self._texts)
+        self._hashes = window_hashes(self._words.hashes(), self._block)
         starts = self._words.window_starts(self._block)
-        hashes = _rolling_hashes(self._texts, self._block)[starts]
-        is_block = self._words.places()[starts] % self._block == 0
+        hashes, is_block = self._hashes[starts], self._words.places()[starts] % self._block == 0
         # Short keys cause a few false hits, whose extensions then fail.
         self.probes = _Questions(self, starts, hashes, hashes.astype(np.uint32), is_block)
 
@@ -146,9 +145,9 @@ class _Bucket:
         reached = _covered(np.maximum(hit_starts - slack, 0), hit_starts + 1, len(self._words))
         starts = self._words.window_starts(self._min_words)
         starts = starts[reached[starts]]
-        digests = map(xxhash.xxh3_128_digest, self._words.phrases(starts, starts + self._min_words))
-        routes, keys = np.fromiter(digests, "S16", len(starts)).view(np.uint64).reshape(-1, 2).T
-        return _Questions(self, starts, routes, keys, np.ones(len(starts), bool))
+        # Two blocks cover an extension, one from either end.
+        left, right = self._hashes[starts], self._hashes[starts + slack]
+        return _Questions(self, starts, combined(left, right), combined(right, left), np.ones(len(starts), bool))
 
     def without_repeats(self, answers: pa.Table) -> list:
         """The columns of `RESULTS`, given the answers to both rounds of questions."""
@@ -182,15 +181,6 @@ def _answer(questions: pa.Table) -> pa.Table:
     return questions.select(["bucket", "shard", "n_keys"]).append_column("found", found)
 
 
-def _rolling_hashes(texts: list[bytes], size: int) -> np.ndarray:
-    """A polynomial hash of the `size` words from each word on, as if the texts were one."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(map(bytes.split, texts))), np.uint64)
-    powers = np.cumprod(np.full(len(words), ROLLING_BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    windows = sums[size:] - sums[:-size]
-    return windows * np.cumprod(np.full(len(windows), pow(ROLLING_BASE, -1, 2**64), np.uint64))
-
-
 def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Which of `length` places lie in any of the spans."""
     depth = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
