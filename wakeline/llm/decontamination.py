@@ -6,8 +6,8 @@ it has at least one of any m + 1, so only the m + 1 that are rarest in the corpu
 (Chaudhuri, Ganti and Kaushik, 2006). Bounds on lengths and positions (Xiao et al., 2008) discard most
 of what that join finds, and the rest is verified by counting.
 
-The corpus is read once. All that outlasts the scan is a row per document and per shingle that the
-benchmark also has, and shingles are compared as text, so the result is exact.
+The corpus is read once. All that outlasts the scan is a row per document and per shingle that passes
+a Bloom filter of the benchmark. Those shingles are then compared as text, so the result is exact.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,10 @@ from wakeline.sources.scratch import checkpoint_measured, materialize
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 
+# The Bloom filter has at most this many words of 64 bits, so it can be broadcast whatever the benchmark's
+# size. With ten million shingles in it, about one in a hundred others gets through.
+FILTER_WORDS = 2**21
+
 # ASCII other than digits and small letters. Everything beyond ASCII belongs to words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -135,11 +139,15 @@ def _windows(benchmark: DataFrame, window_words: int, min_containment: float, sh
 
 
 def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Each `shingle` that the benchmark has too, by `width` and `place`, and for every document a row that `is_first`.
+    """Each `shingle` that the benchmark may have, by `width` and `place`, and for every document a row that `is_first`.
 
     Every word of the corpus passes through here, so there are no lambdas, which Spark would interpret.
     """
-    shingles = windows.select(F.explode("shingles").alias("shingle"), F.lit(True).alias("is_known"))
+    word = F.shiftrightunsigned("hash", 18) % FILTER_WORDS
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * number}) & 63))" for number in range(3)))
+    known = windows.select(F.explode("shingles").alias("shingle")).withColumn("hash", F.xxhash64("shingle"))
+    bloom = known.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+
     shifted = [F.slice("words", at + 1, F.size("words")).alias(f"word_{at}") for at in range(widths[-1])]
     runs = docs.select(
         "doc", F.size("words").alias("n_words"), F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run")
@@ -147,11 +155,13 @@ def _scan(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     joined = {width: " || ' ' || ".join(f"run.word_{at}" for at in range(width)) for width in widths}
     choices = F.array(*[F.expr(f"({width} AS width, {shingle} AS shingle)") for width, shingle in joined.items()])
     return (
-        Lookup(shingles.distinct(), ["shingle"])
-        .join(runs.select("doc", "n_words", "place", F.inline(choices)), "left")
+        runs.select("doc", "n_words", "place", F.inline(choices))
+        .withColumn("hash", F.xxhash64("shingle"))
+        .join(F.broadcast(bloom), word == F.col("word"), "left")
+        .withColumn("shingle", F.when(bits.bitwiseAND(F.col("set_bits")) == bits, F.col("shingle")))
         .withColumn("is_first", (F.zeroifnull("place") == 0) & (F.col("width") == widths[0]))
-        .where("is_known OR is_first")
-        .selectExpr("doc", "n_words", "is_first", "width", "place", "if(is_known, shingle, NULL) AS shingle")
+        .where("shingle IS NOT NULL OR is_first")
+        .select("doc", "n_words", "is_first", "width", "place", "shingle")
     )
 
 
