@@ -4,6 +4,7 @@ Each iteration is a join and an aggregation, checkpointed so that plans stay sho
 executor costs at most that iteration.
 """
 
+import math
 from itertools import count
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import holds, sum_or_zero
-from wakeline.sources.scratch import checkpoint, checkpoint_measured, materialize
+from wakeline.session import shuffle_partitions, task_rows
+from wakeline.sources.scratch import checkpoint, checkpoint_measured, materialize, observed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,15 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That shrinks any graph by a constant factor, so even a long chain takes logarithmically many
     steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    labels = None
+    labels, n_tasks = None, shuffle_partitions(edges.sparkSession)
     for iteration in count():
         both_ways = F.expr("inline(array((src, dst), (dst AS src, src AS dst)))")
+        links, seen = observed(edges.where("src <> dst").select(both_ways).distinct(), n_links=F.count("*"))
         # Written, not checkpointed: a checkpoint keeps its size estimate, which these joins would cube.
-        links = materialize(edges.where("src <> dst").select(both_ways).distinct())
-        if links.isEmpty():
+        links = materialize(links.coalesce(n_tasks))
+        if not seen.get["n_links"]:
             return links.toDF("node", "component") if labels is None else labels
+        # The tasks and files of a round shrink with the graph.
+        n_tasks = math.ceil(seen.get["n_links"] / task_rows(edges.sparkSession))
         first = F.min(F.least(_shuffled("src", iteration), _shuffled("dst", iteration)))["node"]
-        merges = checkpoint(links.groupBy("src").agg(first).toDF("node", "component"))
+        merges = checkpoint(links.groupBy("src").agg(first).toDF("node", "component").coalesce(n_tasks))
         edges = _renamed(_renamed(links, "src", merges), "dst", merges)
         labels = merges if labels is None else _renamed(labels, "component", merges)
 
