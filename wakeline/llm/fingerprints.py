@@ -13,14 +13,14 @@ hashed whole. All functions work row by row on the columns that they are given,
 equal results, no rows give no rows, and other columns play no part.
 """
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from wakeline.functions.values import ColumnLike, as_column
 from wakeline.llm.batches import bounds_of, code_points, strings, text_function
+from wakeline.llm.columns import let
 
 # Two independent hashes, each a (base, prime). Products of residues fit 64 bits.
 FIELDS = ((911_382_323, 2**31 - 1), (972_663_749, 2**31 - 19))
@@ -92,11 +92,14 @@ def likeness(left: ColumnLike, right: ColumnLike) -> Column:
     It is 1 for equal texts only, and otherwise too low by at most a ninth. A null fingerprint gives null.
     """
 
-    def compare(lefts: pa.Array, rights: pa.Array) -> list[float | None]:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-        return [_likeness(one, other) if one and other else None for one, other in pairs]
+    def compare(both: Column) -> Column:
+        one, other = both[0], both[1]
+        lengths = [F.conv(parts[0], 16, 10).cast("long") for parts in (one, other)]
+        shared = _last_common_mark(one[2], other[2]) + _last_common_mark(one[3], other[3])
+        longer = F.greatest(*lengths)
+        return F.when(one == other, 1.0).when(one != other, F.least(shared, *lengths, longer - 1) / longer)
 
-    return text_function(compare, "double")(left, right)
+    return let(F.array(F.split(left, ":"), F.split(right, ":")), compare)
 
 
 def common_extension(left: ColumnLike, left_start: Column, right: ColumnLike, right_start: Column) -> Column:
@@ -157,16 +160,13 @@ def _fingerprints(hashes: PrefixHashes) -> list[str]:
     ]
 
 
-def _likeness(left: str, right: str) -> float:
-    if left == right:
-        return 1.0
-    (left_length, _, *left_marks), (right_length, _, *right_marks) = left.split(":"), right.split(":")
-    shorter, longer = sorted([int(left_length, 16), int(right_length, 16)])
-    return min(sum(map(_last_common_mark, left_marks, right_marks)), shorter, longer - 1) / longer
+def _last_common_mark(left: Column, right: Column) -> Column:
+    """The greatest marked length up to which two rows of marks agree, by binary search."""
 
+    def extended(n_common: Column, step: Column) -> Column:
+        end = (n_common + step) * MARK_DIGITS
+        agrees = (end <= F.length(left)) & (F.left(left, end) == F.left(right, end))
+        return F.when(agrees, n_common + step).otherwise(n_common)
 
-def _last_common_mark(left: str, right: str) -> int:
-    """The greatest marked length up to which two rows of marks agree."""
-    ends = range(MARK_DIGITS, min(len(left), len(right)) + 1, MARK_DIGITS)
-    n_common = bisect_left(ends, True, key=lambda end: left[:end] != right[:end])
-    return int(MARKED_LENGTHS[n_common - 1]) if n_common else 0
+    steps = [2**bit for bit in reversed(range(len(MARKED_LENGTHS).bit_length()))]
+    return F.lit(np.append(0, MARKED_LENGTHS))[F.aggregate(F.lit(steps), F.lit(0), extended)]
