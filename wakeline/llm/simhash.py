@@ -76,7 +76,8 @@ def drop_near_duplicates(
     Texts that share the least id are ordered by their hash. Of rows equal in id and text, any one stays.
     """
     firsts = _groups(docs, shingle_words, max_distance, id_column, text).where("doc = first")
-    keyed = docs.select(packed_row(), document_key(id_column, text).alias("doc"))
+    # With the very type of the stored key, the join casts nothing and the window can share its shuffle.
+    keyed = docs.select(packed_row(), document_key(id_column, text).cast(firsts.schema["doc"].dataType).alias("doc"))
     copy_no = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     return keyed.join(firsts, "doc", "left_semi").withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
 
