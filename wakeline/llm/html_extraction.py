@@ -9,7 +9,7 @@
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache, reduce
 from itertools import chain, groupby, repeat
 from operator import add, itemgetter
@@ -73,7 +73,7 @@ class _Shape(NamedTuple):
 
     outline: Term
     number: int
-    slots: list[tuple[int, ...]]
+    slots: list[Sequence[int]]
 
     @classmethod
     def of(cls, stream: tuple[str, ...]) -> "_Shape":

@@ -8,6 +8,7 @@ itself becomes a repeated group, and a term that only one side has becomes optio
 import json
 from collections.abc import Iterator, Sequence
 from itertools import count
+from operator import iadd
 from typing import NamedTuple
 
 from wakeline.llm.html_tokens import END, TEXT
@@ -39,7 +40,7 @@ class Term(NamedTuple):
 
     label: str
     body: tuple["Term", ...] = ()
-    holds: Evidence | tuple[int, ...] = ()
+    holds: Evidence | Sequence[int] = ()
     optional: bool = False
     repeated: bool = False
 
@@ -50,7 +51,7 @@ class Term(NamedTuple):
 
         def siblings() -> Iterator[Term]:
             while (label := next(tokens, END)) != END:
-                yield cls(TEXT, holds=(next(block_numbers),)) if label == TEXT else cls(label, _folded(siblings()))
+                yield cls(TEXT, holds=[next(block_numbers)]) if label == TEXT else cls(label, _folded(siblings()))
 
         return cls(GROUP, _folded(siblings()))
 
@@ -96,7 +97,8 @@ def generalised(one: Term | None, other: Term | None) -> Term:
         return (one or other)._replace(optional=True)
     body = tuple(generalised(*pair) for pair in aligned(one.body, other.body))
     optional, repeated = one.optional or other.optional, one.repeated or other.repeated
-    return Term(one.label, body, one.holds + other.holds, optional, repeated)
+    # Lists of blocks grow in place, or folding a long page would take quadratic time.
+    return Term(one.label, body, iadd(one.holds, other.holds), optional, repeated)
 
 
 def aligned(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | None, Term | None]]:
