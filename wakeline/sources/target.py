@@ -4,8 +4,8 @@ A run writes new folders and then one small marker file that lists the folders o
 the days in them. Readers follow the newest marker, so a run that stops early is invisible. Stored
 files are never changed or removed, which also keeps every frame that was already read valid.
 
-    <location>/<table>/<random name>/day=19792/*.parquet
-    <location>/<table>/<random name>/day=other/*.parquet
+    <location>/<table>/<random name>/stored_day=19792/*.parquet
+    <location>/<table>/<random name>/stored_day=other/*.parquet
     <location>/runs/0000000001.json
 
 Each write gives its busy days a folder of their own. Its thin days, which late reports and faulty
@@ -38,6 +38,7 @@ from wakeline.sources.tables import small_frame
 # A day is busy if it fills a task, or if it has this share of the rows that are written with it.
 BUSY_SHARE = 1 / 16
 NOTED_RANGES = 64
+DAY_FOLDER = "stored_day"
 
 # The folders of a table, oldest first, each with the ranges of days that it may hold.
 Parts = dict[str, Sequence[Sequence[int]]]
@@ -271,9 +272,9 @@ def _write_by_day(rows: DataFrame, time: str, counts: DayCounts, folder: str) ->
     spark, day = rows.sparkSession, day_number(rows, time)
     busy, thin = counts.split(min(task_rows(spark), BUSY_SHARE * counts.total))
     name = F.when(day.isin(busy), day.cast("string")).otherwise("other")
-    rows.withColumn("day", name).write.partitionBy("day").parquet(folder)
-    ranges = {f"day={number}": [(number, number)] for number in busy}
-    ranges["day=other"] = Days.covering(thin.ranges, NOTED_RANGES).ranges
+    rows.withColumn(DAY_FOLDER, name).write.partitionBy(DAY_FOLDER).parquet(folder)
+    ranges = {f"{DAY_FOLDER}={number}": [(number, number)] for number in busy}
+    ranges[f"{DAY_FOLDER}=other"] = Days.covering(thin.ranges, NOTED_RANGES).ranges
     return {f"{folder}/{name}": ranges[name] for name in files.list_names(spark, folder)}
 
 
