@@ -12,7 +12,7 @@ holds most of the corpus is spread over all tasks.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import holds, sum_or_zero
@@ -101,7 +101,7 @@ def training_order(plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return ordered.orderBy("position", id_column, "epoch")
 
 
-def _total_before(window: Window) -> Column:
+def _total_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 
