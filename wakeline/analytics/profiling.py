@@ -13,7 +13,7 @@ from wakeline.operators.quantiles import FENCE_REACH, QUARTILES, exact_quantiles
 from wakeline.operators.scans import Previous, RunningSum
 from wakeline.operators.sequences import Sequences, scan_derived
 from wakeline.operators.sketches import approximate_quantiles
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import checkpoint, materialize
 from wakeline.sources.tables import ROW_INDEX
 
 
@@ -23,13 +23,14 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     Columns are numbers or timestamps; the latter count as epoch seconds. Only finite values count.
     """
     numeric = {name: _as_finite_numbers(rows) for name, rows in tables.items()}
-    moments = reduce(DataFrame.union, [_moments(rows, name) for name, rows in numeric.items()])
+    totals = checkpoint(reduce(DataFrame.union, [_totals(rows, name) for name, rows in numeric.items()]))
+    sizes, moments = totals.drop("moments"), totals.select("table_name", F.inline("moments"))
     all_rows = reduce(
         lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
         [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in numeric.items()],
     )
     points = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    quartiles = exact_quantiles(all_rows, ["table_name"], all_rows.columns[1:], points)
+    quartiles = exact_quantiles(all_rows, ["table_name"], all_rows.columns[1:], points, sizes)
     return moments.join(quartiles.drop("n_values"), ["table_name", "feature"], "left").select(
         "table_name",
         F.col("feature").alias("column_name"),
@@ -218,10 +219,10 @@ def _as_finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.select(*[number(name, kind).alias(name) for name, kind in rows.dtypes])
 
 
-def _moments(numbers: DataFrame, table: str) -> DataFrame:
+def _totals(numbers: DataFrame, table: str) -> DataFrame:
+    """One row with the table's `count` of rows and the `moments` of each column."""
     per_column = [
         F.struct(
-            F.lit(table).alias("table_name"),
             F.lit(name).alias("feature"),
             F.count(name).alias("n_values"),
             F.avg(name).alias("mean_value"),
@@ -231,7 +232,7 @@ def _moments(numbers: DataFrame, table: str) -> DataFrame:
         )
         for name in numbers.columns
     ]
-    return numbers.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    return numbers.agg(F.lit(table), F.count("*"), F.array(*per_column)).toDF("table_name", "count", "moments")
 
 
 def _quantile_lookup(

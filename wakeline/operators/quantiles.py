@@ -25,17 +25,23 @@ SLICES_PER_TASK = 256
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], points: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    points: Mapping[str, float],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Quantiles of several double columns per group, ignoring nulls.
 
     Returns `keys`, `feature`, `n_values` and one column per point, for each group and feature
     with a value. The quantile at p is the value at zero-based rank p * (n_values - 1),
     interpolated linearly. `rows` is read more than once, so materialize it if it is costly.
+    `sizes`, the `keys` of each group with its `count` of rows, saves one of those reads.
     """
     rows = rows.select(*keys, *features)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows.sparkSession))
-    long_groups = Lookup(sizes.withColumn("_long_no", F.monotonically_increasing_id()), keys)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    long_sizes = sizes.where(F.col("count") > task_rows(rows.sparkSession))
+    long_groups = Lookup(long_sizes.withColumn("_long_no", F.monotonically_increasing_id()), keys)
     if not long_groups.n_rows:
         return _by_sorting(rows, keys, features, points)
     short_groups = _by_sorting(long_groups.join(rows, "left_anti"), keys, features, points)
