@@ -2,8 +2,14 @@
 
 A stage is a function of `(spark, docs, data_dir)`. All but the last return the columns that they get.
 The data folder supplies the `labels` that quality is learned from and the `benchmark` to keep out.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +20,9 @@ from wakeline.llm.mixing import plan_curriculum, training_order
 from wakeline.llm.quality import train_quality_model
 from wakeline.llm.queries import CURRICULUM, read_corpus_table, training_labels
 from wakeline.llm.simhash import drop_near_duplicates
-from wakeline.sources.scratch import materialize
+from wakeline.llm.stage_results import StageResults
+from wakeline.session import build_session
+from wakeline.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -75,9 +83,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the cluster's checkpoint folder."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the training order.
+
+    Given an `output` folder, every stage's result is kept there, and a run that was cut short goes on
+    after its last finished stage. Otherwise the results lie in the cluster's checkpoint folder until
+    the application ends.
+    """
+    results = StageResults(spark, output or scratch_folder(spark, "corpus"), data_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        docs = results.stored(name, partial(stage, spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, logging each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training order.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wakeline").setLevel(logging.INFO)
+    run(build_session(), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
