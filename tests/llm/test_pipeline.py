@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.corpora import kept_its_own_columns, with_clashing_columns
+from tests.llm.corpora import kept_its_own_columns, unordered, with_clashing_columns
 from wakeline.llm.queries import TABLES, read_corpus_table
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import small_frame
@@ -60,3 +60,12 @@ def test_the_whole_run_gives_a_training_order_of_distinct_clean_documents(spark,
     assert len({text for _, text in drawn}) == len(drawn) > 80
     assert not bad & {doc_id for doc_id, _ in drawn}
     assert order.where("position NOT BETWEEN 0 AND 1 OR words > size OR epoch > 2").isEmpty()
+
+
+def test_a_run_that_was_cut_short_keeps_its_finished_stages(spark, small_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:2])
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert sum(path.is_dir() for path in tmp_path.iterdir()) == len(corpus_pipeline.STAGES)
+    assert unordered(resumed.collect()) == unordered(corpus_pipeline.run(spark, small_dir).collect())
