@@ -1,6 +1,7 @@
 """SimHash groups against fingerprints worked out bit by bit and links among all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -91,3 +92,12 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_a_flood_of_repeated_rows_is_thinned_before_its_only_shuffle(spark, as_if_large, capsys):
+    kept = drop_near_duplicates(documents(spark, [(None, "the same few words")] * 300 + [(1, "quite another text")]))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(doc.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange hashpartitioning(doc") == 2
+    assert sorted(row.text for row in kept.collect()) == ["quite another text", "the same few words"]

@@ -60,7 +60,9 @@ def near_duplicate_groups(
     repeated. A null id is the `component_id` only of a group that has no other. No rows give no rows.
     Other columns are ignored, whatever their names.
     """
-    groups = _groups(docs, shingle_words, max_distance, id_column, text)
+    hashed, labelled = _components(docs, shingle_words, max_distance, id_column, text)
+    firsts = with_group_minimum(labelled, "component", F.col("doc"), "fingerprint")
+    groups = spread_join(hashed, firsts.select("fingerprint", "first"), "fingerprint", "doc")
     return groups.select(F.col("doc.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))
 
 
@@ -75,11 +77,13 @@ def drop_near_duplicates(
 
     Texts that share the least id are ordered by their hash. Of rows equal in id and text, any one stays.
     """
-    firsts = _groups(docs, shingle_words, max_distance, id_column, text).where("doc = first")
+    _, labelled = _components(docs, shingle_words, max_distance, id_column, text)
+    firsts = labelled.groupBy("component").agg(F.min("doc").alias("doc"))
     # With the very type of the stored key, the join casts nothing and the window can share its shuffle.
     keyed = docs.select(packed_row(), document_key(id_column, text).cast(firsts.schema["doc"].dataType).alias("doc"))
     copy_no = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return keyed.join(firsts, "doc", "left_semi").withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
+    # Ahead of the join, the window lets every task thin a flood of repeated rows before it moves.
+    return keyed.withColumn("copy_no", copy_no).where("copy_no = 1").join(firsts, "doc", "left_semi").select("row.*")
 
 
 def hamming_components(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -120,15 +124,15 @@ def key_masks(n_fingerprints: int, max_distance: int) -> np.ndarray:
     return np.array(masks, np.uint64).view(np.int64)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text: str) -> DataFrame:
-    """Each row as `doc`, with its `fingerprint` and the `first` document of its group."""
+def _components(
+    docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row as `doc` with its `fingerprint`, and each fingerprint with its least `doc` and its `component`."""
     hashed = materialize(
         docs.select(document_key(id_column, text).alias("doc"), simhash(text, shingle_words).alias("fingerprint"))
     )
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc").alias("doc")))
-    labelled = hamming_components(distinct, max_distance)
-    firsts = with_group_minimum(labelled, "component", F.col("doc"), "fingerprint")
-    return spread_join(hashed, firsts.select("fingerprint", "first"), "fingerprint", "doc")
+    return hashed, hamming_components(distinct, max_distance)
 
 
 def _fingerprints(texts: pa.Array, size: int) -> np.ndarray:
