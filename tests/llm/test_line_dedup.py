@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.llm.corpora import documents, kept_its_own_columns, spans_in, unordered, with_clashing_columns
+from tests.llm.corpora import documents, kept_its_own_columns, prose, spans_in, unordered, with_clashing_columns
 from wakeline.llm.line_dedup import remove_repeated_lines
 
 
@@ -12,11 +12,12 @@ def brute_force(rows, min_run):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
-        for start in range(len(lines) - min_run + 1):
-            window = tuple(lines[start : start + min_run])
-            if window in seen:
-                removed.update(range(start, start + min_run))
-            seen.add(window)
+        for size in range(1, min_run + 1):
+            for start in range(len(lines) - size + 1):
+                window = tuple(lines[start : start + size])
+                if window in seen and (size == min_run or len(" ".join(window).encode().split()) > 50):
+                    removed.update(range(start, start + size))
+                seen.add(window)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield doc_id, kept, len(lines), len(removed), spans_in(removed)
 
@@ -32,6 +33,25 @@ def test_every_later_run_goes_however_often_its_lines_occur_elsewhere(spark, min
     assert unordered(result) == unordered(brute_force(rows, min_run))
 
 
+def test_later_passages_of_one_or_two_lines_go_if_they_hold_over_fifty_words(spark):
+    chance = random.Random(0)
+    long, fifty, half, other_half, over_half, twice = (prose(chance, n_words) for n_words in (51, 50, 25, 25, 26, 60))
+    first = f"{long}\ncaption\n{half}\n{over_half}\na\n{fifty}\nb\n{half}\n{other_half}"
+    too_short = f" {fifty} \nc\n{half}\n{other_half}"
+    cases = [
+        (1, first, first),
+        (2, f"before\n {long}\r\nafter", "before\nafter"),
+        (3, f"own\n{half}\n\n{over_half}", "own"),
+        (4, long, ""),
+        (5, f"{long}\ncaption", ""),
+        (6, too_short, too_short),
+        (7, f"{over_half}\n{half}", f"{over_half}\n{half}"),
+        (8, f"{twice}\nmiddle\n{twice}", f"{twice}\nmiddle"),
+    ]
+    result = remove_repeated_lines(documents(spark, [case[:2] for case in cases])).collect()
+    assert unordered((row.doc_id, row.text) for row in result) == unordered(case[::2] for case in cases)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = "\n".join(f"row {number}" for number in range(30_000))
     cases = [

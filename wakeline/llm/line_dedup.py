@@ -6,6 +6,9 @@ a fingerprint is joined with the earliest, and the match is extended up and down
 
 Two positions may also agree with each other where both differ from the earliest. What a match left
 uncovered is therefore grouped by its lines, which completes the result without comparing all pairs.
+
+A line may be a whole paragraph, so a run too short for winnowing can still be a long passage. Each such
+window is a fingerprint of its own, and needs no extending.
 """
 
 import string
@@ -14,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import holds
-from wakeline.llm.columns import document_key, indices, let, packed_row, spans_of, unpacked
+from wakeline.llm.columns import WHITE_SPACE, document_key, indices, let, packed_row, spans_of, unpacked
 from wakeline.llm.spreading import with_group_minimum
 from wakeline.sources.scratch import materialize
 
 MIN_RUN = 3
 
+# Lines that hold more words than this are a passage, however few they are.
+PASSAGE_WORDS = 50
+
 # A line break that a non-blank line follows. Blank lines thus stay with the line above them.
 LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 
@@ -29,6 +35,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete every run of `min_run` or more lines that also starts earlier, by id and line number.
 
+    A run of fewer lines goes likewise if it holds over `PASSAGE_WORDS` words, parted by ASCII white space.
+
     Returns each row with what is left of its `text`, and with `n_lines`, `n_removed` and the spans of
     lines `removed_runs`. Lines are compared by 64-bit hashes, without their outer white space. Blank
     lines are not counted and share the fate of the line above. The earlier run may lie in the same
@@ -47,8 +55,10 @@ def remove_repeated_lines(
     runs = matches.where(F.col("above") + F.col("below") + 1 >= min_run).select(
         "doc", F.sequence(F.col("line") - F.col("above"), F.col("line") + F.col("below")).alias("lines")
     )
+    passages = materialize(docs.select(doc, F.inline(_passages(F.col(text), min_run))))
     removed = (
         runs.union(_runs_among_the_rest(matches, min_run))
+        .union(_after_the_first(passages, "fingerprint").select("doc", F.sequence("line", "last_line")))
         .select("doc", F.explode("lines").alias("line"))
         .groupBy("doc")
         .agg(F.collect_set("line").alias("removed"))
@@ -62,8 +72,35 @@ def _lines(text: Column) -> Column:
     return F.filter(pieces, lambda piece, at: (at > 0) | piece.rlike(r"\S"))
 
 
+def _trimmed_lines(text: Column) -> Column:
+    return F.transform(_lines(text), lambda line: F.btrim(line, F.lit(string.whitespace)))
+
+
 def _line_hashes(text: Column) -> Column:
-    return F.transform(_lines(text), lambda line: F.xxhash64(F.btrim(line, F.lit(string.whitespace))))
+    return F.transform(_trimmed_lines(text), lambda line: F.xxhash64(line))
+
+
+def _passages(text: Column, min_run: int) -> Column:
+    """Each window of under `min_run` lines and over `PASSAGE_WORDS` words: its `fingerprint`, `line`, `last_line`."""
+
+    def measured(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("digest"), F.size(F.split(line, WHITE_SPACE)).alias("n_words"))
+
+    def windows(lines: Column, size: Column) -> Column:
+        def is_long(start: Column) -> Column:
+            n_words = F.aggregate(F.slice(lines, start + 1, size), F.lit(0), lambda total, line: total + line.n_words)
+            return n_words > PASSAGE_WORDS
+
+        def located(start: Column) -> Column:
+            fingerprint = F.xxhash64(F.slice(lines, start + 1, size).digest).alias("fingerprint")
+            return F.struct(fingerprint, start.alias("line"), (start + size - 1).alias("last_line"))
+
+        return F.transform(F.filter(indices(F.size(lines) - size + 1), is_long), located)
+
+    def of_all_sizes(lines: Column) -> Column:
+        return F.flatten(F.transform(indices(F.lit(min_run - 1)), lambda further: windows(lines, further + 1)))
+
+    return let(F.transform(_trimmed_lines(text), measured), of_all_sizes)
 
 
 def _least_at(window: Column) -> Column:

@@ -55,7 +55,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that the corpus has had before."""
+    """Each document without the runs of three or more lines, or of over 50 words, that the corpus has had before."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
