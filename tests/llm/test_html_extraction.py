@@ -63,6 +63,34 @@ def test_articles_come_back_from_every_template(spark, either_size):
     assert [row.url for row in result if row.text != row.expected] == []
 
 
+def unlike_blocks(chance, count):
+    """Markup that does not fold, and its texts."""
+    words = prose(chance, count, 10**9).split()
+    return "".join(f"<p class={word}>{word}</p>" for word in words), words
+
+
+def longer_bare_page(chance, n_blocks):
+    (html, article), (markup, words) = page(chance, "bare", 0), unlike_blocks(chance, n_blocks)
+    return html.replace("<div>Please", f"{markup}<div>Please"), "\n\n".join([article, *words])
+
+
+def test_template_text_goes_however_long_or_various_the_pages_of_a_host_are(spark, either_size):
+    chance = random.Random(2)
+    ordinary = [page(chance, "bare", number) for number in range(12)]
+    (markup, words), (long_menu, _) = unlike_blocks(chance, 3000), unlike_blocks(chance, 1500)
+    hosts = {
+        "ordinary": ordinary,
+        "foreign": [*ordinary, (markup, "\n\n".join(words))],
+        "long": [*ordinary, longer_bare_page(chance, 3000)],
+        "various": [longer_bare_page(chance, 30) for _ in range(100)],
+        "template": [(f"<nav>{long_menu}</nav>{html}", article) for html, article in ordinary[:4]],
+    }
+    rows = [(f"http://{host}/{at}", *one) for host, its_pages in hosts.items() for at, one in enumerate(its_pages)]
+    result = extract_main_text(pages(spark, rows)).collect()
+    assert len(result) == len(rows)
+    assert [row.url for row in result if row.text != row.expected] == []
+
+
 def test_mismatches_become_slots_options_and_repeats_whatever_the_partitioning(spark):
     htmls = [
         "<h1>Books</h1><p>Ann</p><dl><dt>a<dd>b<dt>c<dd>d</dl>",

@@ -1,16 +1,17 @@
-"""Extracting the article from web pages, with a wrapper that is inferred for each host.
+"""Extracting the article from web pages, with wrappers that are inferred for each host.
 
 1. Every page is reduced to its own wrapper. Pages of one host and shape are summed before they move.
 2. A host's wrappers are aligned and generalised in a tree of merges, so a host with most of the pages
-   is spread over many tasks and none of them holds more than two wrappers at a time.
-3. Each page is aligned with its host's wrapper, which shows which of its texts are the template's and
+   is spread over many tasks. Pages that would make a wrapper too long form another layout of the host.
+3. Each page is aligned with its layout's wrapper, which shows which of its texts are the template's and
    which slots usually hold prose. That locates the article even where it is short, and separately for
-   each of a host's layouts. The blocks that fill its slots are kept.
+   each of a host's templates. The blocks that fill its slots are kept.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache, reduce
+from functools import cached_property, lru_cache, partial, reduce
 from itertools import chain, groupby, repeat
 from operator import add, itemgetter
 from typing import NamedTuple
@@ -20,24 +21,25 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.articles import article_slots
+from wakeline.llm.articles import CONSTANT_AFTER, article_slots
 from wakeline.llm.batches import pieces, strings, text_function
 from wakeline.llm.columns import packed_row, unpacked
 from wakeline.llm.html_tokens import TEXT, Block, Tokens
 from wakeline.llm.spreading import spread_join
 from wakeline.llm.url_filter import url_host
-from wakeline.llm.wrappers import Evidence, Term, aligned, generalised
+from wakeline.llm.wrappers import GROUP, Evidence, Term, aligned, generalised
 from wakeline.operators.joins import Lookup
+from wakeline.sources.scratch import materialize
 
 # Into how many parts a host's wrappers are merged in each round.
 MERGE_PARTS = (4096, 64, 1)
 
-# Pages that need a longer wrapper than this share no template. Each is then its own.
+# A wrapper travels with each of its pages, so it has at most this many terms beyond twice the shortest one's.
 MAX_TERMS = 2000
 
 CACHED_SHAPES = 512
 
-WRAPPERS = "host string, shape long, wrapper string"
+WRAPPERS = "host string, shape long, wrapper string, room long, members array<long>"
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -47,25 +49,65 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     in page order by a blank line.
 
     A null page or one without an article gives the empty text; a long one is read whole. Pages without a
-    host share the empty one, and a host's only page is judged by its own wrapper. Repeated rows stay and
-    get equal texts. No rows give no rows. The output replaces a column of its name.
+    host share the empty one, and a host's only page is judged by its own wrapper. A host has as many wrappers
+    as its pages need. Repeated rows stay and get equal texts. No rows give no rows. The output replaces a
+    column of its name.
     """
-    wrappers = Lookup(infer_wrappers(pages, url, html), ["host"])
     located = pages.select(packed_row(), url_host(url).alias("host"), F.col(url).alias("url"))
+    located, by_kind = _with_kinds(located, _merge_tree(pages, url, html), html)
+    wrappers = Lookup(by_kind, ["kind"])
     if wrappers.is_small:
         matched = wrappers.join(located, "left")
     else:
-        matched = spread_join(located, wrappers.table, "host", "url")
+        matched = spread_join(located, wrappers.table, "kind", "url")
     return unpacked(matched, {"text": text_function(_Reader(), "string")("wrapper", F.col("row")[html])})
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Each `host` with the `wrapper` of all its pages, for `Term.from_json`, or null if they share none."""
-    wrappers = pages.select(url_host(url).alias("host"), html).mapInArrow(_page_wrappers, WRAPPERS)
+    """A row for each layout of each `host`, with its `wrapper` for `Term.from_json`."""
+    return _merge_tree(pages, url, html)[-1].select("host", "wrapper")
+
+
+def _merge_tree(pages: DataFrame, url: str, html: str) -> list[DataFrame]:
+    """The layouts at each level of merging. Their `members` are the `shape`s of the level before."""
+    wrappers, levels = pages.select(url_host(url).alias("host"), html).mapInArrow(_page_wrappers, WRAPPERS), []
     for n_parts in MERGE_PARTS:
         parts = wrappers.withColumn("part", F.pmod("shape", F.lit(n_parts))).repartition("host", "part")
-        wrappers = parts.sortWithinPartitions("host", "part", "shape").mapInArrow(_merged_parts, WRAPPERS)
-    return wrappers.select("host", "wrapper")
+        merge = partial(_merged_parts, whole_hosts=n_parts == 1)
+        wrappers = materialize(parts.sortWithinPartitions("host", "part", "shape").mapInArrow(merge, WRAPPERS))
+        levels.append(wrappers)
+    return levels
+
+
+def _with_kinds(located: DataFrame, levels: list[DataFrame], html: str) -> tuple[DataFrame, DataFrame]:
+    """The pages with their `kind`, and each kind with its `wrapper`.
+
+    A kind is a host and a shape. Finding the shape costs a reading of the page, which a host with one layout is spared.
+    """
+    *earlier, layouts = levels
+    split = Lookup(layouts.groupBy("host").agg((F.count("*") > 1).alias("is_split")).where("is_split"), ["host"])
+    # Looking into a list of hosts that is too long to broadcast would cost the pages a shuffle.
+    located, layouts = (
+        split.join(rows, "left") if split.is_small else rows.withColumn("is_split", F.lit(True))
+        for rows in (located, layouts)
+    )
+    shape = any_shape = F.lit(-1).cast("long")
+    wrappers = layouts.where("is_split IS NULL").select("host", any_shape.alias("shape"), "wrapper")
+    if split.n_rows:
+        own_shape = text_function(_Reader().shapes, "long")(F.when(F.col("is_split"), F.col("row")[html]))
+        shape = F.when(F.col("is_split"), own_shape).otherwise(any_shape)
+        wrappers = wrappers.union(_wrappers_by_shape(layouts.where("is_split"), earlier))
+    kind = F.struct("host", "shape").alias("kind")
+    return located.withColumn("shape", shape).select("row", "url", kind), wrappers.select(kind, "wrapper")
+
+
+def _wrappers_by_shape(layouts: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+    """Each `host` and page `shape` that went into the layouts through the earlier levels, with its `wrapper`."""
+    members = ["host", F.explode("members").alias("shape"), "wrapper"]
+    found = layouts.select(*members)
+    for level in reversed(earlier):
+        found = found.join(level.drop("wrapper"), ["host", "shape"]).select(*members)
+    return found
 
 
 class _Shape(NamedTuple):
@@ -88,6 +130,38 @@ class _Shape(NamedTuple):
             yield Evidence(digest, 1, sum(map(len, texts)), sum(n_linked))
 
 
+class _Layout(NamedTuple):
+    """A `wrapper`, for how many terms it has `room`, and the numbers of the `members` merged into it, least first.
+
+    `labels` counts its terms by their label, groups aside.
+    """
+
+    wrapper: Term
+    room: int
+    members: list[int]
+    labels: Counter
+
+    @classmethod
+    def of(cls, wrapper: Term, number: int, room: int | None = None) -> "_Layout":
+        labels = _labels(wrapper)
+        return cls(wrapper, room or MAX_TERMS + 2 * labels.total(), [number], labels)
+
+    def likeness(self, other: "_Layout") -> float:
+        n_shared = self._n_shared(other)
+        return n_shared / max(1, self.labels.total() + other.labels.total() - n_shared)
+
+    def may_take(self, other: "_Layout") -> bool:
+        """False if the labels alone show, without aligning, that there is no room for both."""
+        return self.labels.total() + other.labels.total() - self._n_shared(other) <= min(self.room, other.room)
+
+    def _n_shared(self, other: "_Layout") -> int:
+        return sum(min(self.labels[label], other.labels[label]) for label in self.labels.keys() & other.labels.keys())
+
+
+def _labels(wrapper: Term) -> Counter:
+    return Counter(term.label for term in wrapper.walk() if term.label != GROUP)
+
+
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shape_of = lru_cache(CACHED_SHAPES)(_Shape.of)
     for batch in batches:
@@ -97,32 +171,68 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             shape = shape_of(tuple(tokens.stream))
             key, evidence = (host, shape.number, shape.outline), shape.evidence(tokens.blocks)
             sums[key] = list(map(add, sums[key], evidence) if key in sums else evidence)
-        yield _as_batch((host, number, outline.filled(iter(seen))) for (host, number, outline), seen in sums.items())
+        yield _as_batch(
+            (host, _Layout.of(outline.filled(iter(seen)), number)) for (host, number, outline), seen in sums.items()
+        )
 
 
-def _merged_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper for each host and part, whose number is its shape in the next round."""
+def _merged_parts(batches: Iterator[pa.RecordBatch], whole_hosts: bool) -> Iterator[pa.RecordBatch]:
+    """The layouts of each host and part. The least member of each is its shape at the next level."""
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for (host, part), in_part in groupby(rows, itemgetter("host", "part")):
+    for (host, _), in_part in groupby(rows, itemgetter("host", "part")):
+        layouts = []
         # Equal shapes are summed first, so that it does not matter in how many rows they came.
-        shapes = (
-            reduce(_merged, (Term.from_json(row["wrapper"]) if row["wrapper"] else None for row in equal))
-            for _, equal in groupby(in_part, itemgetter("shape"))
-        )
-        yield _as_batch([(host, part, reduce(_merged, shapes))])
-
-
-def _merged(one: Term | None, other: Term | None) -> Term | None:
-    return generalised(one, other) if _is_short(one) and other else None
-
-
-def _is_short(wrapper: Term | None) -> bool:
-    return wrapper is not None and sum(1 for _ in wrapper.walk()) <= MAX_TERMS
-
-
-def _as_batch(wrappers: Iterable[tuple[str, int, Term | None]]) -> pa.RecordBatch:
-    rows = [(host, shape, json.dumps(term) if _is_short(term) else None) for host, shape, term in wrappers]
-    row_type = pa.struct({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+        for (number, room), equal in groupby(in_part, itemgetter("shape", "room")):
+            wrapper = reduce(generalised, (Term.from_json(row["wrapper"]) for row in equal))
+            _place(_Layout.of(wrapper, number, room), layouts)
+        if whole_hosts and len(layouts) > 1:
+            layouts = _with_borrowed_evidence(layouts)
+        yield _as_batch((host, layout) for layout in layouts)
+
+
+def _place(new: _Layout, layouts: list[_Layout]) -> None:
+    """Merge a layout into the most alike, or else the latest. If neither has room, add it to them."""
+    if roomy := [at for at, layout in enumerate(layouts) if layout.may_take(new)]:
+        for at in sorted({max(roomy, key=lambda at: new.likeness(layouts[at])), roomy[-1]}):
+            wrapper, room = generalised(layouts[at].wrapper, new.wrapper), min(layouts[at].room, new.room)
+            if (labels := _labels(wrapper)).total() <= room:
+                layouts[at] = layouts[at]._replace(wrapper=wrapper, room=room, labels=labels)
+                layouts[at].members.extend(new.members)
+                return
+    layouts.append(new)
+
+
+def _with_borrowed_evidence(layouts: list[_Layout]) -> list[_Layout]:
+    """Let layouts with too few pages to show their template pool their evidence with the most alike that has enough.
+
+    If none has enough, they pool it in the shortest. The lenders stay as they are, so odd pages cannot spoil them.
+    """
+    common, rare = [], []
+    for layout in layouts:
+        is_common = any(text.holds.n_pages >= CONSTANT_AFTER for text in layout.wrapper.texts())
+        (common if is_common else rare).append(layout)
+    lenders = common or [min(rare, key=lambda layout: (TEXT not in layout.labels, layout.labels.total()))]
+    pools = [lender.wrapper for lender in lenders]
+    chosen = [max(range(len(lenders)), key=lambda at: layout.likeness(lenders[at])) for layout in rare]
+    for layout, at in zip(rare, chosen, strict=True):
+        if layout is not lenders[at]:
+            pools[at] = _informed(pools[at], layout.wrapper, add)
+    return common + [
+        layout._replace(wrapper=_informed(layout.wrapper, pools[at], lambda _, pooled: pooled))
+        for layout, at in zip(rare, chosen, strict=True)
+    ]
+
+
+def _informed(wrapper: Term, other: Term, combined: Callable[[Evidence, Evidence], Evidence]) -> Term:
+    """A wrapper whose evidence is combined with another's in the places that both have."""
+    pairs = zip(wrapper.texts(), _seen(other, wrapper), strict=True)
+    return wrapper.filled(combined(text.holds, seen) if seen else text.holds for text, seen in pairs)
+
+
+def _as_batch(layouts: Iterable[tuple[str, _Layout]]) -> pa.RecordBatch:
+    rows = [(host, one.members[0], json.dumps(one.wrapper), one.room, one.members) for host, one in layouts]
+    text, number = pa.string(), pa.int64()
+    row_type = pa.struct({"host": text, "shape": number, "wrapper": text, "room": number, "members": pa.list_(number)})
     return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
@@ -144,6 +254,10 @@ class _Reader:
     def __call__(self, wrappers: pa.Array, pages: pa.Array) -> list[str]:
         return list(map(self._main_text, wrappers.to_pylist(), map(Tokens, strings(pages))))
 
+    def shapes(self, pages: pa.Array) -> list[int]:
+        """The number of each page's shape, by which it finds its wrapper."""
+        return [self._shape(tuple(Tokens(page).stream)).number for page in strings(pages)]
+
     def _main_text(self, wrapper: str | None, tokens: Tokens) -> str:
         shape = self._shape(tuple(tokens.stream))
         evidence = self._known(wrapper, shape.outline)
@@ -155,12 +269,12 @@ class _Reader:
 
 def _host_evidence(wrapper: str | None, outline: Term) -> list[Evidence | None]:
     """For each text of a page's outline, what the host's wrapper has seen in its place, if it has such a place."""
+    return list(_seen(Term.from_json(wrapper) if wrapper else None, outline))
 
-    def seen(known: Term | None, own: Term) -> Iterator[Evidence | None]:
-        if own.label == TEXT:
-            yield known and known.holds
-        for known_part, own_part in aligned(known.body if known else (), own.body):
-            if own_part:
-                yield from seen(known_part, own_part)
 
-    return list(seen(Term.from_json(wrapper) if wrapper else None, outline))
+def _seen(known: Term | None, own: Term) -> Iterator[Evidence | None]:
+    if own.label == TEXT:
+        yield known and known.holds
+    for known_part, own_part in aligned(known.body if known else (), own.body):
+        if own_part:
+            yield from _seen(known_part, own_part)

@@ -11,6 +11,8 @@ from itertools import count
 from operator import iadd
 from typing import NamedTuple
 
+import numpy as np
+
 from wakeline.llm.html_tokens import END, TEXT
 
 GROUP = "#group"
@@ -105,18 +107,14 @@ def aligned(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | No
     """The terms of two sequences paired in order so that they are most alike, with None for a gap."""
     if [term.label for term in left] == [term.label for term in right]:
         return list(zip(left, right, strict=True))
+    if not left or not right:
+        return [(term, None) for term in left] + [(None, term) for term in right]
     left, right = _grouped_like(left, right), _grouped_like(right, left)
-    left_paths, right_paths = list(map(_paths, left)), list(map(_paths, right))
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in reversed(range(len(left))):
-        for j in reversed(range(len(right))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1])
-            if left[i].label == right[j].label:
-                best[i][j] = max(best[i][j], best[i + 1][j + 1] + _likeness(left_paths[i], right_paths[j]))
+    free_left, free_right = _free_gaps(left, right)
     pairs, i, j = [], 0, 0
     while i < len(left) or j < len(right):
-        skips_left = i < len(left) and best[i][j] == best[i + 1][j]
-        skips_right = j < len(right) and best[i][j] == best[i][j + 1]
+        skips_left = i < len(left) and free_left[i] >> j & 1
+        skips_right = j < len(right) and (i == len(left) or free_right[i] >> j & 1)
         if skips_left and skips_right:
             # Unrelated options get a fixed order, so that wrappers which were built apart still align.
             skips_left = left[i].label <= right[j].label
@@ -126,6 +124,34 @@ def aligned(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | No
     return pairs
 
 
+def _free_gaps(left: Sequence[Term], right: Sequence[Term]) -> tuple[list[int], list[int]]:
+    """For either side, whether skipping its next term loses no likeness: bit j of number i is for `left[i], right[j]`.
+
+    Only one row of scores is held at a time, so that pages of many thousand siblings can be aligned.
+    """
+
+    def bits(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    kinds, by_label = {}, {}
+    kind_at = np.array([kinds.setdefault((term.label, frozenset(_paths(term))), len(kinds)) for term in right], int)
+    for (label, paths), kind in kinds.items():
+        by_label.setdefault(label, []).append((kind, paths))
+    below, free_left, free_right = np.zeros(len(right) + 1), [], []
+    for term in reversed(left):
+        best = below.copy()
+        if term.label in by_label:
+            likeness, own = np.zeros(len(kinds)), _paths(term)
+            for kind, paths in by_label[term.label]:
+                likeness[kind] = _likeness(own, paths)
+            best[:-1] = np.maximum(below[:-1], below[1:] + likeness[kind_at])
+            best = np.maximum.accumulate(best[::-1])[::-1]
+        free_left.append(bits(best == below))
+        free_right.append(bits(best[:-1] == best[1:]))
+        below = best
+    return free_left[::-1], free_right[::-1]
+
+
 def _folded(terms: Iterator[Term]) -> tuple[Term, ...]:
     """Siblings, with every stretch that directly follows its like folded into one repeated term."""
     done: list[Term] = []
