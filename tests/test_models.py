@@ -15,7 +15,7 @@ from tests.building import at, fix, fixes_frame, miles
 from tests.comparing import assert_same_table, rows_of, run_sql
 from wakeline.functions.times import timestamp_literal
 from wakeline.models import arrivals, clusters, forecast, lanes, speed
-from wakeline.models.fitting import fit_least_squares
+from wakeline.models.fitting import fit_least_squares, formula_model
 from wakeline.plans import learning
 from wakeline.plans.fleet import voyages
 from wakeline.plans.inputs import fixes
@@ -177,6 +177,19 @@ def test_arrivals_are_predicted_from_past_voyages(spark, tmp_path):
     assert again.agg(F.min("place.lon")).first()[0] == pytest.approx(1.1)
 
 
+def test_a_quiet_harbour_straight_ahead_is_found_among_the_many_of_a_wider_area(spark, tmp_path):
+    home, quiet = (0.1, 0.1), (3.6, 3.6)
+    busy = [(0.1 + row / 4, 1.1 + column / 4) for row in range(7) for column in range(10)]
+    rows = [row for n, goal in enumerate([*busy, *busy, quiet]) for row in voyage(f"Past {n}", -90000, home, goal)]
+    # The past voyages were heard only near home, so both later fixes lie in squares without any.
+    heard = arrivals.fixes_under_way(fixes_frame(spark, *rows)).where("lat < 0.3 AND lon < 0.3")
+    places = arrivals.ArrivalModel.train(heard, str(tmp_path)).places
+    model = arrivals.ArrivalModel(places, formula_model(chance="exp(-off_course)", usual_hours="6D"))
+    later = fixes_frame(spark, fix(0, "Near", 3.1, 3.6, 10.0, 0.0), fix(0, "Far", 3.6, 5.1, 10.0, 270.0))
+    predicted = model.predict(arrivals.fixes_under_way(later)).collect()
+    assert [tuple(row.place) for row in predicted] == [pytest.approx(quiet)] * 2
+
+
 def test_arrival_times_beat_the_baseline_on_all_held_out_fixes_of_finished_voyages(spark, large_dir):
     predicted = {row[:2]: row for row in learning.arrival_time_model(spark, large_dir).collect()}
     under_way = fixes(spark, large_dir).where("sog >= 2").where(F.col("time_ts") >= timestamp_literal(TRAIN_BEFORE))

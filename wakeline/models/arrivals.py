@@ -7,7 +7,7 @@ distance at the ship's present speed, stretched by the factor that past approach
 silence may hide a call that nobody saw, so an approach has the less say in that factor the further it
 is from its distance at speed. None is left out, and all count alike in the evaluation.
 
-In waters that no past voyage crossed, the candidates are the busiest places of a wider area. Where
+In waters that no past voyage crossed, the candidates are all the places of a wider area. Where
 even that has none, the ship is taken to hold its course and speed for the usual time to go.
 """
 
@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.analytics.legs import Move, is_under_way
@@ -32,7 +32,6 @@ from wakeline.sources.scratch import checkpoint_measured, materialize
 
 # The widths in degrees of the areas around a fix, in the order in which they are tried.
 AREA_DEGREES = (1, 4, 16)
-WIDE_AREA_PLACES = 64
 PLACES_PER_DEGREE = 4
 FEATURES = ["off_course", "detour", "distance", "popularity"]
 STEPS_PER_UNIT = 4
@@ -153,9 +152,7 @@ def _places_by_area(approaches: DataFrame) -> DataFrame:
             _usual_stretch().alias("stretch"),
         )
     )
-    popularity = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("n_voyages"), "place"))
-    is_candidate = (F.col("area.degrees") == AREA_DEGREES[0]) | (popularity <= WIDE_AREA_PLACES)
-    return places.withColumn("kept", is_candidate).where("kept").select("area", "place", "n_voyages", "stretch")
+    return places.select("area", "place", "n_voyages", "stretch")
 
 
 def _in_known_area(fixes: DataFrame, places: DataFrame) -> DataFrame:
