@@ -123,6 +123,25 @@ def test_odd_pages_have_their_stated_results(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def test_furniture_goes_at_any_depth(spark):
+    def nested(inside, depth, start="<div>"):
+        return start * depth + inside + "</div>" * depth
+
+    def story(depth):
+        noise = nested("<p>Noise</p>", depth)
+        furniture = f"<section id=comments>{noise}</section><footer>{noise}</footer><div class=ad>{noise}</div>"
+        return f"<article><h1>Title</h1><p>One</p>{furniture}<p>Two</p></article>"
+
+    htmls = [
+        *[nested(story(inner), outer) for outer in (59, 60, 5000) for inner in (0, 100)],
+        nested(story(100), 2000, "<div class=widget>"),
+        nested(nested("Noise", 5000, "<div class=reply>") + story(0), 60),
+        f"<h1>Title</h1><p>One</p><div class=sidebar>{nested('Noise', 70)}<p>Noise</p></div><p>Two</p>",
+    ]
+    result = extract_main_text(pages(spark, [(f"http://deep{at}/", html, None) for at, html in enumerate(htmls)]))
+    assert [row.text for row in result.collect()] == ["Title\n\nOne\n\nTwo"] * len(htmls)
+
+
 @pytest.mark.parametrize("broken", ["<a ", '<a b="', "<!--", "<script>", "<svg ", "&#9"])
 def test_unfinished_markup_is_read_in_linear_time(broken):
     assert Tokens("<p>text " + broken * 200_000).blocks[0].text.startswith("text")

@@ -1,8 +1,8 @@
 """Finding the article in a wrapper, from what its texts were seen to hold and from how it is marked up."""
 
-import re
 from collections.abc import Iterator
 
+from wakeline.llm.furniture import frames_content, is_marked
 from wakeline.llm.html_tokens import TEXT
 from wakeline.llm.wrappers import GROUP, Term
 
@@ -12,17 +12,6 @@ CONSTANT_AFTER = 3
 # The article lies within a part that holds this share of the prose around it.
 ARTICLE_SHARE = 0.6
 
-# Tags, and words in classes, ids and roles, by which pages commonly mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-FURNITURE_WORDS = (
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr header hidden "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related "
-    "replies reply responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
-).split()
-FURNITURE_NAME = re.compile(
-    rf" (?!(?:category|has|no|tag|with)[-_])(?:\S*[-_])?(?:{'|'.join(FURNITURE_WORDS)})(?![a-z])"
-)
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 PROSE_TAGS = HEADINGS | {"blockquote", "dl", "ol", "p", "pre", "ul"}
 LAYOUT_LABELS = frozenset(["div", "table", "td", "tr"])
@@ -104,10 +93,7 @@ def _holds_article(term: Term) -> bool:
 
 def _is_furniture(term: Term) -> bool:
     """Whether a term is marked as furniture, and does not merely frame the main content."""
-    if _tag(term) not in FURNITURE_TAGS and not FURNITURE_NAME.search(term.label):
-        return False
-    tags = set(map(_tag, term.walk()))
-    return not ("main" in tags or ("h1" in tags and ("article" in tags or _tag(term) == "form")))
+    return is_marked(term.label) and not frames_content(_tag(term), set(map(_tag, term.walk())))
 
 
 def _tag(term: Term) -> str:

@@ -46,7 +46,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     """Add each page's article as `text`, without menus, notices, adverts, comments or markup.
 
     Character references are decoded and white space within a block becomes one space. Blocks are joined
-    in page order by a blank line.
+    in page order by a blank line. Marks of menus and the like count at any depth. Below 60 levels, plain
+    containers other than the innermost 20 levels dissolve into the element around them; their texts stay.
 
     A null page or one without an article gives the empty text; a long one is read whole. Pages without a
     host share the empty one, and a host's only page is judged by its own wrapper. A host has as many wrappers

@@ -6,10 +6,16 @@ Missing end tags are supplied, so that pages of one template give like streams h
 
 import html
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+from wakeline.llm.furniture import frames_content, is_marked
+
 TEXT, END = "#text", "/"
+
+# Wrappers are walked recursively. So below this depth, plain containers dissolve unless they are among the innermost.
 MAX_DEPTH = 60
+INNERMOST_LEVELS = 20
 
 # The elements of HTML that break the flow of text, with and without content of their own.
 BLOCK_TAGS = frozenset(
@@ -62,6 +68,8 @@ class Tokens:
         self.stream: list[str] = []
         self.blocks: list[Block] = []
         self._open: list[str] = []
+        self._n_open: dict[str, int] = {}
+        self._is_deep = False
         first, *rest = MARKUP.split(page)
         pieces, n_linked, in_link = [first], 0, False
         for slash, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5], strict=True):
@@ -83,6 +91,8 @@ class Tokens:
                 n_linked += len(text.strip()) if in_link else 0
         self._add_text(pieces, n_linked)
         self.stream += [END] * len(self._open)
+        if self._is_deep:
+            self.stream = list(_flattened(self.stream))
 
     def _add_text(self, pieces: list[str], n_linked: int) -> None:
         if pieces and (text := " ".join("".join(map(_decoded, pieces)).split())):
@@ -92,16 +102,57 @@ class Tokens:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open and (self._open[-1] == "p" or self._open[-1] in ENDED_BY.get(tag, ())):
             self._end(self._open[-1])
-        # Deeper tags still part the blocks, so no text is lost.
-        if len(self._open) < MAX_DEPTH:
-            self._open.append(tag)
-            self.stream.append(" ".join([tag, *_names(attributes.lower())]) if attributes else tag)
+        self._open.append(tag)
+        self._n_open[tag] = self._n_open.get(tag, 0) + 1
+        self._is_deep |= len(self._open) > MAX_DEPTH
+        self.stream.append(" ".join([tag, *_names(attributes.lower())]) if attributes else tag)
 
     def _end(self, tag: str) -> None:
-        if tag in self._open:
+        ended = None
+        while ended != tag and self._n_open.get(tag):
+            ended = self._open.pop()
+            self._n_open[ended] -= 1
             self.stream.append(END)
-            while self._open.pop() != tag:
-                self.stream.append(END)
+
+
+def _flattened(stream: list[str]) -> Iterator[str]:
+    """A stream without those deep containers whose role a deep element around them already has.
+
+    There are few roles, so this bounds the depth, and yet every text stays inside all the roles that it was in.
+    """
+    roles, taken, opened = _container_roles(stream), set(), []
+    for at, label in enumerate(stream):
+        is_kept = True
+        if label == END:
+            role, is_kept = opened.pop()
+            if is_kept:
+                taken.discard(role)
+        elif label != TEXT:
+            role = roles.get(at)
+            is_kept = role is None or role not in taken
+            taken.add(role)
+            opened.append((role, is_kept))
+        if is_kept:
+            yield label
+
+
+def _container_roles(stream: list[str]) -> dict[int, str]:
+    """By place in the stream, the tag or kind of furniture of each deep element that is not among the innermost."""
+    roles, opened = {}, []
+    for at, label in enumerate(stream):
+        if label == END:
+            start, tag, tags, n_levels = opened.pop()
+            if len(opened) >= MAX_DEPTH and n_levels > INNERMOST_LEVELS:
+                # Headers are a kind of their own, since they may hold the headline.
+                kind = "header furniture" if "header" in stream[start] else "furniture"
+                roles[start] = kind if is_marked(stream[start]) and not frames_content(tag, tags) else tag
+            if opened:
+                outer_start, outer_tag, outer_tags, outer_levels = opened[-1]
+                opened[-1] = outer_start, outer_tag, outer_tags | tags, max(outer_levels, n_levels + 1)
+        elif label != TEXT:
+            tag = label.partition(" ")[0]
+            opened.append((at, tag, {tag}, 1))
+    return roles
 
 
 def _decoded(text: str) -> str:
