@@ -9,8 +9,9 @@ import pytest
 
 from tests.comparing import assert_same_table, run_sql
 from tests.llm import test_line_dedup, test_secret_scan, test_simhash
-from tests.llm.corpora import unordered, words_of
+from tests.llm.corpora import documents, unordered, words_of
 from wakeline.llm import queries, queries_sql
+from wakeline.llm.secret_scan import BASE_RULES
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,19 @@ def test_secret_spans_match_regular_expressions(spark, medium_dir):
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, listed
 
     docs = queries.read_corpus_table(spark, medium_dir, "documents").collect()
-    expected = [report(row.doc_id, test_secret_scan.plain_scan(row.text)) for row in docs]
+    expected = [report(row.doc_id, test_secret_scan.plain_scan(row.text, BASE_RULES)) for row in docs]
     assert unordered(queries.secret_spans(spark, medium_dir).collect()) == unordered(expected)
     assert any(row[-1] for row in expected)
+
+
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        f'é😀 Token = "{"ab" * 12}"': "assign:3:36,hex:12:36",
+        f"api_key:AKIA{'Z' * 16}": "assign:0:28,access:8:28",
+        "password = abcde passwd=abcdef": "assign:17:30",
+        None: "",
+    }
+    documents(spark, list(enumerate(spans))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256").collect()
+    assert found == [(listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in spans.values()]

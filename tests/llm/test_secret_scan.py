@@ -17,9 +17,9 @@ FRAGMENTS = (
 ).split(" ") + [" ", "Bearer "]
 
 
-def plain_scan(text):
+def plain_scan(text, whole_matches=()):
     found = [
-        (match.start("secret"), number, rule.kind, match.end("secret"))
+        (match.start(0 if rule in whole_matches else "secret"), number, rule.kind, match.end("secret"))
         for number, rule in enumerate(RULES)
         for match in re.finditer(f"(?:{rule.after})(?P<secret>{rule.pattern})", text or "", re.ASCII)
         if len(match["secret"]) >= rule.min_length

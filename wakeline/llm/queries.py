@@ -5,6 +5,8 @@ reported as SHA-256 digests, so that two runs can be compared cheaply. `queries_
 results in DuckDB SQL where that is possible.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wakeline.llm.html_extraction import extract_main_text
 from wakeline.llm.line_dedup import remove_repeated_lines
 from wakeline.llm.mixing import plan_curriculum, rotating_schedules
 from wakeline.llm.quality import classify_quality
-from wakeline.llm.secret_scan import BASE_RULES, find_secrets
+from wakeline.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from wakeline.llm.simhash import near_duplicate_groups
 from wakeline.llm.substring_dedup import remove_repeated_passages
 from wakeline.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -113,7 +115,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those of the base rules."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those of the base rules.
+
+    The span of a base rule is its whole match, so that of an assignment begins at the name.
+    """
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -122,7 +128,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: ColumnLike) -> Column:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return find_secrets(_texts(spark, data_dir)).select(
+    return find_secrets(_texts(spark, data_dir), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

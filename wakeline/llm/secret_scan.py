@@ -26,12 +26,14 @@ class SecretRule:
 
     Both take as much text as they can. A secret of under `min_length` characters is not reported, but
     still uses up its text. A least length costs no states here, unlike a counted repeat in the pattern.
+    With `whole_match`, the reported span also covers the match of `after`, which adds nothing to the length.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     after: str = ""
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -74,23 +76,23 @@ class SecretScanner:
         states = self._combined.states(codes[::-1])[::-1]
         starts = np.flatnonzero(self._combined.accepts.any(axis=1)[states])
         matches = sorted(
-            (start, number, end)
+            (start, number, secret_start, end)
             for number, starts_here in enumerate(self._combined.accepts[states[starts]].T)
-            for start, end in self._leftmost(number, data, starts[starts_here].tolist())
+            for start, secret_start, end in self._leftmost(number, data, starts[starts_here].tolist())
         )
         offsets = bounds_of([len(text) + 1 for text in texts])
         continuations = np.flatnonzero(codes & 0xC0 == 0x80)
         found = [[] for _ in texts]
-        for start, number, end in matches:
+        for start, number, secret_start, end in matches:
             row, rule = np.searchsorted(offsets, start, side="right") - 1, self._rules[number]
-            places = np.array([offsets[row], start, end])
-            origin, first, last = (places - np.searchsorted(continuations, places)).tolist()
-            if last - first >= rule.min_length:
+            places = np.array([offsets[row], start, secret_start, end])
+            origin, first, secret_first, last = (places - np.searchsorted(continuations, places)).tolist()
+            if last - secret_first >= rule.min_length:
                 found[row].append((rule.kind, first - origin, last - origin))
         return found
 
-    def _leftmost(self, number: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int]]:
-        """The secrets, as spans of bytes, of a rule's leftmost matches that do not overlap."""
+    def _leftmost(self, number: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int, int]]:
+        """A rule's leftmost matches that do not overlap: the bytes at which span and secret start, and both end."""
         lead_in, secret = self._anchored[number]
         used = 0
         for start in starts:
@@ -98,7 +100,7 @@ class SecretScanner:
                 continue
             for secret_start in reversed(list(lead_in.match_ends(data, start))):
                 if end := max(secret.match_ends(data, secret_start), default=0):
-                    yield secret_start, end
+                    yield start if self._rules[number].whole_match else secret_start, secret_start, end
                     used = end
                     break
 
