@@ -66,14 +66,15 @@ def merge_corrections(reports: DataFrame, target: Target, feed: Feed) -> Correct
     run, counts = target.begin(), DayCounts.of(reports, feed.time)
     same_days = run.read(SILVER, counts.days)
     taken_keys = stages.taken_keys(stages.identified(reports, feed), same_days, feed, counts)
-    stored = same_days.join(taken_keys, feed.stored_key, "left_semi")
+    stored = taken_keys.among(same_days)
     with cached(stages.dry_run(reports, feed)) as incoming:
-        repeated = incoming.join(taken_keys, feed.stored_key, "left_semi")
+        repeated = taken_keys.among(incoming)
         offered = repeated.select(*feed.stored_key, F.struct(*feed.measures).alias("offered"))
         corrected = {name: F.coalesce(f"offered.{name}", name) for name in feed.measures}
         changed = any_holds(~value.eqNullSafe(F.col(name)) for name, value in corrected.items())
         updates = stored.join(offered, feed.stored_key).where(changed).withColumns(corrected)
-        inserts = stages.with_free_keys(incoming, taken_keys, feed)
+        candidates, fresh = taken_keys.split(incoming)
+        inserts = fresh.unionByName(stages.with_free_keys(candidates, taken_keys.hinted, feed))
         updated = run.upsert(SILVER, stamped(updates, run), feed.stored_key)
         inserted = run.append(SILVER, stamped(inserts, run), counts)
     run.commit()

@@ -171,7 +171,7 @@ def _days_and_taken_keys(run: Run, reports: DataFrame, feed: Feed) -> tuple[DayC
     stored = run.read(SILVER, counts.days)
     if run.is_unwritten(SILVER, counts.days):
         return counts, stored
-    return counts, stages.taken_keys(reports, stored, feed, counts)
+    return counts, stages.taken_keys(reports, stored, feed, counts).hinted
 
 
 def _lookback(run: Run, feed: Feed) -> Lookup | None:

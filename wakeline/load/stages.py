@@ -11,6 +11,7 @@ from wakeline.functions.values import holds
 from wakeline.load.feed import Feed
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import latest_per_key, most_complete_first, top_per_key, without_stored_keys
+from wakeline.operators.membership import KeySet
 from wakeline.operators.pruning import DayCounts, stored_among
 from wakeline.operators.rules import apply_rules
 from wakeline.operators.scans import Previous
@@ -51,9 +52,9 @@ def overlapping_keys(reports: DataFrame, silver: DataFrame, feed: Feed, counts:
     return stored_among(timed.select(F.explode(spellings).alias(feed.entity), time.name), silver, time.name, counts)
 
 
-def taken_keys(reports: DataFrame, silver: DataFrame, feed: Feed, counts: DayCounts | None = None) -> DataFrame:
+def taken_keys(reports: DataFrame, silver: DataFrame, feed: Feed, counts: DayCounts | None = None) -> KeySet:
     """The `overlapping_keys`, found once and ready to be joined to the reports as often as needed."""
-    return Lookup(overlapping_keys(reports, silver, feed, counts), feed.stored_key).hinted
+    return KeySet(overlapping_keys(reports, silver, feed, counts))
 
 
 def unpublished(

@@ -66,7 +66,7 @@ def anti_join_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw rows, copies included, whose key is not published yet."""
     feed = vessel_feed()
     identified = stages.identified(reports(spark, data_dir), feed)
-    taken = stages.taken_keys(identified, fixes(spark, data_dir), feed)
+    taken = stages.taken_keys(identified, fixes(spark, data_dir), feed).hinted
     return stages.unpublished(identified, taken, feed).select(*stages.as_received(feed))
 
 
@@ -74,7 +74,7 @@ def extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most complete copy of each report whose key is not published yet."""
     feed = vessel_feed()
     identified = stages.identified(reports(spark, data_dir), feed)
-    new_rows = stages.unpublished(identified, stages.taken_keys(identified, fixes(spark, data_dir), feed), feed)
+    new_rows = stages.unpublished(identified, stages.taken_keys(identified, fixes(spark, data_dir), feed).hinted, feed)
     return stages.best_copies(new_rows, feed).select(*stages.as_received(feed))
 
 

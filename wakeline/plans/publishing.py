@@ -165,5 +165,5 @@ def rejects_compaction(spark: SparkSession, data_dir: str, location: str | None
 def _outgoing_batch(source: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What a first load of the source would publish, less the keys that `silver` has; and those keys."""
     feed = vessel_feed()
-    taken = stages.taken_keys(stages.identified(source, feed), silver, feed)
+    taken = stages.taken_keys(stages.identified(source, feed), silver, feed).hinted
     return stages.with_free_keys(stages.dry_run(source, feed), taken, feed), taken

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.operators.joins import Lookup
+from wakeline.operators.membership import KeySet
 from wakeline.operators.pruning import DayCounts, Days, day_number
 from wakeline.session import task_rows
 from wakeline.sources import files
@@ -208,14 +208,14 @@ class Run:
         if self.is_unwritten(table, days):
             return
         whole_key = F.struct(*key).alias("_key")
-        doomed = Lookup(rows.select(whole_key).distinct(), ["_key"]).hinted
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        found = self.read(table, days).select(whole_key, folder).join(doomed, "_key", "semi")
-        folders = {_path(unquote(uri)) for (uri,) in found.drop("_key").distinct().collect()}
+        doomed = KeySet(rows.select(whole_key).distinct())
+        found = doomed.among(self.read(table, days).select(whole_key, "_metadata.file_path"))
+        folders = {posixpath.dirname(_path(unquote(uri))) for (uri,) in found.drop("_key").distinct().collect()}
         hit = {part: self._tables[table].pop(part) for part in list(self._tables[table]) if _is_in(part, folders)}
         if hit:
             outdated = self.target.read_parts(table, hit)
-            survivors = outdated.select("*", whole_key).join(doomed, "_key", "anti")
+            candidates, spared = doomed.split(outdated.select(whole_key, "*"))
+            survivors = spared.unionByName(candidates.join(doomed.hinted, "_key", "anti"))
             self.append(table, survivors, self.count_days(table, outdated))
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], counts: DayCounts | None = None) -> DataFrame:
