@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, fix, fixes_frame, miles
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.sessions import session_conf
 from wakeline.functions.times import timestamp_literal
 from wakeline.models import arrivals, clusters, forecast, lanes, speed
 from wakeline.models.fitting import fit_least_squares, formula_model
@@ -20,6 +21,7 @@ from wakeline.plans import learning
 from wakeline.plans.fleet import voyages
 from wakeline.plans.inputs import fixes
 from wakeline.plans.learning import TRAIN_BEFORE
+from wakeline.session import SORT_ROWS
 
 FORECAST_CASES = """
 SELECT c.ship_name, c.time_ts, t.time_ts AS target_ts, c.lat, c.lon, t.lat AS to_lat, t.lon AS to_lon
@@ -190,6 +192,22 @@ def test_a_quiet_harbour_straight_ahead_is_found_among_the_many_of_a_wider_area(
     assert [tuple(row.place) for row in predicted] == [pytest.approx(quiet)] * 2
 
 
+def test_the_tasks_that_rank_destinations_multiply_with_the_candidates(spark):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    places = spark.range(50).selectExpr(
+        "named_struct('degrees', 1, 'lat', 10, 'lon', 20) AS area",
+        "named_struct('lat', 10D + id, 'lon', 21D) AS place",
+        "1L AS n_voyages",
+        "1D AS stretch",
+    )
+    model = arrivals.ArrivalModel(places, formula_model(chance="exp(-off_course)", usual_hours="6D"))
+    under_way = arrivals.fixes_under_way(fixes_frame(spark, *map(fix, range(40 * n_tasks))))
+    with session_conf(spark, {SORT_ROWS: str(40 * 50)}):
+        predicted = model.predict(under_way).select(F.spark_partition_id(), "place.lat").collect()
+    assert [lat for _, lat in predicted] == [10] * 40 * n_tasks
+    assert np.bincount([task for task, _ in predicted]).max() < 2 * 40
+
+
 def test_arrival_times_beat_the_baseline_on_all_held_out_fixes_of_finished_voyages(spark, large_dir):
     predicted = {row[:2]: row for row in learning.arrival_time_model(spark, large_dir).collect()}
     under_way = fixes(spark, large_dir).where("sog >= 2").where(F.col("time_ts") >= timestamp_literal(TRAIN_BEFORE))

@@ -24,10 +24,11 @@ from wakeline.analytics.legs import Move, is_under_way
 from wakeline.analytics.passages import SHORTEST_VOYAGE_MILES, between_rests, is_voyage
 from wakeline.functions.geo import angle_change, destination, grid_index, initial_bearing
 from wakeline.functions.times import HOUR, epoch_micros, from_epoch_micros, timestamp_literal
-from wakeline.functions.values import holds
+from wakeline.functions.values import holds, sum_or_zero
 from wakeline.models.fitting import fit, formula_model, is_saved, median, report_quality, robust_weight, saved_or_fitted
 from wakeline.operators.joins import Lookup
 from wakeline.operators.keys import top_per_key
+from wakeline.session import dealt_for_sorting
 from wakeline.sources.scratch import checkpoint_measured, materialize
 
 # The widths in degrees of the areas around a fix, in the order in which they are tried.
@@ -63,9 +64,11 @@ class ArrivalModel:
 
     def predict(self, fixes: DataFrame) -> DataFrame:
         """Add the likeliest `place` and `hours_to_go`, with the `chance` of it unless the waters are unknown."""
-        ranked = self.ranking.transform(_candidates(_in_known_area(fixes, self.places), self.places, "left"))
+        located, fix = _in_known_area(fixes, self.places), ["micros", "ship_name"]
+        located = dealt_for_sorting(located, fix, _count_candidates(located, self.places))
+        ranked = self.ranking.transform(_candidates(located, self.places, "left"))
         ranked = ranked.select(*fixes.columns, F.col("place").alias("best"), "stretch", "chance", "usual_hours")
-        likeliest = top_per_key(ranked, ["micros", "ship_name"], [F.desc("chance"), F.asc("best")])
+        likeliest = top_per_key(ranked, fix, [F.desc("chance"), F.asc("best")])
         run = F.when(F.isnotnull("cog"), F.expr("sog * usual_hours")).otherwise(0)
         lat, lon = destination("lat", "lon", F.zeroifnull("cog"), run)
         return likeliest.withColumns(
@@ -186,6 +189,12 @@ def _fit_ranking(approaches: DataFrame, places: DataFrame) -> PipelineModel:
     return PipelineModel([*ranking.stages, *formula_model(usual_hours=f"{usual_hours!r}D").stages])
 
 
+def _count_candidates(fixes: DataFrame, places: DataFrame) -> int:
+    """How many pairs the fixes make with the places of their `area`, found without making them."""
+    per_area = fixes.groupBy("area").count().join(places.select("area"), "area", "left")
+    return per_area.agg(sum_or_zero("count")).first()[0]
+
+
 def _candidates(fixes: DataFrame, places: DataFrame, how: str) -> DataFrame:
     """Each fix once per place that is reached from its `area`, with the `FEATURES` of that pair."""
     via_here = Move(start="departure").miles + TO_PLACE.miles

@@ -1,13 +1,15 @@
 """The Spark session, and the session settings that the library reads."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.wakeline.taskRows"
 BROADCAST_BYTES = "spark.wakeline.broadcastBytes"
+SORT_ROWS = "spark.wakeline.sortRows"
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -52,6 +54,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_for_sorting(rows: DataFrame, keys: Sequence[str], n_sorted: int) -> DataFrame:
+    """The rows, dealt by `keys` over enough tasks to sort the `n_sorted` rows that come of them.
+
+    Spark sizes tasks by compressed bytes, which says little about what they must then hold. Rows
+    that one wave of tasks can sort are left as they are.
+    """
+    wave = rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = math.ceil(n_sorted / wave / int(rows.sparkSession.conf.get(SORT_ROWS, "1500000")))
+    return rows.repartition(n_waves * wave, *keys) if n_waves > 1 else rows
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps whose Spark jobs are submitted side by side."""
     with ThreadPoolExecutor(len(steps)) as pool:
