@@ -2,12 +2,17 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.building import report, reports_frame
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.sessions import session_conf
+from wakeline.load import runner
+from wakeline.load.vessels import vessel_feed
 from wakeline.operators.membership import KeySet
 from wakeline.plans import publishing, publishing_sql
-from wakeline.session import BROADCAST_BYTES
+from wakeline.session import BROADCAST_BYTES, SORT_ROWS
+from wakeline.sources.scratch import cached
 from wakeline.sources.target import Target
 
 
@@ -34,3 +39,18 @@ def test_keys_of_a_narrower_type_still_find_their_rows(spark, only_sieves_fit):
 def test_a_correction_cycle_through_sieves_matches_its_sql(spark, small_dir, only_sieves_fit):
     expected = run_sql(publishing_sql.CORRECTION_CYCLE, small_dir)
     assert_same_table(publishing.correction_cycle(spark, small_dir).toArrow(), expected)
+
+
+def test_a_task_of_a_load_holds_few_reports_and_copies_of_rejects_only(spark, tmp_path, monkeypatch):
+    def watched(rows):
+        tasks.extend(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("received")).collect())
+        return cached(rows)
+
+    tasks, feed, n_ships = [], vessel_feed(), 100 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(runner, "cached", watched)
+    batch = reports_frame(spark, report(60, lat=91), *[report(60, f"Ship {n}") for n in range(n_ships)])
+    with session_conf(spark, {SORT_ROWS: "50"}):
+        summary = runner.run_load(batch, runner.open_target(spark, str(tmp_path), feed), feed, remember_rejects=True)
+    assert (summary.appended_rows, summary.rejected_rows) == (n_ships, 1)
+    assert max(n_rows for _, n_rows, _ in tasks) < 100
+    assert sum(n_copies for _, _, n_copies in tasks) == 1

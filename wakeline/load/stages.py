@@ -110,12 +110,16 @@ def validate(reports: DataFrame, feed: Feed, tracks: Sequences) -> DataFrame:
     """Apply the feed's rules: adds `dq_reason` and `rejected`, and blanks bad fields.
 
     Predecessors come from `reports` alone, so verdicts can depend on where batches are cut.
+    Only rejects keep the copy that `not_yet_rejected` made of them.
     """
     if any(rule.needs_previous for rule in feed.rules):
         reports = with_predecessor(reports, feed, tracks)
     else:
         reports = cleaned(reports, feed)
-    return apply_rules(reports, feed.rules).drop("previous", RAW_ENTITY)
+    checked = apply_rules(reports, feed.rules).drop("previous", RAW_ENTITY)
+    if "received" in checked.columns and "received" not in feed.columns:
+        return checked.withColumn("received", F.when(F.col("rejected"), F.col("received")))
+    return checked
 
 
 def latest_published(silver: DataFrame, feed: Feed) -> DataFrame:

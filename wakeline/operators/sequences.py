@@ -18,6 +18,7 @@ from wakeline.functions.values import any_holds
 from wakeline.operators.keys import top_per_key
 from wakeline.operators.scans import HAS_NEXT, HAS_PREVIOUS, LastKnown, Ordering, Scan
 from wakeline.operators.slices import Slices, nulls_last_struct
+from wakeline.session import dealt_for_sorting
 from wakeline.sources.scratch import checkpoint_measured
 
 
@@ -69,6 +70,7 @@ class Sequences(Slices):
         rows, identity = self.sliced(rows), [*self.order, *ties]
         if self.has_long_tie:
             return top_per_key(rows, identity + self.partition, preference).drop("place")
+        rows = dealt_for_sorting(rows, self.partition, self.n_rows)
         window = Window.partitionBy(*self.partition).orderBy(*map(F.asc_nulls_last, identity), *preference)
         differs = [~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in identity]
         is_first = any_holds([F.lag(F.lit(True)).over(window).isNull(), *differs])

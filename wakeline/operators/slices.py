@@ -48,7 +48,7 @@ class Slices:
         self.group_column, self.slice_column = f"_group_{tag}", f"_slice_{tag}"
         self._cuts, self._most_cuts, self.has_long_tie = None, 0, False
         self.cuts_by_number = isinstance(rows.schema[order[0]].dataType, NumericType)
-        n_rows = rows.count() if n_rows is None else n_rows
+        self.n_rows = n_rows = rows.count() if n_rows is None else n_rows
         if n_rows > task_rows(rows.sparkSession):
             self._place_cuts(rows, n_rows, slices_per_task)
             # A leading number is the cheapest thing to cut by, unless too many rows share it.
