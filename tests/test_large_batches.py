@@ -4,12 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import report, reports_frame
+from tests.building import EPOCH, START, fix, fixes_frame, report, reports_frame
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.sessions import session_conf
 from wakeline.load import runner
 from wakeline.load.vessels import vessel_feed
 from wakeline.operators.membership import KeySet
+from wakeline.operators.pruning import stored_among
 from wakeline.plans import publishing, publishing_sql
 from wakeline.session import BROADCAST_BYTES, SORT_ROWS
 from wakeline.sources.scratch import cached
@@ -54,3 +55,22 @@ def test_a_task_of_a_load_holds_few_reports_and_copies_of_rejects_only(spark, tm
     assert (summary.appended_rows, summary.rejected_rows) == (n_ships, 1)
     assert max(n_rows for _, n_rows, _ in tasks) < 100
     assert sum(n_copies for _, _, n_copies in tasks) == 1
+
+
+def test_a_large_batch_finds_its_published_keys_without_a_shuffled_join(spark, only_sieves_fit, capsys):
+    stored, offered = (
+        fixes_frame(spark, *map(fix, range(0, 5000, step))).select("ship_name", "time_ts") for step in (1, 10)
+    )
+    found = stored_among(offered, stored, "time_ts")
+    found.explain()
+    assert "hashpartitioning(xxhash64" not in capsys.readouterr().out
+    assert set(rows_of(offered)) <= set(rows_of(found)) and found.count() < 600
+
+
+def test_padded_copies_in_a_large_repeated_batch_are_not_published_twice(spark, tmp_path, only_sieves_fit):
+    feed, start = vessel_feed(), (START - EPOCH).total_seconds()
+    target, first = runner.open_target(spark, str(tmp_path), feed), [report(start + n) for n in range(300)]
+    runner.run_load(reports_frame(spark, *first), target, feed)
+    again = reports_frame(spark, *first, report(start + 7, " Alba"), report(start + 400, "Alba "))
+    summary = runner.run_load(again, target, feed)
+    assert (summary.delta_rows, summary.published_rows, summary.appended_rows) == (2, 2, 1)

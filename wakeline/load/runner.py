@@ -88,7 +88,7 @@ def run_load(
             run.discard(table)
 
     reports = stages.identified(reports.select(*feed.columns), feed)
-    (counts, taken), lookback = concurrently(
+    (counts, taken, still_taken), lookback = concurrently(
         reports.sparkSession, lambda: _days_and_taken_keys(run, reports, feed), lambda: _lookback(run, feed)
     )
     tracks = stages.tracks_of(reports, feed, counts.total)
@@ -110,7 +110,7 @@ def run_load(
         on_stage("lookback", figures["lookback_rows"])
 
         enriched = stages.with_features(checked.where("NOT rejected"), feed, tracks, lookback)
-        figures |= _publish_in_order(run, enriched, feed, taken, counts)
+        figures |= _publish_in_order(run, enriched, feed, still_taken, counts)
         on_stage("enriched", figures["published_rows"])
 
     summary = LoadSummary(run_no=run.base.run_no + 1, **figures)
@@ -165,13 +165,14 @@ def _publish_in_order(run: Run, enriched: DataFrame, feed: Feed, taken: DataFram
     return figures
 
 
-def _days_and_taken_keys(run: Run, reports: DataFrame, feed: Feed) -> tuple[DayCounts, DataFrame]:
-    """The reports per day, and the published keys that they repeat."""
+def _days_and_taken_keys(run: Run, reports: DataFrame, feed: Feed) -> tuple[DayCounts, DataFrame, DataFrame]:
+    """The reports per day, the published keys that they repeat, and those that extraction may let through."""
     counts = DayCounts.of(reports, feed.time)
     stored = run.read(SILVER, counts.days)
     if run.is_unwritten(SILVER, counts.days):
-        return counts, stored
-    return counts, stages.taken_keys(reports, stored, feed, counts).hinted
+        return counts, stored, stored
+    taken = stages.taken_keys(reports, stored, feed, counts)
+    return counts, taken.hinted, stages.taken_by_respelled(reports, taken, feed).hinted
 
 
 def _lookback(run: Run, feed: Feed) -> Lookup | None:

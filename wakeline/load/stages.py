@@ -70,6 +70,18 @@ def unpublished(
     return without_stored_keys(reports, key, silver.select(*feed.stored_key))
 
 
+def taken_by_respelled(reports: DataFrame, taken: KeySet, feed: Feed) -> KeySet:
+    """At least those `taken` keys that an `unpublished` report can still have, because cleaning changed its entity.
+
+    They are few, so that guarding against them need not shuffle the batch once more.
+    """
+    if taken.is_small:
+        return taken
+    respelled = reports.where(~F.col(RAW_ENTITY).eqNullSafe(F.col(feed.entity)))
+    time = feed.stored_time.from_reported(feed.time).alias(feed.stored_time.name)
+    return KeySet(KeySet(respelled.select(feed.entity, time).distinct()).among(taken.table))
+
+
 def best_copies(reports: DataFrame, feed: Feed, tracks: Sequences | None = None) -> DataFrame:
     """The most complete copy of each report, never a blend of several. Keys compare as reported.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wakeline.functions.times import CALENDAR_END, CALENDAR_START, DAY, SECOND, nearest_micros
+from wakeline.operators.membership import Sieve
 from wakeline.session import broadcast_bytes
 
 # Days are numbered from the epoch. Missing times, and those outside the calendar, share a day before it.
@@ -125,7 +126,8 @@ def stored_among(offered: DataFrame, stored: DataFrame, time: str, counts: DayCo
 
     `counts` are the offered keys per day of their column `time`, to within a factor of two. `stored` is
     cut down to those days as it is scanned, and only hashes of offered keys on days that it really has
-    are moved. For a batch of fresh reports that is next to nothing.
+    are moved. For a batch of fresh reports that is next to nothing. Many hashes travel as a sieve, so that
+    `stored` is shuffled only for a batch too large even for that.
     """
     counts = counts or DayCounts.of(offered, time)
     stored = counts.days.select(stored, time).select(*offered.columns)
@@ -133,6 +135,9 @@ def stored_among(offered: DataFrame, stored: DataFrame, time: str, counts: DayCo
     if n_offered > few:
         shared_days = Days.of(stored, time).coarse()
         offered, n_offered = shared_days.select(offered, time), counts.within(shared_days)
+    if n_offered > few and offered.dtypes == stored.dtypes and Sieve.has_room(stored.sparkSession, n_offered):
+        candidates, _ = Sieve(offered, n_offered).split(stored)
+        return candidates
     hashes = offered.select(F.xxhash64(*offered.columns).alias("offered"))
     hashes = F.broadcast(hashes) if n_offered <= few else hashes.distinct()
     return stored.join(hashes, F.xxhash64(*stored.columns) == F.col("offered"), "left_semi")
