@@ -1,7 +1,7 @@
 """Distributions and outliers of numeric columns, over whole tables rather than samples."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import epoch_seconds
 from wakeline.functions.values import any_holds, finite_or_null, holds, stacked
 from wakeline.operators.joins import Lookup
-from wakeline.operators.quantiles import FENCE_REACH, QUARTILES, exact_quantiles, fences, per_feature
+from wakeline.operators.quantiles import FENCE_REACH, QUARTILES, column_quantiles, exact_quantiles, fences, per_feature
 from wakeline.operators.scans import Previous, RunningSum
 from wakeline.operators.sequences import Sequences, scan_derived
 from wakeline.operators.sketches import approximate_quantiles
-from wakeline.sources.scratch import checkpoint, materialize
-from wakeline.sources.tables import ROW_INDEX
+from wakeline.session import concurrently
+from wakeline.sources.scratch import checkpoint_measured, materialize
+from wakeline.sources.tables import ROW_INDEX, small_frame
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,20 +23,9 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Columns are numbers or timestamps; the latter count as epoch seconds. Only finite values count.
     """
-    numeric = {name: _as_finite_numbers(rows) for name, rows in tables.items()}
-    totals = checkpoint(reduce(DataFrame.union, [_totals(rows, name) for name, rows in numeric.items()]))
-    sizes, moments = totals.drop("moments"), totals.select("table_name", F.inline("moments"))
-    all_rows = reduce(
-        lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
-        [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in numeric.items()],
-    )
-    points = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    quartiles = exact_quantiles(all_rows, ["table_name"], all_rows.columns[1:], points, sizes)
-    return moments.join(quartiles.drop("n_values"), ["table_name", "feature"], "left").select(
-        "table_name",
-        F.col("feature").alias("column_name"),
-        *["n_values", "mean_value", "std_value", "min_value", *points, "max_value"],
-    )
+    spark = next(iter(tables.values())).sparkSession
+    steps = [partial(_described, _as_finite_numbers(rows), name) for name, rows in tables.items()]
+    return reduce(DataFrame.union, concurrently(spark, *steps))
 
 
 def approximate_percentiles(
@@ -219,20 +209,35 @@ def _as_finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.select(*[number(name, kind).alias(name) for name, kind in rows.dtypes])
 
 
-def _totals(numbers: DataFrame, table: str) -> DataFrame:
-    """One row with the table's `count` of rows and the `moments` of each column."""
-    per_column = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n_values"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("std_value"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
+def _described(numbers: DataFrame, table: str) -> DataFrame:
+    """One row per column, also for a column without values."""
+    # Grouping by column keeps the generated code short enough to be compiled, however wide the table is.
+    moments, measured = checkpoint_measured(
+        numbers.select(F.posexplode(F.array(*numbers.columns)).alias("column_no", "value"))
+        .groupBy("column_no")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_values"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_samp("value").alias("std_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        ),
+        n_rows=F.max("n_rows"),
+    )
+    points = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    quartiles = column_quantiles(numbers, measured["n_rows"] or 0, points).drop("n_values")
+    return (
+        small_frame(numbers.sparkSession, list(enumerate(numbers.columns)), "column_no INT, feature STRING")
+        .join(F.broadcast(moments), "column_no", "left")
+        .join(F.broadcast(quartiles), "feature", "left")
+        .select(
+            F.lit(table).alias("table_name"),
+            F.col("feature").alias("column_name"),
+            F.zeroifnull("n_values").alias("n_values"),
+            *["mean_value", "std_value", "min_value", *points, "max_value"],
         )
-        for name in numbers.columns
-    ]
-    return numbers.agg(F.lit(table), F.count("*"), F.array(*per_column)).toDF("table_name", "count", "moments")
+    )
 
 
 def _quantile_lookup(

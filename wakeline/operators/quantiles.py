@@ -6,6 +6,7 @@ by rank: the values are counted per narrow slice, and only slices that hold a wa
 shuffled and sorted.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.values import ColumnLike, as_column, stacked
 from wakeline.operators.joins import Lookup
-from wakeline.operators.scans import Ordering
+from wakeline.operators.scans import Ordering, RunningSum
+from wakeline.operators.sequences import derived_sequences
 from wakeline.operators.slices import Slices
 from wakeline.session import task_rows
 from wakeline.sources.scratch import checkpoint
@@ -23,6 +25,10 @@ MEDIAN = {"median": 0.5}
 FENCE_REACH = 1.5
 SLICES_PER_TASK = 256
 
+# In a sample of this size, the margin is over four standard errors of a quantile's rank.
+SAMPLE_ROWS = 2**17
+SAMPLE_MARGIN = 0.006
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -63,6 +69,35 @@ def exact_quantiles(
     return short_groups.union(named.select(*short_groups.columns))
 
 
+def column_quantiles(rows: DataFrame, n_rows: int, points: Mapping[str, float]) -> DataFrame:
+    """The `exact_quantiles` of all columns over a whole table of `n_rows`. Values are finite or null.
+
+    A sample brackets each quantile. The values between two brackets are only counted, so just a few
+    hundredths are shuffled and ranked. If a quantile turns out to lie outside its bracket, its column
+    is ranked in full, so results never depend on the sample.
+    """
+    if n_rows <= task_rows(rows.sparkSession):
+        return _by_sorting(rows, [], rows.columns, points)
+    gaps = _gaps_between_brackets(rows.sample(min(1.0, SAMPLE_ROWS / n_rows), seed=0), points.values())
+    pooled = F.array(*[_pooled(F.col(name), gaps.get(name, {})) for name in rows.columns])
+    values = rows.select(F.posexplode(pooled).alias("_feature_no", "_value")).where("_value IS NOT NULL")
+    counted = values.groupBy(*values.columns).agg(F.count("*").alias("_weight"))
+    weighted, series = derived_sequences(counted, ["_feature_no"], "_value")
+    totals = weighted.groupBy("_feature_no").agg(F.sum("_weight").alias("n_values"))
+    wanted = checkpoint(
+        series.scan(weighted, _end=RunningSum("_weight"))
+        .join(F.broadcast(totals), "_feature_no")
+        .where(_holds_a_rank(points.values()))
+        .withColumn("feature", F.lit(rows.columns)[F.col("_feature_no")])
+    )
+    quantiles = _at_ranks(wanted, ["feature"], points)
+    missed = {name for name, value in wanted.select("feature", "_value").collect() if value in gaps.get(name, {})}
+    if not missed:
+        return quantiles
+    in_full = exact_quantiles(rows.withColumn("_table", F.lit(0)), ["_table"], sorted(missed), points)
+    return quantiles.where(~F.col("feature").isin(missed)).unionByName(in_full.drop("_table"))
+
+
 def fences(
     q1: ColumnLike = "q1", q3: ColumnLike = "q3", reach: float = FENCE_REACH
 ) -> tuple[Column, Column]:
@@ -99,13 +134,36 @@ def _by_sorting(
     )
 
 
-def _by_selection(groups: Slices, values: DataFrame, points: Mapping[str, float]) -> DataFrame:
+def _gaps_between_brackets(sample: DataFrame, points: Iterable[float]) -> dict[str, dict[float, tuple[float, float]]]:
+    """For each column, the open intervals that seem to hold no quantile, by a value that stands in for each."""
+    shares = [min(max(point + side * SAMPLE_MARGIN, 0), 1) for point in points for side in (-1, 1)]
+    brackets = _by_sorting(sample, [], sample.columns, {f"_bound_{n}": share for n, share in enumerate(shares)})
+    gaps = {}
+    for name, _, *bounds in brackets.collect():
+        ends = [-math.inf, *sorted(bounds), math.inf]
+        intervals = zip(ends[::2], ends[1::2], strict=True)
+        gaps[name] = {inside: (low, high) for low, high in intervals if (inside := math.nextafter(low, high)) < high}
+    return gaps
+
+
+def _pooled(value: Column, gaps: Mapping[float, tuple[float, float]]) -> Column:
+    pooled = value
+    for stand_in, (low, high) in gaps.items():
+        pooled = F.when((value > low) & (value < high), stand_in).otherwise(pooled)
+    return pooled
+
+
+def _at_ranks(ranked: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
     def quantile(point: float) -> str:
         rank = _rank(point)
         below = f"min(_value) FILTER (WHERE _end > floor({rank}))"
         above = f"min(_value) FILTER (WHERE _end > ceil({rank}))"
         return _interpolation(below, above, rank)
 
+    return ranked.groupBy(*keys, "n_values").agg(*[F.expr(quantile(p)).alias(n) for n, p in points.items()])
+
+
+def _by_selection(groups: Slices, values: DataFrame, points: Mapping[str, float]) -> DataFrame:
     if groups.is_sliced:
         weighted = _values_near_ranks(groups, values, points.values())
     else:
@@ -116,12 +174,7 @@ def _by_selection(groups: Slices, values: DataFrame, points: Mapping[str, float]
         "_end": F.col("_skipped") + F.sum("_weight").over(so_far),
         "n_values": F.coalesce("n_values", F.sum("_weight").over(whole)),
     }
-    return (
-        weighted.withColumns(ranks)
-        .where(_holds_a_rank(points.values()))
-        .groupBy(*groups.keys, "n_values")
-        .agg(*[F.expr(quantile(point)).alias(name) for name, point in points.items()])
-    )
+    return _at_ranks(weighted.withColumns(ranks).where(_holds_a_rank(points.values())), groups.keys, points)
 
 
 def _values_near_ranks(groups: Slices, values: DataFrame, points: Iterable[float]) -> DataFrame:
